@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 ITEMS_PER_CHUNK = 250_000
 
 
-def cooccurrences(baskets: DataFrame) -> DataFrame:
+def cooccurrences(baskets: DataFrame, items_per_chunk: int = ITEMS_PER_CHUNK) -> DataFrame:
     """`item_a` < `item_b` and the `n_baskets` that hold both; `items` is an array without repeats.
 
     With X as the basket-by-item matrix, this is the upper half of XᵀX. Each task multiplies out
@@ -18,7 +18,7 @@ def cooccurrences(baskets: DataFrame) -> DataFrame:
     return (
         baskets.where(F.size("items") > 1)
         .select(F.sort_array("items"))
-        .mapInArrow(_multiplier(ITEMS_PER_CHUNK), f"item_a {item_type}, item_b {item_type}, n long")
+        .mapInArrow(_multiplier(items_per_chunk), f"item_a {item_type}, item_b {item_type}, n long")
         .groupBy("item_a", "item_b")
         .agg(F.sum("n").alias("n_baskets"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINES_SCHEMA = "source_file string, split_start bigint, line_id bigint, line string"
-CORRUPT_RECORD = "_corrupt_record"
+_UNPARSED = "_corrupt_record"
 
 # Spark accepts these extensions by default, but they are not JSON.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -43,9 +43,15 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read one JSON object per non-blank line. Without a schema, an extra pass infers one.
+    """One row per line of JSON Lines files. Without a schema, an extra pass infers one.
 
-    A broken line gives null fields and keeps its text in `_corrupt_record`.
+    A line that is not one complete object has null fields and is marked `corrupt`. Spark's own
+    reader would drop a blank line and turn an array into several rows.
     """
-    declared = schema and f"{schema}, {CORRUPT_RECORD} string"
-    return spark.read.options(**STRICT_JSON).json(path, schema=declared, recursiveFileLookup=True)
+    if schema is None:
+        inferred = spark.read.options(**STRICT_JSON).json(path, recursiveFileLookup=True)
+        schema = inferred.drop(_UNPARSED).schema.toDDL()
+    parsed = F.from_json("line", f"{schema}, {_UNPARSED} string", STRICT_JSON)
+    corrupt = F.col("json").isNull() | F.col(f"json.{_UNPARSED}").isNotNull()
+    objects = read_lines(spark, path).select(parsed.alias("json"))
+    return objects.select("json.*", corrupt.alias("corrupt")).drop(_UNPARSED)

@@ -32,7 +32,9 @@ def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the valid logs by day and return the written lines with their folder's day."""
     folder = f"{scratch_folder(spark, 'export')}/logs"
     LOGS.export(LOGS.read_valid(spark, data_dir), folder)
-    return spark.read.schema("line string, day date").text(folder).select("day", "line")
+    lines = spark.read.text(folder)
+    day = F.col("day") if "day" in lines.columns else F.lit(None)
+    return lines.select(day.cast("date").alias("day"), F.col("value").alias("line"))
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:

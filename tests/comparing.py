@@ -48,6 +48,12 @@ def expected(name: str, data_dir: str) -> pa.Table:
     return run_sql(standalone(name, STATEMENTS), data_dir)
 
 
+def exact_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The sorted rows of a statement that may select from the library's own."""
+    script = standalone("wanted", {**STATEMENTS, "wanted": sql})
+    return in_order(_tuples(run_sql(script, data_dir)))
+
+
 def assert_matches(frame: DataFrame, wanted: pa.Table) -> None:
     """Assert equal column names, types and rows, in any row order."""
     actual = _naive(frame.toArrow())
