@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 
 from assaylake.catalog import QUERIES, STREAM_JOBS
 from assaylake.feeds import FEEDS, LOGS
-from assaylake.plans.bronze import Sources, preview_clients, refresh_bronze
+from assaylake.plans.audit import audit_lake
+from assaylake.plans.bronze import Sources, bronze_counts, preview_clients, refresh_bronze
+from assaylake.plans.deliveries import FileLanding
 from assaylake.plans.gold import gold_from_silver, refresh_gold
 from assaylake.plans.lake import Lake
 from assaylake.plans.publishing import GoldVersions
@@ -20,8 +22,10 @@ from assaylake.plans.replay import replay_quarantine
 from assaylake.plans.retention import RETENTION_DAYS, QuarantineRetention
 from assaylake.plans.silver import cleaning_counts, refresh_silver
 from assaylake.reports.dashboard import dashboard
+from assaylake.scratch import materialize
 from assaylake.session import build_session
 from assaylake.sources.database import DatabaseTable
+from assaylake.sources.files import read_whole_files
 from assaylake.streaming.inbox import Inbox
 
 # Credentials come from the environment, so that they stay out of process lists and shell history.
@@ -49,6 +53,14 @@ def _land(args: Namespace) -> None:
     _show(preview_clients(lake.bronze_clients().read()))
 
 
+def _land_new(args: Namespace) -> None:
+    """Land the branch files whose content is new, and record every file in the manifest."""
+    lake = _lake(args)
+    landing = FileLanding(lake)
+    landing.land(read_whole_files(lake.spark, args.folder))
+    _show(landing.manifest.read_or_empty().groupBy("status").count().orderBy("status"))
+
+
 def _clean(args: Namespace) -> None:
     """Run the cleaning stage alone, on the stored bronze tables."""
     lake = _lake(args)
@@ -62,6 +74,15 @@ def _aggregate(args: Namespace) -> None:
     print("replaced:", ", ".join(refresh_gold(_lake(args))))
 
 
+def _audit(args: Namespace) -> None:
+    """Check that the stored zones agree with each other, and fail if they do not."""
+    lake = _lake(args)
+    checks = materialize(audit_lake(lake, bronze_counts(lake)))
+    _show(checks.orderBy("check_name"))
+    if not checks.where(~checks.passed).isEmpty():
+        raise SystemExit("the zones of the lake disagree")
+
+
 def _publish(args: Namespace) -> None:
     """Publish the gold tables from stored silver as one new version."""
     lake = _lake(args)
@@ -153,14 +174,16 @@ def _parser() -> ArgumentParser:
     sources.add_argument("--db-option", action="append", default=[], metavar="NAME=VALUE")
 
     def command(name: str, run: Callable, *parents: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        added = commands.add_parser(name, parents=parents, help=run.__doc__)
         added.set_defaults(run=run)
         return added
 
     command("refresh", _refresh, lake, batch, sources)
     command("land", _land, lake, sources)
+    command("land-new", _land_new, lake).add_argument("folder")
     command("clean", _clean, lake, batch)
     command("aggregate", _aggregate, lake)
+    command("audit", _audit, lake)
     command("publish", _publish, lake)
     command("replay", _replay, lake)
     command("dashboard", _dashboard, lake)

@@ -6,15 +6,21 @@ from pyspark.sql import functions as F
 from assaylake.feeds.feed import Feed
 from assaylake.functions.parsing import parse_integer, parse_timestamp
 from assaylake.functions.times import EVENT_TIME_FORMAT
-from assaylake.operators.rules import Rule, evaluate_once, in_set, present
+from assaylake.operators.evaluation import evaluate_once
+from assaylake.operators.rules import Rule, in_set, present
 from assaylake.sources.exports import write_jsonl
 from assaylake.sources.files import STRICT_JSON
 
 # The event types that the site sends.
 EVENT_TYPES = ("click", "view", "purchase", "add_to_cart", "remove_from_cart")
 
+# The fields of the source's objects, and the column that each stands for.
+JSON_FIELDS = {"user_id": "user_id", "event": "event_type", "timestamp": "ts"}
 # Read as text, a value of the wrong JSON type fails its own rule and spares the other fields.
-JSON_SCHEMA = "user_id string, event string, timestamp string"
+JSON_SCHEMA = ", ".join(f"{field} string" for field in JSON_FIELDS)
+
+_JSON_NUMBER = r"-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_RESPELLED_NUMBER = r'\A(?:0|-?\d++\.\d++(?:E-?\d++)?|"-?Infinity")\z'
 
 
 def is_type(event_type: str) -> Column:
@@ -38,22 +44,16 @@ class EventFeed(Feed):
         return raw.repartition(cores, "line_id") if raw.rdd.getNumPartitions() * 4 <= cores else raw
 
     def parse(self, raw: DataFrame) -> DataFrame:
-        fields = raw.withColumn("json", F.from_json("line", JSON_SCHEMA, STRICT_JSON)).withColumns(
-            {
-                "user_id": F.col("json.user_id"),
-                "event_type": F.col("json.event"),
-                "ts": F.col("json.timestamp"),
-                "raw_line": F.col("line"),
-            }
-        )
-        return evaluate_once(
-            fields,
+        typed = evaluate_once(
+            raw.withColumn("json", F.from_json("line", JSON_SCHEMA, STRICT_JSON)),
             {
-                "typed_user_id": parse_integer(F.col("user_id")),
-                "typed_event": F.col("event_type"),
-                "typed_ts": parse_timestamp(F.col("ts")),
+                "typed_user_id": parse_integer(F.col("json.user_id")),
+                "typed_event": F.col("json.event"),
+                "typed_ts": parse_timestamp(F.col("json.timestamp")),
             },
         )
+        texts = {name: _as_written(field) for field, name in JSON_FIELDS.items()}
+        return typed.withColumns({**texts, "raw_line": F.col("line")})
 
     def rules(self) -> list[Rule]:
         return [
@@ -78,4 +78,13 @@ class EventFeed(Feed):
 
     def export(self, rows: DataFrame, folder: str) -> None:
         fields = rows.select("user_id", "event_type", F.date_format("ts", EVENT_TIME_FORMAT))
-        write_jsonl(fields.toDF("user_id", "event", "timestamp"), folder)
+        write_jsonl(fields.toDF(*JSON_FIELDS), folder)
+
+
+def _as_written(field: str) -> Column:
+    """A field's text. The parser respells numbers, 1e3 as 1000.0, so those come from the line."""
+    text = F.col("json")[field]
+    number = F.btrim(text, F.lit('"')).cast("double")
+    literals = F.regexp_extract_all("line", F.lit(rf'"{field}"\s*+:\s*+({_JSON_NUMBER})'))
+    spelling = F.get(F.filter(literals, lambda literal: literal.cast("double") == number), 0)
+    return F.coalesce(F.when(text.rlike(_RESPELLED_NUMBER), spelling), text)

@@ -7,7 +7,8 @@ from assaylake.feeds.feed import Feed
 from assaylake.functions.fields import name_fields, split_fields
 from assaylake.functions.parsing import parse_timestamp
 from assaylake.functions.times import LOG_TIME_FORMAT
-from assaylake.operators.rules import Rule, evaluate_once, field_count, present
+from assaylake.operators.evaluation import evaluate_once
+from assaylake.operators.rules import Rule, field_count, present
 from assaylake.sources.exports import write_delimited
 
 LOG_FIELDS = ("ts", "level", "service")

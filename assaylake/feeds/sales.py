@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from assaylake.feeds.feed import Feed
 from assaylake.functions.parsing import parse_date, parse_integer, parse_money
 from assaylake.operators.defects import Band
-from assaylake.operators.rules import Rule, evaluate_once, non_empty, positive, present
+from assaylake.operators.evaluation import evaluate_once
+from assaylake.operators.rules import Rule, non_empty, positive, present
 from assaylake.sources.exports import write_csv
 
 # The header of the source's CSV files, and the column that each name stands for.
@@ -52,14 +53,15 @@ class SalesFeed(Feed):
 
     def parse(self, raw: DataFrame) -> DataFrame:
         ids = {f"typed_{name}": _as_id(raw, name) for name in ID_COLUMNS}
-        return evaluate_once(
-            raw.withColumns(ids),
-            {
-                "typed_date": parse_date(F.col("sale_date")),
-                "typed_price": parse_money(F.col("price")),
-                "typed_quantity": parse_integer(F.col("quantity"), "int"),
-            },
-        )
+        costly = {
+            "typed_date": parse_date(F.col("sale_date")),
+            "typed_price": parse_money(F.col("price")),
+            "typed_quantity": parse_integer(F.col("quantity"), "int"),
+        }
+        # An integer client id stays a plain column, so that its rule reaches the scan.
+        if _is_text(raw, "client_id"):
+            costly["typed_client_id"] = ids.pop("typed_client_id")
+        return evaluate_once(raw, costly).withColumns(ids)
 
     def rules(self) -> list[Rule]:
         return [
@@ -85,11 +87,19 @@ class SalesFeed(Feed):
         write_csv(rows.select(*CSV_COLUMNS.values()).toDF(*CSV_COLUMNS), folder)
 
 
+def with_total(sales: DataFrame) -> DataFrame:
+    """Restore `total`. As a wide decimal, it costs more to shuffle than to work out again."""
+    return sales.withColumn("total", F.col("price") * F.col("quantity"))
+
+
 def with_integer_ids(rejects: DataFrame) -> DataFrame:
     """Rejected sales with their ids, which the quarantine holds as text, as integers again."""
     return rejects.withColumns({name: _as_id(rejects, name) for name in ID_COLUMNS})
 
 
 def _as_id(raw: DataFrame, name: str) -> Column:
-    is_text = dict(raw.dtypes)[name] == "string"
-    return parse_integer(F.col(name)) if is_text else F.col(name).cast("bigint")
+    return parse_integer(F.col(name)) if _is_text(raw, name) else F.col(name).cast("bigint")
+
+
+def _is_text(raw: DataFrame, name: str) -> bool:
+    return (name, "string") in raw.dtypes

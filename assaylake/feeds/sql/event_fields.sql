@@ -3,5 +3,5 @@ SELECT line_id, received_at, line, object,
        json_extract_string(object, '$.user_id') AS user_text,
        json_extract_string(object, '$.event') AS event_type,
        json_extract_string(object, '$.timestamp') AS ts_text
-FROM (SELECT *, CASE WHEN json_valid(line) AND regexp_matches(line, '^\s*\{') THEN line END AS object
+FROM (SELECT *, if(json_valid(line) AND regexp_matches(line, '^\s*\{'), line, NULL) AS object
       FROM event_feed)

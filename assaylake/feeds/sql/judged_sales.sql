@@ -4,7 +4,8 @@ WITH typed AS (
            TRY_CAST(regexp_extract(
                price, '^[[:space:]]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[[:space:]]*$', 1
            ) AS DECIMAL(18, 2)) AS amount,
-           TRY_CAST(regexp_extract(quantity, '^[[:space:]]*([+-]?\d+)[[:space:]]*$', 1) AS INT) AS units
+           TRY_CAST(regexp_extract(quantity, '^[[:space:]]*([+-]?\d+)[[:space:]]*$', 1) AS INT)
+               AS units
     FROM sales_feed s LEFT JOIN time_values t ON t.text = s.sale_date
 )
 SELECT *, concat_ws(',',

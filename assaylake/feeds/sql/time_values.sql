@@ -21,6 +21,7 @@ WITH texts AS (
     WHERE p.y NOT IN ('', '0000')
 )
 SELECT text, day,
-       day + to_minutes(h * 60 + mi - zone_minutes) + to_microseconds(s * 1000000 + micros) AS instant
+       day + to_minutes(h * 60 + mi - zone_minutes) + to_microseconds(s * 1000000 + micros)
+           AS instant
 FROM numbers
 WHERE day IS NOT NULL AND h < 24 AND mi < 60 AND s < 60 AND abs(zone_minutes) <= 18 * 60

@@ -25,7 +25,8 @@ _TIME = rf"\A\s*+{_YEAR}(?:-\d\d?(?:-\d\d?(?:[T ]{_CLOCK})?)?)?\s*+\z"
 
 def parse_integer(text: Column, data_type: str = "bigint") -> Column:
     """An optional sign and digits; null if the value does not fit `data_type`."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+    # Most quantities are one byte, which cannot be padded and so needs no pattern.
+    return F.when((F.octet_length(text) == 1) | text.rlike(_INTEGER), text.try_cast(data_type))
 
 
 def parse_money(text: Column) -> Column:

@@ -14,6 +14,8 @@ MIN_SCORE = 4.5
 TRIM_SCORE = 3.0
 # A day with less than this share of the typical day's lines holds only stray timestamps.
 MIN_DAY_SHARE = 0.02
+# A service with fewer lines than this in all has no normal to depart from.
+MIN_SERVICE_LINES = 20
 # Pseudo-counts that pull the factor of a rarely seen hour or weekday towards 1.
 PRIOR_LINES = 5.0
 # Turns a median absolute deviation into a standard deviation.
@@ -67,7 +69,8 @@ def _hourly_counts(logs: DataFrame) -> DataFrame:
     observed_hours = days.agg(F.flatten(F.collect_list(hours_of_day))).scalar()
     return (
         counts.groupBy("service")
-        .agg(F.min("hour_start").alias("since"))
+        .agg(F.min("hour_start").alias("since"), F.sum("n_logs").alias("n_lines"))
+        .where(F.col("n_lines") >= MIN_SERVICE_LINES)
         .withColumn("hours", observed_hours)
         .withColumn("hour_start", F.explode("hours"))
         .where(F.col("hour_start") >= F.col("since"))

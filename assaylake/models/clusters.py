@@ -2,22 +2,26 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.reports.clients import client_activity
-from assaylake.session import cached, run_together
+from assaylake.scratch import materialize
+from assaylake.session import run_together
 
 N_CLUSTERS = 5
 # A single start can spend a cluster on one outlier, such as the walk-in counter.
 N_STARTS = 3
+# Clients are pooled in cells this many standard deviations wide, and the fit runs on the
+# weighted cells, so its cost stops growing with the number of clients.
+CELL_WIDTH = 0.05
 
 
 def client_clusters(sales: DataFrame, k: int = N_CLUSTERS) -> DataFrame:
     """Cluster clients on the standardized log of their sales, log of their revenue and recency."""
-    activity = client_activity(sales).select("client_id", "n_sales", "revenue", "recency_days")
+    activity = client_activity(sales, F.count("*").alias("n_sales"))
     axes = [F.log("n_sales"), F.log("revenue"), F.col("recency_days")]
     means, spreads = activity.agg(
         F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))
@@ -29,9 +33,19 @@ def client_clusters(sales: DataFrame, k: int = N_CLUSTERS) -> DataFrame:
     ]
     if not scaled:
         return activity.withColumn("cluster", F.lit(0))
+    cells = activity.groupBy(*(F.floor(axis / CELL_WIDTH) for axis in scaled)).agg(
+        array_to_vector(F.array(*map(F.avg, scaled))).alias("features"),
+        F.count("*").alias("weight"),
+    )
     points = activity.withColumn("features", array_to_vector(F.array(*scaled)))
-    starts = [KMeans(k=k, seed=seed, tol=0.01, predictionCol="cluster") for seed in range(N_STARTS)]
-    with cached(points.select("features")) as features:
-        fits = run_together(sales.sparkSession, [partial(start.fit, features) for start in starts])
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return best.transform(points).drop("features")
+    return _best_fit(cells, k).transform(points).drop("features")
+
+
+def _best_fit(cells: DataFrame, k: int) -> KMeansModel:
+    starts = [
+        KMeans(k=k, seed=seed, tol=0.01, maxIter=40, weightCol="weight", predictionCol="cluster")
+        for seed in range(N_STARTS)
+    ]
+    training = materialize(cells.select("features", "weight"))
+    fits = run_together(cells.sparkSession, [partial(start.fit, training) for start in starts])
+    return min(fits, key=lambda fit: fit.summary.trainingCost)

@@ -34,9 +34,10 @@ def daily_sales_forecast(sales: DataFrame, start: date, horizon: int = HORIZON_D
     )
     weight = F.when(offset < 0, count * F.pow(2.0, offset / SHARE_HALF_LIFE_DAYS))
     nearby = F.when(offset.between(-7, horizon - 1), F.struct(offset, count))
+    sold = F.map_from_entries(F.collect_list(nearby))
     products = (
         daily.groupBy("product")
-        .agg(F.sum(weight).alias("weight"), F.map_from_entries(F.collect_list(nearby)).alias("sold"))
+        .agg(F.sum(weight).alias("weight"), sold.alias("sold"))
         .where(F.col("weight").isNotNull())
     )
     share = safe_ratio(F.col("weight"), daily.agg(F.sum(weight)).scalar())

@@ -20,58 +20,77 @@ def product_recommendations(sales: DataFrame, n: int = N_RECOMMENDED) -> DataFra
     Every product that a client owns votes for its nearest neighbours. Best sellers, with
     negative scores, fill any places left, so a list is short only if no other product qualifies.
     """
-    owned = materialize(sales.groupBy("client_id", "product").agg(F.min("sale_date").alias("since")))
-    votes = lookup_join(owned, materialize(_neighbours(owned)), ["product"]).select(
-        "client_id", F.inline("neighbours")
+    bought = materialize(sales.groupBy("client_id", "product").agg(F.min("sale_date").alias("day")))
+    catalogue = materialize(_number_products(bought))
+    histories = materialize(_histories(lookup_join(bought, catalogue, ["product"])))
+    owned = histories.select("client_id", "item")
+
+    neighbours = materialize(_neighbours(histories))
+    votes = lookup_join(owned, neighbours, ["item"]).select("client_id", F.inline("neighbours"))
+    vetoes = owned.withColumn("vote", F.lit(float("-inf")))
+    # Among as many best sellers as a client owns, plus n, at least n are new to them.
+    step = F.col("step")
+    best_sellers = histories.select(
+        "client_id",
+        F.explode(F.sequence(F.when(step == 1, 1).otherwise(step + n), step + n)).alias("item"),
+        F.lit(None).alias("vote"),
     )
-    # A vote of minus infinity rules out what the client has, without a join.
-    vetoes = owned.select("client_id", "product", F.lit(float("-inf")).alias("vote"))
     scored = (
-        union_all([votes, vetoes])
-        .unionByName(_best_sellers(owned, n), allowMissingColumns=True)
-        .groupBy("client_id", "product")
-        .agg(F.coalesce(F.round(F.sum("vote"), 9), -F.min("rank")).alias("score"))
+        union_all([votes, vetoes, best_sellers])
+        .groupBy("client_id", "item")
+        .agg(F.coalesce(F.sum("vote"), -F.col("item")).alias("score"))
         .where(F.col("score") > float("-inf"))
     )
-    best = first_rows_per_group(scored, ["client_id"], [F.desc("score"), "product"], n)
-    return best.select("client_id", "position", "product", "score")
+    best = first_rows_per_group(scored, ["client_id"], [F.desc("score"), "item"], n)
+    named = lookup_join(materialize(best), catalogue, ["item"])
+    return named.select("client_id", "position", "product", "score")
+
+
+def _number_products(bought: DataFrame) -> DataFrame:
+    """Number the products from 1 by falling number of buyers. That `item` stands for the name."""
+    order = ["rarity", "product"]
+    products = bought.groupBy("product").agg((-F.count("*")).alias("rarity"))
+    numbered = SlicedWindow([], order, F.col("slice")).add(
+        with_even_slices(products, order, "slice"), running_sum={"item": F.lit(1)}
+    )
+    return numbered.select("product", "item")
 
 
-def _neighbours(owned: DataFrame) -> DataFrame:
-    """Per product, the `neighbours` most often bought around it; their votes add up to 1.
+def _histories(bought: DataFrame) -> DataFrame:
+    """Each client's items by first purchase: the `step` of each, and those `following` it.
 
     A sliding context keeps the work linear even for a client who has bought everything.
     """
-    history = Window.partitionBy("client_id").orderBy("since", F.xxhash64("client_id", "product"))
-    following = [F.lead("product", distance).over(history) for distance in range(1, CONTEXT + 1)]
-    both_ways = F.array(F.array("product", "next"), F.array("next", "product"))
-    links = (
-        owned.withColumn("following", F.array(*following))
-        .withColumn("next", F.explode("following"))
-        .where(F.col("next").isNotNull())
-        .select(F.explode(both_ways).alias("link"))
-        .groupBy(F.col("link")[0].alias("product"), F.col("link")[1].alias("other"))
-        .count()
-    )
-    vote = F.col("count") / F.sum("count").over(Window.partitionBy("product"))
-    return (
-        first_rows_per_group(links, ["product"], [F.desc("count"), "other"], N_NEIGHBOURS)
-        .withColumn("vote", vote)
-        .groupBy("product")
-        .agg(F.collect_list(F.struct(F.col("other").alias("product"), "vote")).alias("neighbours"))
+    history = Window.partitionBy("client_id").orderBy("day", F.xxhash64("client_id", "item"))
+    following = (F.lead("item", distance).over(history) for distance in range(1, CONTEXT + 1))
+    return bought.select(
+        "client_id",
+        "item",
+        F.row_number().over(history).alias("step"),
+        F.array(*following).alias("following"),
     )
 
 
-def _best_sellers(owned: DataFrame, n: int) -> DataFrame:
-    """Per client, the top products by buyers: as many as they own plus `n`, each with its rank."""
-    order = ["rarity", "product"]
-    products = owned.groupBy("product").agg((-F.count("*")).alias("rarity"))
-    ranked = SlicedWindow([], order, F.col("slice")).add(
-        with_even_slices(products, order, "slice"), running_sum={"rank": F.lit(1)}
-    )
-    wanted = (
-        owned.groupBy("client_id")
+def _neighbours(histories: DataFrame) -> DataFrame:
+    """Per item, the `neighbours` most often bought around it, with their share as a vote.
+
+    Votes are whole numbers per mille, so their sums do not depend on the order of addition.
+    """
+    forward = (
+        histories.select("item", F.explode("following").alias("other"))
+        .where(F.col("other").isNotNull())
+        .groupBy("item", "other")
         .count()
-        .select("client_id", F.explode(F.sequence(F.lit(1), F.col("count") + n)).alias("rank"))
     )
-    return lookup_join(wanted, ranked.select("rank", "product"), ["rank"])
+    links = (
+        forward.unionByName(forward.toDF("other", "item", "count"))
+        .groupBy("item", "other")
+        .agg(F.sum("count").alias("count"))
+    )
+    vote = F.ceil(1000 * F.col("count") / F.sum("count").over(Window.partitionBy("item")))
+    return (
+        first_rows_per_group(links, ["item"], [F.desc("count"), "other"], N_NEIGHBOURS)
+        .withColumn("vote", vote.cast("double"))
+        .groupBy("item")
+        .agg(F.collect_list(F.struct(F.col("other").alias("item"), "vote")).alias("neighbours"))
+    )

@@ -1,6 +1,6 @@
 """A client's segment as their purchases suggest it, by leave-one-out naive Bayes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.scratch import materialize
@@ -9,6 +9,8 @@ from assaylake.scratch import materialize
 N_SEGMENTS = 16
 # Laplace smoothing, as if every segment had one sale in each of this many bands.
 SMOOTHING_BANDS = 64
+# A client's counts are scaled down to about this sum, so that no one client defines a segment.
+CLIENT_WEIGHT = 200
 
 
 def predict_segments(sales: DataFrame, clients: DataFrame) -> DataFrame:
@@ -39,10 +41,12 @@ def _band_counts(sales: DataFrame) -> DataFrame:
     def band(column: str, parity: int) -> Column:
         return F.floor(F.log2(column) * 2) * 2 + parity
 
+    scale = F.least(CLIENT_WEIGHT / F.sum("count").over(Window.partitionBy("client_id")), F.lit(1))
     return (
         sales.withColumn("band", F.explode(F.array(band("price", 0), band("quantity", 1))))
         .groupBy("client_id", "band")
-        .agg(F.count("*").alias("n"))
+        .count()
+        .withColumn("n", F.ceil(F.col("count") * scale))
         .groupBy("client_id")
         .agg(*_gather_bands())
     )

@@ -1,57 +1,84 @@
 """How often two items share a basket, without ever listing a basket's pairs."""
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ITEMS_PER_CHUNK = 250_000
+from assaylake.session import shuffle_partitions
+
+STRIPE_ITEMS = 256
+CHUNK_ITEMS = 250_000
 
 
-def cooccurrences(baskets: DataFrame, items_per_chunk: int = ITEMS_PER_CHUNK) -> DataFrame:
+def cooccurrences(
+    baskets: DataFrame, stripe_items: int = STRIPE_ITEMS, chunk_items: int = CHUNK_ITEMS
+) -> DataFrame:
     """`item_a` < `item_b` and the `n_baskets` that hold both; `items` is an array without repeats.
 
-    With X as the basket-by-item matrix, this is the upper half of XᵀX. Each task multiplies out
-    its own baskets in chunks of bounded size, one item's row at a time, and emits only the sums.
+    With X as the basket-by-item matrix, this is the upper half of XᵀX. A basket is cut into
+    stripes that each stand for `stripe_items` rows of that matrix, so a large one is shared by
+    many tasks, and equal stripes are merged into a weight. Each task multiplies out its stripes
+    in chunks of bounded size and emits only the sums.
     """
     item_type = baskets.schema["items"].dataType.elementType.simpleString()
+    size = F.size("items")
     return (
-        baskets.where(F.size("items") > 1)
-        .select(F.sort_array("items"))
-        .mapInArrow(_multiplier(items_per_chunk), f"item_a {item_type}, item_b {item_type}, n long")
+        baskets.where(size > 1)
+        .select(F.sort_array("items").alias("items"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), size - 1, F.lit(stripe_items))))
+        .groupBy(F.slice("items", F.col("start"), size).alias("stripe"))
+        .count()
+        # A fixed number of tasks, as the stripes' size in bytes understates their work.
+        .repartition(shuffle_partitions(baskets.sparkSession), "stripe")
+        .mapInArrow(
+            _multiplier(stripe_items, chunk_items),
+            f"item_a {item_type}, item_b {item_type}, n bigint",
+        )
         .groupBy("item_a", "item_b")
         .agg(F.sum("n").alias("n_baskets"))
     )
 
 
-def _multiplier(items_per_chunk: int):
+def _multiplier(stripe_items: int, chunk_items: int) -> Callable:
     """The task function, as a closure so that executors need not have this package installed."""
 
-    def multiply(baskets: pa.ListArray) -> pa.RecordBatch:
-        encoded = baskets.flatten().dictionary_encode()
-        codes = encoded.indices.to_numpy()
-        sizes = baskets.value_lengths().to_numpy()
-        n_later = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(codes)) - 1
-        places_by_item = np.split(np.argsort(codes), np.cumsum(np.bincount(codes))[:-1])
-        rows = []
-        for item, places in enumerate(places_by_item):
-            lengths = n_later[places]
-            offsets = np.repeat(places + 1 - (np.cumsum(lengths) - lengths), lengths)
-            partners, n = np.unique(codes[offsets + np.arange(len(offsets))], return_counts=True)
-            rows.append((np.full(len(partners), item), partners, n))
-        items, partners, n = map(np.concatenate, zip(*rows, strict=True))
-        names = encoded.dictionary
-        return pa.record_batch({"item_a": names.take(items), "item_b": names.take(partners), "n": n})
-
-    def multiply_in_chunks(batches):
-        chunk, n_items = [], 0
-        for batch in batches:
-            chunk.append(batch.column(0))
-            n_items += len(chunk[-1].values)
-            if n_items >= items_per_chunk:
-                yield multiply(pa.concat_arrays(chunk))
-                chunk, n_items = [], 0
-        if n_items:
-            yield multiply(pa.concat_arrays(chunk))
-
-    return multiply_in_chunks
+    def in_chunks(parts: Iterator, size_of: Callable) -> Iterator[list]:
+        chunk, size = [], 0
+        for part in parts:
+            chunk.append(part)
+            size += size_of(part)
+            if size >= chunk_items:
+                yield chunk
+                chunk, size = [], 0
+        if size:
+            yield chunk
+
+    def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """All of range(start, start + length), one after another."""
+        return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+    def matrix_rows(codes: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> Iterator[tuple]:
+        """For each item that leads a stripe: its code, its later partners and their sums."""
+        leads = ranges(np.cumsum(sizes) - sizes, np.minimum(sizes - 1, stripe_items))
+        leads = leads[np.argsort(codes[leads])]
+        end_at, weight_at = np.repeat(np.cumsum(sizes), sizes), np.repeat(weights, sizes)
+        for places in np.split(leads, np.flatnonzero(np.diff(codes[leads])) + 1):
+            lengths = end_at[places] - places - 1
+            partners, which = np.unique(codes[ranges(places + 1, lengths)], return_inverse=True)
+            sums = np.bincount(which, np.repeat(weight_at[places], lengths)).astype(np.int64)
+            yield np.full(len(partners), codes[places[0]]), partners, sums
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, lambda batch: len(batch["stripe"].values)):
+            stripes, weights = pa.concat_batches(chunk).columns
+            items = stripes.flatten().dictionary_encode()
+            rows = matrix_rows(*map(np.asarray, (items.indices, stripes.value_lengths(), weights)))
+            for some_rows in in_chunks(rows, lambda row: len(row[0])):
+                a, b, n = map(np.concatenate, zip(*some_rows, strict=True))
+                names = items.dictionary
+                yield pa.record_batch({"item_a": names.take(a), "item_b": names.take(b), "n": n})
+
+    return multiply

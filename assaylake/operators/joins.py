@@ -1,12 +1,11 @@
-"""Combining tables: a many-to-one join that splits hot keys, and a union of many tables."""
+"""Combining tables: unions, row counts, and a many-to-one join that splits hot keys."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.scratch import materialize
 from assaylake.session import shuffle_partitions
 
 # The sample only decides which keys are split. Every row is joined whatever it finds.
@@ -18,6 +17,14 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The `name` and `n_rows` of each table, also of an empty one."""
+    return union_all(
+        rows.agg(F.lit(name).alias("name"), F.count("*").alias("n_rows"))
+        for name, rows in tables.items()
+    )
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -30,7 +37,11 @@ def lookup_join(
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    hot = F.broadcast(materialize(hot_keys(rows, keys)))
+    # Fetched once, so that both sides of the join are sure to see the same hot keys.
+    found = hot_keys(rows, keys).toArrow()
+    if not found.num_rows:
+        return rows.join(lookup, keys, how)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(found))
     n_salts = F.coalesce("_n_salts", F.lit(1))
     # Salting by input partition also separates identical rows, and a retried task repeats it.
     salted = rows.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % n_salts)

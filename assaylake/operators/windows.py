@@ -34,7 +34,7 @@ class SlicedWindow:
     ) -> DataFrame:
         """Add the previous value, next value or inclusive running sum of each named column.
 
-        `rows` is read twice, so it should come from a stored table or straight from a shuffle.
+        `rows` is read twice, so it should be stored or cheap to compute.
         """
         lag, lead, running_sum = lag or {}, lead or {}, running_sum or {}
         values = {**lag, **lead, **running_sum}

@@ -21,7 +21,7 @@ from assaylake.plans.deliveries import FileLanding
 from assaylake.plans.incremental import DailyTotals
 from assaylake.plans.lake import Lake
 from assaylake.plans.publishing import GoldSnapshot, GoldVersions
-from assaylake.plans.queries import with_batch_date
+from assaylake.plans.queries import lake_for_gold, with_batch_date
 from assaylake.plans.silver import store_rejects
 from assaylake.plans.upserts import ClientRegister, SalesLedger
 from assaylake.sources.tables import read_table
@@ -115,10 +115,11 @@ def publish_gold_snapshot(spark: SparkSession, data_dir: str, cut: date = MID_JU
 
     The first version is built from the rows received before `cut`, the second from all rows.
     """
-    sales, logs = SALES.read_valid(spark, data_dir), LOGS.read_valid(spark, data_dir)
-    clients = read_clients(spark, data_dir)
+    lake = lake_for_gold(spark, data_dir)
+    sales, logs = lake.silver(SALES).read(), lake.silver(LOGS).read()
+    clients = lake.silver_clients().read()
     is_early = F.col("received_at") < cut
-    versions = GoldVersions(Lake.temporary(spark))
+    versions = GoldVersions(lake)
     versions.publish(gold.gold_tables(sales.where(is_early), clients, logs.where(is_early)))
 
     tables = gold.gold_tables(sales, clients, logs)

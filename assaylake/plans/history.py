@@ -35,7 +35,8 @@ def client_history(clients: DataFrame, edits: DataFrame) -> DataFrame:
     states = edited.unionByName(initial, allowMissingColumns=True)
 
     state, valid_from = F.col("state"), F.col("valid_from")
-    by_time = SlicedWindow(["client_id"], ["valid_from"], floor_time(valid_from, timedelta(hours=1)))
+    hour = floor_time(valid_from, timedelta(hours=1))
+    by_time = SlicedWindow(["client_id"], ["valid_from"], slice_by=hour)
     changes = by_time.add(states, lag={"before": state}).where(~state.eqNullSafe(F.col("before")))
     periods = by_time.add(
         materialize(changes.drop("before")),

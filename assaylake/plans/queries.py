@@ -10,8 +10,9 @@ from assaylake.feeds import EVENTS, FEEDS, LOGS, SALES, Feed
 from assaylake.feeds.clients import read_clients, read_edits
 from assaylake.feeds.sales import with_integer_ids
 from assaylake.functions.times import DATE_FORMAT
-from assaylake.operators.joins import union_all
+from assaylake.operators.joins import count_rows, union_all
 from assaylake.plans import bronze, gold, history, silver
+from assaylake.plans.audit import audit_lake
 from assaylake.plans.gate import QualityGate
 from assaylake.plans.lake import Lake
 from assaylake.plans.replay import replay_quarantine
@@ -79,10 +80,7 @@ def ingested_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each source delivered."""
     sources = {feed.name: feed.read(spark, data_dir) for feed in FEEDS}
     sources["clients"] = read_clients(spark, data_dir)
-    return union_all(
-        rows.agg(F.lit(name).alias("feed"), F.count("*").alias("n_rows"))
-        for name, rows in sources.items()
-    )
+    return count_rows(sources).toDF("feed", "n_rows")
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +112,8 @@ def log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_gold("log_level_counts", gold.log_level_counts(logs))
 
 
-def refresh_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the aggregation stage on stored silver and return all gold rows in one long form."""
+def lake_for_gold(spark: SparkSession, data_dir: str) -> Lake:
+    """A temporary lake with just the three silver tables that the gold tables are built from."""
     lake = Lake.temporary(spark)
     run_together(
         spark,
@@ -125,6 +123,12 @@ def refresh_gold(spark: SparkSession, data_dir: str) -> DataFrame:
             partial(silver.promote_clients, lake, read_clients(spark, data_dir)),
         ],
     )
+    return lake
+
+
+def refresh_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the aggregation stage on stored silver and return all gold rows in one long form."""
+    lake = lake_for_gold(spark, data_dir)
     nothing = F.lit(None)
     long_form = {
         "revenue_by_product": ("product", "revenue", nothing),
@@ -141,6 +145,13 @@ def refresh_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and aggregate, then check that every stored zone agrees with the one before it."""
+    lake = cleaned_lake(spark, data_dir)
+    gold.refresh_gold(lake)
+    return audit_lake(lake, ingested_rows(spark, data_dir))
+
+
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the sales feed, replay its quarantine and return the sales that moved to silver."""
     lake = Lake.temporary(spark)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from assaylake.feeds import FEEDS, Feed
 from assaylake.feeds.clients import conform_clients
 from assaylake.feeds.feed import batch_date
-from assaylake.operators.joins import union_all
+from assaylake.operators.joins import count_rows
 from assaylake.plans.bronze import read_raw
 from assaylake.plans.lake import Lake
 from assaylake.session import run_together
@@ -67,20 +67,14 @@ def promote_clients(lake: Lake, snapshot: DataFrame) -> None:
     lake.silver_clients().replace(conform_clients(snapshot))
 
 
+def silver_counts(lake: Lake) -> DataFrame:
+    """The `name` and `n_rows` of the four silver tables. A missing table counts as empty."""
+    tables = {feed.name: lake.silver(feed) for feed in FEEDS} | {"clients": lake.silver_clients()}
+    return count_rows({name: table.read_or_empty() for name, table in tables.items()})
+
+
 def cleaning_counts(lake: Lake) -> DataFrame:
-    """Per feed, the stored `n_valid` and `n_quarantined` rows. A missing table counts as empty."""
-
-    def tally(name: str, rows: DataFrame, side: str) -> DataFrame:
-        counts = {"n_valid": F.lit(0), "n_quarantined": F.lit(0), side: F.count("*")}
-        return rows.agg(F.lit(name).alias("feed"), *(n.alias(key) for key, n in counts.items()))
-
-    tallies = [
-        *(tally(feed.name, lake.silver(feed).read_or_empty(), "n_valid") for feed in FEEDS),
-        *(tally(feed.name, lake.current_rejects(feed), "n_quarantined") for feed in FEEDS),
-        tally("clients", lake.silver_clients().read_or_empty(), "n_valid"),
-    ]
-    return (
-        union_all(tallies)
-        .groupBy("feed")
-        .agg(F.sum("n_valid").alias("n_valid"), F.sum("n_quarantined").alias("n_quarantined"))
-    )
+    """Per `feed`, the stored `n_valid` rows and the `n_quarantined` ones of the same batches."""
+    valid = silver_counts(lake).toDF("feed", "n_valid")
+    rejected = count_rows({feed.name: lake.current_rejects(feed) for feed in FEEDS})
+    return valid.join(rejected.toDF("feed", "n_quarantined"), "feed", "left").fillna(0)

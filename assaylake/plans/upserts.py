@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 from assaylake.feeds import SALES
 from assaylake.feeds.clients import CLIENT_ATTRIBUTES, CLIENT_SCHEMA, is_delete
 from assaylake.feeds.feed import batch_date
+from assaylake.feeds.sales import with_total
 from assaylake.operators.ranking import last_per_key
 from assaylake.plans.lake import Lake
 from assaylake.session import run_together
 
+LEDGER_SCHEMA = (
+    "transaction_id bigint, sale_date date, client_id bigint, product string, "
+    "price decimal(18,2), quantity int, line_id bigint, received_at timestamp, "
+    "first_batch date, id_range int"
+)
+
 
 class SalesLedger:
     """The latest valid sale of each transaction id.
@@ -25,8 +32,7 @@ class SalesLedger:
     """
 
     def __init__(self, lake: Lake, ids_per_range: int = 65_536, n_partitions: int = 1024):
-        schema = f"{SALES.silver_schema}, first_batch date, id_range int"
-        self.table = lake.table("silver", "sales_ledger", schema, "id_range")
+        self.table = lake.table("silver", "sales_ledger", LEDGER_SCHEMA, "id_range")
         self.unidentified = lake.table(
             "silver", "sales_without_id", f"{SALES.silver_schema}, run_id string", "run_id"
         )
@@ -48,7 +54,8 @@ class SalesLedger:
 
     def read(self) -> DataFrame:
         """One sale per id, with its `line_id` and the `first_batch` in which the id came."""
-        return self.table.read_or_empty().select(*SALES.value_types, "line_id", "first_batch")
+        sales = with_total(self.table.read_or_empty())
+        return sales.select(*SALES.value_types, "line_id", "first_batch")
 
 
 class ClientRegister:
@@ -77,7 +84,7 @@ class ClientRegister:
     def read(self) -> DataFrame:
         """The clients that exist, with the edit that last set each, if any."""
         living = self.table.read_or_empty().where(~F.col("deleted"))
-        return living.select("client_id", *CLIENT_ATTRIBUTES, F.col("edit_id").alias("last_edit_id"))
+        return living.select("client_id", *CLIENT_ATTRIBUTES, living.edit_id.alias("last_edit_id"))
 
 
 def _latest_sales(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -13,18 +13,15 @@ from assaylake.scratch import materialize
 TIER_A_PCT, TIER_B_PCT = 80, 95
 
 
-def client_activity(sales: DataFrame) -> DataFrame:
-    """Per client: `n_sales`, `revenue`, `n_days` with sales and `recency_days`.
+def client_activity(sales: DataFrame, frequency: Column) -> DataFrame:
+    """Per client: the `frequency` aggregate, `revenue` and `recency_days`.
 
     Recency counts back from the latest sale of any client. The sums are stored, as every use of
     them takes several passes.
     """
     activity = materialize(
         sales.groupBy("client_id").agg(
-            F.count("*").alias("n_sales"),
-            money_sum("total").alias("revenue"),
-            F.count_distinct("sale_date").alias("n_days"),
-            F.max("sale_date").alias("last_sale"),
+            frequency, money_sum("total").alias("revenue"), F.max("sale_date").alias("last_sale")
         )
     )
     latest = F.lit(activity.agg(F.max("last_sale")).first()[0]).cast("date")
@@ -78,7 +75,7 @@ def client_rfm(sales: DataFrame) -> DataFrame:
     A client gains a point for each quintile bound that it lies strictly above, so twelve
     numbers replace three sorts of all clients.
     """
-    activity = client_activity(sales)
+    activity = client_activity(sales, F.count_distinct("sale_date").alias("n_days"))
     merits = {
         "r_score": -F.col("recency_days"),
         "f_score": F.col("n_days"),

@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.feeds import SALES
+from assaylake.feeds.sales import with_total
 from assaylake.functions.names import compose_unicode, fold_name
 from assaylake.operators.components import connected_components
 from assaylake.operators.joins import lookup_join
 from assaylake.reports.revenue import sales_totals
 from assaylake.scratch import materialize
 
+# Sales are copies when their typed values are equal in all of these.
+SALE_IDENTITY = SALES.text_columns
 MIN_NAME_LENGTH = 5
 
 
@@ -17,12 +20,12 @@ def first_copies(sales: DataFrame) -> DataFrame:
     """The first arrival of each sale, with its `n_copies`. A sale without an id has no copies."""
     own_group = F.when(F.col("transaction_id").isNull(), F.col("line_id")).alias("own_group")
     return (
-        sales.groupBy(*SALES.value_types, own_group)
+        sales.groupBy(*SALE_IDENTITY, own_group)
         .agg(
             F.min(F.struct("received_at", "line_id")).alias("first"),
             F.count("*").alias("n_copies"),
         )
-        .select("first.line_id", "first.received_at", *SALES.value_types, "n_copies")
+        .select("first.line_id", "first.received_at", *SALE_IDENTITY, "n_copies")
     )
 
 
@@ -35,8 +38,9 @@ def dedup_sales(sales: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_versions"))
         .where(F.col("n_versions") > 1)
     )
-    return lookup_join(distinct, materialize(conflicts), ["transaction_id"], "left").select(
-        *distinct.columns, F.coalesce("n_versions", F.lit(1)).alias("n_versions")
+    marked = lookup_join(distinct, materialize(conflicts), ["transaction_id"], "left")
+    return with_total(marked.fillna(1, "n_versions")).select(
+        "line_id", *SALES.value_types, "n_copies", "n_versions"
     )
 
 
@@ -70,12 +74,11 @@ def duplicate_clients(clients: DataFrame) -> DataFrame:
             F.min("client_id").alias("node"), F.count("*").alias("n_clients")
         )
     )
-    linked = (
+    linked = materialize(
         names.join(connected_components(_one_edit_links(names)), "node", "left")
         .where(F.col("component").isNotNull() | (F.col("n_clients") > 1))
         .withColumn("component", F.coalesce("component", "node"))
     )
-    linked = materialize(linked)
     groups = linked.groupBy("component").agg(
         F.min("node").alias("group_id"), F.sum("n_clients").alias("group_size")
     )

@@ -84,8 +84,8 @@ def id_gaps(rows: DataFrame, column: str) -> DataFrame:
     number = F.col(column).cast("bigint")
     masks = (
         rows.where(number.isNotNull())
-        .select(number.bitwiseAND(~63).alias("base"), number.bitwiseAND(63).cast("int").alias("bit"))
-        .groupBy("base")
+        .withColumn("bit", number.bitwiseAND(63).cast("int"))
+        .groupBy(number.bitwiseAND(~63).alias("base"))
         .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask"))
     )
     mask = F.col("mask")

@@ -11,6 +11,7 @@ from assaylake.feeds.clients import CLIENT_ATTRIBUTES, is_delete
 from assaylake.functions.figures import money_sum, percent, safe_ratio, sum_if
 from assaylake.operators.joins import lookup_join
 from assaylake.operators.ranking import first_rows_per_group, last_per_key
+from assaylake.scratch import materialize
 
 TOP_PRODUCTS = 5
 
@@ -131,7 +132,7 @@ def top_products_by_country(
     sales: DataFrame, clients: DataFrame, n: int = TOP_PRODUCTS
 ) -> DataFrame:
     """Each country's `n` products with the most revenue, and their share of its revenue."""
-    by_product = (
+    by_product = materialize(
         lookup_join(sales, clients.select("client_id", "country"), ["client_id"])
         .groupBy("country", "product")
         .agg(money_sum("total").alias("revenue"))

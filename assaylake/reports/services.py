@@ -91,7 +91,7 @@ def service_silences(logs: DataFrame, n: int = LONGEST_SILENCES) -> DataFrame:
     """Each service's `n` longest stretches between one line and the next."""
     silent_to = F.col("silent_to")
     by_time = SlicedWindow(["service"], ["silent_to"], floor_time(silent_to, timedelta(minutes=10)))
-    instants = logs.select("service", F.col("ts").alias("silent_to")).distinct()
+    instants = materialize(logs.select("service", F.col("ts").alias("silent_to")).distinct())
     silences = (
         by_time.add(instants, lag={"silent_from": silent_to})
         .where(F.col("silent_from").isNotNull())

@@ -7,6 +7,7 @@ WITH bad AS (
 )
 SELECT service, min(start) AS incident_start, max(start) + INTERVAL 5 MINUTE AS incident_end,
        sum(lines)::BIGINT AS n_logs, sum(errors)::BIGINT AS n_errors, max(errors) AS peak_errors
-FROM (SELECT *, start - to_minutes(5 * row_number() OVER (PARTITION BY service ORDER BY start)) AS run
+FROM (SELECT *, start - to_minutes(5 * row_number() OVER (PARTITION BY service ORDER BY start))
+                    AS run
       FROM bad)
 GROUP BY service, run

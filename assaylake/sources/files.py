@@ -1,9 +1,12 @@
-"""Readers for delivered files. All are splittable, so one large file is read by many tasks."""
+"""Readers for delivered files. Those that return lines split a large file over many tasks."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assaylake.session import shuffle_partitions
+
 LINES_SCHEMA = "source_file string, split_start bigint, line_id bigint, line string"
+LINES_PER_BLOCK = 4096
 _UNPARSED = "_corrupt_record"
 
 # Spark accepts these extensions by default, but they are not JSON.
@@ -24,14 +27,29 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file, for deliveries of many small ones. A rewritten file gets a new id."""
+    return spark.read.load(path, format="binaryFile", recursiveFileLookup=True).select(
+        F.xxhash64("path", "modificationTime", "length").alias("file_id"),
+        F.col("modificationTime").alias("received_at"),
+        F.col("path").alias("file_name"),
+        F.col("content").cast("string"),
+    )
+
+
 def content_lines(files: DataFrame, file_key: str) -> DataFrame:
-    """The columns of `read_lines` for files that a table holds whole, as text in `content`."""
-    lines = F.split(F.regexp_replace("content", "\\A\ufeff", ""), "\r\n?|\n")
-    return files.select(
+    """The columns of `read_lines` for files that a table holds whole, as text in `content`.
+
+    The lines are dealt out in blocks, so that many tasks share the work on one large file.
+    """
+    texts = F.split(F.regexp_replace("content", "\\A\ufeff", ""), "\r\n?|\n")
+    lines = files.select(
         F.col(file_key).alias("source_file"),
         F.lit(0).alias("split_start"),
-        F.posexplode(lines).alias("line_id", "line"),
+        F.posexplode(texts).alias("line_id", "line"),
     )
+    block = F.floor(F.col("line_id") / LINES_PER_BLOCK)
+    return lines.repartition(shuffle_partitions(files.sparkSession), "source_file", block)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

@@ -23,6 +23,14 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     store.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a name that is not taken yet. On HDFS and local disks this is atomic."""
+    store, location = _locate(spark, path)
+    _, new_location = _locate(spark, new_path)
+    if store.exists(new_location) or not store.rename(location, new_location):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a new folder that the JVM removes when it exits. An existing path is refused."""
     store, location = _locate(spark, folder)

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -47,8 +47,8 @@ class ParquetTable:
 
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the declared schema."""
-        columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields())
-        return self.spark.range(1).select(*columns).limit(0)
+        nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self._types.items()]
+        return self.spark.range(1).selectExpr(nulls).limit(0)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -106,13 +106,15 @@ class ParquetTable:
         check_partition_value(value)
         return f"{self.partition_by}={value}"
 
-    def _fields(self) -> StructType:
-        return StructType.fromDDL(self.schema)
+    @cached_property
+    def _types(self) -> dict[str, str]:
+        fields = StructType.fromDDL(self.schema) if self.schema else []
+        return {field.name: field.dataType.simpleString() for field in fields}
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self.schema is None:
             return rows
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields()))
+        return rows.selectExpr([f"CAST(`{name}` AS {kind})" for name, kind in self._types.items()])
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = self._conform(rows)

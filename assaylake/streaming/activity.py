@@ -35,7 +35,8 @@ class EventCounts(StreamJob):
             .groupBy("window", "event_type")
             .agg(F.sum("n_events").alias("n_events"), F.count("user_id").alias("n_users"))
             .where(F.col("n_events") > 0)
-            .select(F.col("window.start").alias("window_start"), "event_type", "n_events", "n_users")
+            .select(F.col("window.start").alias("window_start"), "*")
+            .drop("window")
         )
         untimely = EVENTS.valid(self.inbox.raw(EVENTS)).where(~is_on_time())
         return {

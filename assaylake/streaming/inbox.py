@@ -1,5 +1,6 @@
 """The folder that the feeds are delivered to, read as streams."""
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -24,18 +25,20 @@ def is_on_time() -> Column:
 
 @dataclass(frozen=True)
 class Inbox:
-    """Parquet files in `<root>/<feed name>`, with the columns of that feed's raw table.
+    """Deliveries of Parquet files under `<root>/<feed name>`, shaped like the feed's raw table.
 
     Jobs that work in event time need each delivery to be received no earlier than the one
-    before, and to appear whole. Within a delivery, rows may be in any order.
+    before. Within a delivery, rows may be in any order. A row without `line_id` is a heartbeat.
     """
 
     spark: SparkSession
     root: str
 
     def deliver(self, feed: Feed, rows: DataFrame) -> None:
-        """Add raw rows to a feed."""
-        rows.write.parquet(f"{self.root}/{feed.name}", mode="append")
+        """Add raw rows to a feed. They are written under a hidden name and then appear at once."""
+        folder, name = f"{self.root}/{feed.name}", f"delivery-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{folder}/.{name}")
+        filesystem.rename(self.spark, f"{folder}/.{name}", f"{folder}/{name}")
 
     def mark_complete(self, feed: Feed, until: datetime) -> None:
         """Announce that everything received before `until`, an aware time, has been delivered.
@@ -43,24 +46,26 @@ class Inbox:
         Event time moves only with new rows. This heartbeat moves it for a feed that is idle or
         has ended, so that the last windows and sessions close.
         """
-        beat = self.spark.range(1, numPartitions=1).select(F.lit(until).alias("received_at"))
-        beat.write.parquet(f"{self.root}/{feed.name}_heartbeats", mode="append")
+        one_row = self.spark.range(1, numPartitions=1)
+        self.deliver(feed, one_row.select(F.lit(until).alias("received_at")))
 
     def raw(self, feed: Feed) -> DataFrame:
         """The stream of a feed's raw rows."""
-        return self._stream(feed.name, SCHEMAS[feed.raw_table])
+        return self._stream(feed).where(F.col("line_id").isNotNull())
 
     def on_time(self, feed: Feed) -> DataFrame:
-        """The stream of valid rows that are on time, and of heartbeats, which have no `line_id`."""
-        beats = self._stream(f"{feed.name}_heartbeats", "received_at timestamp")
-        rows = feed.valid(self.raw(feed)).where(is_on_time())
+        """The stream of valid rows that are on time, and of heartbeats with their time as `ts`."""
+        stream = self._stream(feed)
+        beats = stream.where(F.col("line_id").isNull()).select("received_at")
+        rows = feed.valid(stream).where(is_on_time())
         return rows.unionByName(beats.withColumn("ts", beats.received_at), allowMissingColumns=True)
 
     def watermarked(self, feed: Feed) -> DataFrame:
         """`on_time` with a watermark that no row can be behind, however the stream is cut."""
         return self.on_time(feed).withWatermark("ts", interval_text(WATERMARK_DELAY))
 
-    def _stream(self, name: str, schema: str) -> DataFrame:
-        folder = f"{self.root}/{name}"
+    def _stream(self, feed: Feed) -> DataFrame:
+        folder = f"{self.root}/{feed.name}"
         filesystem.make_folder(self.spark, folder)
-        return self.spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+        reader = self.spark.readStream.schema(SCHEMAS[feed.raw_table])
+        return reader.parquet(folder, recursiveFileLookup=True)

@@ -77,7 +77,8 @@ class ErrorAlerts(StreamJob):
             self.inbox.watermarked(LOGS)
             .groupBy("service", F.window("ts", ALERT_WINDOW, ALERT_SLIDE))
             .agg(F.count("*").alias("n_logs"), F.count_if(is_error()).alias("n_errors"))
-            .where((n_errors >= ALERT_MIN_ERRORS) & (n_errors * 100 >= n_logs * ALERT_MIN_ERROR_PCT))
+            .where(n_errors >= ALERT_MIN_ERRORS)
+            .where(n_errors * 100 >= n_logs * ALERT_MIN_ERROR_PCT)
             .select("service", F.col("window.start").alias("window_start"), n_logs, n_errors)
         )
         return {"error_alerts": append_to(self.table, alerts)}

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from assaylake.feeds import SALES
+from assaylake.feeds.sales import with_total
 from assaylake.plans.incremental import DailyTotals
 from assaylake.plans.lake import Lake
-from assaylake.reports.duplicates import first_copies
+from assaylake.reports.duplicates import SALE_IDENTITY, first_copies
 from assaylake.reports.revenue import daily_revenue_by_country
 from assaylake.session import cached, run_together
 from assaylake.streaming.inbox import Inbox
@@ -52,8 +53,8 @@ class SalesDeduplication(StreamJob):
     """Passes each sale on once, however long after the first a copy arrives.
 
     Streaming state would have to hold every sale for ever. The output table already does, so
-    each micro-batch is checked against it instead. Copies share their day, which lets Parquet's
-    statistics skip the files that hold none of the batch's days.
+    each micro-batch is checked against it instead. Copies share their day and files are sorted
+    by it, so Parquet's statistics skip whatever holds none of the batch's days.
     """
 
     def __init__(self, inbox: Inbox, lake: Lake):
@@ -72,8 +73,9 @@ class SalesDeduplication(StreamJob):
                 (F.col("batch_id") < batch_id) & F.col("sale_date").isin(days)
             )
             # A null transaction id equals nothing, so sales without one all stay.
-            unseen = arrivals.join(earlier, list(SALES.value_types), "left_anti")
-            self.table.replace_partition(batch_id, unseen)
+            unseen = arrivals.join(earlier, list(SALE_IDENTITY), "left_anti")
+            by_day = unseen.sortWithinPartitions("sale_date")
+            self.table.replace_partition(batch_id, with_total(by_day))
 
     def read(self) -> DataFrame:
         return self.table.read_or_empty().select(*SALES.value_types)

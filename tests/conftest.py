@@ -104,10 +104,11 @@ def database(spark):
 @pytest.fixture
 def sources(frame, database, tmp_path) -> Sources:
     """Four tiny, made-up sources. Each feed has a repeated row and at least one broken one."""
+    header = "transaction_id,date,client_id,produit,prix,quantite\n"
     sale = '1,2026-06-01,1,"Lamp, 13""",40,2\n'
     event = '{"user_id": 1, "event": "view", "timestamp": "2026-06-01T10:00:00"}\n'
     files = {
-        "sales/a.csv": f"transaction_id,date,client_id,produit,prix,quantite\n{sale}{sale}\n,,,,,\n",
+        "sales/a.csv": f"{header}{sale}{sale}\n,,,,,\n",
         "sales/b.csv": "\ufeffprix,quantite,produit,client_id,date\r\n5,1,Rug,99,2026-6-2\r\n"
         '"2,50",2,Rug,2,02/06/2026',
         "events.json": f'{event}{event}{{"user_id": 2, "timestamp": "2026"}}\n\n',

@@ -25,7 +25,7 @@ def records_by_header(data_dir: str) -> list[tuple]:
         return (values[0] or None) if values else None
 
     return [
-        (file_id, *(field(header, record, name) for name in CSV_COLUMNS), len(record) != len(header))
-        for file_id, (header, *records) in parsed_files(data_dir).items()
-        for record in records
+        (file_id, *(field(header, row, name) for name in CSV_COLUMNS), len(row) != len(header))
+        for file_id, (header, *rows) in parsed_files(data_dir).items()
+        for row in rows
     ]

@@ -22,41 +22,45 @@ ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp": pa.time
 
 DAYS = ["2026-03-31", "2026-04-01", "2026-05-10", "2026-06-01", "2026-06-15", "2026-06-23"]
 ODD_TIMES = [
-    *["2026", "2026-6", "2026-6-1", " 2026-06-01\t", "2026-06-01T7", "2026-06-01 7:5"],
-    *["2026-06-01T23:30:00-02:00", "2026-06-01 10:00:00.1234567Z", "2024-02-29", "1969-12-31 23:59"],
-    *["2026-02-30", "2026-06-01 24:00", "2026-06-01 10:00Z", "2026-06-01T", "2026-06-01 tbc"],
-    *["14/03/2026", "31/02/2026", "09:15:00", "0000-01-01", "26-06-01", "٢٠٢٦", "\x012026", "now", ""],
+    "2026", "2026-6", "2026-6-1", " 2026-06-01\t", "2026-06-01T7", "2026-06-01 7:5",
+    "2026-06-01T23:30:00-02:00", "2026-06-01 10:00:00.1234567Z", "2024-02-29",
+    "1969-12-31 23:59",
+    "2026-02-30", "2026-06-01 24:00", "2026-06-01 10:00Z", "2026-06-01T", "2026-06-01 tbc",
+    "14/03/2026", "31/02/2026", "09:15:00", "0000-01-01", "26-06-01", "٢٠٢٦",
+    "\x012026", "now", "",
 ]
 ODD_PRICES = [
-    *["0.005", "0.004", "1e2", "1.5E-1", ".5", "5.", "+7", " 007.50 ", "400", "9999999999999999.99"],
-    *["1e16", "12,50", "12,505", "n/a", "-3", "0", "NaN", "1 0", "1.2.3", "５", "\x017", "", None],
+    "0.005", "0.004", "1e2", "1.5E-1", ".5", "5.", "+7", " 007.50 ", "400",
+    "9999999999999999.99",
+    "1e16", "12,50", "12,505", "n/a", "-3", "0", "NaN", "1 0", "1.2.3", "５", "\x017", "", None,
 ]
 ODD_QUANTITIES = [
-    *["+2", "02", " 3\t", "2147483647"],
-    *["2147483648", "2.0", "0", "-1", "1e1", "3 pcs", "\x012", "", None],
+    "+2", "02", " 3\t", "2147483647",
+    "2147483648", "2.0", "0", "-1", "1e1", "3 pcs", "\x012", "", None,
 ]
 PRODUCTS = ["Lamp", "Desk", "Café", "Chair", "Rug"]
 ODD_PRODUCTS = [
-    *["lamp", " Lamp ", "Cafe\u0301", "CAFÉ", " ", "  ", 'Rug 13"', "Rug, red", '"', "a\\b", "#1"],
-    *["two\nlines", "tab\tbed", "\U0001f600", "～", "x" * 5000, "", None],
+    "lamp", " Lamp ", "Cafe\u0301", "CAFÉ", " ", "  ", 'Rug 13"', "Rug, red", '"', "a\\b", "#1",
+    "two\nlines", "tab\tbed", "\U0001f600", "～", "x" * 5000, "", None,
 ]
 NAMES = [
-    *["Anna Berg", "ANNA  BERG ", "Anna Borg", "Anna Bork", "Ana Bork", "Anna Bergs", "Anna Breg"],
-    *["Zoë Lund", "Zoe Lund", "Zo\U0001f600 Lund", "Abcd", "Abcde", "Otto Kern", "n/a", "", None],
+    "Anna Berg", "ANNA  BERG ", "Anna Borg", "Anna Bork", "Ana Bork", "Anna Bergs", "Anna Breg",
+    "Zoë Lund", "Zoe Lund", "Zo\U0001f600 Lund", "Abcd", "Abcde", "Otto Kern", "n/a", "", None,
 ]
 COUNTRIES = ["Veldoria"] * 5 + ["veldoria", "Brénovie", "Bre\u0301novie", "", None]
 SEGMENTS = ["Basic", "Plus", "Trade", "basic", "", None]
 CLIENT_IDS = [LOWEST, HIGHEST, *range(-2, 38)]
 BROKEN_EVENTS = [
-    *["", " ", "null", "7", "{}", '[{"user_id": 1}]', "not json", '{"user_id": 1, "event": "vi'],
-    '{"User_id": 1, "event": {"a":[1,2]}, "timestamp": 1780000000000, "big": 123456789012345678901}',
+    "", " ", "null", "7", "{}", '[{"user_id": 1}]', "not json", '{"user_id": 1, "event": "vi',
+    '{"User_id": 1, "event": {"a":[1,2]}, "timestamp": 1780000000000, '
+    '"big": 123456789012345678901}',
     '{"user\\u005fid": " +7 ", "event": "\\u0076iew", "timestamp": "2026-06-01", "scroll": 1.0}',
     '{"user_id": 12.5, "event": null, "timestamp": true, "context": {"event": "view"}, "": []}',
     '{"user_id": 9223372036854775808, "event": "VIEW", "timestamp": "2026-06-01 10:00"}',
 ]
 BROKEN_LOGS = [
-    *["", ",", ",,", "\tat a.b(line 1)", "2026-06-01,INFO", "2026-06-01,INFO,api,", "x" * 9000],
-    *['2026-06-01,"ERROR,api"', "2026-06-01,IN\nFO,a\rpi", "[2026-06-01],INFO,api"],
+    "", ",", ",,", "\tat a.b(line 1)", "2026-06-01,INFO", "2026-06-01,INFO,api,", "x" * 9000,
+    '2026-06-01,"ERROR,api"', "2026-06-01,IN\nFO,a\rpi", "[2026-06-01],INFO,api",
 ]
 
 
@@ -137,7 +141,8 @@ def _moment(rng: random.Random, n_steps: int) -> tuple[datetime, str]:
         seconds=_mostly(rng, [0, 0, 20, 40], [0.000001, -0.000001]),
     )
     delay = _mostly(rng, [0, 60, 3000, 3600, -3600], [3601, -3601, 200_000])
-    return ts + timedelta(seconds=delay), _mostly(rng, [ts.isoformat()], [f"{ts}Z"] * 30 + ODD_TIMES)
+    text = _mostly(rng, [ts.isoformat()], [f"{ts}Z"] * 30 + ODD_TIMES)
+    return ts + timedelta(seconds=delay), text
 
 
 def _event(rng: random.Random) -> tuple:

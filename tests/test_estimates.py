@@ -37,7 +37,9 @@ def test_basket_quantiles_occur_close_to_their_rank(spark, data_dir):
     totals = dict(exact_rows(sql, data_dir))
     quantiles = sorted_rows(queries.approx_basket_quantiles(spark, data_dir))
     assert [row[:3] for row in quantiles] == [
-        (country, percent, len(totals[country])) for country in totals for percent in BASKET_PERCENTS
+        (country, percent, len(totals[country]))
+        for country in totals
+        for percent in BASKET_PERCENTS
     ]
     for country, percent, n, basket in quantiles:
         ranks = [rank for rank, total in enumerate(totals[country], start=1) if total == basket]

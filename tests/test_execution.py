@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
-from assaylake.feeds import EVENTS, LOGS, SALES
+from assaylake.catalog import QUERIES
+from assaylake.feeds import EVENTS, LOGS, SALES, Feed
 from assaylake.feeds.clients import read_clients
 from assaylake.plans import gold
 from assaylake.reports import queries
@@ -59,10 +60,34 @@ def test_first_rows_need_no_full_sort(spark, small_dir, query):
 
 
 @pytest.mark.parametrize("query", [queries.service_silences, queries.top_products_by_country])
-def test_a_top_list_per_group_scans_once_and_is_cut_before_its_shuffle(spark, small_dir, query):
-    plan = executed_plan(query(spark, small_dir))
-    assert re.search(r"WindowGroupLimit .* Partial", plan)
-    assert len(re.findall(r"FileScan parquet \[(line|sale_date)#", plan)) == 1
+def test_a_top_list_per_group_is_cut_before_its_shuffle(spark, small_dir, query):
+    assert re.search(r"WindowGroupLimit .* Partial", executed_plan(query(spark, small_dir)))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *["country_share", "top_products_by_country", "client_revenue_concentration", "client_rfm"],
+        *["dedup_sales", "arrival_lag", "purchase_funnel", "purchase_chance_by_event"],
+        *["events_during_incidents", "service_silences", "daily_sales_forecast"],
+    ],
+)
+def test_a_report_that_branches_still_validates_each_row_once(spark, small_dir, monkeypatch, name):
+    n_seen, sizes, read_valid = spark.sparkContext.accumulator(0), [], Feed.read_valid
+
+    def tally(batches):
+        for batch in batches:
+            n_seen.add(batch.num_rows)
+            yield batch
+
+    def read_and_tally(feed, *args):
+        rows = read_valid(feed, *args)
+        sizes.append(rows.count())
+        return rows.mapInArrow(tally, rows.schema)
+
+    monkeypatch.setattr(Feed, "read_valid", read_and_tally)
+    QUERIES[name](spark, small_dir).collect()
+    assert n_seen.value == sum(sizes) > 0
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -77,6 +77,18 @@ def test_an_event_cut_off_anywhere_has_no_fields(frame):
     assert rows_of(fields) == [(None, None, None)] * len(line)
 
 
+def test_a_rejected_event_keeps_its_numbers_as_written(frame):
+    lines = [
+        '{"x": {"user_id": 1}, "user_id": 12.50, "event": "say \\"1.0\\"", "timestamp": 1.78e12}',
+        '{"user_id": -0, "event": "1.0", "timestamp": 1e999}',
+    ]
+    rejected = EVENTS.rejected(frame("line string", [(line,) for line in lines]))
+    assert rows_of(rejected.select("user_id", "event_type", "ts")) == [
+        ("12.50", 'say "1.0"', "1.78e12"),
+        ("-0", "1.0", "1e999"),
+    ]
+
+
 def test_log_rules(frame):
     cases = {
         "2025-01-05 10:00:00,TRACE,api": "",

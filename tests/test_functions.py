@@ -56,8 +56,8 @@ def test_money_rounds_half_up(check, amounts):
 
 
 UNREADABLE_TIMES = [
-    *["2026-02-30", "0000-01-01", "14/03/2026", "09:15:00", "T09:15", "2026-06-01 tbc", "now", ""],
-    *["2026-06-01 24:00", "2026-06-01 10:00:60", "2026-06-01 10:00:00 UTC", "1780805705198", None],
+    "2026-02-30", "0000-01-01", "14/03/2026", "09:15:00", "T09:15", "2026-06-01 tbc", "now", "",
+    "2026-06-01 24:00", "2026-06-01 10:00:60", "2026-06-01 10:00:00 UTC", "1780805705198", None,
 ]
 
 
@@ -121,7 +121,7 @@ def test_periods_hold_their_start_also_before_1970(check):
 
 
 def test_revenue_text_rounds_halves_to_even(check):
-    cases = {"0.50": "0 €", "1234567.50": "1,234,568 €", "1" + "0" * 20 + "2.50": f"{10**21 + 2:,} €"}
+    cases = {"0.50": "0 €", "1234567.50": "1,234,568 €", f"{10**21 + 2}.50": f"{10**21 + 2:,} €"}
     check(figures.revenue_text, {Decimal(k): v for k, v in cases.items()}, "decimal(38,2)")
 
 

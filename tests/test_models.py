@@ -70,7 +70,8 @@ def test_churn_chances_beat_a_constant_and_keep_up_with_recency(spark, data_dir,
 
 def test_the_forecast_beats_repeating_last_week(spark, data_dir, has_patterns):
     start = date(2026, 6, 22)
-    daily = exact_rows("SELECT product, sale_date, count(*) FROM valid_sales GROUP BY ALL", data_dir)
+    sql = "SELECT product, sale_date, count(*) FROM valid_sales GROUP BY ALL"
+    daily = exact_rows(sql, data_dir)
     sold = Counter({(product, (day - start).days): n for product, day, n in daily})
     rows = sorted_rows(queries.daily_sales_forecast(spark, data_dir))
     assert [row[:4] for row in rows] == [

@@ -77,13 +77,13 @@ def test_components_of_a_long_chain_a_star_and_a_loop(frame):
     assert sorted(nodes for _, nodes in rows_of(members)) == [chain, star]
 
 
-@pytest.mark.parametrize("chunk", [7, 10_000])
-def test_cooccurrences_equal_counted_pairs(frame, chunk):
+@pytest.mark.parametrize("stripe, chunk", [(1, 10_000), (3, 7), (256, 10_000)])
+def test_cooccurrences_equal_counted_pairs(frame, stripe, chunk):
     rng = random.Random(2)
     items = [*map(str, range(60)), "", "é", "～", "\U0001f600"]
     baskets = [rng.sample(items, rng.choice([0, 1, 2, 3, 5, len(items)])) for _ in range(200)]
     pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
-    counted = cooccurrences(frame("items array<string>", [(b,) for b in baskets]), chunk)
+    counted = cooccurrences(frame("items array<string>", [(b,) for b in baskets]), stripe, chunk)
     assert sorted_rows(counted) == sorted((*pair, n) for pair, n in pairs.items())
 
 

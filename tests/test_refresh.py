@@ -118,13 +118,24 @@ def test_the_stage_commands_one_by_one(lake, sources, capsys):
     assert "Brénovie" in run("land", *source_arguments(sources))
     run("clean", "--batch-id", "2026-06-02")
     assert run("replay") == "recovered sales: 1\n"
+    with pytest.raises(SystemExit, match="disagree"):
+        run("audit")
     run("aggregate")
+    assert run("audit").count("true|") == 9
     assert sorted_rows(lake.gold("revenue_by_country").read()) == [(None, 5), ("Brénovie", 160)]
     assert run("publish") == "published version 1\n"
     assert "170 €" in run("dashboard")
     assert "sales: 1 expired" in run("expire", "--today", "2026-07-02")
 
 
+def test_the_command_that_lands_new_files(lake, tmp_path, capsys):
+    (tmp_path / "branches").mkdir()
+    for name in ("monday.csv", "again.csv"):
+        (tmp_path / "branches" / name).write_text("date,prix\n")
+        main(["land-new", "--lake", lake.root, str(tmp_path / "branches")])
+    assert "|duplicate|    1|\n|   landed|    1|" in capsys.readouterr().out
+
+
 def test_the_query_commands(spark, small_dir, tmp_path, capsys):
     main(["list"])
     assert "revenue_by_country" in capsys.readouterr().out

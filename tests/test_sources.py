@@ -36,7 +36,8 @@ def test_records_follow_their_own_files_header(spark, data_dir):
 
 def test_a_file_read_by_many_tasks_has_one_header(spark, tmp_path, as_if_large):
     records = [(str(n), f"item {n}") for n in range(2000)] + [("a", "b")]
-    (tmp_path / "big.csv").write_text("\n" * 3000 + "b,a\n" + "".join(f"{b},{a}\n" for a, b in records))
+    body = "".join(f"{b},{a}\n" for a, b in records)
+    (tmp_path / "big.csv").write_text("\n" * 3000 + "b,a\n" + body)
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
         lines = read_lines(spark, str(tmp_path))
         assert lines.rdd.getNumPartitions() > 10

@@ -24,7 +24,8 @@ def sale(received: str, transaction: int | None = 1, price: str = "10", client:
 
 
 def event(received: str, user: int, event_type: str, ts: str) -> tuple:
-    return at(received), json.dumps({"user_id": user, "event": event_type, "timestamp": str(at(ts))})
+    fields = {"user_id": user, "event": event_type, "timestamp": str(at(ts))}
+    return at(received), json.dumps(fields)
 
 
 def log(received: str, level: str, ts: str) -> tuple:
@@ -152,7 +153,8 @@ def test_a_purchase_clears_an_addition_whichever_arrives_first(run):
 
 
 def test_a_late_purchase_clears_only_what_came_before_it(run):
-    additions = [event("12:00", 1, "add_to_cart", ts) for ts in ("10:00", "10:05", "10:10", "10:10")]
+    times = ["10:00", "10:05", "10:10", "10:10"]
+    additions = [event("12:00", 1, "add_to_cart", ts) for ts in times]
     late = [
         event("2026-07-01", 1, "purchase", "10:05"),
         event("2026-07-01", 1, "view", "10:10"),
