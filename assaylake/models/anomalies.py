@@ -1,17 +1,18 @@
-"""Hours in which a service's log departs from its usual volume or mix of levels."""
+"""Periods in which a service's log departs from its usual volume or mix of levels."""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.functions.figures import safe_ratio
 from assaylake.reports.services import LEVELS, service_error_rates
 from assaylake.scratch import materialize
 
-MIN_SCORE = 4.5
-# Hours that score above this in a first fit are left out of the second.
-TRIM_SCORE = 3.0
+HOUR = timedelta(hours=1)
+
+# Scores are in standard deviations. A period is reported from the first of these, an hour is
+# left out of the second fit above the second, and it prolongs a period from the third.
+MIN_SCORE, TRIM_SCORE, PROLONG_SCORE = 5.0, 3.0, 2.0
 # A day with less than this share of the typical day's lines holds only stray timestamps.
 MIN_DAY_SHARE = 0.02
 # A service with fewer lines than this in all has no normal to depart from.
@@ -21,57 +22,37 @@ PRIOR_LINES = 5.0
 # Turns a median absolute deviation into a standard deviation.
 MAD_TO_SIGMA = 1.4826
 
-_LEVEL_COUNTS = {name: f"n_{name}" for name in (*map(str.lower, LEVELS), "other")}
 _SERIES = ("service", "signal")
 
 
 def log_anomalies(logs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The unusual hours of each service, with the `observed` and `expected` lines and a `score`.
+    """Each service's unusual periods, with the `observed` and `expected` lines and a `score`.
 
-    `signal` is 'volume' for all lines, or a level, which is judged against the lines that the
-    hour really had. The score is in standard deviations and negative for a shortfall. All
-    fitting runs on hourly counts, so its size depends on the time span and not on the traffic.
+    `signal` is 'volume' for too many lines or, with a negative score, too few. It is a level when
+    that level takes too large a share of the lines that the period really had. All fitting runs
+    on hourly counts, so its size depends on the time span and not on the traffic.
     """
-    exposures = {"volume": ("n_logs", F.lit(1))} | {
-        level: (column, F.col("n_logs")) for level, column in _LEVEL_COUNTS.items()
-    }
-    signals = [
-        F.struct(F.lit(signal).alias("signal"), F.col(count).alias("observed"), base.alias("base"))
-        for signal, (count, base) in exposures.items()
-    ]
-    series = (
-        _hourly_counts(logs)
-        .select("service", "hour_start", F.inline(F.array(*signals)))
-        .where(F.col("base") > 0)
-    )
-    score = F.col("score")
-    fitted = _fit(_fit(series, usual=F.lit(True)), usual=F.abs(score) <= TRIM_SCORE)
-    return fitted.where(F.abs(score) >= min_score).select(
-        "service", "hour_start", "signal", "observed", "expected", score
-    )
+    base, score = F.col("base"), F.col("score")
+    # A burst brings many lines, but it must not weigh more than an ordinary hour.
+    weight = F.least(F.median(base).over(Window.partitionBy(*_SERIES)) / base, F.lit(1.0))
+    rough = _fit(_signals(_hourly_counts(logs)).withColumn("weight", weight))
+    usual = F.when(F.abs(score) <= TRIM_SCORE, F.col("weight")).otherwise(0)
+    periods = _periods(_fit(rough.withColumn("weight", usual)))
+    return periods.where((score >= min_score) | ((score <= -min_score) & _is_volume()))
+
+
+def _is_volume() -> Column:
+    return F.col("signal") == "volume"
 
 
 def _hourly_counts(logs: DataFrame) -> DataFrame:
     """Lines per service and hour, with zeros for its silent hours from its first line on."""
     counts = materialize(service_error_rates(logs))
-    days = (
-        counts.groupBy(F.to_date("hour_start").alias("day"))
-        .agg(
-            F.sum("n_logs").alias("n_logs"),
-            F.min("hour_start").alias("first"),
-            F.max("hour_start").alias("last"),
-        )
-        # Weighted by lines, the mean day is not dragged down by any number of stray ones.
-        .withColumn("typical", _weighted_mean(F.col("n_logs").cast("double")))
-        .where(F.col("n_logs") >= F.col("typical") * MIN_DAY_SHARE)
-    )
-    hours_of_day = F.sequence("first", "last", F.lit(timedelta(hours=1)))
-    observed_hours = days.agg(F.flatten(F.collect_list(hours_of_day))).scalar()
     return (
         counts.groupBy("service")
         .agg(F.min("hour_start").alias("since"), F.sum("n_logs").alias("n_lines"))
         .where(F.col("n_lines") >= MIN_SERVICE_LINES)
-        .withColumn("hours", observed_hours)
+        .withColumn("hours", _recorded_hours(counts).scalar())
         .withColumn("hour_start", F.explode("hours"))
         .where(F.col("hour_start") >= F.col("since"))
         .join(counts, ["service", "hour_start"], "left")
@@ -79,20 +60,40 @@ def _hourly_counts(logs: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_mean(size: Column) -> Column:
+def _recorded_hours(counts: DataFrame) -> DataFrame:
+    """One array of the hours in which the feed as a whole was being recorded."""
+    n_logs, n_active = F.col("n_logs").cast("double"), F.col("n_active")
     calendar = Window.partitionBy()
-    return F.sum(size * size).over(calendar) / F.sum(size).over(calendar)
+    # Weighted by active service hours, the mean is not dragged down by days of stray lines.
+    typical = F.sum(n_logs * n_active).over(calendar) / F.sum(n_active).over(calendar)
+    return (
+        counts.groupBy(F.to_date("hour_start"))
+        .agg(
+            F.sum("n_logs").alias("n_logs"),
+            F.count("*").alias("n_active"),
+            F.sequence(F.min("hour_start"), F.max("hour_start"), F.lit(HOUR)).alias("hours"),
+        )
+        .withColumn("typical", typical)
+        .where(n_logs >= F.col("typical") * MIN_DAY_SHARE)
+        .agg(F.flatten(F.collect_list("hours")))
+    )
 
 
-def _fit(series: DataFrame, usual: Column) -> DataFrame:
-    """Learn rate × hour factor × weekday factor from the `usual` rows, and score all rows."""
+def _signals(counts: DataFrame) -> DataFrame:
+    """One row per hour and signal: lines `observed` per `base`, which is the hour or its lines."""
+    levels = [*map(str.lower, LEVELS), "other"]
+    signals = [F.lit("volume"), F.col("n_logs"), F.lit(1).cast("bigint")]
+    for level in levels:
+        signals += [F.lit(level), F.col(f"n_{level}"), F.col("n_logs")]
+    stacked = F.stack(F.lit(1 + len(levels)), *signals).alias("signal", "observed", "base")
+    return counts.select("service", "hour_start", stacked).where(F.col("base") > 0)
 
-    def total(column: str, *period: Column) -> Column:
-        return F.sum(F.when(usual, F.col(column)).otherwise(0)).over(
-            Window.partitionBy(*_SERIES, *period)
-        )
 
-    rate = safe_ratio(total("observed") + 0.5, total("base") + 1)
+def _fit(series: DataFrame) -> DataFrame:
+    """Learn rate × hour factor × weekday factor from the weighted hours, and score every hour."""
+
+    def total(column: str, *period: Column) -> Column:
+        return F.sum(F.col(column) * F.col("weight")).over(Window.partitionBy(*_SERIES, *period))
 
     def factor(period: Column) -> Column:
         predicted = F.col("rate") * total("base", period)
@@ -102,10 +103,37 @@ def _fit(series: DataFrame, usual: Column) -> DataFrame:
     # Busy services vary more than chance alone would, so scores are scaled by their own spread.
     spread = F.median(F.abs("residual")).over(Window.partitionBy(*_SERIES)) * MAD_TO_SIGMA
     return (
-        series.withColumn("rate", rate)
+        series.withColumn("rate", (total("observed") + 0.5) / (total("base") + 1))
         .withColumn("expected", F.col("base") * F.col("rate") * season)
         .withColumn("residual", _poisson_residual(F.col("observed"), F.col("expected")))
-        .withColumn("score", F.col("residual") / F.greatest(spread, F.lit(1.0)))
+        .withColumn("spread", F.greatest(spread, F.lit(1.0)))
+        .withColumn("score", F.col("residual") / F.col("spread"))
+    )
+
+
+def _periods(hours: DataFrame) -> DataFrame:
+    """Join adjacent hours that depart the same way, and score them together.
+
+    A quiet service's outage shows only like this, as each silent hour alone could be chance.
+    """
+    score, hour = F.col("score"), F.col("hour_start")
+    departs = (F.abs(score) >= PROLONG_SCORE) | (_is_volume() & (F.col("observed") == 0))
+    in_order = Window.partitionBy(*_SERIES, "direction").orderBy(hour)
+    together = _poisson_residual(F.sum("observed"), F.sum("expected")) / F.max("spread")
+    return (
+        hours.where(departs)
+        .withColumn("direction", F.when(score > 0, 1).otherwise(-1))
+        .withColumn("after_break", hour > F.lag(hour).over(in_order) + HOUR)
+        .withColumn("period", F.count_if("after_break").over(in_order))
+        .groupBy(*_SERIES, "direction", "period")
+        .agg(
+            F.min(hour).alias("period_start"),
+            (F.max(hour) + HOUR).alias("period_end"),
+            F.sum("observed").alias("observed"),
+            F.sum("expected").alias("expected"),
+            (F.col("direction") * F.greatest(F.abs(together), F.max(F.abs(score)))).alias("score"),
+        )
+        .drop("direction", "period")
     )
 
 

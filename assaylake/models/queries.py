@@ -46,5 +46,5 @@ def segment_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which a service logged an unusual volume or mix of levels."""
+    """The periods in which a service logged an unusual volume or mix of levels."""
     return anomalies.log_anomalies(LOGS.read_valid(spark, data_dir))

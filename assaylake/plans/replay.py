@@ -31,6 +31,7 @@ def replay_quarantine(lake: Lake) -> DataFrame:
     two writes therefore loses nothing, and the next one finishes it without doubling a sale.
     """
     silver, quarantine = lake.silver(SALES), lake.quarantine(SALES)
+    quarantine.finish_rewrite()
     rejects = lake.current_rejects(SALES)
     recovered = materialize(recover_sales(rejects))
     batches = quarantine.partitions_of(recovered)
@@ -39,5 +40,5 @@ def replay_quarantine(lake: Lake) -> DataFrame:
         silver.append(recovered.join(moved_before, "line_id", "left_anti"))
         touched = rejects.where(F.col("batch_id").isin(batches))
         remaining = touched.join(recovered, ["batch_id", "line_id"], "left_anti")
-        quarantine.replace_partitions(remaining, covering=batches)
+        quarantine.rewrite_partitions(remaining, covering=batches)
     return recovered.drop("batch_id")

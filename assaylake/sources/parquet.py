@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from assaylake.session import cached, run_together
 from assaylake.sources import filesystem
 
+# The marker of a rewrite whose rows are stored, before and after they are swapped in.
+_READY, _APPLIED = "_READY", "_APPLIED"
+
 
 def check_partition_value(value: object) -> None:
     """Refuse a value that could not stand in a folder name as it is."""
@@ -52,15 +55,18 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
+        self.finish_rewrite()
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.parquet(self.path, mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to the table."""
+        self.finish_rewrite()
         self._writer(rows).parquet(self.path, mode="append")
 
     def replace_partition(self, value: object, rows: DataFrame) -> None:
         """Make `rows`, even none, the whole of one partition. The others are not touched."""
+        self.finish_rewrite()
         labelled = rows.withColumn(self.partition_by, F.lit(value))
         self._write_partition(value, self._conform(labelled).drop(self.partition_by))
 
@@ -68,22 +74,32 @@ class ParquetTable:
         """Replace the partitions that `rows` fall into, and empty the others in `covering`.
 
         Dynamic overwrite alone would keep the old rows of a partition that gets no new ones.
-        Old files stay in place until the write commits, so `rows` may read this table.
         """
-        folders = filesystem.child_names(self.spark, self.path) if covering else set()
-        stale = {str(value) for value in covering if self._folder_name(value) in folders}
-        if stale:
-            stale -= {str(value) for value in self.partitions_of(rows)}
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
-        self.empty_partitions(stale)
+        self.finish_rewrite()
+        self._swap_in(rows, covering)
+
+    def rewrite_partitions(self, rows: DataFrame, covering: Collection = ()) -> None:
+        """`replace_partitions` for rows that are computed from this very table.
+
+        Partitions are swapped one by one, and a crash in between would lose the only copy of
+        one. So the new rows are first stored beside the table, where `finish_rewrite` finds them.
+        """
+        self._pending.replace(rows)
+        filesystem.make_folder(self.spark, f"{self._pending.path}/{_READY}")
+        self.finish_rewrite(covering)
+
+    def finish_rewrite(self, covering: Collection = ()) -> None:
+        """Swap in the rows of a rewrite that is not complete yet. Every write starts with this."""
+        marker = f"{self._pending.path}/{_READY}"
+        if self.partition_by and filesystem.exists(self.spark, marker):
+            self._swap_in(self._pending.read(), covering)
+            filesystem.rename(self.spark, marker, f"{self._pending.path}/{_APPLIED}")
+            self._pending.replace(self.no_rows())
 
     def empty_partitions(self, values: Collection) -> None:
         """Replace each of the given partitions with no rows."""
-        if values:
-            nothing = self.no_rows().drop(self.partition_by)
-            writes = [partial(self._write_partition, value, nothing) for value in values]
-            run_together(self.spark, writes)
+        self.finish_rewrite()
+        self._write_nothing(values)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -93,10 +109,11 @@ class ParquetTable:
         Other partitions are neither read nor written. `combine` must leave a row in each
         partition that it is given.
         """
+        self.finish_rewrite()
         with cached(self._conform(changes)) as incoming:
             touched = self.partitions_of(incoming)
             stored = self.read_or_empty().where(F.col(self.partition_by).isin(touched))
-            self.replace_partitions(combine(stored, incoming))
+            self.rewrite_partitions(combine(stored, incoming))
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partition values that occur in `rows`: one per folder, so a short list."""
@@ -106,6 +123,10 @@ class ParquetTable:
         check_partition_value(value)
         return f"{self.partition_by}={value}"
 
+    @cached_property
+    def _pending(self) -> "ParquetTable":
+        return ParquetTable(self.spark, f"{self.path}.pending", self.schema)
+
     @cached_property
     def _types(self) -> dict[str, str]:
         fields = StructType.fromDDL(self.schema) if self.schema else []
@@ -123,5 +144,20 @@ class ParquetTable:
         # Rebalancing gathers a small partition into one file and splits a hot one over tasks.
         return rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
 
+    def _swap_in(self, rows: DataFrame, covering: Collection) -> None:
+        folders = filesystem.child_names(self.spark, self.path) if covering else set()
+        stale = {str(value) for value in covering if self._folder_name(value) in folders}
+        if stale:
+            stale -= {str(value) for value in self.partitions_of(rows)}
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite")
+        self._write_nothing(stale)
+
+    def _write_nothing(self, values: Collection) -> None:
+        if values:
+            nothing = self.no_rows().drop(self.partition_by)
+            writes = [partial(self._write_partition, value, nothing) for value in values]
+            run_together(self.spark, writes)
+
     def _write_partition(self, value: object, rows: DataFrame) -> None:
         rows.write.parquet(f"{self.path}/{self._folder_name(value)}", mode="overwrite")

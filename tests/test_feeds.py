@@ -10,6 +10,7 @@ from assaylake.feeds import EVENTS, FEEDS, LOGS, SALES
 from assaylake.feeds.sales import DRILL_BANDS
 from assaylake.operators import rules
 from assaylake.operators.defects import Band, inject_defects
+from assaylake.sources.files import read_lines
 from tests.comparing import at, rows_of, sorted_rows
 
 RAW_SALES = ", ".join(f"{name} string" for name in SALES.text_columns)
@@ -119,6 +120,21 @@ def test_the_rules_catch_every_injected_defect(spark, small_dir):
     assert SALES.valid(corrupted).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "feed, band",
+    [
+        (EVENTS, Band("user_id", None, percent=3)),
+        (EVENTS, Band("event_type", "unlisted", percent=3)),
+        (LOGS, Band("service", "one,too many", percent=5)),
+    ],
+)
+def test_defects_in_exported_events_and_logs_are_caught(spark, small_dir, tmp_path, feed, band):
+    corrupted = inject_defects(feed.read_valid(spark, small_dir), "line_id", [band])
+    feed.export(corrupted, str(tmp_path / "drill"))
+    rejected = feed.rejected(read_lines(spark, str(tmp_path / "drill")))
+    assert rejected.count() == corrupted.where(F.col("defect").isNotNull()).count() > 0
+
+
 def test_bands_may_share_a_column_but_not_exceed_the_table(spark):
     rows = spark.range(-100, 100).withColumn("n", F.lit(5))
     corrupted = inject_defects(rows, "id", [Band("n", 0, percent=1), Band("n", None, percent=3)])

@@ -151,6 +151,12 @@ def test_the_only_labelled_client_has_nothing_to_learn_from(frame):
     assert sorted_rows(predictions) == [(1, "Plus", None), (2, None, "Plus")]
 
 
+def anomalies_in(frame, counts: list[tuple]):
+    logs = frame("ts timestamp, level string, n int", counts)
+    service = F.explode(F.array_repeat(F.lit("api"), F.col("n")))
+    return anomalies.log_anomalies(logs.withColumn("service", service))
+
+
 def test_planted_log_anomalies_are_found_and_the_daily_rhythm_is_not(frame):
     rng = np.random.default_rng(3)
     outage, surge, burst = at("2026-06-09 14:00"), at("2026-06-17 03:00"), at("2026-06-20 10:00")
@@ -160,10 +166,7 @@ def test_planted_log_anomalies_are_found_and_the_daily_rhythm_is_not(frame):
         lines = int(rng.poisson({outage: 0, surge: 100}.get(hour, usual)))
         errors = int(rng.binomial(lines, 0.5 if hour == burst else 0.03))
         counts += [(hour, "INFO", lines - errors), (hour, "ERROR", errors)]
-    logs = frame("ts timestamp, level string, n int", counts).withColumn(
-        "service", F.explode(F.array_repeat(F.lit("api"), F.col("n")))
-    )
-    found = anomalies.log_anomalies(logs).select("hour_start", "signal", F.col("score") > 0)
+    found = anomalies_in(frame, counts).select("period_start", "signal", F.col("score") > 0)
     assert sorted_rows(found) == [
         (outage, "volume", False),
         (surge, "volume", True),
@@ -171,8 +174,19 @@ def test_planted_log_anomalies_are_found_and_the_daily_rhythm_is_not(frame):
     ]
 
 
+def test_a_quiet_services_outage_is_found_as_one_period(frame):
+    start, end = at("2026-06-10 08:00"), at("2026-06-10 17:00")
+    hours = [at("2026-06-01") + timedelta(hours=n) for n in range(28 * 24)]
+    found = anomalies_in(frame, [(hour, "INFO", 3) for hour in hours if not start <= hour < end])
+    assert [row[:5] for row in rows_of(found)] == [("api", "volume", start, end, 0)]
+
+
 def test_log_anomalies_are_rare_and_cover_large_incidents(spark, data_dir, has_patterns):
-    flagged = {row[:2] for row in rows_of(queries.log_anomalies(spark, data_dir))}
+    flagged = {
+        (service, start + n * anomalies.HOUR)
+        for service, _, start, end, *_ in rows_of(queries.log_anomalies(spark, data_dir))
+        for n in range((end - start) // anomalies.HOUR)
+    }
     if has_patterns:
         hours = exact_rows("SELECT service, hour_start, n_error FROM service_error_rates", data_dir)
         bursts = {(service, hour) for service, hour, n_errors in hours if n_errors >= 15}

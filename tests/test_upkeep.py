@@ -61,6 +61,21 @@ def test_a_corrected_batch_loses_its_rejects_and_others_keep_theirs(lake, frame)
     assert files_of(quarantine, f"batch_id={MAY}") == may_files
 
 
+def test_a_merge_that_dies_while_swapping_a_partition_loses_nothing(lake, frame, interrupted):
+    table = lake.table("zone", "name", "n int, part string", partition_by="part")
+
+    def merge(*rows: tuple) -> None:
+        table.merge(frame(table.schema, rows), lambda stored, new: stored.union(new).distinct())
+
+    merge((1, "a"), (2, "b"))
+    interrupted("_swap_in", lambda: merge((3, "a")))
+    # The worst moment to die: the old files are gone and the new ones are not in place yet.
+    for file in files_of(table, "part=a"):
+        file.unlink()
+    merge((4, "b"))
+    assert sorted_rows(table.read()) == [(1, "a"), (2, "b"), (3, "a"), (4, "b")]
+
+
 def test_promoting_clients_replaces_the_earlier_ones(spark, lake, frame, small_dir):
     promote_clients(lake, read_clients(spark, small_dir))
     promote_clients(lake, frame("crm_clients", [(1, " ", "", None)]))
@@ -70,7 +85,7 @@ def test_promoting_clients_replaces_the_earlier_ones(spark, lake, frame, small_d
 def test_an_interrupted_replay_is_finished_by_the_next(lake, frame, interrupted):
     raw = [sale(1, MAY), sale(2, MAY, "1,5"), sale(3, JUNE, "1,5"), sale(4, JUNE, "0,00")]
     clean_feed(lake, SALES, frame("sales_feed", raw))
-    interrupted("replace_partitions", lambda: replay_quarantine(lake))
+    interrupted("rewrite_partitions", lambda: replay_quarantine(lake))
     assert replay_quarantine(lake).count() == 2
     assert replay_quarantine(lake).count() == 0
     assert line_ids(lake.silver(SALES)) == [1, 2, 3]
