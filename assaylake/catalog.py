@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,27 +19,29 @@ from assaylake.streaming.job import StreamJob
 from assaylake.streaming.monitoring import ErrorAlerts, FeedHealth
 from assaylake.streaming.sales import CountryRevenue, SalesCleaning, SalesDeduplication
 
-
-def _is_query(member: object) -> bool:
-    if not inspect.isfunction(member) or member.__name__.startswith("_"):
-        return False
-    signature = inspect.signature(member)
-    takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
-    return takes_folder and signature.return_annotation is DataFrame
-
-
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: query
-    for module in (
-        lake_queries,
-        backfills,
-        source_queries,
-        report_queries,
-        model_queries,
-        rule_queries,
-        function_queries,
-    )
-    for name, query in inspect.getmembers(module, _is_query)
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def _queries_of(module: ModuleType) -> dict[str, Query]:
+    """The module's own public functions from a session and a data folder to a DataFrame."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in function.__annotations__
+        and function.__annotations__["return"] is DataFrame
+    }
+
+
+QUERIES: dict[str, Query] = {
+    **_queries_of(lake_queries),
+    **_queries_of(backfills),
+    **_queries_of(source_queries),
+    **_queries_of(report_queries),
+    **_queries_of(model_queries),
+    **_queries_of(rule_queries),
+    **_queries_of(function_queries),
 }
 
 STREAM_JOBS: dict[str, type[StreamJob]] = {

@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pytest
@@ -16,6 +17,12 @@ from tests.odd_tables import odd_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# These make small data take the paths of large data: no broadcasts and no merged partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -81,15 +88,32 @@ def frame(spark):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small data take the paths of large data: no broadcast joins and no merged partitions."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with temporary_settings(spark, settings):
+    with temporary_settings(spark, AS_IF_LARGE):
         yield
 
 
+@pytest.fixture(scope="module", params=["small", "odd", "empty"])
+def data_kind(request) -> str:
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_kind, run_case) -> dict[str, Future]:
+    """The module's `run_case` for each selected `case`, on one kind of data; odd data as if large.
+
+    Jobs on tiny tables mostly wait for the scheduler, so the cases run side by side.
+    """
+    data_dir = request.getfixturevalue(f"{data_kind}_dir")
+    cases = {
+        item.callspec.params["case"]
+        for item in request.session.items
+        if item.module is request.module and "case" in item.fixturenames
+    }
+    settings = AS_IF_LARGE if data_kind == "odd" else {}
+    with temporary_settings(spark, settings), ThreadPoolExecutor(max_workers=6) as pool:
+        return {case: pool.submit(run_case, case, data_dir) for case in sorted(cases)}
+
+
 @pytest.fixture(scope="session")
 def database(spark):
     """Load rows as table `clients` of a new in-memory database in Spark's JVM; return its URL."""

@@ -6,32 +6,29 @@ from assaylake.catalog import QUERIES
 from assaylake.session import temporary_settings
 from tests.comparing import STATEMENTS, assert_matches, expected
 
-EXACT_QUERIES = sorted(QUERIES.keys() & STATEMENTS.keys())
 
+@pytest.fixture(scope="module")
+def run_case(spark):
+    def compare(name: str, data_dir: str) -> int:
+        wanted = expected(name, data_dir)
+        assert_matches(QUERIES[name](spark, data_dir), wanted)
+        return wanted.num_rows
 
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_on_realistic_data(spark, small_dir, name):
-    assert_matches(QUERIES[name](spark, small_dir), expected(name, small_dir))
+    return compare
 
 
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_on_odd_data_without_broadcasts(spark, odd_dir, as_if_large, name):
-    wanted = expected(name, odd_dir)
-    assert wanted.num_rows > 0
-    assert_matches(QUERIES[name](spark, odd_dir), wanted)
-
-
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches(QUERIES[name](spark, empty_dir), expected(name, empty_dir))
+@pytest.mark.parametrize("case", sorted(QUERIES.keys() & STATEMENTS.keys()))
+def test_a_query_matches_its_sql(outcomes, data_kind, case):
+    n_rows = outcomes[case].result()
+    assert n_rows > 0 or data_kind != "odd"
 
 
 @pytest.mark.parametrize("name", ["silver_sales", "quarantine_events", "daily_overview"])
-def test_in_a_session_with_other_settings(spark, odd_dir, name):
+def test_in_a_session_with_other_settings(spark, odd_dir, run_case, name):
     foreign = {
         "spark.sql.ansi.enabled": "false",
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
     with temporary_settings(spark, foreign):
-        assert_matches(QUERIES[name](spark, odd_dir), expected(name, odd_dir))
+        run_case(name, odd_dir)
