@@ -1 +1 @@
-"""DataFrame operators that know nothing about the shop and stay balanced under skew."""
+"""General DataFrame operators: quality rules, and joins and windows that hold under skew."""

@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.operators.joins import lookup_join
@@ -40,7 +40,7 @@ def _simplify(links: DataFrame) -> DataFrame:
 def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the lowest hash among itself and its neighbours."""
 
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     winner = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))

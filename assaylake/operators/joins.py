@@ -32,7 +32,8 @@ def lookup_join(
 
     A lookup within the session's broadcast threshold is broadcast. Beyond it, the rows of each
     hot key are salted over as many tasks as their share calls for, and only those keys' lookup
-    rows are copied. `how` is inner, left, left_semi or left_anti.
+    rows are copied. `rows` is then read twice, and must not be partitioned by the key already.
+    `how` is inner, left, left_semi or left_anti.
     """
     keys = list(keys)
     if fits_broadcast(lookup):

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assaylake.scratch import materialize
@@ -40,7 +40,7 @@ class SlicedWindow:
         values = {**lag, **lead, **running_sum}
         sliced = rows.withColumns({**values, "_slice": self.slice_by, "_side": F.lit(0)})
 
-        def over(window, sum_through: int) -> dict[str, Column]:
+        def over(window: WindowSpec, sum_through: int) -> dict[str, Column]:
             frame = window.rowsBetween(Window.unboundedPreceding, sum_through)
             return {
                 **{name: F.lag(name).over(window) for name in lag},

@@ -1,5 +1,7 @@
 """Checks that the stored zones agree, as they do not after a refresh that stopped half way."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,43 +9,52 @@ from assaylake.feeds import LOGS, SALES
 from assaylake.functions.figures import money_sum
 from assaylake.operators.joins import union_all
 from assaylake.plans.gold import revenue_by_country
-from assaylake.plans.lake import Lake
+from assaylake.plans.lake import GOLD_SCHEMAS, Lake
 from assaylake.plans.silver import cleaning_counts
 
 
-def audit_lake(lake: Lake, n_raw: DataFrame) -> DataFrame:
+def audit_lake(lake: Lake, raw_counts: DataFrame) -> DataFrame:
     """One row per `check_name`: the figure `expected` from the zone before, and the `actual` one.
 
-    `n_raw` has the name and row count of each source. A missing table counts as empty.
+    `raw_counts` has the name and row count of each source. A missing table counts as empty.
     """
+    checks = _cleaning_checks(lake, raw_counts).unionByName(_gold_checks(lake))
+    return checks.withColumn("passed", F.col("expected") == F.col("actual"))
+
+
+def _cleaning_checks(lake: Lake, raw_counts: DataFrame) -> DataFrame:
+    """Every raw row is in silver or in quarantine."""
+    counts = raw_counts.toDF("feed", "expected").join(cleaning_counts(lake), "feed")
+    return counts.select(
+        F.concat("feed", F.lit("_rows")).alias("check_name"),
+        "expected",
+        (F.col("n_valid") + F.col("n_quarantined")).alias("actual"),
+    )
+
+
+def _gold_checks(lake: Lake) -> DataFrame:
+    """Every gold table adds up to the silver rows that it is built from."""
     sales, clients = lake.silver(SALES).read_or_empty(), lake.silver_clients().read_or_empty()
-    # Per check: rows and an amount on the silver side, then a gold table and its column.
-    gold_checks = {
-        "product_revenue": (sales, "total", "revenue_by_product", "revenue"),
-        "country_revenue": (
-            revenue_by_country(sales, clients),
-            "revenue",
-            "revenue_by_country",
-            "revenue",
-        ),
-        "daily_revenue": (sales, "total", "daily_sales", "revenue"),
-        "daily_count": (sales, F.lit(1), "daily_sales", "n_sales"),
-        "level_count": (lake.silver(LOGS).read_or_empty(), F.lit(1), "log_level_counts", "n_logs"),
+    gold = {name: lake.gold(name).read_or_empty() for name in GOLD_SCHEMAS}
+    in_silver = {
+        "product_revenue": (sales, "total"),
+        "country_revenue": (revenue_by_country(sales, clients), "revenue"),
+        "daily_revenue": (sales, "total"),
+        "daily_count": (sales, F.lit(1)),
+        "level_count": (lake.silver(LOGS).read_or_empty(), F.lit(1)),
     }
-    rows_check = F.concat("feed", F.lit("_rows")).alias("check_name")
-    expected = [n_raw.toDF("feed", "figure").select(rows_check, "figure")]
-    n_cleaned = F.col("n_valid") + F.col("n_quarantined")
-    actual = [cleaning_counts(lake).select(rows_check, n_cleaned.alias("figure"))]
-    for check, (rows, amount, table, column) in gold_checks.items():
-        expected.append(_figure(check, rows, amount))
-        actual.append(_figure(check, lake.gold(table).read_or_empty(), column))
-    return (
-        union_all(expected)
-        .toDF("check_name", "expected")
-        .join(union_all(actual).toDF("check_name", "actual"), "check_name")
-        .withColumn("passed", F.col("expected") == F.col("actual"))
-    )
+    in_gold = {
+        "product_revenue": (gold["revenue_by_product"], "revenue"),
+        "country_revenue": (gold["revenue_by_country"], "revenue"),
+        "daily_revenue": (gold["daily_sales"], "revenue"),
+        "daily_count": (gold["daily_sales"], "n_sales"),
+        "level_count": (gold["log_level_counts"], "n_logs"),
+    }
+    return _sums(in_silver, "expected").join(_sums(in_gold, "actual"), "check_name")
 
 
-def _figure(check: str, rows: DataFrame, amount: Column | str) -> DataFrame:
-    return rows.agg(F.lit(check).alias("check_name"), money_sum(amount).alias("figure"))
+def _sums(amounts: Mapping[str, tuple[DataFrame, Column | str]], name: str) -> DataFrame:
+    return union_all(
+        rows.agg(F.lit(check).alias("check_name"), money_sum(amount).alias(name))
+        for check, (rows, amount) in amounts.items()
+    )

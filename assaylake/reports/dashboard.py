@@ -12,6 +12,7 @@ from assaylake.functions.figures import (
     percent,
     revenue_text,
     safe_ratio,
+    sum_if,
 )
 from assaylake.operators.joins import union_all
 from assaylake.operators.ranking import first_rows
@@ -103,7 +104,7 @@ def quarantine_reasons(rejects: DataFrame) -> DataFrame:
         .groupBy("reason", "rule")
         .agg(
             F.sum("count").alias("n_failed"),
-            F.sum(F.when(F.size(rules) == 1, F.col("count")).otherwise(0)).alias("n_only"),
+            sum_if(F.size(rules) == 1, "count").alias("n_only"),
             F.max("n_rows").alias("n_rows"),
         )
         .withColumn("reason_rank", F.dense_rank().over(Window.orderBy(F.desc("n_rows"), "reason")))

@@ -1,7 +1,7 @@
 """Revenue by who bought, what and when.
 
-Wherever the result allows it, sales are summed per client before they meet the client table.
-The walk-in counter's share of the rows then does not reach the join.
+One client, the walk-in counter, has a large share of the sales. They are therefore either summed
+per client before they meet the client table, or matched to it by `lookup_join`.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -4,7 +4,7 @@ import pytest
 
 from assaylake.catalog import QUERIES
 from assaylake.session import temporary_settings
-from tests.comparing import STATEMENTS, assert_matches, expected
+from tests.comparing import STATEMENTS, assert_matches, expected, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -23,6 +23,12 @@ def test_a_query_matches_its_sql(outcomes, data_kind, case):
     assert n_rows > 0 or data_kind != "odd"
 
 
+@pytest.mark.parametrize("name", ["daily_sales", "daily_sales_ordered", "reasons_ranked"])
+def test_an_ordered_query_delivers_its_rows_in_order(spark, small_dir, as_if_large, name):
+    rows = rows_of(QUERIES[name](spark, small_dir))
+    assert rows == sorted(rows) and len(rows) > 1
+
+
 @pytest.mark.parametrize("name", ["silver_sales", "quarantine_events", "daily_overview"])
 def test_in_a_session_with_other_settings(spark, odd_dir, run_case, name):
     foreign = {

@@ -12,7 +12,7 @@ from assaylake.feeds.sales import CSV_COLUMNS
 from assaylake.functions.fields import single_line
 from assaylake.session import temporary_settings
 from assaylake.sources import queries
-from assaylake.sources.csv_records import count_records, read_records
+from assaylake.sources.csv_records import count_records, find_headers, read_records
 from assaylake.sources.database import DatabaseTable
 from assaylake.sources.files import content_lines, read_csv, read_jsonl, read_lines
 from assaylake.sources.inference import infer_csv_columns
@@ -45,6 +45,14 @@ def test_a_file_read_by_many_tasks_has_one_header(spark, tmp_path, as_if_large):
         assert sorted_rows(read) == sorted(records)
 
 
+def test_only_files_with_an_unusual_header_are_looked_up(frame):
+    files = [(1, "a,b\n1,2"), (2, "a,b\n3,4\na,b"), (3, "b,a\na,b"), (4, "a,b")]
+    lines = content_lines(frame("id int, content string", files), "id")
+    assert sorted_rows(find_headers(lines, usual="a,b").select("source_file")) == [(2,), (3,)]
+    records = read_records(lines, {"a": "a", "b": "b"}).select("source_file", "a", "b")
+    assert sorted_rows(records) == [(1, "1", "2"), (2, "3", "4"), (2, "a", "b"), (3, "b", "a")]
+
+
 def narrowest_type(values: list[str]) -> str:
     def is_time(text: str, *formats: str) -> bool:
         for time_format in formats:
