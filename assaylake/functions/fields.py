@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma and the field after it. Possessive quantifiers keep long fields off the regex stack.
-_CSV_FIELD = r',((?:"[^"]*+")*+[^,]*+)'
+# A comma and the quoted or bare field after it. Possessive quantifiers keep a long field from
+# overflowing the regex stack.
+_CSV_FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
 
 
 def split_fields(line: Column, separator: str = ",") -> Column:
@@ -33,14 +34,8 @@ def single_line(text: Column) -> Column:
 
 
 def split_csv(line: Column) -> Column:
-    """Split at the commas outside double quotes. `csv_value` reads one of the fields."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD))
-    return F.when(line.contains('"'), quoted).otherwise(split_fields(line))
-
-
-def csv_value(field: Column) -> Column:
-    """A CSV field without its quoting; null if it is empty, quoted or not."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    value = F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-    return F.when(~field.isin("", '""'), value)
+    """Split one line at the commas outside double quotes, and remove the quoting."""
+    # A line holds no line break, so that can stand in for the separating commas.
+    one_per_line = F.regexp_replace(F.concat(F.lit(","), line), _CSV_FIELD, "\n$1$2")
+    unquoted = F.replace(F.substr(one_per_line, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(split_fields(line))

@@ -10,6 +10,7 @@ from assaylake.catalog import QUERIES
 from assaylake.feeds import EVENTS, LOGS, SALES, Feed
 from assaylake.feeds.clients import read_clients
 from assaylake.plans import gold
+from assaylake.plans.bronze import land_files, read_raw
 from assaylake.reports import queries
 from assaylake.scratch import CHECKPOINT_SETTING, materialize, scratch_root
 from assaylake.session import run_together
@@ -40,6 +41,17 @@ def test_validation_parses_each_value_once_without_a_shuffle(spark, small_dir, f
         assert not re.search("Exchange|Python", plan)
 
 
+def test_cleaning_csv_stays_small_enough_for_the_jit_compiler(lake, sources, capsys):
+    """The JVM interprets any method above 8000 bytes, which about doubles the time of a stage."""
+    land_files(lake, SALES, sources.sales)
+    for side in (SALES.valid, SALES.rejected):
+        rows = side(read_raw(lake, SALES))
+        rows.collect()
+        rows.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 7000
+
+
 def test_columns_and_plain_rules_reach_the_scan(spark, small_dir):
     plan = executed_plan(gold.daily_sales(SALES.read_valid(spark, small_dir)))
     scan = plan[plan.index("FileScan") :]

@@ -99,11 +99,12 @@ def test_a_separator_is_literal_and_empty_fields_count(check):
 def test_csv_fields(check):
     long = '"' + 'a,""' * 20_000 + '"'
     cases = {
-        "a,, b ,": ["a", None, " b ", None],
-        ',"a,b","","say ""hi""","""",c': [None, "a,b", None, 'say "hi"', '"', "c"],
+        "a,, b ,": ["a", "", " b ", ""],
+        ',"a,b","","say ""hi""","""",c': ["", "a,b", "", 'say "hi"', '"', "c"],
+        '"$1\\",13" rug,"open': ["$1\\", '13" rug', '"open'],
         long: ['a,"' * 20_000],
     }
-    check(lambda line: F.transform(fields.split_csv(line), fields.csv_value), cases)
+    check(fields.split_csv, cases)
 
 
 def test_joined_fields_keep_their_place_on_one_line(check):
