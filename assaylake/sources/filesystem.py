@@ -1,5 +1,7 @@
 """The few file system calls that Spark's reader and writer do not offer, on any Hadoop store."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +19,11 @@ def child_names(spark: SparkSession, folder: str) -> set[str]:
     return {status.getPath().getName() for status in store.listStatus(location)}
 
 
+def unused_path(stem: str) -> str:
+    """A path that starts with `stem` and that nothing else will choose."""
+    return f"{stem}-{uuid.uuid4().hex}"
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create `folder` unless it exists."""
     store, location = _locate(spark, folder)
