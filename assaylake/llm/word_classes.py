@@ -50,11 +50,13 @@ class Clustering:
             rest[own] -= before
             rest[:, own] -= after
             rest[own, own] -= repeats
-            base, within, sizes = _x_log_x(rest), rest.diagonal(), rest.sum(axis=1)
+            size, sizes = before.sum() + repeats, transitions.sum(axis=1)
+            sizes[own] -= size
+            base, within = _x_log_x(rest), rest.diagonal()
             rows, columns = _x_log_x(rest + before) - base, _x_log_x(rest.T + after) - base.T
             gains = (rows + columns).sum(axis=1) - (rows + columns).diagonal()
             gains += _x_log_x(within + before + after + repeats) - base.diagonal()
-            gains -= 2 * (_x_log_x(sizes + before.sum() + repeats) - _x_log_x(sizes))
+            gains -= 2 * (_x_log_x(sizes + size) - _x_log_x(sizes))
             gains[BOUNDARY] = -np.inf
             classes[word] = gains.argmax()
         return classes
