@@ -66,9 +66,11 @@ class SlotMap:
         for load, slot in sorted((load, slot) for slot, load in enumerate(loads) if load):
             held[shards[slot]].append((load, slot))
         totals = [sum(load for load, _ in slots) for slots in held]
-        while (gap := max(totals) - min(totals)) > tolerance * sum(totals) / n_shards:
+        mean = sum(totals) / n_shards
+        while (gap := max(totals) - min(totals)) > tolerance * mean:
             heavy, light = totals.index(max(totals)), totals.index(min(totals))
-            best = max(bisect.bisect_left(held[heavy], (gap // 2 + 1,)) - 1, 0)
+            wanted = min(totals[heavy] - mean, mean - totals[light])
+            best = max(bisect.bisect(held[heavy], (wanted, len(loads))) - 1, 0)
             if held[heavy][best][0] >= gap:
                 break
             load, slot = held[heavy].pop(best)
