@@ -50,9 +50,10 @@ def wrap(rows: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def unwrap(rows: DataFrame, *added: str) -> DataFrame:
-    """The columns of a wrapped `row`, then the `added` ones, which replace any of their name."""
-    kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
-    return rows.select(*(F.col("row")[name].alias(name) for name in kept), *added)
+    """The columns of a wrapped `row` and the `added` ones, which take the place of any so named."""
+    names = rows.schema["row"].dataType.names
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
+    return rows.select(*(columns | {name: F.col(name) for name in added}).values())
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

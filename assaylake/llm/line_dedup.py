@@ -93,9 +93,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame, min_length: int = 10) -> DataFrame:
     """All rows and columns of `docs`, with repeated lines cut from `text`. Null stays null."""
-    others = wrap(docs, doc_id(), "text").withColumn("row", F.col("row").dropFields("text"))
-    kept = unwrap(_cut_lines(others, keep_bitmaps(docs, min_length)), "text")
-    return kept.select(*(kept[kept.columns.index(name)] for name in docs.columns))
+    return unwrap(_cut_lines(wrap(docs, doc_id(), "text"), keep_bitmaps(docs, min_length)), "text")
 
 
 def _mark_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

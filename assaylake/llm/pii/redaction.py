@@ -63,7 +63,6 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
     )
     marked = (
         wrap(docs, identity(), "text")
-        .withColumn("row", F.col("row").dropFields("text"))
         .join(cuts, "doc", "left")
         .withColumn("blocks", F.explode(F.array(F.when(F.col("cuts").isNotNull(), blocks))))
         .withColumn("text", F.coalesce(redacted, "text"))
