@@ -21,7 +21,7 @@ from assaylake.scratch import materialize
 WINDOW = 2048
 GROUP_PIECES = 20_000
 
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 4 << 20
 
 
 class OpenWindows:

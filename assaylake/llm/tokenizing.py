@@ -2,28 +2,28 @@
 
 import json
 import os
-import struct
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from assaylake.llm.batches import flat_bytes
+from assaylake.llm.batches import flat_bytes, offsets_of
 
 ID_BYTES = 4
-CACHE_BYTES = 96 << 20
+CACHE_BYTES = 32 << 20
 
-# What a cached word costs in Python objects beyond its text and ids.
-_ENTRY_BYTES = 150
-_WORDS_PER_CALL = 4096
+_BYTES_PER_CALL = 4096
 
 
 class Encoder:
     """Turns texts into little-endian 32-bit ids. Special tokens in a text are ordinary text.
 
-    A byte-level BPE never merges across a space or line break that follows a visible ASCII
-    character, or across a space that precedes one. Texts are cut there and the parts are looked up
-    in a cache of bounded size. Any other kind of tokenizer is given the whole texts.
+    A byte-level BPE first splits a text by a pattern and never merges across those splits. So
+    texts are cut into words where that pattern is sure to split, and the words are looked up in a
+    cache of bounded size. Any other kind of tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -33,47 +33,78 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._can_cut = _is_plain_byte_level(json.loads(definition))
-        self._cache: dict[str, bytes] = {}
-        self._cache_bytes = 0
+        self._token_bytes = _bytes_per_token(json.loads(definition))
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets. A null text has no ids."""
+        if self._token_bytes is None:
+            return self._encode_each(texts.fill_null("").to_pylist())
         data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._can_cut:
-            visible, space = (data > 0x20) & (data < 0x7F), data == 0x20
-            is_cut[1:-1] = visible[:-1] & (space | (data == 0x0A))[1:]
-            is_cut[:-2] |= space[:-1] & visible[1:]
-        is_cut[offsets] = True
+        is_cut = _sure_splits(data, offsets)
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(
-            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
-        ).dictionary_encode()
+        words = _binaries(data, cuts).dictionary_encode()
         ids, word_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return ids.view("<u4"), word_offsets[np.searchsorted(cuts, offsets)] // ID_BYTES
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if self._cache_bytes > CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
-        words = distinct.to_numpy(zero_copy_only=False)
-        new = [word for word in words if word not in self._cache]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            packed = [struct.pack(f"<{len(each)}I", *each.ids) for each in encodings]
-            self._cache.update(zip(some, packed, strict=True))
-            self._cache_bytes += sum(map(len, some + packed)) + _ENTRY_BYTES * len(some)
-        return pa.array([self._cache[word] for word in words], pa.large_binary())
-
-
-def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, as one binary each."""
+        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
+            self._words = self._ids = pa.array([], pa.large_binary())
+        n_known = len(self._words)
+        merged = pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._words = merged.dictionary
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[n_known:])])
+        return self._ids.take(merged.indices[n_known:])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode many words per call, joined where they are sure to be split again.
+
+        Every token stands for a known number of bytes, which tells where each word's ids end.
+        """
+        data, offsets = flat_bytes(words)
+        spelled = words.cast(pa.large_string())
+        opens, closes = (pc.match_substring_regex(spelled, p) for p in ("^ ", r"[!-~\pL]\z"))
+        joins = np.asarray(opens)[1:] & np.asarray(closes)[:-1]
+        joins &= np.diff(offsets[:-1] // _BYTES_PER_CALL) == 0
+        calls = [0, *offsets[1:-1][~joins], len(data)]
+        ids, _ = self._encode_each(data[a:b].tobytes().decode() for a, b in pairwise(calls))
+        id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return _binaries(ids, ID_BYTES * id_offsets)
+
+    def _encode_each(self, texts) -> tuple[np.ndarray, np.ndarray]:
+        ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        return np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(list(map(len, ids)))
+
+
+def _sure_splits(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether the byte-level pattern splits before each byte, whatever lies further around it."""
+    visible, letter = data - 0x21 < 0x5E, (data | 0x20) - ord("a") < 26
+    space, newline = data == ord(" "), data == ord("\n")
+    stop = (data == ord(".")) | (data == ord(","))
+    is_cut, starts_text = np.zeros((2, len(data) + 1), bool)
+    starts_text[offsets] = True
+    is_cut[1:-1] = visible[:-1] & (space | newline)[1:] | letter[:-1] & stop[1:]
+    is_cut[:-2] |= space[:-1] & visible[1:] & ~starts_text[1:-1]
+    return is_cut | starts_text
+
+
+def _binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _bytes_per_token(definition: dict) -> np.ndarray | None:
+    """By id, for a plain byte-level BPE that knows every byte; else None."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    is_plain = (
+        (splitter.get("type"), model["type"], definition["normalizer"]) == ("ByteLevel", "BPE", None)
+        and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and definition["normalizer"] is None
-        and not definition["model"].get("dropout")
+        and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
         and all(token["special"] for token in definition["added_tokens"])
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
     )
+    if not is_plain:
+        return None
+    return np.bincount(list(model["vocab"].values()), list(map(len, model["vocab"]))).astype(np.int64)
