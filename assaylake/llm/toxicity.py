@@ -1,8 +1,9 @@
 """Toxicity scores from a linear classifier on character n-grams, scaled by naive Bayes.
 
-A feature says whether a hashed n-gram occurs anywhere in the text, and is multiplied by its
-log-count ratio between toxic and clean examples (Wang and Manning, ACL 2012). Features are not
-divided by the text's length, so a few slurs weigh as much in a book as in a comment.
+A feature is the damped count, 1 + ln n, of a hashed n-gram inside the text's words, multiplied by
+its log-count ratio between toxic and clean examples (Wang and Manning, ACL 2012). Only n-grams that
+speak for toxicity are used, and none is divided by the text's length, so no amount of harmless
+text around an insult hides it.
 """
 
 from collections.abc import Iterator
@@ -21,33 +22,38 @@ from assaylake.llm.batches import as_lists, owners_of, text_chunks
 from assaylake.llm.documents import doc_id, identity, text
 from assaylake.scratch import materialize
 
-NGRAM_LENGTHS = (3, 4, 5)
+NGRAM_LENGTHS = range(3, 9)
 HASH_BITS = 22
 THRESHOLD = 0.5
 
-# N-grams that are about as common in both classes would be scaled to almost nothing.
+# An n-gram is used if it is in several toxic texts, has a high ratio and passes a G-test at 2.5%.
+MIN_TOXIC_TEXTS = 2
 MIN_LOG_RATIO = 1.0
+MIN_EVIDENCE = 5.02
 
 # A chunk then has at most 1,024 texts, whose numbers fit beside an n-gram's hash in 32 bits.
 _CHUNK_BYTES = 1 << 16
 _FIT_TASKS = 8
 
 
-def present_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a text's number and a hashed n-gram of it once, in order. Case is ignored."""
+def count_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair of a text's number and a hashed n-gram of it, in order, and its damped count.
+
+    Case is ignored. White space may open or close an n-gram, but never lies inside one.
+    """
     lowered = pc.utf8_lower(texts).fill_null("").to_pylist()
     framed = "".join(f" {value} " for value in lowered)
     codes = np.maximum(np.frombuffer(framed.encode("utf-32-le"), np.uint32), ord(" "))
     owner = owners_of([len(value) + 2 for value in lowered]).astype(np.uint32) << HASH_BITS
-    hashes, found = np.ones(len(codes) + 1, np.uint32), []
+    hashes, in_word = np.ones(len(codes) + 1, np.uint32), np.ones(len(codes) + 1, bool)
+    found = [np.empty(0, np.uint32)]
     for length in range(1, min(max(NGRAM_LENGTHS), len(codes)) + 1):
         hashes = (hashes[:-1] ^ hashes[:-1] >> 15 ^ codes[length - 1 :]) * 0x9E3779B1
+        in_word = in_word[:-1] & (length < 3 or codes[length - 2 : -1] != ord(" "))
         if length in NGRAM_LENGTHS:
-            first, last = owner[: len(hashes)], owner[length - 1 :]
-            found.append((first | hashes >> 32 - HASH_BITS)[first == last])
-    pairs = np.sort(np.concatenate([np.empty(0, np.uint32), *found]))
-    pairs = np.concatenate([pairs[:1], pairs[1:][pairs[1:] != pairs[:-1]]])
-    return pairs >> HASH_BITS, pairs & (1 << HASH_BITS) - 1
+            found.append((owner[: len(hashes)] | hashes >> 32 - HASH_BITS).compress(in_word))
+    pairs, counts = np.unique(np.concatenate(found), return_counts=True)
+    return pairs >> HASH_BITS, pairs & (1 << HASH_BITS) - 1, 1 + np.log(counts, dtype=np.float32)
 
 
 @dataclass(frozen=True)
@@ -69,8 +75,8 @@ class ToxicityModel:
             for batch in batches:
                 margins = [np.empty(0)]
                 for chunk in text_chunks([pa.record_batch({"text": batch})], _CHUNK_BYTES):
-                    rows, ngrams = present_ngrams(chunk["text"])
-                    margins.append(np.bincount(rows, effects[ngrams], chunk.num_rows))
+                    rows, ngrams, counts = count_ngrams(chunk["text"])
+                    margins.append(np.bincount(rows, effects[ngrams] * counts, chunk.num_rows))
                 yield pa.array(0.5 + 0.5 * np.tanh((np.concatenate(margins) + self.intercept) / 2))
 
         return toxicity(texts)
@@ -126,34 +132,40 @@ def _choose_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
     # Thinned first, so that the task that takes the limit gets a bounded number of rows.
     share = 2 * max_examples / max(distinct.count(), 1)
     thinned = distinct.where(F.col("draw") / 2.0**64 + 0.5 <= share)
-    return materialize(thinned.orderBy("draw", "label").limit(max_examples))
+    return materialize(thinned.orderBy("draw", "label").limit(max_examples).drop("draw"))
 
 
 def _log_count_ratios(
     examples: DataFrame, n_clean: int, n_toxic: int, max_features: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that tell the classes apart best, in order, and their smoothed ratios."""
+    """The n-grams that speak most surely for toxicity, in order, and their smoothed ratios."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 << HASH_BITS, np.int32)
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            rows, ngrams = present_ngrams(chunk["text"])
+            rows, ngrams, _ = count_ngrams(chunk["text"])
             np.add.at(counts, (chunk["label"].to_numpy() << HASH_BITS)[rows] + ngrams, np.int32(1))
         clean, toxic = counts.reshape(2, -1)
         seen = np.flatnonzero(clean | toxic)
         yield pa.record_batch({"ngram": seen, "clean": clean[seen], "toxic": toxic[seen]})
 
+    def surprise(holders: str, n_examples: int) -> Column:
+        expected = (F.col("clean") + F.col("toxic")) * n_examples / (n_clean + n_toxic)
+        return F.when(F.col(holders) > 0, F.col(holders) * F.log(F.col(holders) / expected)).otherwise(0)
+
     # One imaginary example of each n-gram is shared between the classes in proportion to size.
     prior = 1 / (n_clean + n_toxic + 1)
-    in_toxic = F.sum("toxic") / max(n_toxic, 1) + prior
-    in_clean = F.sum("clean") / max(n_clean, 1) + prior
-    ratio = F.log(in_toxic / in_clean)
+    in_toxic = F.col("toxic") / max(n_toxic, 1) + prior
+    in_clean = F.col("clean") / max(n_clean, 1) + prior
+    evidence = 2 * (surprise("toxic", n_toxic) + surprise("clean", n_clean))
     best = (
         examples.mapInArrow(count, "ngram bigint, clean int, toxic int")
         .groupBy("ngram")
-        .agg(ratio.alias("ratio"), ((in_toxic - in_clean) * ratio).alias("divergence"))
-        .where(F.abs("ratio") >= MIN_LOG_RATIO)
-        .orderBy(F.desc("divergence"), "ngram")
+        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .where(F.col("toxic") >= MIN_TOXIC_TEXTS)
+        .select("ngram", F.log(in_toxic / in_clean).alias("ratio"), evidence.alias("evidence"))
+        .where((F.col("ratio") >= MIN_LOG_RATIO) & (F.col("evidence") >= MIN_EVIDENCE))
+        .orderBy(F.desc("evidence"), "ngram")
         .limit(max_features)
         .toArrow()
         .sort_by("ngram")
@@ -168,15 +180,15 @@ def _vectors(examples: DataFrame, ngrams: np.ndarray, ratios: np.ndarray) -> Dat
         feature_of = np.full(1 << HASH_BITS, -1, np.int32)
         feature_of[ngrams] = np.arange(len(ngrams))
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            rows, present = present_ngrams(chunk["text"])
-            features = feature_of[present]
-            rows, features = rows[features >= 0], features[features >= 0]
-            lengths = np.bincount(rows, minlength=chunk.num_rows)
+            rows, present, counts = count_ngrams(chunk["text"])
+            used = np.flatnonzero(feature_of[present] >= 0)
+            features = feature_of[present[used]]
+            lengths = np.bincount(rows[used], minlength=chunk.num_rows)
             fields = {
                 "type": np.zeros(chunk.num_rows, np.int8),
                 "size": np.full(chunk.num_rows, len(ngrams), np.int32),
                 "indices": as_lists(features, lengths),
-                "values": as_lists(ratios[features], lengths),
+                "values": as_lists(ratios[features] * counts[used], lengths),
             }
             vectors = pa.record_batch(fields).to_struct_array()
             yield pa.record_batch({"label": chunk["label"], "features": vectors})

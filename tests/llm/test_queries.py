@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from assaylake.llm import queries
 from assaylake.llm.tables import read_table
 from tests.comparing import STATEMENTS, assert_matches
+from tests.conftest import data_folder
 from tests.llm.test_pii import strict_spans
 
 WITH_SQL = [
@@ -37,12 +38,13 @@ def test_a_query_matches_its_sql(spark, medium_dir, query):
     assert_matches(query(spark, medium_dir), wanted)
 
 
-def test_toxicity_is_predicted_for_held_out_documents(spark, medium_dir):
-    labels = read_table(spark, medium_dir, "labels")
-    scored = queries.toxicity_scores(spark, medium_dir).join(labels, "doc_id").collect()
+@pytest.mark.parametrize("folder, hits_per_error", [("sf0.01", 3), ("sf0.1", 9)])
+def test_toxicity_is_predicted_for_held_out_documents(spark, folder, hits_per_error):
+    labels = read_table(spark, data_folder(folder), "labels")
+    scored = queries.toxicity_scores(spark, data_folder(folder)).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in scored)
     outcomes = Counter((row.toxic, row.predicted) for row in scored if row.held_out)
-    assert outcomes[1, 1] >= 3 * (outcomes[1, 0] + outcomes[0, 1]) and outcomes[1, 1] > 0
+    assert outcomes[1, 1] >= max(hits_per_error * (outcomes[1, 0] + outcomes[0, 1]), 1)
 
 
 def test_the_class_model_beats_the_unigram_model_on_held_out_documents(spark, medium_dir):

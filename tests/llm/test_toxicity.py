@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -29,20 +30,23 @@ def model(documents, frame):
 
 
 def test_each_text_has_its_own_distinct_character_ngrams():
-    texts = ["Ababab", "", None, "é😀", "ababab"]
-    rows, ngrams = toxicity.present_ngrams(pa.array(texts))
+    texts = ["Ababab cd", "", None, "é😀", "ababab\ncd", "abcdefghijk"]
+    rows, ngrams, counts = toxicity.count_ngrams(pa.array(texts))
     for number, text in enumerate(texts):
-        framed = f" {(text or '').lower()} "
-        wanted = {framed[i : i + n] for n in (3, 4, 5) for i in range(len(framed) - n + 1)}
-        assert (rows == number).sum() == len(wanted)
+        words = [f" {word} " for word in (text or "").lower().split()]
+        wanted = Counter(w[i : i + n] for w in words for n in range(3, 9) for i in range(len(w) - n + 1))
+        damped = sorted(1 + math.log(n) for n in wanted.values())
+        assert sorted(counts[rows == number]) == pytest.approx(damped)
     assert ngrams[rows == 0].tolist() == ngrams[rows == 4].tolist()
 
 
 def test_features_are_scaled_by_their_log_count_ratio(model):
-    stem = set(toxicity.present_ngrams(pa.array(["zorg"]))[1]) & set(model.ngrams)
+    stem = set(toxicity.count_ngrams(pa.array(["zorg"]))[1]) & set(model.ngrams)
     ratios = dict(zip(model.ngrams, model.ratios, strict=True))
-    # In all 50 different toxic texts and no clean one, with a prior of 1/401.
-    assert len(stem) == 6 and all(ratios[ngram] == pytest.approx(math.log(402)) for ngram in stem)
+    # In all 50 different toxic texts and no clean one, with a prior of 1/401. An n-gram whose hash
+    # is also that of a harmless one has another ratio.
+    own = stem - set(toxicity.count_ngrams(pa.array([prose(random.Random(1), 60_000)]))[1])
+    assert len(stem) == 6 and [ratios[ngram] for ngram in own] == pytest.approx([math.log(402)] * 5)
 
 
 def test_unseen_texts_are_told_apart_however_long_they_are(model, documents):
