@@ -13,11 +13,11 @@ HOUR = timedelta(hours=1)
 # Scores are in standard deviations. A period is reported from the first of these, an hour is
 # left out of the second fit above the second, and it prolongs a period from the third.
 MIN_SCORE, TRIM_SCORE, PROLONG_SCORE = 5.0, 3.0, 2.0
-# A day with less than this share of the typical day's lines holds only stray timestamps.
-MIN_DAY_SHARE = 0.02
-# A service with fewer lines than this in all has no normal to depart from.
-MIN_SERVICE_LINES = 20
-# Pseudo-counts that pull the factor of a rarely seen hour or weekday towards 1.
+# Lines beyond the rest belong to the recorded span if, with the gap before them, they reach this
+# share of its usual activity. Otherwise their times are reported as stray.
+MIN_SPAN_ACTIVITY = 0.05
+# Pseudo-counts that pull the factor of a rarely seen hour or weekday towards 1, and the mix of
+# levels of a service with few lines towards that of all services.
 PRIOR_LINES = 5.0
 # Turns a median absolute deviation into a standard deviation.
 MAD_TO_SIGMA = 1.4826
@@ -29,64 +29,87 @@ def log_anomalies(logs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Each service's unusual periods, with the `observed` and `expected` lines and a `score`.
 
     `signal` is 'volume' for too many lines or, with a negative score, too few. It is a level when
-    that level takes too large a share of the lines that the period really had. All fitting runs
-    on hourly counts, so its size depends on the time span and not on the traffic.
+    that level takes too large a share of the lines that the period really had. Every hour of the
+    recorded span is scored, also when all services are silent. Lines dated far outside it are
+    reported by day as 'stray', without a score. All fitting runs on hourly counts, so its size
+    depends on the time span and not on the traffic.
     """
+    counts = materialize(service_error_rates(logs))
+    spanned = counts.withColumn("span", materialize(_recorded_span(counts)).scalar())
+    in_span = F.col("hour_start").between(F.col("span.first"), F.col("span.last"))
     base, score = F.col("base"), F.col("score")
     # A burst brings many lines, but it must not weigh more than an ordinary hour.
     weight = F.least(F.median(base).over(Window.partitionBy(*_SERIES)) / base, F.lit(1.0))
-    rough = _fit(_signals(_hourly_counts(logs)).withColumn("weight", weight))
+    rough = _fit(_signals(_hourly_counts(spanned.where(in_span))).withColumn("weight", weight))
     usual = F.when(F.abs(score) <= TRIM_SCORE, F.col("weight")).otherwise(0)
     periods = _periods(_fit(rough.withColumn("weight", usual)))
-    return periods.where((score >= min_score) | ((score <= -min_score) & _is_volume()))
+    unusual = periods.where((score >= min_score) | ((score <= -min_score) & _is_volume()))
+    return unusual.unionByName(_strays(spanned.where(~in_span)), allowMissingColumns=True)
 
 
 def _is_volume() -> Column:
     return F.col("signal") == "volume"
 
 
-def _hourly_counts(logs: DataFrame) -> DataFrame:
+def _recorded_span(counts: DataFrame) -> DataFrame:
+    """The `first` and `last` hour in which the feed was being recorded, as one struct.
+
+    Each active service earns an hour a point, and each calendar hour costs a small share of the
+    usual earnings. The span is the stretch with the highest balance, so it bridges outages but does
+    not reach out to a wrong year. The windows run over one row per hour.
+    """
+    hours = counts.groupBy("hour_start").count().withColumn("at", F.unix_seconds("hour_start") / 3600)
+    lower, upper = (F.percentile("at", share, F.col("count")) for share in (0.25, 0.75))
+    cost = hours.agg(MIN_SPAN_ACTIVITY * F.sum("count") / 2 / (upper - lower + 1)).scalar()
+    calendar = Window.orderBy("at")
+    opening = F.struct((F.col("balance") - F.col("count")).alias("balance"), "hour_start")
+    span = F.struct(F.col("lowest.hour_start").alias("first"), F.col("hour_start").alias("last"))
+    return (
+        hours.withColumn("cost", cost)
+        .withColumn("balance", F.sum("count").over(calendar) - F.col("cost") * F.col("at"))
+        .withColumn("lowest", F.min(opening).over(calendar))
+        .agg(F.max_by(span, F.col("balance") - F.col("lowest.balance")).alias("span"))
+    )
+
+
+def _hourly_counts(counts: DataFrame) -> DataFrame:
     """Lines per service and hour, with zeros for its silent hours from its first line on."""
-    counts = materialize(service_error_rates(logs))
     return (
         counts.groupBy("service")
-        .agg(F.min("hour_start").alias("since"), F.sum("n_logs").alias("n_lines"))
-        .where(F.col("n_lines") >= MIN_SERVICE_LINES)
-        .withColumn("hours", _recorded_hours(counts).scalar())
-        .withColumn("hour_start", F.explode("hours"))
-        .where(F.col("hour_start") >= F.col("since"))
+        .agg(F.sequence(F.min("hour_start"), F.max("span.last"), F.lit(HOUR)).alias("hours"))
+        .select("service", F.explode("hours").alias("hour_start"))
         .join(counts, ["service", "hour_start"], "left")
         .fillna(0)
     )
 
 
-def _recorded_hours(counts: DataFrame) -> DataFrame:
-    """One array of the hours in which the feed as a whole was being recorded."""
-    n_logs, n_active = F.col("n_logs").cast("double"), F.col("n_active")
-    calendar = Window.partitionBy()
-    # Weighted by active service hours, the mean is not dragged down by days of stray lines.
-    typical = F.sum(n_logs * n_active).over(calendar) / F.sum(n_active).over(calendar)
+def _strays(counts: DataFrame) -> DataFrame:
     return (
-        counts.groupBy(F.to_date("hour_start"))
+        counts.groupBy("service", F.lit("stray").alias("signal"), F.to_date("hour_start").alias("day"))
         .agg(
-            F.sum("n_logs").alias("n_logs"),
-            F.count("*").alias("n_active"),
-            F.sequence(F.min("hour_start"), F.max("hour_start"), F.lit(HOUR)).alias("hours"),
+            F.min("hour_start").alias("period_start"),
+            (F.max("hour_start") + HOUR).alias("period_end"),
+            F.sum("n_logs").alias("observed"),
+            F.lit(0.0).alias("expected"),
         )
-        .withColumn("typical", typical)
-        .where(n_logs >= F.col("typical") * MIN_DAY_SHARE)
-        .agg(F.flatten(F.collect_list("hours")))
+        .drop("day")
     )
 
 
 def _signals(counts: DataFrame) -> DataFrame:
     """One row per hour and signal: lines `observed` per `base`, which is the hour or its lines."""
     levels = [*map(str.lower, LEVELS), "other"]
-    signals = [F.lit("volume"), F.col("n_logs"), F.lit(1).cast("bigint")]
+    shares = (((F.sum(f"n_{level}") + 0.5) / (F.sum("n_logs") + 1)).alias(level) for level in levels)
+    signals = [F.lit("volume"), F.col("n_logs"), F.lit(1).cast("bigint"), F.lit(0.5), F.lit(1.0)]
     for level in levels:
-        signals += [F.lit(level), F.col(f"n_{level}"), F.col("n_logs")]
-    stacked = F.stack(F.lit(1 + len(levels)), *signals).alias("signal", "observed", "base")
-    return counts.select("service", "hour_start", stacked).where(F.col("base") > 0)
+        prior = [F.col("pooled")[level] * PRIOR_LINES, F.lit(PRIOR_LINES)]
+        signals += [F.lit(level), F.col(f"n_{level}"), F.col("n_logs"), *prior]
+    names = ("signal", "observed", "base", "prior_observed", "prior_base")
+    return (
+        counts.withColumn("pooled", counts.agg(F.struct(*shares)).scalar())
+        .select("service", "hour_start", F.stack(F.lit(1 + len(levels)), *signals).alias(*names))
+        .where(F.col("base") > 0)
+    )
 
 
 def _fit(series: DataFrame) -> DataFrame:
@@ -102,8 +125,9 @@ def _fit(series: DataFrame) -> DataFrame:
     season = factor(F.hour("hour_start")) * factor(F.weekday("hour_start"))
     # Busy services vary more than chance alone would, so scores are scaled by their own spread.
     spread = F.median(F.abs("residual")).over(Window.partitionBy(*_SERIES)) * MAD_TO_SIGMA
+    rate = (total("observed") + F.col("prior_observed")) / (total("base") + F.col("prior_base"))
     return (
-        series.withColumn("rate", (total("observed") + 0.5) / (total("base") + 1))
+        series.withColumn("rate", rate)
         .withColumn("expected", F.col("base") * F.col("rate") * season)
         .withColumn("residual", _poisson_residual(F.col("observed"), F.col("expected")))
         .withColumn("spread", F.greatest(spread, F.lit(1.0)))

@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.functions.figures import safe_ratio
 from assaylake.scratch import materialize
 
 HORIZON_DAYS = 14
-LEVEL_WEEKS = 8
+LEVEL_HALF_LIFE_DAYS = 28
 SHARE_HALF_LIFE_DAYS = 56
 
 
@@ -18,19 +18,16 @@ def daily_sales_forecast(sales: DataFrame, start: date, horizon: int = HORIZON_D
 
     One product sells too little for a curve of its own, so the forecast is top-down: the shop's
     median sales on that weekday, which ignores holidays and promotions, times the product's
-    recent share of all sales. Sales from `start` on feed `actual` and nothing else.
+    share of all sales. Both take all history, weighted by its age. Sales from `start` on feed
+    `actual` and nothing else.
     """
     offset, count = F.col("offset"), F.col("count")
     daily = materialize(
         sales.groupBy("product", F.datediff("sale_date", F.lit(start)).alias("offset")).count()
     )
     weekday = F.pmod(offset, F.lit(7)).alias("weekday")
-    weekday_levels = (
-        daily.where(offset.between(-7 * LEVEL_WEEKS, -1))
-        .groupBy(offset)
-        .agg(F.sum(count).alias("count"))
-        .groupBy(weekday)
-        .agg(F.median(count).alias("level"))
+    weekday_levels = _weekday_levels(
+        daily.where(offset < 0).groupBy(offset, weekday).agg(F.sum(count).alias("count"))
     )
     weight = F.when(offset < 0, count * F.pow(2.0, offset / SHARE_HALF_LIFE_DAYS))
     nearby = F.when(offset.between(-7, horizon - 1), F.struct(offset, count))
@@ -57,3 +54,16 @@ def daily_sales_forecast(sales: DataFrame, start: date, horizon: int = HORIZON_D
             F.coalesce(share * F.col("level"), F.lit(0.0)).alias("forecast"),
         )
     )
+
+
+def _weekday_levels(days: DataFrame) -> DataFrame:
+    """The weighted median `count` of each `weekday`, from one row per day."""
+    weekday = Window.partitionBy("weekday")
+    age = F.max("offset").over(weekday) - F.col("offset")
+    through, whole = F.sum("weight").over(weekday.orderBy("count")), F.sum("weight").over(weekday)
+    return (
+        days.withColumn("weight", F.pow(0.5, age / LEVEL_HALF_LIFE_DAYS))
+        .withColumn("upper", F.when(2 * through >= whole, F.col("count")))
+        .groupBy("weekday")
+        .agg(F.min("upper").alias("level"))
+    )

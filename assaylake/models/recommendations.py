@@ -1,96 +1,84 @@
-"""Products to offer each client, by item-to-item collaborative filtering."""
+"""Products to offer each client, by implicit-feedback matrix factorization of all purchases."""
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.operators.joins import lookup_join, union_all
+from assaylake.operators.joins import lookup_join
 from assaylake.operators.ranking import first_rows_per_group
-from assaylake.operators.windows import SlicedWindow, with_even_slices
+from assaylake.operators.windows import numbered
 from assaylake.scratch import materialize
 
 N_RECOMMENDED = 5
-# Two products are related when they are this close in the order of a client's first purchases.
-CONTEXT = 4
-N_NEIGHBOURS = 10
+FACTORIZATION = {"rank": 16, "alpha": 4.0, "regParam": 0.1, "maxIter": 8, "seed": 0}
+PURCHASES_PER_BLOCK = 2_000_000
+TILE_SIDE = 2048
 
+_SCHEMA = "client_id bigint, position int, product string, score double"
 
-def product_recommendations(sales: DataFrame, n: int = N_RECOMMENDED) -> DataFrame:
+
+def product_recommendations(
+    sales: DataFrame, n: int = N_RECOMMENDED, tile_side: int = TILE_SIDE
+) -> DataFrame:
     """For each client, `n` products that others bought and they did not, best first.
 
-    Every product that a client owns votes for its nearest neighbours. Best sellers, with
-    negative scores, fill any places left, so a list is short only if no other product qualifies.
+    Every purchase enters the model, with a confidence that grows with its repeats, and every
+    product is scored for every client. So a list is short only if no other product qualifies.
     """
-    bought = materialize(sales.groupBy("client_id", "product").agg(F.min("sale_date").alias("day")))
-    catalogue = materialize(_number_products(bought))
-    histories = materialize(_histories(lookup_join(bought, catalogue, ["product"])))
-    owned = histories.select("client_id", "item")
+    bought = materialize(sales.groupBy("client_id", "product").count())
+    n_purchases = bought.count()
+    if not n_purchases:
+        return sales.sparkSession.createDataFrame([], _SCHEMA)
+    clients = materialize(numbered(bought.select("client_id").distinct(), ["client_id"], "user"))
+    products = materialize(numbered(bought.select("product").distinct(), ["product"], "item"))
+    coded = lookup_join(lookup_join(bought, products, ["product"]), clients, ["client_id"])
+    ratings = materialize(coded.select("user", "item", F.log1p("count").alias("rating")))
 
-    neighbours = materialize(_neighbours(histories))
-    votes = lookup_join(owned, neighbours, ["item"]).select("client_id", F.inline("neighbours"))
-    vetoes = owned.withColumn("vote", F.lit(float("-inf")))
-    # Among as many best sellers as a client owns, plus n, at least n are new to them.
-    step = F.col("step")
-    best_sellers = histories.select(
-        "client_id",
-        F.explode(F.sequence(F.when(step == 1, 1).otherwise(step + n), step + n)).alias("item"),
-        F.lit(None).alias("vote"),
-    )
-    scored = (
-        union_all([votes, vetoes, best_sellers])
-        .groupBy("client_id", "item")
-        .agg(F.coalesce(F.sum("vote"), -F.col("item")).alias("score"))
-        .where(F.col("score") > float("-inf"))
-    )
-    best = first_rows_per_group(scored, ["client_id"], [F.desc("score"), "item"], n)
-    named = lookup_join(materialize(best), catalogue, ["item"])
+    learner = ALS(implicitPrefs=True, **FACTORIZATION)
+    model = learner.setNumBlocks(2 + n_purchases // PURCHASES_PER_BLOCK).fit(ratings)
+    scored = _best_per_tile(model, ratings, n, tile_side)
+    best = materialize(first_rows_per_group(scored, ["user"], [F.desc("score"), "item"], n))
+    named = lookup_join(best, products, ["item"]).join(clients, "user")
     return named.select("client_id", "position", "product", "score")
 
 
-def _number_products(bought: DataFrame) -> DataFrame:
-    """Number the products from 1 by falling number of buyers. That `item` stands for the name."""
-    order = ["rarity", "product"]
-    products = bought.groupBy("product").agg((-F.count("*")).alias("rarity"))
-    numbered = SlicedWindow([], order, F.col("slice")).add(
-        with_even_slices(products, order, "slice"), running_sum={"item": F.lit(1)}
-    )
-    return numbered.select("product", "item")
-
-
-def _histories(bought: DataFrame) -> DataFrame:
-    """Each client's items by first purchase: the `step` of each, and those `following` it.
+def _best_per_tile(model: ALSModel, ratings: DataFrame, n: int, side: int) -> DataFrame:
+    """Each user's `n` best new items in each block of items, by one matrix product per tile.
 
-    A sliding context keeps the work linear even for a client who has bought everything.
+    What a user owns is gathered per block too, so no task holds a whole purchase history.
     """
-    history = Window.partitionBy("client_id").orderBy("day", F.xxhash64("client_id", "item"))
-    following = (F.lead("item", distance).over(history) for distance in range(1, CONTEXT + 1))
-    return bought.select(
-        "client_id",
-        "item",
-        F.row_number().over(history).alias("step"),
-        F.array(*following).alias("following"),
-    )
 
+    def block(number: str) -> Column:
+        return F.floor(F.col(number) / side).alias(f"{number}_block")
 
-def _neighbours(histories: DataFrame) -> DataFrame:
-    """Per item, the `neighbours` most often bought around it, with their share as a vote.
+    def in_every_tile(factors: DataFrame, own: str, other: str) -> DataFrame:
+        (last,) = ratings.agg(F.max(block(other))).first()
+        others = F.explode(F.sequence(F.lit(0), F.lit(last).cast("long"))).alias(f"{other}_block")
+        stored = materialize(factors.select(F.col("id").cast("long").alias(own), "features"))
+        return stored.select("*", block(own), others)
 
-    Votes are whole numbers per mille, so their sums do not depend on the order of addition.
-    """
-    forward = (
-        histories.select("item", F.explode("following").alias("other"))
-        .where(F.col("other").isNotNull())
-        .groupBy("item", "other")
-        .count()
-    )
-    links = (
-        forward.unionByName(forward.toDF("other", "item", "count"))
-        .groupBy("item", "other")
-        .agg(F.sum("count").alias("count"))
-    )
-    vote = F.ceil(1000 * F.col("count") / F.sum("count").over(Window.partitionBy("item")))
-    return (
-        first_rows_per_group(links, ["item"], [F.desc("count"), "other"], N_NEIGHBOURS)
-        .withColumn("vote", vote.cast("double"))
-        .groupBy("item")
-        .agg(F.collect_list(F.struct(F.col("other").alias("item"), "vote")).alias("neighbours"))
-    )
+    def best(users: pa.Table, items: pa.Table) -> pa.Table:
+        items = items.sort_by("item")
+        tastes, traits = (
+            pc.list_flatten(rows["features"]).to_numpy().reshape(len(rows), -1).astype(float)
+            for rows in (users, items)
+        )
+        scores = np.round(tastes @ traits.T, 6)
+        item_ids, owned = items["item"].to_numpy(), users["owned"].combine_chunks()
+        owned_at = np.searchsorted(item_ids, owned.flatten().to_numpy())
+        scores[pc.list_parent_indices(owned).to_numpy(), owned_at] = -np.inf
+        top = np.argsort(-scores, axis=1, kind="stable")[:, :n]
+        top_scores = np.take_along_axis(scores, top, axis=1).ravel()
+        user_ids = np.repeat(users["user"].to_numpy(), top.shape[1])
+        found = pa.table({"user": user_ids, "item": item_ids[top.ravel()], "score": top_scores})
+        return found.filter(np.isfinite(top_scores))
+
+    owned = ratings.groupBy("user", block("item")).agg(F.collect_list("item").alias("owned"))
+    users = in_every_tile(model.userFactors, "user", "item").join(owned, ["user", "item_block"], "left")
+    items = in_every_tile(model.itemFactors, "item", "user")
+    tile = ["user_block", "item_block"]
+    tiles = users.groupBy(*tile).cogroup(items.groupBy(*tile))
+    return tiles.applyInArrow(best, "user bigint, item bigint, score double")

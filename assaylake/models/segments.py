@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assaylake.operators.joins import lookup_join
 from assaylake.scratch import materialize
 
-# Segments are a handful of categories; labels beyond the most common ones are typing slips.
-N_SEGMENTS = 16
 # Laplace smoothing, as if every segment had one sale in each of this many bands.
 SMOOTHING_BANDS = 64
 # A client's counts are scaled down to about this sum, so that no one client defines a segment.
@@ -18,25 +17,55 @@ def predict_segments(sales: DataFrame, clients: DataFrame) -> DataFrame:
 
     A client is described by how many of their sales fall in each band of price and of quantity.
     The model is only counts, so each client's own counts are subtracted before they are scored:
-    one pass gives everyone a prediction in which their own label plays no role.
+    one pass gives everyone a prediction in which their own label plays no role. Every segment
+    that has bought in one of the client's bands competes; if none has, the most common one wins.
     """
     profiles = materialize(
         _band_counts(sales).join(clients.select("client_id", "segment"), "client_id")
     )
-    known = F.filter(F.transform("model", _score), lambda segment: segment["rarity"] < 0)
-    best = F.array_max(
-        F.transform(
-            F.slice(F.sort_array(known), 1, N_SEGMENTS),
-            lambda segment: F.struct(segment["score"], segment["segment"].alias("segment")),
+    labelled = profiles.where(F.col("segment").isNotNull()).withColumnRenamed("segment", "label")
+    sizes = materialize(
+        labelled.groupBy("label").agg(
+            F.count("*").alias("n_clients"), F.sum("n_marks").alias("label_marks")
         )
     )
-    return profiles.withColumn("model", _model(profiles).scalar()).select(
-        "client_id", "segment", best["segment"].alias("predicted_segment")
+    counts = labelled.select("label", F.inline("bands")).groupBy("band", "label")
+    model = materialize(counts.agg(F.sum("n").alias("label_n")).join(sizes, "label"))
+
+    own = _is_own(F.col("label"))
+    seen = F.col("label_n") - own * F.col("n")
+    all_marks = F.col("label_marks") - own * F.col("n_marks") + SMOOTHING_BANDS
+    base = F.log(F.col("n_clients") - own) - F.col("n_marks") * F.log(all_marks)
+    # Rounded, so that the order of addition cannot decide a tie.
+    cost = F.round(-F.max(base) - F.sum(F.col("n") * F.log1p(seen)), 6)
+    best = (
+        lookup_join(profiles.select("*", F.inline("bands")).drop("bands"), model, ["band"])
+        .where(seen > 0)
+        .groupBy("client_id", "label")
+        .agg(cost.alias("cost"))
+        .groupBy("client_id")
+        .agg(F.min(F.struct("cost", "label"))["label"].alias("best"))
+    )
+    # Leaving one client out can only make the runner-up the most common segment.
+    leaders = sizes.orderBy(F.desc("n_clients"), "label").limit(2).agg(F.collect_list(F.struct("*")))
+    by_size = F.transform(
+        F.filter("leaders", lambda each: each.n_clients > _is_own(each.label)),
+        lambda each: F.struct(_is_own(each.label) - each.n_clients, each.label.alias("label")),
     )
+    predicted = F.coalesce("best", F.array_min(by_size)["label"])
+    return (
+        profiles.join(best, "client_id", "left")
+        .withColumn("leaders", leaders.scalar())
+        .select("client_id", "segment", predicted.alias("predicted_segment"))
+    )
+
+
+def _is_own(label: Column) -> Column:
+    return label.eqNullSafe(F.col("segment")).cast("int")
 
 
 def _band_counts(sales: DataFrame) -> DataFrame:
-    """Per client, a map of `bands` to sales. Half-octave bands number fewer than 200."""
+    """Per client, the `bands` with their sales `n`. Half-octave bands number fewer than 200."""
 
     def band(column: str, parity: int) -> Column:
         return F.floor(F.log2(column) * 2) * 2 + parity
@@ -48,47 +77,5 @@ def _band_counts(sales: DataFrame) -> DataFrame:
         .count()
         .withColumn("n", F.ceil(F.col("count") * scale))
         .groupBy("client_id")
-        .agg(*_gather_bands())
-    )
-
-
-def _model(profiles: DataFrame) -> DataFrame:
-    """One array of the common segments' counts, with a spare for when one loses its client."""
-    labelled = profiles.where(F.col("segment").isNotNull())
-    common = (
-        labelled.groupBy("segment")
-        .agg(F.count("*").alias("n_clients"))
-        .orderBy(F.desc("n_clients"), "segment")
-        .limit(N_SEGMENTS + 1)
-    )
-    return (
-        labelled.select("segment", F.explode("bands").alias("band", "n"))
-        .join(F.broadcast(common), "segment")
-        .groupBy("segment", "n_clients", "band")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("segment", "n_clients")
-        .agg(*_gather_bands())
-        .agg(F.collect_list(F.struct("segment", "n_clients", "bands", "n_marks")))
-    )
-
-
-def _gather_bands() -> list[Column]:
-    bands = F.map_from_entries(F.sort_array(F.collect_list(F.struct("band", "n"))))
-    return [bands.alias("bands"), F.sum("n").alias("n_marks")]
-
-
-def _score(segment: Column) -> Column:
-    """The log probability of the current client under one segment, learned without them."""
-    own = segment["segment"].eqNullSafe(F.col("segment")).cast("int")
-    n_clients = segment["n_clients"] - own
-    n_marks = segment["n_marks"] - own * F.col("n_marks") + SMOOTHING_BANDS
-
-    def add_band(total: Column, band: Column) -> Column:
-        seen = F.coalesce(F.try_element_at(segment["bands"], band["key"]), F.lit(0))
-        return total + band["value"] * F.log((seen - own * band["value"] + 1) / n_marks)
-
-    return F.struct(
-        (-n_clients).alias("rarity"),
-        segment["segment"].alias("segment"),
-        F.aggregate(F.map_entries("bands"), F.log(n_clients), add_band).alias("score"),
+        .agg(F.collect_list(F.struct("band", "n")).alias("bands"), F.sum("n").alias("n_marks"))
     )

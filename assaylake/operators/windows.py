@@ -79,3 +79,10 @@ def with_even_slices(rows: DataFrame, order: Sequence[str], name: str) -> DataFr
     """
     with cached(rows):
         return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+
+
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 in a unique, ascending `order`, without sorting them in one task."""
+    window = SlicedWindow([], order, F.col("_range"))
+    sliced = with_even_slices(rows, order, "_range")
+    return window.add(sliced, running_sum={name: F.lit(1)}).drop("_range")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from assaylake.feeds import SALES
 from assaylake.feeds.clients import read_clients
-from assaylake.models import anomalies, churn, clusters, forecast, queries, segments
+from assaylake.models import anomalies, churn, clusters, forecast, queries, recommendations, segments
 from tests.comparing import at, exact_rows, rows_of, sorted_rows
 
 SALES_COLUMNS = "client_id bigint, sale_date date, price int, quantity int, total int"
@@ -121,6 +121,33 @@ def test_recommendations_are_new_complete_and_beat_best_sellers(spark, data_dir,
     assert not has_patterns or hits >= 1.5 * baseline_hits > 0
 
 
+def test_recommendations_do_not_depend_on_the_tiles(frame):
+    bought = [(client, f"p{client % 3}{n}") for client in range(30) for n in range(5) if n != client % 5]
+    sales = frame("client_id bigint, product string", bought)
+    offers = sorted_rows(recommendations.product_recommendations(sales, n=1, tile_side=4))
+    assert [row[:3] for row in offers] == [(c, 1, f"p{c % 3}{c % 5}") for c in range(30)]
+
+
+def test_a_weekday_that_sold_long_ago_is_still_forecast(frame):
+    sales = frame("product string, sale_date date", [("Lamp", date(2026, 1, 5))] * 4)
+    ahead = sorted_rows(forecast.daily_sales_forecast(sales, date(2026, 6, 22), horizon=2))
+    assert [row[-1] for row in ahead] == [4, 0]
+
+
+@pytest.mark.parametrize("n_segments", [17, 40])
+def test_any_number_of_separable_segments_is_predicted_right(frame, n_segments):
+    ids = range(4 * n_segments)
+    sales = frame("client_id bigint, price bigint, quantity int", [(i, 2 ** (i // 4), 1) for i in ids] * 3)
+    labels = [f"S{i // 4}" for i in ids]
+
+    def predicted(given: list[str]) -> list[str]:
+        clients = frame("client_id bigint, segment string", list(enumerate(given)))
+        return [row[2] for row in sorted_rows(segments.predict_segments(sales, clients))]
+
+    assert predicted(labels) == labels
+    assert predicted(["S9", *labels[1:]])[0] == "S0"
+
+
 def test_predicted_segments_beat_the_most_common_one(spark, data_dir, has_patterns):
     rows = sorted_rows(queries.segment_prediction(spark, data_dir))
     sql = "SELECT DISTINCT client_id, segment FROM sales_with_clients"
@@ -168,19 +195,30 @@ def test_planted_log_anomalies_are_found_and_the_daily_rhythm_is_not(frame):
         counts += [(hour, "INFO", lines - errors), (hour, "ERROR", errors)]
     found = anomalies_in(frame, counts).select("period_start", "signal", F.col("score") > 0)
     assert sorted_rows(found) == [
+        (at("1999-01-01"), "stray", None),
         (outage, "volume", False),
         (surge, "volume", True),
         (burst, "error", True),
     ]
 
 
-def test_a_quiet_services_outage_is_found_as_one_period(frame):
-    start, end = at("2026-06-10 08:00"), at("2026-06-10 17:00")
+@pytest.mark.parametrize("first_hour, n_hours", [(8, 9), (18, 12), (0, 24), (0, 72)])
+def test_an_outage_of_all_services_is_found_as_one_period(frame, first_hour, n_hours):
+    start = at("2026-06-10") + timedelta(hours=first_hour)
+    end = start + timedelta(hours=n_hours)
     hours = [at("2026-06-01") + timedelta(hours=n) for n in range(28 * 24)]
     found = anomalies_in(frame, [(hour, "INFO", 3) for hour in hours if not start <= hour < end])
     assert [row[:5] for row in rows_of(found)] == [("api", "volume", start, end, 0)]
 
 
+def test_a_burst_in_a_service_of_fifteen_lines_is_found(frame):
+    hours = [at("2026-06-01") + timedelta(hours=n) for n in range(28 * 24)]
+    lines = [(hour, "INFO", "api") for hour in hours] + [(hours[n], "INFO", "cron") for n in (5, 99, 600)]
+    logs = frame("ts timestamp, level string, service string", lines + [(hours[300], "ERROR", "cron")] * 12)
+    found = anomalies.log_anomalies(logs).select("service", "period_start", "observed").distinct()
+    assert rows_of(found) == [("cron", hours[300], 12)]
+
+
 def test_log_anomalies_are_rare_and_cover_large_incidents(spark, data_dir, has_patterns):
     flagged = {
         (service, start + n * anomalies.HOUR)
