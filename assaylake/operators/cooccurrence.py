@@ -1,84 +1,105 @@
-"""How often two items share a basket, without ever listing a basket's pairs."""
+"""Which items share baskets, without a task that holds a whole basket or lists its pairs."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.operators.joins import lookup_join, union_all
+from assaylake.scratch import materialize
 from assaylake.session import shuffle_partitions
 
-STRIPE_ITEMS = 256
-CHUNK_ITEMS = 250_000
+BLOCK_ITEMS = 256
 
 
-def cooccurrences(
-    baskets: DataFrame, stripe_items: int = STRIPE_ITEMS, chunk_items: int = CHUNK_ITEMS
-) -> DataFrame:
-    """`item_a` < `item_b` and the `n_baskets` that hold both; `items` is an array without repeats.
+class Baskets:
+    """Distinct rows of a `basket` and an integer `item`, stored as one segment per block of items.
 
-    With X as the basket-by-item matrix, this is the upper half of XᵀX. A basket is cut into
-    stripes that each stand for `stripe_items` rows of that matrix, so a large one is shared by
-    many tasks, and equal stripes are merged into a weight. Each task multiplies out its stripes
-    in chunks of bounded size and emits only the sums.
+    A segment never has more than `block_items` items, so a large basket is built and worked on by
+    many tasks. Numbering the items by popularity gives most baskets only a segment or two.
     """
-    item_type = baskets.schema["items"].dataType.elementType.simpleString()
-    size = F.size("items")
-    return (
-        baskets.where(size > 1)
-        .select(F.sort_array("items").alias("items"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), size - 1, F.lit(stripe_items))))
-        .groupBy(F.slice("items", F.col("start"), size).alias("stripe"))
-        .count()
-        # A fixed number of tasks, as the stripes' size in bytes understates their work.
-        .repartition(shuffle_partitions(baskets.sparkSession), "stripe")
-        .mapInArrow(
-            _multiplier(stripe_items, chunk_items),
-            f"item_a {item_type}, item_b {item_type}, n bigint",
+
+    def __init__(self, entries: DataFrame, block_items: int = BLOCK_ITEMS):
+        self._block = F.floor(F.col("item") / block_items).alias("block")
+        items = F.sort_array(F.collect_list(F.col("item").cast("long"))).alias("items")
+        self.segments = materialize(entries.groupBy("basket", self._block).agg(items))
+
+    def pairs(self) -> DataFrame:
+        """`item_a` < `item_b` and the `n_baskets` that hold both.
+
+        With X as the basket-by-item matrix, this is the upper half of XᵀX, multiplied out block by
+        block. Equal pairs of segments are merged into a weight, and tasks emit only sums.
+        """
+
+        def incidence(segments: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+            items, columns = np.unique(segments.flatten().to_numpy(), return_inverse=True)
+            matrix = np.zeros((len(segments), len(items)))
+            matrix[segments.value_parent_indices().to_numpy(), columns] = 1
+            return items, matrix
+
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                blocks = np.stack([batch["block_a"], batch["block_b"]])
+                starts = np.flatnonzero(np.diff(blocks).any(axis=0)) + 1
+                for start, stop in pairwise([0, *starts, batch.num_rows]):
+                    rows = batch[start:stop]
+                    (items_a, a), (items_b, b) = incidence(rows["a"]), incidence(rows["b"])
+                    sums = ((a.T * rows["count"].to_numpy()) @ b).astype(np.int64)
+                    i, j = np.nonzero(sums * (items_a[:, None] < items_b))
+                    yield pa.record_batch([items_a[i], items_b[j], sums[i, j]], ["a", "b", "n"])
+
+        return (
+            self.segments.toDF("basket", "block_a", "a")
+            .join(self.segments.toDF("basket", "block_b", "b"), "basket")
+            .where(F.col("a")[0] < F.element_at("b", -1))
+            .groupBy("block_a", "block_b", "a", "b")
+            .count()
+            # A fixed number of tasks, as the segments' size in bytes understates their work.
+            .repartition(shuffle_partitions(self.segments.sparkSession), "a", "b")
+            .sortWithinPartitions("block_a", "block_b")
+            .mapInArrow(multiply, "a bigint, b bigint, n bigint")
+            .groupBy(F.col("a").alias("item_a"), F.col("b").alias("item_b"))
+            .agg(F.sum("n").alias("n_baskets"))
         )
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("n").alias("n_baskets"))
-    )
 
+    def frequent_sets(self, min_baskets: int) -> DataFrame:
+        """Every sorted `itemset` of two or more items whose `n_baskets` reach `min_baskets`.
+
+        Sets grow by one item per level (Apriori), and each level is a stored table of the baskets
+        that hold each set, so everything can spill.
+        """
+        pairs = materialize(self.pairs().where(F.col("n_baskets") >= min_baskets))
+        pairs = pairs.select(F.col("item_a").alias("last"), F.col("item_b").alias("item"))
+        candidates = pairs.select(F.array("last").alias("itemset"), "item")
+        holders = self.segments.select("basket", F.explode("items").alias("item"))
+        holders, levels = holders.select("basket", F.array("item").alias("itemset")), []
+        while not levels or not candidates.isEmpty():
+            holders = materialize(self._extend(holders, candidates))
+            counts = holders.groupBy("itemset").agg(F.count("*").alias("n_baskets"))
+            levels.append(materialize(counts.where(F.col("n_baskets") >= min_baskets)))
+            candidates = materialize(_next_candidates(levels[-1].select("itemset"), pairs))
+        return union_all(levels)
+
+    def _extend(self, holders: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The baskets that hold a candidate's `itemset` and its `item` too, under the longer set."""
+        wanted = candidates.groupBy("itemset", self._block).agg(F.collect_list("item").alias("next"))
+        return (
+            lookup_join(holders, wanted, ["itemset"])
+            .join(self.segments, ["basket", "block"])
+            .withColumn("item", F.explode(F.array_intersect("next", "items")))
+            .select("basket", F.array_append("itemset", F.col("item")).alias("itemset"))
+        )
 
-def _multiplier(stripe_items: int, chunk_items: int) -> Callable:
-    """The task function, as a closure so that executors need not have this package installed."""
-
-    def in_chunks(parts: Iterator, size_of: Callable) -> Iterator[list]:
-        chunk, size = [], 0
-        for part in parts:
-            chunk.append(part)
-            size += size_of(part)
-            if size >= chunk_items:
-                yield chunk
-                chunk, size = [], 0
-        if size:
-            yield chunk
-
-    def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """All of range(start, start + length), one after another."""
-        return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-
-    def matrix_rows(codes: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> Iterator[tuple]:
-        """For each item that leads a stripe: its code, its later partners and their sums."""
-        leads = ranges(np.cumsum(sizes) - sizes, np.minimum(sizes - 1, stripe_items))
-        leads = leads[np.argsort(codes[leads])]
-        end_at, weight_at = np.repeat(np.cumsum(sizes), sizes), np.repeat(weights, sizes)
-        for places in np.split(leads, np.flatnonzero(np.diff(codes[leads])) + 1):
-            lengths = end_at[places] - places - 1
-            partners, which = np.unique(codes[ranges(places + 1, lengths)], return_inverse=True)
-            sums = np.bincount(which, np.repeat(weight_at[places], lengths)).astype(np.int64)
-            yield np.full(len(partners), codes[places[0]]), partners, sums
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, lambda batch: len(batch["stripe"].values)):
-            stripes, weights = pa.concat_batches(chunk).columns
-            items = stripes.flatten().dictionary_encode()
-            rows = matrix_rows(*map(np.asarray, (items.indices, stripes.value_lengths(), weights)))
-            for some_rows in in_chunks(rows, lambda row: len(row[0])):
-                a, b, n = map(np.concatenate, zip(*some_rows, strict=True))
-                names = items.dictionary
-                yield pa.record_batch({"item_a": names.take(a), "item_b": names.take(b), "n": n})
-
-    return multiply
+
+def _next_candidates(frequent: DataFrame, pairs: DataFrame) -> DataFrame:
+    """An item can extend a set only if it is frequent with, and in place of, the set's last one."""
+    stem = F.slice("itemset", 1, F.size("itemset") - 1)
+    return (
+        lookup_join(frequent.withColumn("last", F.element_at("itemset", -1)), pairs, ["last"])
+        .withColumn("sibling", F.array_append(stem, F.col("item")))
+        .join(frequent.toDF("sibling"), "sibling", "left_semi")
+        .select("itemset", "item")
+    )

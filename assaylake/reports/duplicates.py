@@ -1,6 +1,12 @@
 """Rows that stand for the same thing: resent sales, repeated clients, respelled products."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from decimal import Decimal
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.feeds import SALES
@@ -19,13 +25,20 @@ MIN_NAME_LENGTH = 5
 def first_copies(sales: DataFrame) -> DataFrame:
     """The first arrival of each sale, with its `n_copies`. A sale without an id has no copies."""
     own_group = F.when(F.col("transaction_id").isNull(), F.col("line_id")).alias("own_group")
+    # Both stamps as one number, whose minimum, unlike that of a struct, is found without sorting.
+    line_ids, lowest = F.lit(Decimal(2**64)), F.lit(Decimal(-(2**63)))
+    micros = F.unix_micros("received_at").cast("decimal(18,0)")
+    arrival = micros * line_ids + (F.col("line_id") - lowest)
+    rest = F.pmod("first", line_ids)
     return (
         sales.groupBy(*SALE_IDENTITY, own_group)
-        .agg(
-            F.min(F.struct("received_at", "line_id")).alias("first"),
-            F.count("*").alias("n_copies"),
+        .agg(F.min(arrival).alias("first"), F.count("*").alias("n_copies"))
+        .select(
+            (rest + lowest).cast("long").alias("line_id"),
+            F.timestamp_micros(((F.col("first") - rest) / line_ids).cast("long")).alias("received_at"),
+            *SALE_IDENTITY,
+            "n_copies",
         )
-        .select("first.line_id", "first.received_at", *SALE_IDENTITY, "n_copies")
     )
 
 
@@ -95,20 +108,48 @@ def _one_edit_links(names: DataFrame) -> DataFrame:
     stub itself is one deletion from all of them. Each links to a single anchor among these. A
     stub has at most one name per position and character, whatever the number of clients.
     """
-    name, cut = F.col("name"), F.col("cut")
-    stub = F.concat(F.left(name, cut - 1), F.substr(name, cut + 1))
-    same_stub = Window.partitionBy("stub")
+    stub = ("stub_high", "stub_low")
     anchor = F.coalesce(
-        F.min(F.when(cut == 0, F.col("node"))).over(same_stub),
-        F.min("node").over(Window.partitionBy("stub", "cut")),
-    )
-    return (
-        names.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name))))
-        .select("node", cut, _digest(F.col("country"), stub).alias("stub"))
-        .select(F.col("node").alias("a"), anchor.alias("b"))
+        F.min(F.when(F.col("cut") == 0, F.col("node"))).over(Window.partitionBy(*stub)),
+        F.min("node").over(Window.partitionBy(*stub, "cut")),
     )
+    return _stubs(names).select(F.col("node").alias("a"), anchor.alias("b"))
 
 
-def _digest(country: Column, text: Column) -> Column:
-    """128 bits that stand for both texts, so that long names are not shuffled once per cut."""
-    return F.struct(F.xxhash64(country, text), F.xxhash64(F.lit(1), text, country))
+def _stubs(names: DataFrame) -> DataFrame:
+    """For each `node` and `cut`, 128 bits that stand for its country and what is left of its name.
+
+    A text's hash is the sum of one random number per character and position. A stub's is then a
+    prefix sum plus a suffix sum shifted by one place, so a name costs its length, not the square.
+    """
+
+    def stub_hashes(codes: np.ndarray, cuts: np.ndarray, sizes: np.ndarray, seed: int) -> np.ndarray:
+        in_place, shifted = (
+            pd.util.hash_array(((cuts - shift) << 22 | codes) << 1 | seed) for shift in (0, 1)
+        )
+        before, through = np.cumsum(in_place) - in_place, np.cumsum(shifted)
+        last = np.repeat(np.cumsum(sizes) - 1, sizes)
+        opening = (before + in_place)[np.arange(len(cuts)) - cuts]
+        sums = np.where(cuts == 0, (before + in_place)[last], before + through[last] - through)
+        return (sums - opening).view(np.int64)
+
+    def cut_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            # The space before each name is the place of its cut 0.
+            padded = [f" {name}" for name in batch["name"].to_pylist()]
+            sizes = np.array([len(name) for name in padded])
+            codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+            cuts = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            node, high, low = (np.repeat(batch[n].to_numpy(), sizes) for n in ("node", "high", "low"))
+            yield pa.record_batch(
+                {
+                    "node": node,
+                    "cut": cuts,
+                    "stub_high": high + stub_hashes(codes, cuts, sizes, seed=0),
+                    "stub_low": low + stub_hashes(codes, cuts, sizes, seed=1),
+                }
+            )
+
+    return names.select(
+        "node", "name", F.xxhash64("country").alias("high"), F.xxhash64(F.lit(1), "country").alias("low")
+    ).mapInArrow(cut_names, "node bigint, cut bigint, stub_high bigint, stub_low bigint")

@@ -2,16 +2,15 @@
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.figures import percent, safe_ratio
-from assaylake.operators.cooccurrence import cooccurrences
+from assaylake.operators.cooccurrence import Baskets
 from assaylake.operators.joins import lookup_join
 from assaylake.operators.quantiles import exact_quantiles
+from assaylake.operators.windows import numbered
 from assaylake.scratch import materialize
-from assaylake.session import shuffle_partitions
 
 OUTLIER_FACTOR = 5
 MIN_VISITS = 3
@@ -40,43 +39,40 @@ class Visits:
         self.count = self._items.select("client_id", "sale_date").distinct().count()
 
     def products(self, min_visits: int) -> DataFrame:
-        """The products found in at least `min_visits` visits, with that `count`."""
-        counts = self._items.groupBy("product").count()
-        return materialize(counts.where(F.col("count") >= min_visits))
+        """The products with `n_visits` of `min_visits` or more, numbered by popularity as `item`."""
+        counts = self._items.groupBy("product").agg((-F.count("*")).alias("rarity"))
+        coded = numbered(counts.where(-F.col("rarity") >= min_visits), ["rarity", "product"], "item")
+        return materialize(coded.select("item", "product", (-F.col("rarity")).alias("n_visits")))
 
-    def baskets(self, products: DataFrame) -> DataFrame:
-        """Each visit's `items` among `products`, where it has two or more.
+    def baskets(self, products: DataFrame) -> Baskets:
+        """The visits as baskets of the items of `products`.
 
         A set is never more frequent than one of its members, so leaving rare products out loses
-        nothing. It bounds a basket by the regular range, however many rows the visit has.
+        nothing.
         """
-        return (
-            lookup_join(self._items, products, ["product"], "left_semi")
-            .groupBy("client_id", "sale_date")
-            .agg(F.collect_list("product").alias("items"))
-            .where(F.size("items") > 1)
-            .select("items")
-        )
+        coded = lookup_join(self._items, products, ["product"])
+        return Baskets(coded.select(F.struct("client_id", "sale_date").alias("basket"), "item"))
 
 
 def products_bought_together(sales: DataFrame, min_visits: int = MIN_VISITS) -> DataFrame:
     """The pairs of products that share `min_visits` visits or more, with confidence and lift."""
     visits = Visits(sales)
     products = visits.products(min_visits)
-    n_visits = F.col("n_visits")
-    confidence = safe_ratio(n_visits, F.col("visits_a"))
+    named = products.select("item", F.struct("product", "n_visits"))
+    first, second, n_visits = F.least("a", "b"), F.greatest("a", "b"), F.col("n_baskets")
+    confidence = safe_ratio(n_visits, first["n_visits"])
     return (
-        cooccurrences(visits.baskets(products))
-        .toDF("product_a", "product_b", "n_visits")
+        visits.baskets(products)
+        .pairs()
         .where(n_visits >= min_visits)
-        .join(products.toDF("product_a", "visits_a"), "product_a")
-        .join(products.toDF("product_b", "visits_b"), "product_b")
+        .join(named.toDF("item_a", "a"), "item_a")
+        .join(named.toDF("item_b", "b"), "item_b")
         .select(
-            "product_a",
-            "product_b",
-            n_visits,
+            first["product"].alias("product_a"),
+            second["product"].alias("product_b"),
+            n_visits.alias("n_visits"),
             confidence.alias("confidence"),
-            safe_ratio(confidence * visits.count, F.col("visits_b")).alias("lift"),
+            safe_ratio(confidence * visits.count, second["n_visits"]).alias("lift"),
         )
     )
 
@@ -85,16 +81,18 @@ def frequent_product_sets(
     sales: DataFrame, per_mille: int = MIN_VISITS_PER_MILLE, min_visits: int = MIN_VISITS
 ) -> DataFrame:
     """Every set of two or more products in `per_mille` of all visits and at least `min_visits`."""
-    spark = sales.sparkSession
     visits = Visits(sales)
     needed = max(min_visits, math.ceil(visits.count * per_mille / 1000))
-    baskets = materialize(visits.baskets(visits.products(needed)))
-    # FP-growth rounds its share up to a count; half a visit less keeps that clear of float error.
-    share = (needed - 0.5) / max(baskets.count(), needed)
-    mined = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(spark)).fit(baskets)
-    return mined.freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
-        F.array_join(F.sort_array("items"), " | ").alias("products"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("n_visits"),
-        percent(F.col("freq"), F.lit(visits.count)).alias("support_pct"),
+    products = visits.products(needed)
+    members = visits.baskets(products).frequent_sets(needed).withColumn("item", F.explode("itemset"))
+    return (
+        lookup_join(members, products.select("item", "product"), ["item"])
+        .groupBy("itemset", "n_baskets")
+        .agg(F.array_join(F.sort_array(F.collect_list("product")), " | ").alias("products"))
+        .select(
+            "products",
+            F.size("itemset").alias("set_size"),
+            F.col("n_baskets").alias("n_visits"),
+            percent(F.col("n_baskets"), F.lit(visits.count)).alias("support_pct"),
+        )
     )

@@ -8,19 +8,18 @@ from pyspark.sql import functions as F
 from assaylake.operators.joins import lookup_join
 from assaylake.operators.quantiles import exact_quantiles
 from assaylake.scratch import materialize
+from assaylake.session import shuffle_partitions
 
 USER_SKETCH_SCHEMA = "day date, n_events bigint, users binary"
 # 2^15 registers take 16 KB a day and give a standard error of about 0.6%.
 USER_SKETCH_BITS = 15
 
 BASKET_PERCENTS = (25, 50, 75, 90, 99)
-# The rank of an estimated quantile is off by at most one row in this many.
-QUANTILE_ACCURACY = 1000
-# Below this amount a double still tells every cent apart.
-EXACT_DOUBLE_LIMIT = 10**13
 
 # With this many counters, a count is off by less than 0.05% of all rows.
 HITTER_COUNTERS = 10_000
+# An item that is not among this many of its group has less than 0.05% of that group's rows.
+HITTERS_PER_GROUP = 2_000
 HITTER_SHARE = 0.0075
 
 
@@ -57,24 +56,14 @@ def estimate_active_users(sketches: DataFrame) -> DataFrame:
 def basket_quantiles(
     sales: DataFrame, clients: DataFrame, percents: Sequence[int] = BASKET_PERCENTS
 ) -> DataFrame:
-    """Per country, sale totals that lie close to the given percentiles.
+    """Per country, the sale totals at the given percentiles, read off a histogram of totals.
 
-    The sketch works in doubles. If an estimate is too large to have kept its cents, the exact
-    quantiles are returned instead, so that `basket` is always a total that occurs.
+    Prices and quantities repeat, so the histogram is small, and unlike a sketch in doubles it
+    keeps the cents of any amount.
     """
     baskets = lookup_join(sales, clients.select("client_id", "country"), ["client_id"])
-    fractions = [percent / 100 for percent in percents]
-    sketched = baskets.groupBy("country").agg(
-        F.count("*").alias("n_rows"),
-        F.percentile_approx("total", fractions, QUANTILE_ACCURACY).alias("totals"),
-    )
-    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "totals"))
-    quantiles = materialize(
-        sketched.select("country", "n_rows", by_percent.alias("percent", "total"))
-    )
-    if not quantiles.where(F.col("total") >= EXACT_DOUBLE_LIMIT).isEmpty():
-        histogram = materialize(baskets.groupBy("country", "total").count())
-        quantiles = exact_quantiles(histogram, ["country"], "total", percents)
+    histogram = materialize(baskets.groupBy("country", "total").count())
+    quantiles = exact_quantiles(histogram, ["country"], "total", percents)
     return quantiles.select(
         "country", "percent", F.col("n_rows").alias("n_sales"), F.col("total").alias("basket")
     )
@@ -85,9 +74,10 @@ def heavy_hitters(
 ) -> DataFrame:
     """The values with an estimated `share` of the rows or more; `kinds` maps labels to columns.
 
-    All columns are sketched in one pass. No more than 1 / `share` values can qualify.
+    All columns are sketched in one pass. The sketches of the input splits are merged in many
+    groups, and the groups' leading counts are then summed by item, so no task merges them all.
     """
-    most, counters = F.lit(int(2 / share)), F.lit(HITTER_COUNTERS)
+    most, counters = F.lit(HITTERS_PER_GROUP), F.lit(HITTER_COUNTERS)
     sketches = [
         F.call_function("approx_top_k", F.col(column), most, counters).cast(
             "array<struct<item: string, est_rows: bigint>>"
@@ -95,9 +85,16 @@ def heavy_hitters(
         for column in kinds.values()
     ]
     by_kind = F.map_from_arrays(F.lit(list(kinds)), F.array(*sketches))
+    groups = materialize(
+        rows.withColumn("_group", F.spark_partition_id() % shuffle_partitions(rows.sparkSession))
+        .groupBy("_group")
+        .agg(by_kind.alias("by_kind"), F.count("*").alias("n_rows"))
+    )
     return (
-        rows.agg(by_kind.alias("by_kind"), F.count("*").alias("n_total"))
-        .select(F.explode("by_kind").alias("kind", "hitters"), "n_total")
-        .select("kind", F.inline("hitters"), "n_total")
+        groups.select(F.explode("by_kind").alias("kind", "hitters"))
+        .select("kind", F.inline("hitters"))
+        .groupBy("kind", "item")
+        .agg(F.sum("est_rows").alias("est_rows"))
+        .withColumn("n_total", groups.agg(F.sum("n_rows")).scalar())
         .where(F.col("est_rows") >= F.col("n_total") * share)
     )

@@ -9,11 +9,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from assaylake.operators.components import connected_components
-from assaylake.operators.cooccurrence import cooccurrences
+from assaylake.operators.cooccurrence import Baskets
 from assaylake.operators.joins import lookup_join
 from assaylake.operators.quantiles import exact_quantiles
 from assaylake.operators.ranking import first_rows, last_per_key
-from assaylake.operators.windows import SlicedWindow, with_even_slices
+from assaylake.operators.windows import SlicedWindow, numbered, with_even_slices
 from tests.comparing import in_order, rows_of, sorted_rows
 
 
@@ -77,16 +77,40 @@ def test_components_of_a_long_chain_a_star_and_a_loop(frame):
     assert sorted(nodes for _, nodes in rows_of(members)) == [chain, star]
 
 
-@pytest.mark.parametrize("stripe, chunk", [(1, 10_000), (3, 7), (256, 10_000)])
-def test_cooccurrences_equal_counted_pairs(frame, stripe, chunk):
+def baskets_of(frame, baskets: list[list[int]], block_items: int) -> Baskets:
+    entries = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    return Baskets(frame("basket int, item int", entries), block_items)
+
+
+@pytest.mark.parametrize("block_items", [1, 3, 256])
+def test_cooccurrences_equal_counted_pairs(frame, block_items):
     rng = random.Random(2)
-    items = [*map(str, range(60)), "", "é", "～", "\U0001f600"]
-    baskets = [rng.sample(items, rng.choice([0, 1, 2, 3, 5, len(items)])) for _ in range(200)]
+    baskets = [rng.sample(range(64), rng.choice([0, 1, 2, 3, 5, 64])) for _ in range(200)]
     pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
-    counted = cooccurrences(frame("items array<string>", [(b,) for b in baskets]), stripe, chunk)
+    counted = baskets_of(frame, baskets, block_items).pairs()
     assert sorted_rows(counted) == sorted((*pair, n) for pair, n in pairs.items())
 
 
+def test_frequent_sets_equal_counted_subsets(frame, as_if_large):
+    rng = random.Random(3)
+    baskets = [sorted(rng.sample(range(12), rng.randint(1, 7))) for _ in range(150)]
+    sets = Counter(s for basket in baskets for n in range(2, 8) for s in combinations(basket, n))
+    found = sorted_rows(baskets_of(frame, baskets, block_items=5).frequent_sets(5))
+    assert found == sorted((list(items), n) for items, n in sets.items() if n >= 5)
+    assert max(len(items) for items, _ in found) >= 4
+
+
+def test_a_basket_of_thousands_of_items_is_built_by_several_tasks(frame, as_if_large):
+    segments = baskets_of(frame, [list(range(3000))], block_items=256).segments
+    largest, n_tasks = segments.agg(F.max(F.size("items")), F.count_distinct("_metadata.file_name")).first()
+    assert largest == 256 and n_tasks > 3
+
+
+def test_all_rows_are_numbered_across_slices(spark, as_if_large):
+    rows = spark.range(500).select((-F.col("id")).alias("n"))
+    assert sorted_rows(numbered(rows, ["n"], "place")) == [(n, n + 500) for n in range(-499, 1)]
+
+
 def test_first_rows_are_numbered_in_order(spark):
     assert rows_of(first_rows(spark.range(100), [F.desc("id")], 2)) == [(1, 99), (2, 98)]
 
