@@ -1,6 +1,6 @@
 """The event feed: one JSON object per action of a user on the site."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.feeds.feed import Feed
@@ -19,8 +19,10 @@ JSON_FIELDS = {"user_id": "user_id", "event": "event_type", "timestamp": "ts"}
 # Read as text, a value of the wrong JSON type fails its own rule and spares the other fields.
 JSON_SCHEMA = ", ".join(f"{field} string" for field in JSON_FIELDS)
 
-_JSON_NUMBER = r"-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_RESPELLED_NUMBER = r'\A(?:0|-?\d++\.\d++(?:E-?\d++)?|"-?Infinity")\z'
+# A string with any colon after it, a bracket or comma, or a run of anything else.
+_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"(?:\s*+:)?|[\[\]{},]|[^"\[\]{},]++'
+# What the parser may have spelled anew: a nested value, zero, or a number with a point.
+_RESPELLED = r'\A(?:[\[{]|(?:0|-?\d++\.\d++(?:E-?\d++)?|"-?Infinity")\z)'
 
 
 def is_type(event_type: str) -> Column:
@@ -37,12 +39,6 @@ class EventFeed(Feed):
     text_columns = ("user_id", "event_type", "ts", "raw_line")
     value_types = {"user_id": "bigint", "event_type": "string", "ts": "timestamp"}
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        raw = super().read(spark, data_dir)
-        # Parsing JSON costs more than a shuffle, so a table with few splits is spread out first.
-        cores = spark.sparkContext.defaultParallelism
-        return raw.repartition(cores, "line_id") if raw.rdd.getNumPartitions() * 4 <= cores else raw
-
     def parse(self, raw: DataFrame) -> DataFrame:
         typed = evaluate_once(
             raw.withColumn("json", F.from_json("line", JSON_SCHEMA, STRICT_JSON)),
@@ -82,9 +78,30 @@ class EventFeed(Feed):
 
 
 def _as_written(field: str) -> Column:
-    """A field's text. The parser respells numbers, 1e3 as 1000.0, so those come from the line."""
-    text = F.col("json")[field]
-    number = F.btrim(text, F.lit('"')).cast("double")
-    literals = F.regexp_extract_all("line", F.lit(rf'"{field}"\s*+:\s*+({_JSON_NUMBER})'))
-    spelling = F.get(F.filter(literals, lambda literal: literal.cast("double") == number), 0)
-    return F.coalesce(F.when(text.rlike(_RESPELLED_NUMBER), spelling), text)
+    """A string's content, or any other value's own text. The parser would give 1e3 as 1000.0."""
+    parsed = F.col("json")[field]
+    tokens = F.regexp_extract_all("line", F.lit(_JSON_TOKEN), 0)
+    # As the argument of a lambda, the tokens are computed once, and only for the rows in doubt.
+    own_text = F.transform(F.array(tokens), lambda found: _unquoted_value(found, field))[0]
+    return F.coalesce(F.when(parsed.rlike(_RESPELLED), own_text), parsed)
+
+
+def _unquoted_value(tokens: Column, field: str) -> Column:
+    """The text of the last top-level `field` among an object's tokens; null if it is a string."""
+
+    def advance(state: Column, token: Column) -> Column:
+        number, depth, first, end = (state[index] for index in range(4))
+        is_key = (depth == 1) & token.rlike(rf'\A"{field}"\s*:')
+        is_end = (depth == 1) & token.isin(",", "}") & (end < first)
+        return F.array(
+            number + 1,
+            depth + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int"),
+            F.when(is_key, number + 1).otherwise(first),
+            F.when(is_end, number).otherwise(end),
+        )
+
+    def spell(state: Column) -> Column:
+        text = F.array_join(F.slice(tokens, state[2], F.greatest(state[3] - state[2], F.lit(0))), "")
+        return F.regexp_substr(F.btrim(text, F.lit(" \t\r\n")), F.lit(r'(?s)\A[^"].*'))
+
+    return F.aggregate(tokens, F.lit([1, 0, 1, 1]).cast("array<int>"), advance, spell)

@@ -141,3 +141,16 @@ def test_bands_may_share_a_column_but_not_exceed_the_table(spark):
     assert sorted_rows(corrupted.groupBy("n").count()) == [(None, 6), (0, 2), (5, 192)]
     with pytest.raises(ValueError, match="100 percent"):
         inject_defects(rows, "id", [Band("n", 0, percent=101)])
+
+
+def test_rejected_event_values_keep_their_own_spelling(frame):
+    spellings = {
+        '{"user_id":[1e3,1.50]}': "[1e3,1.50]",
+        '{"user_id":"12.50","x":{"user_id":12.5}}': "12.50",
+        '{"x": {"user_id": 1.0, "y": "\\",}"}, "user_id" : 1.00 , "z": [{"user_id": 1e0}]}': "1.00",
+        '{"user_id": {"a": -0, "b": "}"}}': '{"a": -0, "b": "}"}',
+        '{"user_id": "[1e3]"}': "[1e3]",
+        '{"user_id": 1e999}': "1e999",
+    }
+    rejects = EVENTS.rejected(frame("line string", [(line,) for line in spellings]))
+    assert dict(rows_of(rejects.select("raw_line", "user_id"))) == spellings
