@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame
 from assaylake.catalog import QUERIES, STREAM_JOBS
 from assaylake.feeds import FEEDS, LOGS
 from assaylake.plans.audit import audit_lake
-from assaylake.plans.bronze import Sources, bronze_counts, preview_clients, refresh_bronze
+from assaylake.plans.bronze import Sources, bronze_counts, preview_clients, read_raw, refresh_bronze
+from assaylake.plans.compaction import MAX_FILE_ROWS, compact, describe_files
+from assaylake.plans.daily import DailyLoad
 from assaylake.plans.deliveries import FileLanding
+from assaylake.plans.erasure import erase_clients
+from assaylake.plans.gate import QualityGate
 from assaylake.plans.gold import gold_from_silver, refresh_gold
 from assaylake.plans.lake import Lake
 from assaylake.plans.publishing import GoldVersions
@@ -21,16 +25,18 @@ from assaylake.plans.refresh import refresh_lake
 from assaylake.plans.replay import replay_quarantine
 from assaylake.plans.retention import RETENTION_DAYS, QuarantineRetention
 from assaylake.plans.silver import cleaning_counts, refresh_silver
-from assaylake.reports.dashboard import dashboard
+from assaylake.reports.dashboard import dashboard, export_dashboard
 from assaylake.scratch import materialize
 from assaylake.session import build_session
 from assaylake.sources.database import DatabaseTable
 from assaylake.sources.files import read_whole_files
+from assaylake.sources.parquet import ParquetTable
 from assaylake.streaming.inbox import Inbox
 
 # Credentials come from the environment, so that they stay out of process lists and shell history.
 CREDENTIAL_VARIABLES = {"user": "ASSAYLAKE_DB_USER", "password": "ASSAYLAKE_DB_PASSWORD"}
 SHOWN_ROWS = 50
+FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -103,10 +109,43 @@ def _expire(args: Namespace) -> None:
 
 
 def _dashboard(args: Namespace) -> None:
-    """Print the business, quality and monitoring panels of a lake."""
+    """Print the business, quality and monitoring panels of a lake, or write them as Parquet."""
+    if args.output:
+        print("written:", ", ".join(export_dashboard(_lake(args), args.output)))
+        return
     for name, panel in dashboard(_lake(args)).items():
         print(name)
-        _show(panel)
+        panel.show(args.rows or panel.count(), truncate=60)
+
+
+def _load(args: Namespace) -> None:
+    """Carry the newly delivered sales files of a folder through to the gold tables."""
+    DailyLoad(_lake(args)).run(args.folder)
+
+
+def _gate(args: Namespace) -> None:
+    """Clean a feed's landed rows if their batch is healthy, and hold them for review if not."""
+    gate = QualityGate(_lake(args), FEEDS_BY_NAME[args.feed])
+    gate.admit(read_raw(gate.lake, gate.feed))
+    _show(gate.report().orderBy("batch_date", ascending=False))
+
+
+def _release(args: Namespace) -> None:
+    """Publish a batch that the gate holds, once it has been reviewed."""
+    QualityGate(_lake(args), FEEDS_BY_NAME[args.feed]).release(args.day)
+
+
+def _erase(args: Namespace) -> None:
+    """Remove the clients of a Parquet table of client_id, and their sales, and restate gold."""
+    lake = _lake(args)
+    erase_clients(lake, lake.spark.read.parquet(args.clients))
+
+
+def _compact(args: Namespace) -> None:
+    """Rewrite a Parquet table as a few large files per month, in day order."""
+    table = ParquetTable(build_session(args.master), args.table.rstrip("/"))
+    compact(table, args.date_column, args.file_rows)
+    _show(describe_files(table, args.date_column).orderBy("month", ascending=False))
 
 
 def _stream(args: Namespace) -> None:
@@ -186,9 +225,24 @@ def _parser() -> ArgumentParser:
     command("audit", _audit, lake)
     command("publish", _publish, lake)
     command("replay", _replay, lake)
-    command("dashboard", _dashboard, lake)
+    command("load", _load, lake).add_argument("folder")
+    command("gate", _gate, lake).add_argument("feed", choices=FEEDS_BY_NAME)
+    command("erase", _erase, lake).add_argument("clients")
     command("list", _list)
 
+    panels = command("dashboard", _dashboard, lake)
+    panels.add_argument("--output", help="a folder for the whole panels")
+    panels.add_argument("--rows", type=int, help="print only this many rows of each panel")
+
+    release = command("release", _release, lake)
+    release.add_argument("feed", choices=FEEDS_BY_NAME)
+    release.add_argument("day", type=date.fromisoformat)
+
+    compaction = command("compact", _compact)
+    compaction.add_argument("table")
+    compaction.add_argument("date_column")
+    compaction.add_argument("--file-rows", type=int, default=MAX_FILE_ROWS)
+
     expire = command("expire", _expire, lake)
     expire.add_argument("--days", type=int, default=RETENTION_DAYS)
     expire.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())

@@ -11,6 +11,7 @@ from assaylake.sources.tables import read_table
 
 # Where a row came from. A source that does not provide one of these leaves it null.
 STAMP_TYPES = {"line_id": "bigint", "received_at": "timestamp", "source_file": "string"}
+ARRIVAL_ORDER = ("received_at", "source_file", "line_id")
 
 
 def batch_date() -> Column:
@@ -18,6 +19,12 @@ def batch_date() -> Column:
     return F.to_date("received_at").alias("batch_date")
 
 
+def with_stamps(rows: DataFrame) -> DataFrame:
+    """The rows with a null for each stamp that they lack."""
+    missing = {name: kind for name, kind in STAMP_TYPES.items() if name not in rows.columns}
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in missing.items()})
+
+
 class Feed(ABC):
     """A stream of raw rows with the rules that split it into silver and quarantine."""
 
@@ -26,6 +33,7 @@ class Feed(ABC):
     reason: str
     value_types: dict[str, str]
     text_columns: tuple[str, ...]
+    raw_columns: tuple[str, ...] = ("line",)
 
     @abstractmethod
     def parse(self, raw: DataFrame) -> DataFrame:
@@ -43,6 +51,11 @@ class Feed(ABC):
     def export(self, rows: DataFrame, folder: str) -> None:
         """Replace `folder` with typed rows written in the source's own file format."""
 
+    @property
+    def raw_schema(self) -> str:
+        """A DDL under which any raw row can be stored as it came."""
+        return _ddl({**STAMP_TYPES, **dict.fromkeys(self.raw_columns, "string")})
+
     @property
     def silver_schema(self) -> str:
         """The DDL of the rows that `valid` returns."""
@@ -71,11 +84,15 @@ class Feed(ABC):
         """All other rows as they came, as text, with the reason and the rules they failed."""
         rules = self.rules()
         _, failed = split_valid(self._prepare(raw), rules)
-        return tag_rejects(failed, rules, self.reason).select(
-            *STAMP_TYPES,
-            *(F.col(name).cast("string") for name in self.text_columns),
-            "quarantine_reason",
-            "failed_rules",
+        return tag_rejects(failed, rules, self.reason).select(*self._quarantine_columns())
+
+    def both_sides(self, raw: DataFrame) -> DataFrame:
+        """Each row as a `valid` or a `rejected` struct, the other null, to write both from a cache."""
+        rules = self.rules()
+        passed = all_passed(rules)
+        return tag_rejects(self._prepare(raw), rules, self.reason).select(
+            F.when(passed, F.struct(*self._silver_columns())).alias("valid"),
+            F.when(~passed, F.struct(*self._quarantine_columns())).alias("rejected"),
         )
 
     def judged(self, raw: DataFrame) -> DataFrame:
@@ -92,12 +109,11 @@ class Feed(ABC):
         )
 
     def _prepare(self, raw: DataFrame) -> DataFrame:
-        missing = {
-            name: F.lit(None).cast(kind)
-            for name, kind in STAMP_TYPES.items()
-            if name not in raw.columns
-        }
-        return self.parse(raw.withColumns(missing))
+        return self.parse(with_stamps(raw))
+
+    def _quarantine_columns(self) -> list[Column | str]:
+        texts = (F.col(name).cast("string").alias(name) for name in self.text_columns)
+        return [*STAMP_TYPES, *texts, "quarantine_reason", "failed_rules"]
 
     def _silver_columns(self) -> list[Column | str]:
         values = (value.alias(name) for name, value in self.values().items())

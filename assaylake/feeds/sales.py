@@ -40,7 +40,7 @@ class SalesFeed(Feed):
     name = "sales"
     raw_table = "sales_feed"
     reason = "invalid_sale"
-    text_columns = tuple(CSV_COLUMNS.values())
+    text_columns = raw_columns = tuple(CSV_COLUMNS.values())
     value_types = {
         "transaction_id": "bigint",
         "sale_date": "date",

@@ -6,24 +6,27 @@ scheduler's retry would. It shows what a job will store before the job is pointe
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.feeds import LOGS, SALES
+from assaylake.feeds import FEEDS, LOGS, SALES, Feed
 from assaylake.feeds.clients import read_clients, read_edits
 from assaylake.feeds.feed import batch_date
 from assaylake.functions.figures import money_sum
 from assaylake.operators.joins import union_all
 from assaylake.plans import gold
 from assaylake.plans.deliveries import FileLanding
+from assaylake.plans.gate import QualityGate
 from assaylake.plans.incremental import DailyTotals
 from assaylake.plans.lake import Lake
 from assaylake.plans.publishing import GoldSnapshot, GoldVersions
 from assaylake.plans.queries import lake_for_gold, with_batch_date
 from assaylake.plans.silver import store_rejects
 from assaylake.plans.upserts import ClientRegister, SalesLedger
+from assaylake.session import run_together
 from assaylake.sources.tables import read_table
 
 # The default cuts between runs.
@@ -110,6 +113,36 @@ def write_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def release_held_batch(spark: SparkSession, data_dir: str, cut: date = MID_JUNE) -> DataFrame:
+    """Gate each feed in two deliveries, release its first held batch twice, and count the rows."""
+    lake = Lake.temporary(spark)
+
+    def gate_and_release(feed: Feed) -> DataFrame:
+        gate = QualityGate(lake, feed)
+        for delivery in split_by_time(feed.read(spark, data_dir), "received_at", [cut]):
+            gate.admit(delivery)
+        holds = gate.verdicts.read_or_empty().where(F.col("verdict") == "hold")
+        if earliest := holds.agg(F.min("batch_date")).first()[0]:
+            gate.release(earliest)
+            gate.release(earliest)
+        return gate.report()
+
+    reports = run_together(spark, [partial(gate_and_release, feed) for feed in FEEDS])
+    sales = QualityGate(lake, SALES).silver.read_or_empty()
+    revenues = sales.groupBy("batch_date").agg(money_sum("total").alias("revenue"))
+    revenue = F.when(F.col("feed") == SALES.name, F.coalesce("revenue", F.lit(0)))
+    return (
+        union_all(reports)
+        .join(revenues, "batch_date", "left")
+        .select(
+            *("feed", "batch_date", "verdict"),
+            F.col("n_published").alias("n_silver"),
+            *("n_quarantined", "n_held"),
+            revenue.alias("revenue"),
+        )
+    )
+
+
 def publish_gold_snapshot(spark: SparkSession, data_dir: str, cut: date = MID_JUNE) -> DataFrame:
     """Show what a reader gets while a second gold version is half written, and once it is done.
 

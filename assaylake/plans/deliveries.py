@@ -12,6 +12,7 @@ MANIFEST_SCHEMA = (
     "file_id bigint, received_at timestamp, n_bytes bigint, digest string, "
     "status string, duplicate_of bigint, run int"
 )
+MAX_LISTED_IDS = 100_000
 
 
 class FileLanding:
@@ -31,16 +32,25 @@ class FileLanding:
         """
         seen = self.manifest.read_or_empty()
         run = (seen.agg(F.max("run")).first()[0] or 0) + 1
-        # Only ids and digests are joined here, so file contents are not shuffled.
-        unseen = materialize(_describe(offered, run).join(seen, "file_id", "left_anti"))
-        if unseen.isEmpty():
+        # Ids decide what is new, so a known file is neither read nor hashed again.
+        new_ids = materialize(offered.select("file_id").join(seen, "file_id", "left_anti"))
+        if new_ids.isEmpty():
             return
+        unseen = materialize(_describe(_with_ids(offered, new_ids), run))
         entries = materialize(_classify(unseen, seen.where(F.col("status") == "landed")))
         to_land = entries.where(F.col("status") == "landed").select("file_id")
-        self.files.replace_partition(run, offered.join(to_land, "file_id", "left_semi"))
+        self.files.replace_partition(run, _with_ids(offered, to_land))
         self.manifest.replace_partition(run, entries)
 
 
+def _with_ids(files: DataFrame, ids: DataFrame) -> DataFrame:
+    """The files with these ids: by a filter that reaches the scan, or beyond its size by a join."""
+    listed = [str(row.file_id) for row in ids.take(MAX_LISTED_IDS + 1)]
+    if len(listed) > MAX_LISTED_IDS:
+        return files.join(ids, "file_id", "left_semi")
+    return files.where(f"file_id IN ({', '.join(listed) or 'NULL'})")
+
+
 def _describe(files: DataFrame, run: int) -> DataFrame:
     return files.select(
         F.lit(run).alias("run"),

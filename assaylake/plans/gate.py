@@ -1,22 +1,26 @@
 """A quality gate on whole deliveries: when much of a batch is broken, the rest is suspect too."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.feeds import Feed
-from assaylake.feeds.feed import batch_date
+from assaylake.feeds.feed import batch_date, with_stamps
 from assaylake.functions.figures import percent
+from assaylake.operators.joins import union_all
 from assaylake.plans.lake import Lake
-from assaylake.plans.silver import clean_feed
+from assaylake.plans.silver import batch_list
+from assaylake.scratch import materialize
 from assaylake.session import run_together
-from assaylake.sources.tables import SCHEMAS
+from assaylake.sources import filesystem
+from assaylake.sources.parquet import ParquetTable
 
 MIN_HEALTH_PCT = 80
 
 VERDICT_SCHEMA = (
-    "feed string, batch_date date, n_total bigint, n_valid bigint, health_pct double, "
+    "feed string, n_total bigint, n_valid bigint, health_pct double, "
     "verdict string, worst_rule string"
 )
 
@@ -44,35 +48,78 @@ def judge_batches(feed: Feed, raw: DataFrame, min_health_pct: int = MIN_HEALTH_P
 
 
 class QualityGate:
-    """Cleans a feed's healthy batches and keeps the others, whole and raw, for review."""
+    """Cleans a feed's healthy batches and keeps the others, whole and raw, for review.
+
+    Its tables, the feed's silver table among them, have one folder per batch, so a delivery or a
+    release writes only its own batches. Verdicts are stored last: repeat a call that failed.
+    """
 
     def __init__(self, lake: Lake, feed: Feed):
+        def by_batch(zone: str, name: str, schema: str) -> ParquetTable:
+            return lake.table(zone, name, f"{schema}, batch_date date", "batch_date")
+
         self.lake = lake
         self.feed = feed
-        self.verdicts = lake.table("control", f"{feed.name}_verdicts", VERDICT_SCHEMA)
-        self.held = lake.table("held", feed.name, SCHEMAS[feed.raw_table])
+        self.verdicts = by_batch("control", f"{feed.name}_verdicts", VERDICT_SCHEMA)
+        self.held = by_batch("held", feed.name, feed.raw_schema)
+        self.silver = by_batch("silver", feed.name, lake.silver(feed).schema)
 
     def admit(self, raw: DataFrame, min_health_pct: int = MIN_HEALTH_PCT) -> None:
-        """Replace the verdicts, the held rows and the silver table from `raw`."""
-        self.verdicts.replace(judge_batches(self.feed, raw, min_health_pct))
+        """Judge the batches of `raw`. One that was offered before is replaced and judged anew."""
+        if filesystem.exists(self.lake.spark, f"{self.silver.path}/{{part-,month=}}*"):
+            raise ValueError(f"{self.silver.path} was not built batch by batch")
+        verdicts = materialize(judge_batches(self.feed, raw, min_health_pct))
         # One row per day at most, so the list is short.
-        holds = self.verdicts.read().where(F.col("verdict") == "hold").collect()
-        is_held = batch_date().isin([hold.batch_date for hold in holds])
+        days = dict(verdicts.select("batch_date", "verdict").collect())
+        dated = with_stamps(raw).withColumn("batch_date", batch_date())
+        is_held = F.col("batch_date").isin([day for day in days if days[day] == "hold"])
         run_together(
             self.lake.spark,
             [
-                partial(self.held.replace, raw.where(is_held)),
-                partial(clean_feed, self.lake, self.feed, raw.where(~is_held)),
+                partial(self.held.replace_partitions, dated.where(is_held), covering=days),
+                partial(self._publish, dated.where(~is_held), list(days)),
             ],
         )
+        self.verdicts.replace_partitions(verdicts)
+
+    def release(self, day: date) -> None:
+        """Clean a held batch like a passed one. Releasing it again changes nothing."""
+        self.verdicts.finish_rewrite()
+        verdict = self.verdicts.read_partitions([day])
+        found = [row.verdict for row in verdict.collect()]
+        if found == ["hold"]:
+            self._publish(self.held.read_partitions([day]), [day])
+            self.verdicts.rewrite_partitions(verdict.withColumn("verdict", F.lit("released")))
+        elif found != ["released"]:
+            raise ValueError(f"the gate holds no {self.feed.name} batch of {day}")
+        if not self.held.read_partitions([day]).isEmpty():
+            self.held.empty_partitions([day])
 
     def report(self) -> DataFrame:
-        """The stored verdicts, each with the `n_published` rows of its batch found in silver."""
-        silver = self.lake.silver(self.feed).read()
-        published = silver.groupBy(batch_date()).agg(F.count("*").alias("n_published"))
-        verdicts = self.verdicts.read()
-        return (
-            verdicts.join(published, "batch_date", "left")
-            .fillna(0, "n_published")
-            .select(*verdicts.columns, "n_published")
+        """The stored verdicts, with each batch's rows in silver, in quarantine and held apart."""
+        verdicts = self.verdicts.read_or_empty()
+        rejects = self.lake.quarantine(self.feed).read_or_empty()
+        zones = {
+            "n_published": self.silver.read_or_empty(),
+            "n_quarantined": rejects.withColumn("batch_date", F.col("batch_id").try_cast("date")),
+            "n_held": self.held.read_or_empty(),
+        }
+        counts = (
+            union_all(rows.select("batch_date", F.lit(zone).alias("zone")) for zone, rows in zones.items())
+            .groupBy("batch_date")
+            .agg(*(F.count_if(F.col("zone") == zone).alias(zone) for zone in zones))
+        )
+        joined = verdicts.join(counts, "batch_date", "left").fillna(0, list(zones))
+        return joined.select("feed", *(name for name in joined.columns if name != "feed"))
+
+    def _publish(self, raw: DataFrame, days: list[date]) -> None:
+        valid = self.feed.valid(raw, keep=["source_file", "batch_date"])
+        rejects = self.feed.rejected(raw).withColumn("batch_id", batch_date())
+        run_together(
+            self.lake.spark,
+            [
+                partial(self.silver.replace_partitions, valid, covering=days),
+                partial(self.lake.quarantine(self.feed).replace_partitions, rejects, covering=days),
+                partial(self.lake.current_batches(self.feed).append, batch_list(self.lake.spark, days)),
+            ],
         )

@@ -51,7 +51,7 @@ def gold_tables(
     tables = {
         "revenue_by_product": revenue_by_product(sales),
         "revenue_by_country": revenue_by_country(sales, clients),
-        "daily_sales": daily_sales(sales),
+        "daily_sales": daily_sales(sales).orderBy("day"),
     }
     if logs is not None:
         tables["log_level_counts"] = log_level_counts(logs)

@@ -12,9 +12,9 @@ from assaylake.plans.lake import Lake
 class DailyTotals:
     """A gold table of `revenue` and `n_sales` per `day` and any text `dimensions`.
 
-    Every row records the first and last run that added to it. Runs are numbered in the order in
-    which they are first applied, and a row ignores a run that it has already seen, so repeating
-    one counts nothing twice. Only the months with a touched day are rewritten.
+    Every row records the first and last run that added to it. Runs must first be applied in
+    the order of their numbers. Repeating one, also after a crash half way, counts nothing twice.
+    Only the months with a touched day are rewritten.
     """
 
     def __init__(self, lake: Lake, name: str, dimensions: Sequence[str] = ()):
@@ -26,11 +26,21 @@ class DailyTotals:
         ]
         self.table = lake.table("gold", name, ", ".join(columns), partition_by="month")
         self._keys = ["month", "day", *dimensions]
+        self._applied = lake.journal(name)
 
     def add(self, totals: DataFrame, run: int) -> None:
-        """Add one run's totals, one row per day and dimensions, however far back the days lie."""
+        """Add one run's totals, one row per day and dimensions, however far back the days lie.
+
+        A run that was skipped is refused once a later one is in, as it would pass for a repeat.
+        """
+        if run in self._applied:
+            return
+        self.table.finish_rewrite()
+        if not self.read().where(F.col("last_run") > run).isEmpty():
+            raise ValueError(f"run {run} was never applied, but a later one was")
         stamps = {"first_run": F.lit(run), "last_run": F.lit(run), "month": F.trunc("day", "month")}
         self.table.merge(totals.withColumns(stamps), self._add_once)
+        self._applied.add(run)
 
     def read(self) -> DataFrame:
         """The totals so far, with each row's `first_run` and `last_run`."""

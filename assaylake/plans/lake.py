@@ -10,6 +10,7 @@ from assaylake.functions.figures import REVENUE_TYPE
 from assaylake.scratch import scratch_folder
 from assaylake.session import use_utc
 from assaylake.sources.files import LINES_SCHEMA
+from assaylake.sources.filesystem import Journal
 from assaylake.sources.parquet import ParquetTable
 
 GOLD_SCHEMAS = {
@@ -41,17 +42,21 @@ class Lake:
         """Any table of the lake, for jobs that keep one of their own."""
         return ParquetTable(self.spark, f"{self.root}/{zone}/{name}", schema, partition_by)
 
+    def journal(self, name: str) -> Journal:
+        """Where a job notes the steps that it has completed."""
+        return Journal(self.spark, f"{self.root}/control/{name}_journal")
+
     def bronze(self, feed: Feed) -> ParquetTable:
-        """The unparsed lines of a feed's source files."""
-        return self.table("bronze", feed.name, LINES_SCHEMA)
+        """The unparsed lines of a feed's source files, with the time of their arrival."""
+        return self.table("bronze", feed.name, f"{LINES_SCHEMA}, received_at timestamp")
 
     def bronze_clients(self) -> ParquetTable:
         """The client snapshot, with the database's own columns."""
         return self.table("bronze", "clients")
 
     def silver(self, feed: Feed) -> ParquetTable:
-        """A feed's valid rows, typed."""
-        return self.table("silver", feed.name, feed.silver_schema)
+        """A feed's valid rows, typed, with the file that each came in."""
+        return self.table("silver", feed.name, f"{feed.silver_schema}, source_file string")
 
     def silver_clients(self) -> ParquetTable:
         """All clients under the lake's column names."""

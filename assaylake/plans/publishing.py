@@ -41,7 +41,9 @@ class GoldVersions:
         """Write all four tables and then switch readers to them.
 
         Whatever an interrupted attempt staged is written again, as its input may have changed.
+        Logs are optional, so without their counts the version has an empty table of them.
         """
+        tables = {"log_level_counts": self.lake.gold("log_level_counts").no_rows(), **tables}
         if missing := sorted(GOLD_SCHEMAS.keys() - tables.keys()):
             raise ValueError(f"a version needs every gold table; missing: {', '.join(missing)}")
         version = self.stage(tables)

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from assaylake.feeds import EVENTS, FEEDS, LOGS, SALES, Feed
 from assaylake.feeds.clients import read_clients, read_edits
 from assaylake.feeds.sales import with_integer_ids
+from assaylake.functions.figures import REVENUE_TYPE, money_sum
 from assaylake.functions.times import DATE_FORMAT
 from assaylake.operators.joins import count_rows, union_all
-from assaylake.plans import bronze, gold, history, silver
+from assaylake.plans import bronze, erasure, gold, history, silver
 from assaylake.plans.audit import audit_lake
 from assaylake.plans.gate import QualityGate
 from assaylake.plans.lake import Lake
 from assaylake.plans.replay import replay_quarantine
 from assaylake.plans.retention import QuarantineRetention
+from assaylake.scratch import materialize
 from assaylake.session import run_together
 
 
@@ -103,7 +105,7 @@ def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the gold table of revenue and sales per day, and return it in day order."""
     sales = SALES.read_valid(spark, data_dir)
-    return _stored_gold("daily_sales", gold.daily_sales(sales)).orderBy("day")
+    return _stored_gold("daily_sales", gold.daily_sales(sales).orderBy("day")).orderBy("day")
 
 
 def log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +120,8 @@ def lake_for_gold(spark: SparkSession, data_dir: str) -> Lake:
     run_together(
         spark,
         [
-            partial(lake.silver(SALES).replace, SALES.read_valid(spark, data_dir)),
-            partial(lake.silver(LOGS).replace, LOGS.read_valid(spark, data_dir)),
+            partial(silver.store_valid, lake, SALES, SALES.read(spark, data_dir)),
+            partial(silver.store_valid, lake, LOGS, LOGS.read(spark, data_dir)),
             partial(silver.promote_clients, lake, read_clients(spark, data_dir)),
         ],
     )
@@ -179,7 +181,40 @@ def batch_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.temporary(spark)
     gates = [QualityGate(lake, feed) for feed in FEEDS]
     run_together(spark, [partial(gate.admit, gate.feed.read(spark, data_dir)) for gate in gates])
-    return union_all(gate.report() for gate in gates)
+    return union_all(gate.report() for gate in gates).drop("n_quarantined", "n_held")
+
+
+def erase_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a sales lake, erase the deleted clients twice, and count every table's rows."""
+    lake = Lake.temporary(spark)
+    raw, clients = lake.table("bronze", SALES.name), lake.bronze_clients()
+    raw.replace(SALES.read(spark, data_dir))
+    clients.replace(read_clients(spark, data_dir))
+    silver.clean_all(lake, {SALES: raw.read()}, clients.read())
+    tables = [
+        ("bronze", "sales", raw, None),
+        ("bronze", "clients", clients, None),
+        ("silver", "sales", lake.silver(SALES), "total"),
+        ("silver", "clients", lake.silver_clients(), None),
+        ("quarantine", "sales", lake.quarantine(SALES), None),
+        *(("gold", name, lake.gold(name), "revenue") for name in gold.refresh_gold(lake)),
+    ]
+
+    def sizes(count: str) -> DataFrame:
+        return union_all(
+            table.read().agg(
+                F.lit(zone).alias("zone"),
+                F.lit(dataset).alias("dataset"),
+                F.count("*").alias(count),
+                (money_sum(amount) if amount else F.lit(None).cast(REVENUE_TYPE)).alias("revenue"),
+            )
+            for zone, dataset, table, amount in tables
+        )
+
+    before = materialize(sizes("n_before").drop("revenue"))
+    for _ in range(2):
+        erasure.erase_clients(lake, erasure.deleted_clients(read_edits(spark, data_dir)))
+    return before.join(sizes("n_after"), ["zone", "dataset"])
 
 
 def client_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def recover_sales(rejects: DataFrame) -> DataFrame:
         ",", *(F.when(text != F.col(name), name) for name, text in repairs.items())
     )
     candidates = rejects.withColumns({**repairs, "repaired": repaired})
-    return SALES.valid(candidates, keep=["batch_id", "repaired"])
+    return SALES.valid(candidates, keep=["source_file", "batch_id", "repaired"])
 
 
 def replay_quarantine(lake: Lake) -> DataFrame:
@@ -41,4 +41,4 @@ def replay_quarantine(lake: Lake) -> DataFrame:
         touched = rejects.where(F.col("batch_id").isin(batches))
         remaining = touched.join(recovered, ["batch_id", "line_id"], "left_anti")
         quarantine.rewrite_partitions(remaining, covering=batches)
-    return recovered.drop("batch_id")
+    return recovered.drop("source_file", "batch_id")

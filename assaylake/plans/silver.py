@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.feeds import FEEDS, Feed
@@ -12,12 +12,15 @@ from assaylake.feeds.feed import batch_date
 from assaylake.operators.joins import count_rows
 from assaylake.plans.bronze import read_raw
 from assaylake.plans.lake import Lake
+from assaylake.scratch import materialize
 from assaylake.session import run_together
 
 
-def refresh_silver(lake: Lake, batch_id: str, feeds: Sequence[Feed] = FEEDS) -> None:
+def refresh_silver(
+    lake: Lake, batch_id: str, feeds: Sequence[Feed] = FEEDS, sales_files: DataFrame | None = None
+) -> None:
     """Clean the lake's own bronze tables as one batch."""
-    raw = {feed: read_raw(lake, feed) for feed in feeds}
+    raw = {feed: read_raw(lake, feed, sales_files) for feed in feeds}
     clean_all(lake, raw, lake.bronze_clients().read(), batch_id)
 
 
@@ -35,15 +38,22 @@ def clean_feed(lake: Lake, feed: Feed, raw: DataFrame, batch_id: str | None = No
     The two sides scan `raw` separately; at scale that is cheaper than caching it.
     """
 
-    def store_valid() -> None:
-        lake.silver(feed).replace(feed.valid(raw))
-
     def store_others() -> None:
-        batches = F.lit(store_rejects(lake, feed, raw, batch_id)).cast("array<string>")
-        current = lake.spark.range(1, numPartitions=1).select(F.explode(batches).alias("batch_id"))
-        lake.current_batches(feed).replace(current)
+        batches = store_rejects(lake, feed, raw, batch_id)
+        lake.current_batches(feed).replace(batch_list(lake.spark, batches))
+
+    run_together(lake.spark, [partial(store_valid, lake, feed, raw), store_others])
+
+
+def store_valid(lake: Lake, feed: Feed, raw: DataFrame) -> None:
+    """Replace a feed's silver table with the valid rows of `raw`."""
+    lake.silver(feed).replace(feed.valid(raw, keep=["source_file"]))
+
 
-    run_together(lake.spark, [store_valid, store_others])
+def batch_list(spark: SparkSession, batch_ids: Sequence[object]) -> DataFrame:
+    """Batch ids, which are folder names, as the rows of `Lake.current_batches`."""
+    listed = F.array_remove(F.split(F.lit("/".join(map(str, batch_ids))), "/"), "")
+    return spark.range(1, numPartitions=1).select(F.explode(listed).alias("batch_id"))
 
 
 def store_rejects(lake: Lake, feed: Feed, raw: DataFrame, batch_id: str | None = None) -> list[str]:
@@ -53,13 +63,16 @@ def store_rejects(lake: Lake, feed: Feed, raw: DataFrame, batch_id: str | None =
     nothing, and all others stay, so a rerun neither doubles rejects nor keeps outdated ones.
     """
     quarantine = lake.quarantine(feed)
-    rejects = feed.rejected(raw)
     if batch_id is not None:
-        quarantine.replace_partition(batch_id, rejects)
+        quarantine.replace_partition(batch_id, feed.rejected(raw))
         return [batch_id]
-    days = quarantine.partitions_of(raw.withColumn("batch_id", batch_date()))
-    quarantine.replace_partitions(rejects.withColumn("batch_id", batch_date()), covering=days)
-    return [str(day) for day in days]
+    # The days are gathered while the rows pass, which spares them a scan of their own.
+    seen = Observation()
+    watched = raw.observe(seen, F.collect_set(batch_date()).cast("array<string>").alias("days"))
+    rejects = materialize(feed.rejected(watched).withColumn("batch_id", batch_date()))
+    days = list(seen.get["days"])
+    quarantine.replace_partitions(rejects, covering=days)
+    return days
 
 
 def promote_clients(lake: Lake, snapshot: DataFrame) -> None:

@@ -1,7 +1,7 @@
 """Silver tables that are merged run by run instead of rebuilt.
 
-Each row carries the stamp that made it win, and a merge keeps the row with the highest stamp per
-key. Runs can therefore be repeated, or come out of order, without bringing back older values.
+Each row carries the stamp that made it win, and the row with the highest stamp per key counts.
+Runs can therefore be repeated, or come out of order, without bringing back older values.
 """
 
 from pyspark.sql import DataFrame
@@ -9,92 +9,101 @@ from pyspark.sql import functions as F
 
 from assaylake.feeds import SALES
 from assaylake.feeds.clients import CLIENT_ATTRIBUTES, CLIENT_SCHEMA, is_delete
-from assaylake.feeds.feed import batch_date
+from assaylake.feeds.feed import ARRIVAL_ORDER, batch_date, with_stamps
 from assaylake.feeds.sales import with_total
 from assaylake.operators.ranking import last_per_key
 from assaylake.plans.lake import Lake
-from assaylake.session import run_together
+from assaylake.session import cached, run_together
+from assaylake.sources.keyed import KeyedTable
 
 LEDGER_SCHEMA = (
     "transaction_id bigint, sale_date date, client_id bigint, product string, "
     "price decimal(18,2), quantity int, line_id bigint, received_at timestamp, "
-    "first_batch date, id_range int"
+    "source_file string, first_batch date"
 )
 
 
 class SalesLedger:
-    """The latest valid sale of each transaction id.
+    """The last valid sale of each transaction id, in order of arrival."""
 
-    Ids rise with time, so the table is partitioned by id range and a run rewrites only the few
-    ranges with new or corrected sales. Set `ids_per_range` to about one run's worth of ids.
-    Ranges wrap around `n_partitions`, which bounds the number of folders whatever the ids are.
-    Both numbers are fixed for the life of the table.
-    """
-
-    def __init__(self, lake: Lake, ids_per_range: int = 65_536, n_partitions: int = 1024):
-        self.table = lake.table("silver", "sales_ledger", LEDGER_SCHEMA, "id_range")
+    def __init__(self, lake: Lake):
+        stored = lake.table("silver", "sales_ledger", LEDGER_SCHEMA)
+        self.table = KeyedTable(stored, "transaction_id", _latest_sales)
         self.unidentified = lake.table(
             "silver", "sales_without_id", f"{SALES.silver_schema}, run_id string", "run_id"
         )
-        self._id_range = F.pmod(F.floor(F.col("transaction_id") / ids_per_range), n_partitions)
 
     def merge(self, sales: DataFrame, run_id: str) -> None:
-        """Merge one run's valid sales. Those without an id are stored apart under `run_id`."""
-        has_id = F.col("transaction_id").isNotNull()
-        changes = sales.where(has_id).withColumns(
-            {"first_batch": batch_date(), "id_range": self._id_range}
-        )
-        run_together(
-            sales.sparkSession,
-            [
-                lambda: self.table.merge(changes, _latest_sales),
-                lambda: self.unidentified.replace_partition(run_id, sales.where(~has_id)),
-            ],
+        """Merge one run's valid sales. Those without an id are stored apart under `run_id`.
+
+        Sales without `received_at` or `line_id` are refused, as a correction could then lose.
+        """
+        with cached(sales):
+            if not sales.where(F.col("received_at").isNull() | F.col("line_id").isNull()).isEmpty():
+                raise ValueError("every sale needs a received_at and a line_id")
+            without_id = sales.where(F.col("transaction_id").isNull())
+            run_together(
+                sales.sparkSession,
+                [
+                    lambda: self.table.merge(self._entries(sales)),
+                    lambda: self.unidentified.replace_partition(run_id, without_id),
+                ],
+            )
+
+    def movements(self, sales: DataFrame) -> DataFrame:
+        """What merging `sales` would change: sales that come with `sign` 1, that go with -1."""
+        entries = self._entries(sales)
+        lowest, highest = entries.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+        # Ids rise with time, so their range lets the scan skip most of the stored files.
+        nearby = self.table.read().where(F.col("transaction_id").between(lowest, highest))
+        before = nearby.join(entries.select("transaction_id"), "transaction_id", "left_semi")
+        after = _latest_sales(before.unionByName(entries))
+        coming = with_total(after).unionByName(
+            sales.where(F.col("transaction_id").isNull()), allowMissingColumns=True
         )
+        going = with_total(before).select(*SALES.value_types, F.lit(-1).alias("sign"))
+        return going.union(coming.select(*SALES.value_types, F.lit(1)))
 
     def read(self) -> DataFrame:
         """One sale per id, with its `line_id` and the `first_batch` in which the id came."""
-        sales = with_total(self.table.read_or_empty())
-        return sales.select(*SALES.value_types, "line_id", "first_batch")
+        return with_total(self.table.read()).select(*SALES.value_types, "line_id", "first_batch")
+
+    def _entries(self, sales: DataFrame) -> DataFrame:
+        identified = with_stamps(sales).where(F.col("transaction_id").isNotNull())
+        return self.table.table.conform(identified.withColumn("first_batch", batch_date()))
 
 
 class ClientRegister:
     """The current clients, kept up to date from the database's edits.
 
     A deleted client stays as an empty marker row, so that an older edit cannot revive it.
-    `n_buckets` is fixed for the life of the table.
     """
 
-    def __init__(self, lake: Lake, n_buckets: int = 16):
+    def __init__(self, lake: Lake):
         schema = f"{CLIENT_SCHEMA}, edited_at timestamp, edit_id bigint, deleted boolean"
-        self.table = lake.table("silver", "client_register", f"{schema}, bucket int", "bucket")
-        self._bucket = F.pmod(F.xxhash64(F.col("client_id").cast("bigint")), n_buckets)
+        stored = lake.table("silver", "client_register", schema)
+        self.table = KeyedTable(stored, "client_id", _latest_clients)
 
     def load(self, clients: DataFrame) -> None:
         """Start over from a snapshot that predates every edit."""
         unedited = {"edited_at": F.lit(None), "edit_id": F.lit(None), "deleted": F.lit(False)}
-        self.table.replace(clients.withColumns({**unedited, "bucket": self._bucket}))
+        self.table.load(clients.withColumns(unedited))
 
     def merge(self, edits: DataFrame) -> None:
         """Apply inserts, updates and deletes."""
         values = {name: F.when(~is_delete(), F.col(name)) for name in CLIENT_ATTRIBUTES}
-        changes = edits.withColumns({**values, "deleted": is_delete(), "bucket": self._bucket})
-        self.table.merge(changes, _latest_clients)
+        self.table.merge(edits.withColumns({**values, "deleted": is_delete()}))
 
     def read(self) -> DataFrame:
         """The clients that exist, with the edit that last set each, if any."""
-        living = self.table.read_or_empty().where(~F.col("deleted"))
+        living = self.table.read().where(~F.col("deleted"))
         return living.select("client_id", *CLIENT_ATTRIBUTES, living.edit_id.alias("last_edit_id"))
 
 
-def _latest_sales(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return last_per_key(
-        stored.unionByName(changes),
-        keys=["transaction_id"],
-        order=["received_at", "line_id"],
-        aggregates={"first_batch": F.min("first_batch")},
-    )
+def _latest_sales(rows: DataFrame) -> DataFrame:
+    first_batch = {"first_batch": F.min("first_batch")}
+    return last_per_key(rows, ["transaction_id"], ARRIVAL_ORDER, first_batch)
 
 
-def _latest_clients(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return last_per_key(stored.unionByName(changes), ["client_id"], ["edited_at", "edit_id"])
+def _latest_clients(rows: DataFrame) -> DataFrame:
+    return last_per_key(rows, ["client_id"], ["edited_at", "edit_id"])

@@ -1,9 +1,12 @@
 """The figures behind the dashboard's business, quality and monitoring tabs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.feeds import EVENTS, FEEDS, SALES
+from assaylake.feeds.feed import ARRIVAL_ORDER
 from assaylake.functions.figures import (
     basket_text,
     count_text,
@@ -18,6 +21,8 @@ from assaylake.operators.joins import union_all
 from assaylake.operators.ranking import first_rows
 from assaylake.plans.lake import Lake
 from assaylake.plans.silver import cleaning_counts
+from assaylake.session import run_together
+from assaylake.sources.parquet import ParquetTable
 
 SAMPLE_ROWS = 20
 LATEST_EVENTS = 15
@@ -31,19 +36,28 @@ def dashboard(lake: Lake) -> dict[str, DataFrame]:
     def gold(name: str) -> DataFrame:
         return lake.gold(name).read_or_empty()
 
+    shares = country_share(gold("revenue_by_country"))
     return {
         "business_kpis": business_kpis(lake.silver(SALES).read_or_empty()),
         "daily_sales": gold("daily_sales").orderBy("day"),
-        "country_share": country_share(gold("revenue_by_country")).orderBy(F.desc("revenue")),
-        "revenue_by_product": gold("revenue_by_product").orderBy(F.desc("revenue")),
+        "country_share": shares.orderBy(F.desc("revenue"), "country"),
+        "revenue_by_product": gold("revenue_by_product").orderBy(F.desc("revenue"), "product"),
         "data_health": data_health(cleaning_counts(lake)).orderBy("feed"),
         "quarantine_reasons": quarantine_reasons(tags).orderBy("reason_rank", F.desc("n_failed")),
         "quarantine_sample": quarantine_sample(rejects[SALES]),
-        "log_level_counts": gold("log_level_counts").orderBy(F.desc("n_logs")),
+        "log_level_counts": gold("log_level_counts").orderBy(F.desc("n_logs"), "level"),
         "latest_events": latest_events(lake.silver(EVENTS).read_or_empty()),
     }
 
 
+def export_dashboard(lake: Lake, folder: str) -> dict[str, ParquetTable]:
+    """Write every panel whole and in order to `<folder>/<name>`, replacing an earlier export."""
+    panels = dashboard(lake)
+    tables = {name: ParquetTable(lake.spark, f"{folder}/{name}") for name in panels}
+    run_together(lake.spark, [partial(tables[name].replace, rows) for name, rows in panels.items()])
+    return tables
+
+
 def business_kpis(sales: DataFrame) -> DataFrame:
     """Revenue, transactions, average basket and products, as numbers and as display text.
 
@@ -113,7 +127,7 @@ def quarantine_reasons(rejects: DataFrame) -> DataFrame:
 
 def quarantine_sample(rejected_sales: DataFrame, n: int = SAMPLE_ROWS) -> DataFrame:
     """The first rejected sales in order of arrival."""
-    return first_rows(rejected_sales, ["received_at", "line_id"], n).select(
+    return first_rows(rejected_sales, ARRIVAL_ORDER, n).select(
         "position", "line_id", *SALES.text_columns, "quarantine_reason"
     )
 

@@ -1,8 +1,9 @@
 """Checks on a feed as a whole, which find what no rule on a single row can."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.feeds.feed import batch_date
@@ -15,6 +16,39 @@ from assaylake.scratch import materialize
 
 AUDIT_ROWS = 50
 
+# An upload is missed only in hours that usually bring this many rows, and is short below this share.
+MIN_USUAL_ROWS = 5
+SHORT_SHARE = 0.25
+
+
+def missing_deliveries(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The hours in which a feed's upload is `missing` or `short`, from its raw rows by feed name.
+
+    `usual_rows` is the lower median over the same hour of every week between the feed's first and
+    last row. All but the counting runs on one row per feed and hour.
+    """
+    hour, n_rows, usual = F.col("hour_start"), F.col("n_rows"), F.col("usual_rows")
+    counts = materialize(
+        union_all(
+            rows.select(F.lit(name).alias("feed"), F.date_trunc("hour", "received_at").alias("hour_start"))
+            for name, rows in feeds.items()
+        )
+        .groupBy("feed", hour)
+        .agg(F.count("*").alias("n_rows"))
+    )
+    same_hour = Window.partitionBy("feed", F.weekday(hour), F.hour(hour))
+    lower_median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY n_rows)").over(same_hour)
+    return (
+        counts.groupBy("feed")
+        .agg(F.sequence(F.min(hour), F.max(hour), F.lit(timedelta(hours=1))).alias("hours"))
+        .select("feed", F.explode("hours").alias("hour_start"))
+        .join(counts, ["feed", "hour_start"], "left")
+        .fillna(0, "n_rows")
+        .withColumn("usual_rows", lower_median.cast("long"))
+        .where((usual >= MIN_USUAL_ROWS) & (n_rows < usual * SHORT_SHARE))
+        .withColumn("status", F.when(n_rows == 0, "missing").otherwise("short"))
+    )
+
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Nulls, empties, distinct values, lengths and the top value of each column, as text."""

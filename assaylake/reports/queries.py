@@ -1,11 +1,14 @@
 """Every report, run straight on the raw tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assaylake.feeds import EVENTS, FEEDS, LOGS, SALES
 from assaylake.feeds.clients import read_clients, read_edits
 from assaylake.feeds.sales import with_integer_ids
+from assaylake.functions.times import DATE_FORMAT
 from assaylake.operators.joins import union_all
+from assaylake.operators.windows import numbered
 from assaylake.plans import gold
 from assaylake.plans.lake import Lake
 from assaylake.plans.queries import cleaned_lake
@@ -22,6 +25,7 @@ from assaylake.reports import (
     site,
     sketches,
 )
+from assaylake.scratch import scratch_folder
 
 
 def business_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +68,50 @@ def data_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.data_health(cleaning_counts(cleaned_lake(spark, data_dir)))
 
 
+def export_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a lake, write its dashboard, and return a label and a value for every panel's rows."""
+    lake = cleaned_lake(spark, data_dir)
+    gold.refresh_gold(lake)
+    written = dashboard.export_dashboard(lake, scratch_folder(spark, "dashboard"))
+    panels = {name: table.read() for name, table in written.items()}
+
+    def figures(row: DataFrame, *names: str) -> DataFrame:
+        values = F.array(*(F.col(name).cast("double") for name in names))
+        listed = row.select(F.posexplode(F.map_from_arrays(F.lit(list(names)), values)))
+        return listed.withColumn("pos", F.col("pos") + 1)
+
+    def ranked(rows: DataFrame, label: Column | str, value: str, by_value: bool = True) -> DataFrame:
+        keyed = rows.select(label, value, -F.col(value)).toDF("label", "value", "lack")
+        order = ["lack", "label"] if by_value else ["label"]
+        return numbered(keyed, order, "position").select("position", "label", "value")
+
+    kpis = ("total_revenue", "n_transactions", "average_basket", "n_products")
+    health = panels["data_health"].where(F.col("feed") == SALES.name)
+    reasons = panels["quarantine_reasons"].where(F.col("reason") == SALES.reason)
+    series = {
+        "kpis": figures(panels["business_kpis"], *kpis),
+        "health": figures(health, "health_pct", "n_valid", "n_quarantined"),
+        "daily": ranked(panels["daily_sales"], F.date_format("day", DATE_FORMAT), "n_sales", False),
+        "countries": ranked(panels["country_share"], "country", "revenue"),
+        "products": ranked(panels["revenue_by_product"], "product", "revenue"),
+        "levels": ranked(panels["log_level_counts"], "level", "n_logs"),
+        "reasons": ranked(reasons.select("reason", "n_rows").distinct(), "reason", "n_rows"),
+        "rejects": panels["quarantine_sample"].select("position", "line_id", F.lit(None)),
+        "events": panels["latest_events"].select(
+            "position", F.concat_ws(",", "user_id", "event_type"), F.unix_micros("ts") / 1e6
+        ),
+    }
+    return union_all(
+        rows.toDF("position", "label", "value").select(
+            F.lit(panel).alias("panel"),
+            F.col("position").cast("long"),
+            F.col("label").cast("string"),
+            F.col("value").cast("double"),
+        )
+        for panel, rows in series.items()
+    )
+
+
 def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reasons for rejection, ranked and broken down by failed rule."""
     tags = union_all(
@@ -190,6 +238,11 @@ def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.arrival_lag(sales, events, logs)
 
 
+def missing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which a feed's upload never came or was far smaller than usual."""
+    return quality.missing_deliveries({feed.name: feed.read(spark, data_dir) for feed in FEEDS})
+
+
 def transaction_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of transaction numbers that never arrived."""
     return quality.id_gaps(SALES.read(spark, data_dir), "transaction_id")

@@ -9,11 +9,13 @@ from assaylake.functions.fields import join_fields, single_line
 from assaylake.functions.times import DATE_FORMAT
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """One record per line under a header. Nulls are empty; values are quoted only if need be."""
     texts = {name: single_line(F.col(name)) for name, kind in rows.dtypes if kind == "string"}
-    rows.withColumns(texts).write.csv(
+    rows.withColumns(texts).write.save(
         folder,
+        format="csv",
+        partitionBy=partition_by,
         mode="overwrite",
         header=True,
         escape='"',

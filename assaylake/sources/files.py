@@ -4,20 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.session import shuffle_partitions
+from assaylake.sources.inference import with_inferred_types
 
 LINES_SCHEMA = "source_file string, split_start bigint, line_id bigint, line string"
 LINES_PER_BLOCK = 4096
-_UNPARSED = "_corrupt_record"
+UNPARSED = "_corrupt_record"
 
 # Spark accepts these extensions by default, but they are not JSON.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every line of the files at `path`, empty ones too. A missing path is an error.
 
     Lines end at LF, CRLF or CR, and a byte order mark that opens a file is dropped. `line_id`
-    is unique within the read, and `(split_start, line_id)` orders the lines of a `source_file`.
+    is unique within the read and rises through each `source_file`, as Spark deals out the splits
+    of one file in order.
     """
     return spark.read.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("source_file"),
@@ -28,9 +30,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file, for deliveries of many small ones. A rewritten file gets a new id."""
+    """One row per file, for deliveries of many small ones. A rewritten file gets a new id.
+
+    All but `content` comes from the listing, and a filter on `file_id` opens no other file.
+    """
+    listed = (f"_metadata.file_{field}" for field in ("path", "modification_time", "size"))
     return spark.read.load(path, format="binaryFile", recursiveFileLookup=True).select(
-        F.xxhash64("path", "modificationTime", "length").alias("file_id"),
+        F.xxhash64(*listed).alias("file_id"),
         F.col("modificationTime").alias("received_at"),
         F.col("path").alias("file_name"),
         F.col("content").cast("string"),
@@ -57,19 +63,26 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 
     For files whose headers differ, see `assaylake.sources.csv_records`.
     """
-    return spark.read.csv(path, schema=schema, header=True, inferSchema=schema is None, escape='"')
+    rows = spark.read.csv(path, schema=schema, header=True, escape='"', recursiveFileLookup=True)
+    return with_inferred_types(rows) if schema is None else rows
 
 
-def read_jsonl(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_jsonl(
+    spark: SparkSession, path: str, schema: str | None = None, keep_broken: bool = False
+) -> DataFrame:
     """One row per line of JSON Lines files. Without a schema, an extra pass infers one.
 
-    A line that is not one complete object has null fields and is marked `corrupt`. Spark's own
-    reader would drop a blank line and turn an array into several rows.
+    A line that is not one complete object has null fields and is marked `corrupt`, or with
+    `keep_broken` has its text in `_corrupt_record`. Spark's own reader would drop a blank line and
+    turn an array into several rows.
     """
     if schema is None:
         inferred = spark.read.options(**STRICT_JSON).json(path, recursiveFileLookup=True)
-        schema = inferred.drop(_UNPARSED).schema.toDDL()
-    parsed = F.from_json("line", f"{schema}, {_UNPARSED} string", STRICT_JSON)
-    corrupt = F.col("json").isNull() | F.col(f"json.{_UNPARSED}").isNotNull()
-    objects = read_lines(spark, path).select(parsed.alias("json"))
-    return objects.select("json.*", corrupt.alias("corrupt")).drop(_UNPARSED)
+        schema = inferred.drop(UNPARSED).schema.toDDL()
+    fields = ", ".join(filter(None, [schema, f"{UNPARSED} string"]))
+    corrupt = F.col("json").isNull() | F.col(f"json.{UNPARSED}").isNotNull()
+    parsed = read_lines(spark, path).select("line", F.from_json("line", fields, STRICT_JSON).alias("json"))
+    if keep_broken:
+        kept = parsed.select("json.*", F.when(corrupt, F.col("line")).alias(f"{UNPARSED}_line"))
+        return kept.drop(UNPARSED).withColumnRenamed(f"{UNPARSED}_line", UNPARSED)
+    return parsed.select("json.*", corrupt.alias("corrupt")).drop(UNPARSED)

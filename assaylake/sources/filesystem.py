@@ -1,6 +1,7 @@
 """The few file system calls that Spark's reader and writer do not offer, on any Hadoop store."""
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,19 @@ def child_names(spark: SparkSession, folder: str) -> set[str]:
     return {status.getPath().getName() for status in store.listStatus(location)}
 
 
+def first_match(spark: SparkSession, pattern: str) -> str | None:
+    """The name of the first file or folder that a glob matches, if any."""
+    store, location = _locate(spark, pattern)
+    found = store.globStatus(location)
+    return found[0].getPath().getName() if found else None
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below `path`; 0 if it does not exist."""
+    store, location = _locate(spark, path)
+    return store.getContentSummary(location).getLength() if store.exists(location) else 0
+
+
 def unused_path(stem: str) -> str:
     """A path that starts with `stem` and that nothing else will choose."""
     return f"{stem}-{uuid.uuid4().hex}"
@@ -47,6 +61,21 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     store.deleteOnExit(location)
 
 
+@dataclass(frozen=True)
+class Journal:
+    """The steps that a job has completed, each an empty folder, so that one is noted at once."""
+
+    spark: SparkSession
+    folder: str
+
+    def add(self, step: object) -> None:
+        """Note that a step is complete."""
+        make_folder(self.spark, f"{self.folder}/{step}")
+
+    def __contains__(self, step: object) -> bool:
+        return exists(self.spark, f"{self.folder}/{step}")
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location

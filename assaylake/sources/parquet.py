@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 from assaylake.session import cached, run_together
 from assaylake.sources import filesystem
 
-# The marker of a rewrite whose rows are stored, before and after they are swapped in.
-_READY, _APPLIED = "_READY", "_APPLIED"
+# The markers of a rewrite whose rows are stored: for some partitions, for all rows, and once done.
+_READY, _READY_WHOLE, _APPLIED = "_READY", "_READY_WHOLE", "_APPLIED"
 
 
 def check_partition_value(value: object) -> None:
@@ -37,12 +37,32 @@ class ParquetTable:
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
-        return filesystem.exists(self.spark, self.path)
+        return filesystem.exists(self.spark, self.path) or self._is_marked(_READY_WHOLE)
 
     def read(self) -> DataFrame:
         """The stored rows. A missing table is an error."""
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(self.path)
+        return reader.parquet(self._pending.path if self._is_marked(_READY_WHOLE) else self.path)
+
+    def read_partitions(self, values: Collection) -> DataFrame:
+        """The rows of some partitions. The files of the others are not even listed."""
+        stored = sorted(self.stored_partitions() & set(map(str, values)))
+        folders = [f"{self.path}/{self._folder_name(value)}" for value in stored]
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders) if folders else self.no_rows()
+
+    def stored_partitions(self) -> set[str]:
+        """The values that have a folder, as text."""
+        prefix, names = f"{self.partition_by}=", filesystem.child_names(self.spark, self.path)
+        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+
+    def as_stored(self) -> "ParquetTable":
+        """This table with the partition column, as text, that another job has given it, if any."""
+        folder = filesystem.first_match(self.spark, f"{self.path}/*=*")
+        if self.partition_by or folder is None:
+            return self
+        column = folder.partition("=")[0]
+        return replace(self, schema=f"{self.schema}, {column} string", partition_by=column)
 
     def read_or_empty(self) -> DataFrame:
         """The stored rows, or none if the table is missing. Any other read error is raised."""
@@ -56,19 +76,37 @@ class ParquetTable:
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         self.finish_rewrite()
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite")
+        self._overwrite(self._writer(rows))
+
+    def clear(self) -> None:
+        """Replace the table, if there is one, with no rows."""
+        if self.exists():
+            self.replace(self.no_rows())
+
+    def rewrite(
+        self, rows: DataFrame, arrange: Callable[[DataFrame], DataFrameWriter] | None = None
+    ) -> None:
+        """`replace` for rows that are computed from this very table, laid out by `arrange`.
+
+        They are first stored beside it, and are read from there until the table is whole again.
+        Call `finish_rewrite` before computing them.
+        """
+        self._stage(rows, _READY_WHOLE)
+        self._overwrite((arrange or self._writer)(self._pending.read()))
+        self._retire(_READY_WHOLE)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to the table."""
         self.finish_rewrite()
+        if self.partition_by is None and self.as_stored() != self:
+            raise ValueError(f"{self.path} is partitioned, so rows at its top would not be read")
         self._writer(rows).parquet(self.path, mode="append")
 
     def replace_partition(self, value: object, rows: DataFrame) -> None:
         """Make `rows`, even none, the whole of one partition. The others are not touched."""
         self.finish_rewrite()
         labelled = rows.withColumn(self.partition_by, F.lit(value))
-        self._write_partition(value, self._conform(labelled).drop(self.partition_by))
+        self._write_partition(value, self.conform(labelled).drop(self.partition_by))
 
     def replace_partitions(self, rows: DataFrame, covering: Collection = ()) -> None:
         """Replace the partitions that `rows` fall into, and empty the others in `covering`.
@@ -84,17 +122,18 @@ class ParquetTable:
         Partitions are swapped one by one, and a crash in between would lose the only copy of
         one. So the new rows are first stored beside the table, where `finish_rewrite` finds them.
         """
-        self._pending.replace(rows)
-        filesystem.make_folder(self.spark, f"{self._pending.path}/{_READY}")
+        self._stage(rows, _READY)
         self.finish_rewrite(covering)
 
     def finish_rewrite(self, covering: Collection = ()) -> None:
         """Swap in the rows of a rewrite that is not complete yet. Every write starts with this."""
-        marker = f"{self._pending.path}/{_READY}"
-        if self.partition_by and filesystem.exists(self.spark, marker):
+        marker = filesystem.first_match(self.spark, f"{self._pending.path}/{_READY}*")
+        if marker == _READY_WHOLE:
+            self._overwrite(self._writer(self._pending.read()))
+            self._retire(marker)
+        elif marker and self.partition_by:
             self._swap_in(self._pending.read(), covering)
-            filesystem.rename(self.spark, marker, f"{self._pending.path}/{_APPLIED}")
-            self._pending.replace(self.no_rows())
+            self._retire(marker)
 
     def empty_partitions(self, values: Collection) -> None:
         """Replace each of the given partitions with no rows."""
@@ -110,7 +149,7 @@ class ParquetTable:
         partition that it is given.
         """
         self.finish_rewrite()
-        with cached(self._conform(changes)) as incoming:
+        with cached(self.conform(changes)) as incoming:
             touched = self.partitions_of(incoming)
             stored = self.read_or_empty().where(F.col(self.partition_by).isin(touched))
             self.rewrite_partitions(combine(stored, incoming))
@@ -119,6 +158,12 @@ class ParquetTable:
         """The partition values that occur in `rows`: one per folder, so a short list."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The rows cut and cast to the declared schema."""
+        if self.schema is None:
+            return rows
+        return rows.selectExpr([f"CAST(`{name}` AS {kind})" for name, kind in self._types.items()])
+
     def _folder_name(self, value: object) -> str:
         check_partition_value(value)
         return f"{self.partition_by}={value}"
@@ -132,13 +177,23 @@ class ParquetTable:
         fields = StructType.fromDDL(self.schema) if self.schema else []
         return {field.name: field.dataType.simpleString() for field in fields}
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        if self.schema is None:
-            return rows
-        return rows.selectExpr([f"CAST(`{name}` AS {kind})" for name, kind in self._types.items()])
+    def _is_marked(self, marker: str) -> bool:
+        return filesystem.exists(self.spark, f"{self._pending.path}/{marker}")
+
+    def _stage(self, rows: DataFrame, marker: str) -> None:
+        self._pending.replace(rows)
+        filesystem.make_folder(self.spark, f"{self._pending.path}/{marker}")
+
+    def _retire(self, marker: str) -> None:
+        folder = self._pending.path
+        filesystem.rename(self.spark, f"{folder}/{marker}", f"{folder}/{_APPLIED}")
+        self.spark.range(0).write.parquet(folder, mode="overwrite")
+
+    def _overwrite(self, writer: DataFrameWriter) -> None:
+        writer.option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = self._conform(rows)
+        rows = self.conform(rows)
         if self.partition_by is None:
             return rows.write
         # Rebalancing gathers a small partition into one file and splits a hot one over tasks.

@@ -17,6 +17,7 @@ from assaylake.operators.joins import lookup_join
 from assaylake.operators.ranking import last_per_key
 from assaylake.plans.lake import Lake
 from assaylake.session import cached
+from assaylake.sources.keyed import KeyedTable
 from assaylake.streaming.inbox import TOLERANCE, Inbox
 from assaylake.streaming.job import StreamJob
 
@@ -85,18 +86,17 @@ class OpenCarts(StreamJob):
     """Keeps each user's last event, last purchase and the items added since, in any event order.
 
     A late purchase can fall between any two changes of the cart, so the changes after the last
-    purchase are kept beside the user's record; earlier ones can never matter again. Both kinds of
-    row share a partition and are replaced together. `n_buckets` is fixed for the table's life.
+    purchase are kept beside the user's record; earlier ones can never matter again. A micro-batch
+    writes these two kinds of row for its own users only.
     """
 
-    def __init__(self, inbox: Inbox, lake: Lake, n_buckets: int = 16):
+    def __init__(self, inbox: Inbox, lake: Lake):
         super().__init__(inbox, lake)
         schema = (
             "user_id bigint, ts timestamp, line_id bigint, event_type string, "
-            "last_purchase timestamp, cart_items bigint, is_record boolean, bucket int"
+            "last_purchase timestamp, cart_items bigint, is_record boolean"
         )
-        self.table = lake.table("gold", "open_carts", schema, partition_by="bucket")
-        self._bucket = F.pmod(F.xxhash64("user_id"), n_buckets)
+        self.table = KeyedTable(lake.table("gold", "open_carts", schema), "user_id", _fold_carts)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         events = EVENTS.valid(self.inbox.raw(EVENTS))
@@ -108,12 +108,12 @@ class OpenCarts(StreamJob):
             "last_purchase": F.when(is_type("purchase"), F.col("ts")),
             "cart_items": F.lit(None),
             "is_record": F.lit(False),
-            "bucket": self._bucket,
         }
-        self.table.merge(events.withColumns(columns), _fold_carts)
+        with cached(events):
+            self.table.merge(events.withColumns(columns))
 
     def read(self) -> DataFrame:
-        records = self.table.read_or_empty().where("is_record")
+        records = self.table.read().where("is_record")
         return records.select(
             "user_id",
             F.col("ts").alias("last_seen"),
@@ -127,9 +127,8 @@ def _cart_change() -> Column:
     return F.when(is_type("add_to_cart"), 1).when(is_type("remove_from_cart"), -1)
 
 
-def _fold_carts(stored: DataFrame, events: DataFrame) -> DataFrame:
+def _fold_carts(rows: DataFrame) -> DataFrame:
     """One record per user, and the cart changes that no purchase has cleared."""
-    rows = stored.unionByName(events)
     users = last_per_key(
         rows.drop("cart_items", "is_record"),
         keys=["user_id"],
@@ -145,7 +144,7 @@ def _fold_carts(stored: DataFrame, events: DataFrame) -> DataFrame:
     open_changes = (
         lookup_join(changes, purchases, ["user_id"], "left")
         .where(F.coalesce(F.col("ts") > F.col("cleared_until"), F.lit(True)))
-        .select("user_id", "ts", "line_id", "event_type", "bucket")
+        .select("user_id", "ts", "line_id", "event_type")
         .distinct()
     )
     balances = open_changes.groupBy("user_id").agg(F.sum(_cart_change()).alias("cart_items"))

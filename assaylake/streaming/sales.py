@@ -8,11 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from assaylake.feeds import SALES
 from assaylake.feeds.sales import with_total
+from assaylake.operators.joins import lookup_join, union_all
 from assaylake.plans.incremental import DailyTotals
 from assaylake.plans.lake import Lake
 from assaylake.reports.duplicates import SALE_IDENTITY, first_copies
 from assaylake.reports.revenue import daily_revenue_by_country
 from assaylake.session import cached, run_together
+from assaylake.sources.parquet import ParquetTable
 from assaylake.streaming.inbox import Inbox
 from assaylake.streaming.job import StreamJob
 
@@ -29,14 +31,14 @@ class SalesCleaning(StreamJob):
         return {"sales_cleaning": self.inbox.raw(SALES).writeStream.foreachBatch(self.store)}
 
     def store(self, raw: DataFrame, batch_id: int) -> None:
-        """Write both sides of one micro-batch."""
-        run_together(
-            raw.sparkSession,
-            [
-                partial(self.silver.replace_partition, batch_id, SALES.valid(raw)),
-                partial(self.quarantine.replace_partition, batch_id, SALES.rejected(raw)),
-            ],
-        )
+        """Judge one micro-batch once and write both of its sides."""
+        with cached(SALES.both_sides(raw)) as judged:
+
+            def write(side: str, table: ParquetTable) -> None:
+                table.replace_partition(batch_id, judged.dropna(subset=side).select(f"{side}.*"))
+
+            sides = [partial(write, "valid", self.silver), partial(write, "rejected", self.quarantine)]
+            run_together(raw.sparkSession, sides)
 
     def read(self) -> DataFrame:
         """Where each line went, with its day and total or the rules that it failed."""
@@ -53,32 +55,34 @@ class SalesDeduplication(StreamJob):
     """Passes each sale on once, however long after the first a copy arrives.
 
     Streaming state would have to hold every sale for ever. The output table already does, so
-    each micro-batch is checked against it instead. Copies share their day and files are sorted
-    by it, so Parquet's statistics skip whatever holds none of the batch's days.
+    each micro-batch is checked against it instead. Copies share their day and the table has a
+    folder per day, so only the batch's own days are opened. Sales without a transaction id are
+    never copies, and are stored apart by micro-batch.
     """
 
     def __init__(self, inbox: Inbox, lake: Lake):
         super().__init__(inbox, lake)
-        self.table = self.batch_table("silver", "distinct_sales", SALES.silver_schema)
+        self.table = lake.table("silver", "distinct_sales", f"{SALES.silver_schema}, day string", "day")
+        self.unidentified = self.batch_table("silver", "distinct_sales_without_id", SALES.silver_schema)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         sales = SALES.valid(self.inbox.raw(SALES))
         return {"sales_deduplication": sales.writeStream.foreachBatch(self.store)}
 
     def store(self, sales: DataFrame, batch_id: int) -> None:
-        """Write the sales of one micro-batch that no earlier one had."""
-        with cached(first_copies(sales)) as arrivals:
-            days = [row.sale_date for row in arrivals.select("sale_date").distinct().collect()]
-            earlier = self.table.read_or_empty().where(
-                (F.col("batch_id") < batch_id) & F.col("sale_date").isin(days)
-            )
-            # A null transaction id equals nothing, so sales without one all stay.
-            unseen = arrivals.join(earlier, list(SALE_IDENTITY), "left_anti")
-            by_day = unseen.sortWithinPartitions("sale_date")
-            self.table.replace_partition(batch_id, with_total(by_day))
+        """Add the sales of one micro-batch that the table lacks, so a repeat of it adds none."""
+        identity, has_id = list(SALE_IDENTITY), F.col("transaction_id").isNotNull()
+        with cached(with_total(first_copies(sales))) as arrivals:
+            self.unidentified.replace_partition(batch_id, arrivals.where(~has_id))
+            identified = arrivals.where(has_id).withColumn("day", F.col("sale_date").cast("string"))
+            earlier = self.table.read_partitions(self.table.partitions_of(identified))
+            # History is reduced to the batch's own keys first, so it is not what gets shuffled.
+            known = lookup_join(earlier, identified.select(*identity), identity, "left_semi")
+            self.table.append(identified.join(known, identity, "left_anti"))
 
     def read(self) -> DataFrame:
-        return self.table.read_or_empty().select(*SALES.value_types)
+        tables = (self.table, self.unidentified)
+        return union_all(table.read_or_empty().select(*SALES.value_types) for table in tables)
 
 
 class CountryRevenue(StreamJob):

@@ -1,11 +1,13 @@
 """Comparing a Spark result with DuckDB's, by column names, types and rows."""
 
 import math
+from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from assaylake.expected import load_statements, standalone
@@ -64,6 +66,14 @@ def assert_matches(frame: DataFrame, wanted: pa.Table) -> None:
         assert got == want or all(map(_is_close, got, want)), f"{got} != {want}"
 
 
+def rows_written(folder: str, job: Callable[[], object]) -> int:
+    """The rows of all Parquet files that running `job` adds below `folder`."""
+    before = set(Path(folder).rglob("*.parquet"))
+    job()
+    added = set(Path(folder).rglob("*.parquet")) - before
+    return sum(pq.read_metadata(file).num_rows for file in added)
+
+
 def at(text: str) -> datetime:
     """A naive UTC time; a bare time of day falls on 2026-06-01."""
     return datetime.fromisoformat(text if "-" in text else f"2026-06-01 {text}")

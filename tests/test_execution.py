@@ -12,10 +12,12 @@ from assaylake.feeds.clients import read_clients
 from assaylake.plans import gold
 from assaylake.plans.bronze import land_files, read_raw
 from assaylake.reports import queries
+from assaylake.reports.duplicates import duplicate_clients, first_copies
 from assaylake.scratch import CHECKPOINT_SETTING, materialize, scratch_root
 from assaylake.session import run_together
+from assaylake.sources.csv_records import summarize_files
+from assaylake.sources.files import read_lines
 from assaylake.sources.filesystem import make_temporary_folder
-from assaylake.sources.tables import read_table
 
 
 def executed_plan(rows: DataFrame) -> str:
@@ -34,7 +36,7 @@ def executed_plan(rows: DataFrame) -> str:
     ids=["sales", "events", "logs"],
 )
 def test_validation_parses_each_value_once_without_a_shuffle(spark, small_dir, feed, calls):
-    raw = read_table(spark, small_dir, feed.raw_table)
+    raw = feed.read(spark, small_dir)
     for side in (feed.valid, feed.rejected, feed.judged):
         plan = executed_plan(side(raw))
         assert {call: plan.count(call) for call in calls} == calls
@@ -52,6 +54,18 @@ def test_cleaning_csv_stays_small_enough_for_the_jit_compiler(lake, sources, cap
     assert 0 < max(map(int, sizes)) < 7000
 
 
+def test_finding_headers_and_first_copies_sorts_nothing(spark, sources, small_dir):
+    assert "Sort" not in executed_plan(summarize_files(read_lines(spark, sources.sales), "a,b"))
+    assert "Sort" not in executed_plan(first_copies(SALES.read_valid(spark, small_dir)))
+
+
+def test_very_long_names_one_edit_apart_are_linked(frame):
+    name = "".join(map(str, range(50_000)))[:200_000]
+    names = [name, name[:99_999] + name[100_000:], f"xx{name[2:]}"]
+    clients = frame("crm_clients", [(n, text, "X", None) for n, text in enumerate(names)])
+    assert sorted(map(tuple, duplicate_clients(clients).collect())) == [(0, 0, 2), (1, 0, 2)]
+
+
 def test_columns_and_plain_rules_reach_the_scan(spark, small_dir):
     plan = executed_plan(gold.daily_sales(SALES.read_valid(spark, small_dir)))
     scan = plan[plan.index("FileScan") :]

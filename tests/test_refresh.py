@@ -1,18 +1,24 @@
 """The whole job from source files to gold, through the library and the command line."""
 
 from dataclasses import replace
+from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from assaylake.cli import main
 from assaylake.feeds import SALES
+from assaylake.plans.daily import DailyLoad
 from assaylake.plans.gold import refresh_gold
 from assaylake.plans.refresh import refresh_lake
+from assaylake.plans.silver import promote_clients
+from assaylake.plans.upserts import SalesLedger
 from assaylake.reports.dashboard import dashboard
 from tests.comparing import at, rows_of, sorted_rows
 
+HEADER = "transaction_id,date,client_id,produit,prix,quantite\n"
 SIZES = {
     "bronze": {"sales": 5, "events": 4, "logs": 3, "clients": 2},
     "silver": {"sales": 3, "events": 2, "logs": 2, "clients": 2},
@@ -83,6 +89,85 @@ def test_a_lake_that_never_had_logs(lake, sources):
     report = refresh(lake, replace(sources, logs=None), "1")
     assert report == ONE_RUN | dict.fromkeys(LOG_TABLES, (0, "skipped"))
     assert refresh_gold(lake) == ["revenue_by_product", "revenue_by_country", "daily_sales"]
+    main(["publish", "--lake", lake.root])
+
+
+def write_sales(folder: Path, files: dict[str, str]) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, records in files.items():
+        (folder / name).write_text(HEADER + records)
+    return str(folder)
+
+
+def test_a_correction_in_the_next_days_files_wins(lake, sources, tmp_path):
+    days = {
+        "1": {"a.csv": "2,2026-06-01,1,Rug,5,1\n" * 9 + "1,2026-06-01,1,Lamp,10,1\n"},
+        "2": {
+            "02.csv": "4,never,1,Rug,5,1\n" * 9 + "1,2026-06-01,1,Lamp,99,5\n",
+            "01.csv": "3,never,1,Rug,5,1\n1,2026-06-01,1,Lamp,50,1\n",
+        },
+    }
+    ledger, samples = SalesLedger(lake), []
+    for day in "121":
+        refresh_lake(lake, replace(sources, sales=write_sales(tmp_path / day, days[day])), day)
+        ledger.merge(lake.silver(SALES).read(), day)
+        samples += rows_of(dashboard(lake)["quarantine_sample"].select("transaction_id"))
+    corrected = ledger.read().where("transaction_id = 1 AND first_batch IS NOT NULL")
+    assert rows_of(corrected.select("price", "quantity")) == [(99, 5)]
+    assert samples == [("3",)] + [("4",)] * 9
+
+
+def test_a_long_series_is_printed_and_exported_whole_and_in_order(lake, sources, tmp_path, capsys):
+    days = [date(2026, 1, 1) + timedelta(n) for n in range(200)]
+    records = "".join(f"1,{day},1,Lamp,1,1\n" for day in reversed(days))
+    refresh_lake(lake, replace(sources, sales=write_sales(tmp_path / "long", {"a.csv": records})), "1")
+    main(["dashboard", "--lake", lake.root])
+    assert str(days[-1]) in capsys.readouterr().out
+    for _ in range(2):
+        main(["dashboard", "--lake", lake.root, "--output", str(tmp_path / "panels")])
+    for folder in (tmp_path / "panels", Path(lake.root, "gold")):
+        files = sorted(folder.glob("daily_sales/*.parquet"))
+        assert [day.date() for file in files for day in pq.read_table(file)["day"].to_pylist()] == days
+
+
+def test_the_daily_load_takes_back_corrected_sales_once(lake, frame, tmp_path, monkeypatch):
+    promote_clients(lake, frame("crm_clients", [(1, "Ann", "X", None), (2, "Bo", "Y", None)]))
+    job, first = DailyLoad(lake), "1,2026-06-01,1,Lamp,10,1\n,2026-06-02,9,Rug,3,1\nbroken\n"
+    source = write_sales(tmp_path / "in", {"[shop] 2026-06-01.csv": first})
+    job.run(source)
+    second = "1,2026-06-01,1,Lamp,20,1\n1,2026-06-02,2,Rug,7,1\n1,2026-06-02,2,Rug,0,1\n"
+    write_sales(tmp_path / "in", {"2026-06-02.csv": second})
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(DailyLoad, "_restate", lambda *args: 1 / 0)
+        job.run(source)
+    main(["load", "--lake", lake.root, source])
+    all_files = set(Path(lake.root).rglob("*"))
+    job.run(source)
+    assert set(Path(lake.root).rglob("*")) == all_files
+    gold = [rows_of(table.read()) for table in job.gold.values()]
+    assert gold == [[("Rug", 10, 2)], [("Y", 7, 1)], [(at("2026-06-02"), 10, 2)]]
+    assert lake.current_rejects(SALES).count() == 2
+
+
+def test_an_erased_client_is_left_in_no_file(lake, sources, frame, tmp_path):
+    refresh_lake(lake, sources, "1")
+    frame("client_id int", [(1,), (2,), (None,)]).write.parquet(str(tmp_path / "ids"))
+    for _ in range(2):
+        main(["erase", "--lake", lake.root, str(tmp_path / "ids")])
+    stored = str([pq.ParquetFile(file).read().to_pylist() for file in Path(lake.root).rglob("*.parquet")])
+    assert not any(trace in stored for trace in ("Zoë", "Brénovie", "Lamp", "2,50"))
+    assert rows_of(lake.gold("revenue_by_product").read()) == [("Rug", 5)]
+    assert lake.quarantine(SALES).read().count() == 1
+    main(["audit", "--lake", lake.root])
+
+
+def test_the_gate_commands_on_landed_files(lake, sources, capsys):
+    main(["land", "--lake", lake.root, *source_arguments(sources)])
+    main(["gate", "--lake", lake.root, "sales"])
+    assert "hold" in capsys.readouterr().out
+    (arrival,) = rows_of(lake.bronze(SALES).read().select("received_at"))[0]
+    main(["release", "--lake", lake.root, "sales", str(arrival.date())])
+    assert lake.silver(SALES).read().count() == 3
 
 
 @pytest.mark.parametrize("source", ["sales", "events"])

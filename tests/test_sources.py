@@ -15,7 +15,7 @@ from assaylake.sources import queries
 from assaylake.sources.csv_records import count_records, find_headers, read_records
 from assaylake.sources.database import DatabaseTable
 from assaylake.sources.files import content_lines, read_csv, read_jsonl, read_lines
-from assaylake.sources.inference import infer_csv_columns
+from assaylake.sources.inference import describe_columns, infer_csv_columns
 from assaylake.sources.tables import read_table
 from tests.comparing import at, in_order, rows_of, sorted_rows
 from tests.csv_model import parsed_files, records_by_header
@@ -43,6 +43,7 @@ def test_a_file_read_by_many_tasks_has_one_header(spark, tmp_path, as_if_large):
         assert lines.rdd.getNumPartitions() > 10
         read = read_records(lines, {"a": "a", "b": "b"}).select("a", "b")
         assert sorted_rows(read) == sorted(records)
+        assert rows_of(read.orderBy("line_id")) == list(records)
 
 
 def test_only_files_with_an_unusual_header_are_looked_up(frame):
@@ -106,6 +107,32 @@ def test_plain_csv_infers_types_unless_they_are_declared(spark, tmp_path):
     assert rows_of(read_csv(spark, str(tmp_path), "n string, text string"))[1] == ("2", None)
 
 
+def test_one_bad_value_in_any_file_keeps_a_column_as_text(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b,c,d,e,f\n02,1,1,2026-06-01,1,\n")
+    (tmp_path / "b.csv").write_text("a,b,c,d,e,f\n2,2147483648,1.5,,true,\n")
+    assert sorted_rows(describe_columns(read_csv(spark, str(tmp_path)))) == [
+        ("a", "int", 2, 0, 1, 4),
+        ("b", "bigint", 2, 0, 2, 2147483649),
+        ("c", "double", 2, 0, 2, 2.5),
+        ("d", "date", 1, 1, 1, None),
+        ("e", "string", 2, 0, 2, None),
+        ("f", "string", 0, 2, 0, None),
+    ]
+
+
+def test_inferred_json_keeps_rare_fields_and_broken_lines(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"n": 1}\n{"n": 2.5, "at": {"slot": 3, "tags": [1]}}\n{"n": 9, \n')
+    rows = read_jsonl(spark, str(tmp_path), keep_broken=True)
+    assert rows_of(rows)[2] == (None, None, '{"n": 9, ')
+    assert sorted_rows(describe_columns(rows).drop("n_null", "n_distinct")) == [
+        ("_corrupt_record", "string", 1, None),
+        ("at", "struct", 1, None),
+        ("at.slot", "bigint", 1, 3),
+        ("at.tags", "array", 1, None),
+        ("n", "double", 2, 3.5),
+    ]
+
+
 def test_json_lines_give_one_row_each(spark, tmp_path):
     (tmp_path / "a.json").write_text('{"n": 1}\n{"n": \n\n[{"n": 2}, {"n": 3}]\n{}\n')
     wanted = [(1, False), (None, True), (None, True), (None, True), (None, False)]

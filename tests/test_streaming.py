@@ -14,7 +14,7 @@ from assaylake.streaming.carts import AbandonedCarts, OpenCarts
 from assaylake.streaming.inbox import Inbox
 from assaylake.streaming.monitoring import ErrorAlerts, FeedHealth
 from assaylake.streaming.sales import CountryRevenue, SalesCleaning, SalesDeduplication
-from tests.comparing import at, rows_of, sorted_rows
+from tests.comparing import at, rows_of, rows_written, sorted_rows
 
 MAY_DAY = date(2026, 5, 1)
 
@@ -170,3 +170,27 @@ def test_the_stream_command(inbox, lake, frame):
     inbox.deliver(SALES, frame("sales_feed", [(1, *sale("10:00"))]))
     main(["stream", "silver_sales", "--inbox", inbox.root, "--lake", lake.root])
     assert SalesCleaning(inbox, lake).read().count() == 1
+
+
+def test_open_carts_write_only_the_users_of_a_batch(spark, inbox, lake):
+    def views(step: int, hour: int):
+        return spark.range(0, 100_000, step).selectExpr(
+            "id AS user_id", "id AS line_id", f"timestamp_seconds({hour} * 3600) AS ts", "'view' AS event_type"
+        )
+
+    job = OpenCarts(inbox, lake)
+    job.store(views(1, hour=1), 0)
+    assert rows_written(lake.root, lambda: job.store(views(1000, hour=2), 1)) == 100
+    assert [n for _, n in sorted_rows(job.read().groupBy("last_seen").count())] == [99_900, 100]
+
+
+def test_deduplication_opens_only_the_days_of_a_batch(inbox, lake, frame, as_if_large):
+    def store(batch_id: int, *days: str) -> None:
+        raw = [(n, at("10:00"), 1, day, 1, "Lamp", "10", "1") for n, day in enumerate(days)]
+        job.store(SALES.valid(frame("sales_feed", raw)), batch_id)
+
+    job = SalesDeduplication(inbox, lake)
+    store(0, "2026-05-01", "2026-05-02")
+    for file in Path(job.table.path).glob("day=2026-05-01/*.parquet"):
+        file.write_text("deliberately corrupted, so that opening it would fail")
+    assert rows_written(job.table.path, lambda: store(1, "2026-05-02", "2026-05-03")) == 1

@@ -4,9 +4,12 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from assaylake.feeds import SALES
 from assaylake.feeds.clients import read_clients
+from assaylake.feeds.sales import with_integer_ids
+from assaylake.plans.compaction import compact, describe_files
 from assaylake.plans.deliveries import FileLanding
 from assaylake.plans.gate import QualityGate
 from assaylake.plans.gold import daily_sales
@@ -17,8 +20,10 @@ from assaylake.plans.replay import replay_quarantine
 from assaylake.plans.retention import QuarantineRetention
 from assaylake.plans.silver import clean_feed, promote_clients, store_rejects
 from assaylake.plans.upserts import ClientRegister, SalesLedger
+from assaylake.sources import keyed
+from assaylake.sources.files import read_whole_files
 from assaylake.sources.parquet import ParquetTable
-from tests.comparing import at, rows_of, sorted_rows
+from tests.comparing import at, rows_of, rows_written, sorted_rows
 
 MAY, JUNE = "2026-05-01", "2026-06-01"
 
@@ -117,7 +122,28 @@ def test_the_gate_passes_exactly_80_percent_and_holds_a_batch_whole(lake, frame)
     gate.admit(frame("sales_feed", passing + failing))
     assert line_ids(lake.silver(SALES)) == [0, 1, 2, 3]
     assert line_ids(lake.quarantine(SALES)) == [4]
-    assert sorted_rows(gate.held.read()) == failing
+    held = with_integer_ids(gate.held.read()).drop("source_file", "batch_date")
+    assert sorted_rows(held) == failing
+
+
+def test_a_held_batch_survives_later_deliveries_and_is_released_once(lake, frame, interrupted):
+    gate, may = QualityGate(lake, SALES), date.fromisoformat(MAY)
+    gate.admit(frame("sales_feed", [sale(n, MAY, price) for n, price in enumerate("100")]))
+    gate.admit(frame("sales_feed", [sale(3, JUNE)]))
+
+    def report() -> list[tuple]:
+        return sorted_rows(gate.report().select("verdict", "n_published", "n_quarantined", "n_held"))
+
+    assert report() == [("hold", 0, 0, 3), ("pass", 1, 0, 0)]
+    june_files = files_of(gate.silver, f"batch_date={JUNE}")
+    interrupted("empty_partitions", lambda: gate.release(may))
+    gate.release(may)
+    all_files = set(Path(lake.root).rglob("*"))
+    gate.release(may)
+    assert report() == [("pass", 1, 0, 0), ("released", 1, 2, 0)]
+    assert june_files < set(Path(lake.root).rglob("*")) == all_files
+    with pytest.raises(ValueError, match="holds no"):
+        gate.release(date.fromisoformat(JUNE))
 
 
 def test_readers_keep_the_last_version_until_the_next_is_whole(lake, frame, interrupted):
@@ -149,14 +175,28 @@ def test_each_content_is_landed_once(lake, frame):
     assert landing.manifest.read().count() == len(files)
 
 
-def test_the_ledger_takes_runs_in_any_order_and_rewrites_only_their_ranges(lake, frame):
-    ledger = SalesLedger(lake, ids_per_range=10)
+def test_a_known_file_is_not_opened_again(spark, lake, tmp_path, as_if_large):
+    folder, landing = tmp_path / "branches", FileLanding(lake)
+    folder.mkdir()
+    (folder / "old.csv").write_text("old")
+    landing.land(read_whole_files(spark, str(folder)))
+    (folder / "new.csv").write_text("new")
+    listed = read_whole_files(spark, str(folder))
+    # Still in the listing, but opening it would now fail.
+    (folder / "old.csv").unlink()
+    (folder / "old.csv").mkdir()
+    landing.land(listed)
+    assert sorted_rows(landing.files.read().select("run", "content")) == [(1, "old"), (2, "new")]
+
+
+def test_the_ledger_takes_runs_in_any_order_and_leaves_earlier_files_alone(lake, frame):
+    ledger = SalesLedger(lake)
 
     def merge(run_id: str, *raw: tuple) -> None:
         ledger.merge(SALES.valid(frame("sales_feed", raw)), run_id)
 
     merge("june", sale(3, JUNE, "12", day=JUNE), sale(4, JUNE, transaction=25))
-    other_range = files_of(ledger.table, "id_range=2")
+    june_files = set(Path(lake.root).rglob("*.parquet"))
     merge("may", sale(1, MAY), sale(2, MAY, transaction=None))
     merge("may", sale(1, MAY), sale(2, MAY, transaction=None))
     assert sorted_rows(ledger.read().select("line_id", "price", "first_batch")) == [
@@ -164,11 +204,49 @@ def test_the_ledger_takes_runs_in_any_order_and_rewrites_only_their_ranges(lake,
         (4, 10, date(2026, 6, 1)),
     ]
     assert line_ids(ledger.unidentified) == [2]
-    assert files_of(ledger.table, "id_range=2") == other_range
+    assert june_files < set(Path(lake.root).rglob("*.parquet"))
+
+
+def test_the_ledger_refuses_sales_without_an_arrival(lake, frame):
+    with pytest.raises(ValueError, match="received_at"):
+        unstamped = frame("sales_feed", [sale(1, MAY)]).drop("received_at")
+        SalesLedger(lake).merge(SALES.valid(unstamped), "1")
+
+
+def test_a_merge_writes_only_what_it_changes(spark, lake, as_if_large):
+    def rows(step: int, day: str):
+        return spark.range(0, 100_000, step).selectExpr(
+            *(f"id AS {name}" for name in ("transaction_id", "client_id", "line_id", "edit_id")),
+            *(f"'{day}' AS {name}" for name in ("sale_date", "product", "name", "country", "segment")),
+            *(f"TIMESTAMP '{day}' AS {name}" for name in ("received_at", "edited_at")),
+            *("'1' AS price", "'1' AS quantity", "'update' AS op"),
+        )
+
+    ledger, register = SalesLedger(lake), ClientRegister(lake)
+    ledger.merge(SALES.valid(rows(1, MAY)), "may")
+    register.load(rows(1, MAY))
+    assert rows_written(lake.root, lambda: ledger.merge(SALES.valid(rows(1000, JUNE)), "june")) == 100
+    assert rows_written(lake.root, lambda: register.merge(rows(1000, JUNE))) == 100
+    for table, column in ((ledger, "product"), (register, "name")):
+        assert sorted_rows(table.read().groupBy(column).count()) == [(MAY, 99_900), (JUNE, 100)]
+
+
+def test_runs_are_compacted_once_they_outweigh_the_table(lake, frame, interrupted, monkeypatch):
+    monkeypatch.setattr(keyed, "MIN_RUNS", 3)
+    stored = lake.table("zone", "name", "key int, n int")
+    table = keyed.KeyedTable(stored, "key", lambda rows: rows.groupBy("key").agg(F.max("n").alias("n")))
+    table.load(frame(stored.schema, [(1, 0), (2, 0)]))
+    for n in (1, 2):
+        table.merge(frame(stored.schema, [(1, n)]))
+    interrupted("replace_partition", table.compact)
+    assert sorted_rows(table.read()) == [(1, 2), (2, 0)]
+    table.merge(frame(stored.schema, [(1, 3)]))
+    in_any_file = lake.spark.read.parquet(*map(str, Path(stored.path).rglob("*.parquet")))
+    assert sorted_rows(table.read()) == sorted_rows(in_any_file) == [(1, 3), (2, 0)]
 
 
 def test_an_old_edit_does_not_revive_a_deleted_client(lake, frame):
-    register = ClientRegister(lake, n_buckets=2)
+    register = ClientRegister(lake)
     register.load(frame("crm_clients", [(1, "Ann", "X", None), (2, "Bo", "X", None)]))
     register.merge(frame("crm_edits", [(1, at(JUNE), "delete", 1, "Ann", "X", None)]))
     register.merge(frame("crm_edits", [(2, at(MAY), "update", 1, "Anna", "Y", None)]))
@@ -193,3 +271,26 @@ def test_totals_restate_past_days_and_ignore_repeated_runs(lake, frame):
         (at("2026-05-02"), 10, 1, 2, 2),
         (at(JUNE), 10, 1, 1, 1),
     ]
+    add(4, MAY)
+    with pytest.raises(ValueError, match="never applied"):
+        add(3, MAY)
+
+
+def test_compaction_keeps_every_row_even_when_it_is_cut_short(spark, lake, interrupted, as_if_large):
+    table = lake.table("zone", "name", "day date, n int, load int", partition_by="load")
+    day = "IF(id % 3 = 0, DATE '2026-05-09', DATE '2026-05-01' + nullif(int(id % 50), 7)) AS day"
+    table.replace(spark.range(3000).selectExpr(day, "id % 2 AS n", "id % 20 AS load"))
+    before = sorted_rows(table.read())
+    interrupted("_retire", lambda: compact(table, "day", max_file_rows=200))
+    # The worst moment to die: the old files are gone and only some of the new ones are in place.
+    for file in files_of(table, f"month={MAY}"):
+        file.unlink()
+    assert sorted_rows(table.read()) == before
+    for _ in range(2):
+        compact(table, "day", max_file_rows=200)
+        assert sorted_rows(table.read().drop("month")) == before
+    months = describe_files(table, "day").collect()
+    assert len(months) == 3 and not list(Path(table.path).glob("load=*"))
+    for month in months:
+        assert month.in_order and month.max_file_rows <= 200
+        assert month.n_files <= 2 * -(-month.n_rows // 200)
