@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from assaylake.session import shuffle_partitions
 
@@ -39,10 +40,9 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     # Fetched once, so that both sides of the join are sure to see the same hot keys.
-    found = hot_keys(rows, keys).toArrow()
-    if not found.num_rows:
+    hot = _pinned(hot_keys(rows, keys), keys)
+    if hot is None:
         return rows.join(lookup, keys, how)
-    hot = F.broadcast(rows.sparkSession.createDataFrame(found))
     n_salts = F.coalesce("_n_salts", F.lit(1))
     # Salting by input partition also separates identical rows, and a retried task repeats it.
     salted = rows.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % n_salts)
@@ -69,3 +69,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     n_salts = F.ceil(share * shuffle_partitions(rows.sparkSession)).cast("int")
     return counts.select(*keys, n_salts.alias("_n_salts")).where(F.col("_n_salts") > 1)
+
+
+def _pinned(hot: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hot keys as a constant in the plan, ready to broadcast; None if there are none."""
+    exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    found = [row[0] for row in hot.select(F.to_json(F.struct("*"), exact_times)).collect()]
+    if not found:
+        return None
+    listed = F.from_json(F.lit(f"[{','.join(found)}]"), ArrayType(hot.schema), exact_times)
+    constant = hot.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
+    return F.broadcast(constant.groupBy(*keys).agg(F.max("_n_salts").alias("_n_salts")))
