@@ -2,7 +2,8 @@
 
 1. Documents with equal sets are reduced to one set.
 2. Sets with so many shingles of their own that they can have no partner are put aside.
-3. The others are ordered by rarity. Similar sets must share a shingle of their prefixes.
+3. The others are ordered by rarity. Similar sets must share a shingle of their prefixes. Sets that
+   differ only in shingles of their own, like one template with many ids, are reduced to one too.
 4. Sets that meet in prefix lists are gathered into blocks of bounded size. Each block, and each
    two blocks that meet in a list, form a tile, which one task joins by set-relation skipping.
 5. A tile returns link counts and a spanning forest, so no step lists the pairs of a group.
@@ -77,16 +78,24 @@ def _classify(docs: DataFrame, width: int, similarity: float, block_shingles: in
         )
     )
     sets = _sets_with_possible_partners(docs, distinct, width, threshold)
-    linked = _join_tiles(sets, _tile_members(sets, threshold, block_shingles), threshold)
-    groups = materialize(
-        distinct.join(_group_sets(linked), "set_id", "left")
+    prefixes = _prefixes(sets, threshold)
+    twins = _twins(prefixes)
+    merged = distinct.join(twins, "set_id", "left").select(
+        "fingerprint", F.coalesce("first_twin", "set_id").alias("set_id"), "n_docs"
+    )
+    weights = materialize(merged.groupBy("set_id").agg(F.sum("n_docs").alias("n_docs")))
+    tiles = _tile_members(prefixes.join(twins, "set_id", "left_anti"), threshold, block_shingles)
+    linked = _join_tiles(sets.join(weights, "set_id"), tiles, threshold)
+    outcomes = materialize(
+        weights.join(_group_sets(linked), "set_id", "left")
         .select(
-            "fingerprint",
+            "set_id",
             F.coalesce("component_id", "set_id").alias("component_id"),
             (F.coalesce("n_links", F.lit(0)) + F.col("n_docs") - 1).alias("n_links"),
         )
         .where(F.col("n_links") > 0)
     )
+    groups = materialize(lookup_join(merged, outcomes, ["set_id"]).drop("set_id", "n_docs"))
     members = lookup_join(documents.select("doc_id", "fingerprint"), groups, ["fingerprint"])
     return rows.join(members, "doc_id", "left").select(
         "doc",
@@ -131,9 +140,9 @@ def _shingle_sets(
     )
 
 
-def _is_enough(n_shared: Column, threshold: Fraction) -> Column:
-    """Whether a set could be similar to another by sharing just `n_shared` of its shingles."""
-    return n_shared.cast("long") * threshold.denominator >= F.col("size") * threshold.numerator
+def _could_link(n_shared: Column, total_size: Column, threshold: Fraction) -> Column:
+    """Whether two sets of this size together are similar if they share `n_shared` shingles."""
+    return n_shared * threshold.denominator >= (total_size - n_shared) * threshold.numerator
 
 
 def _sets_with_possible_partners(
@@ -154,11 +163,11 @@ def _sets_with_possible_partners(
         .groupBy("set_id")
         .agg(F.count("*").alias("n_own"))
     )
-    n_own = F.coalesce(F.when(F.col("n_rows") == 1, F.col("n_own")), F.lit(0))
+    rest = F.col("size") - F.coalesce(F.when(F.col("n_rows") == 1, F.col("n_own")), F.lit(0))
     undecided = materialize(
         distinct.join(own, "set_id", "left")
-        .where(_is_enough(F.col("size") - n_own, threshold))
-        .select("set_id", "fingerprint", "n_docs")
+        .where(_could_link(rest, F.col("size") + rest, threshold))
+        .select("set_id", "fingerprint")
     )
     among = bloom_filter(undecided.select(F.xxhash64("set_id")))
     return materialize(
@@ -166,32 +175,46 @@ def _sets_with_possible_partners(
         .withColumnRenamed("doc_id", "set_id")
         .join(undecided, ["set_id", "fingerprint"])
         .dropDuplicates(["set_id", "fingerprint"])
-        .select("set_id", "n_docs", "size", "shingles")
+        .select("set_id", "size", "shingles")
     )
 
 
-def _prefix_lists(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The entries of the prefix lists that hold several sets, with each list's `first_set`.
+def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The shingles of each set's prefix that other sets have too.
 
-    `remaining` counts a set's shingles from this one on, in the order of rarity.
+    `remaining` counts a set's shingles from this one on, in the order of rarity. `shape` stands for
+    its size and all its shared shingles, if those alone would link two sets of that size.
     """
     entries = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     shared = materialize(entries.groupBy("shingle").count().where(F.col("count") > 1))
-    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "shingle")
-    prefixes = materialize(
+    one_set = Window.partitionBy("set_id")
+    remaining = F.row_number().over(one_set.orderBy(F.desc("count"), "shingle")).cast("long")
+    digest = (F.bit_xor(F.xxhash64(F.lit(seed), "shingle")).over(one_set) for seed in (1, 2))
+    links_twins = _could_link(F.count("*").over(one_set), 2 * F.col("size"), threshold)
+    shape = F.when(links_twins, F.array("size", *digest))
+    return materialize(
         lookup_join(entries, shared, ["shingle"])
-        .withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
-        .where(_is_enough(F.col("remaining"), threshold))
-        .drop("count")
+        .select("set_id", "size", "shingle", remaining.alias("remaining"), shape.alias("shape"))
+        .where(_could_link(F.col("remaining"), F.col("size") + F.col("remaining"), threshold))
     )
-    lists = prefixes.groupBy("shingle").agg(F.min("set_id").alias("first_set"), F.count("*"))
-    lists = materialize(lists.where(F.col("count(1)") > 1).select("shingle", "first_set"))
-    return materialize(lookup_join(prefixes, lists, ["shingle"]))
 
 
-def _tile_members(sets: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
+def _twins(prefixes: DataFrame) -> DataFrame:
+    """The `first_twin` of each later set of one shape. Twins link, and to the same other sets."""
+    shapes = materialize(prefixes.select("set_id", "shape").dropna().distinct())
+    firsts = shapes.groupBy("shape").agg(F.min("set_id").alias("first_twin"))
+    twins = lookup_join(shapes, firsts, ["shape"]).drop("shape")
+    return materialize(twins.where(F.col("set_id") != F.col("first_twin")))
+
+
+def _tile_members(prefixes: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
     """Each `set_id` and its `block`, once for every tile (`left`, `right`) that needs it."""
-    entries = _prefix_lists(sets, threshold)
+    lists = materialize(
+        prefixes.groupBy("shingle")
+        .agg(F.min("set_id").alias("first_set"), F.count("*").alias("n_sets"))
+        .where(F.col("n_sets") > 1)
+    )
+    entries = materialize(lookup_join(prefixes.drop("shape"), lists.drop("n_sets"), ["shingle"]))
     # Related sets mostly see the same smallest id in their lists, which makes them a family.
     families = materialize(
         entries.groupBy("set_id", "size").agg(F.min("first_set").alias("family"))
@@ -209,12 +232,11 @@ def _tile_members(sets: DataFrame, threshold: Fraction, block_shingles: int) ->
         .agg(F.min("size").alias("size"), F.max("remaining").alias("remaining"))
     )
     most_shared = F.least("a.remaining", "b.remaining")
-    least_union = F.col("a.size") + F.col("b.size") - most_shared
     tiles = (
         postings.alias("a")
         .join(postings.alias("b"), "shingle")
         .where(F.col("a.block") < F.col("b.block"))
-        .where(most_shared * threshold.denominator >= least_union * threshold.numerator)
+        .where(_could_link(most_shared, F.col("a.size") + F.col("b.size"), threshold))
         .select(F.col("a.block").alias("left"), F.col("b.block").alias("right"))
         .union(blocks.select("block", "block"))
         .distinct()
@@ -251,10 +273,13 @@ def _join_tiles(sets: DataFrame, members: DataFrame, threshold: Fraction) -> Dat
 
 def _group_sets(linked: DataFrame) -> DataFrame:
     """The `component_id` and total `n_links` of each linked `set_id`."""
-    labels = connected_components(linked.select("set_id", "root").toDF("a", "b"))
-    smallest = materialize(labels.groupBy("component").agg(F.min("node").alias("component_id")))
-    return (
-        lookup_join(labels, smallest, ["component"])
-        .select(F.col("node").alias("set_id"), "component_id")
-        .join(linked.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id")
+    totals = materialize(
+        linked.groupBy("set_id").agg(F.min("root").alias("node"), F.sum("n_links").alias("n_links"))
+    )
+    # A root is the smallest id of its tree, so only roots that share a set remain to be connected.
+    labels = connected_components(linked.join(totals, "set_id").selectExpr("root a", "node b"))
+    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
+    roots = materialize(lookup_join(labels, smallest, ["component"]))
+    return lookup_join(totals, roots, ["node"], "left").select(
+        "set_id", F.coalesce("smallest", "node").alias("component_id"), "n_links"
     )

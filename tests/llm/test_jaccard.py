@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from assaylake.llm import jaccard
 from assaylake.llm.jaccard import drop_near_duplicates, near_duplicates
 from assaylake.llm.set_relations import BlockIndex, similar_sets
 from tests.comparing import in_order, sorted_rows
@@ -72,6 +73,8 @@ def test_groups_and_link_counts_hold_across_small_blocks(documents, as_if_large,
         *ODD_TEXTS,
         *chain,
         *[hot] * 60,
+        *(f"{hot} serial{i}" for i in range(40)),
+        *(f"{hot} {' '.join(f'own{i}-{n}' for n in range(20))}" for i in range(10)),
         *(edited(rng, hot, rng.randint(1, 9)) for _ in range(120)),
         *(f"{passage} {prose(rng, rng.randint(1, 60))}" for _ in range(60)),
         # Of 4-word shingles these have 20, 17 and 14: the first two are exactly 85% alike.
@@ -87,6 +90,18 @@ def test_groups_and_link_counts_hold_across_small_blocks(documents, as_if_large,
     assert sorted_rows(found) == in_order(wanted)
 
 
+def test_a_template_with_many_ids_reaches_no_tile(documents, monkeypatch):
+    template, join_tiles, tiled = prose(random.Random(4), 100), jaccard._join_tiles, []
+
+    def count_and_join(sets, members, threshold):
+        tiled.append(members.count())
+        return join_tiles(sets, members, threshold)
+
+    monkeypatch.setattr(jaccard, "_join_tiles", count_and_join)
+    found = near_duplicates(documents((i, f"{template} {i}") for i in range(3000)))
+    assert sorted_rows(found.drop("doc_id").distinct()) == [(97, 0, 2999)] and tiled == [0]
+
+
 def test_one_document_of_each_group_stays(documents):
     text = prose(random.Random(4), 20_000)
     staying = [(2, text), (2, text), (3, None), (4, None), (5, ""), (None, text), (7, "a"), (7, "b")]
