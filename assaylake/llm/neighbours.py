@@ -25,6 +25,7 @@ MAX_SQUARED_NORM = 2.0**63 * (1 - 1e-9)
 
 # Distances on the unit sphere are widened by this much, far more than rounding can take away.
 _SLACK = 1e-5
+_BLOCK_COMPONENTS = 1 << 20
 _SCORES_AT_ONCE = 1 << 21
 
 
@@ -39,7 +40,7 @@ def quantize(embedding: Column, scale: int) -> Column:
 
 
 def top_k(
-    queries: DataFrame, data: DataFrame, k: int, n_pivots: int = 256, block_rows: int = 4096
+    queries: DataFrame, data: DataFrame, k: int, n_pivots: int = 256, block_rows: int | None = None
 ) -> DataFrame:
     """Each query's `k` highest inner products, or all if fewer: `query_id, rank, vec_id, score`.
 
@@ -47,11 +48,13 @@ def top_k(
     its own id, and ties go to the smaller id. Shorter vectors are padded with zeros. Rows take no
     part if their id, vector or a component is null, or if their squared length exceeds a long. Of
     rows that share an id, the one with the smallest vector counts. Other columns play no part.
+    By default, a block has as many rows as hold about a million components.
     """
     if k < 1:
         raise ValueError("k must be positive")
     queries, data = materialize(_usable(queries)), materialize(_usable(data))
     space = _choose_space(queries, data, n_pivots)
+    block_rows = block_rows or max(1, _BLOCK_COMPONENTS // (space.n_dimensions + 1))
     queries, data = _in_cells(queries, space, is_query=True), _in_cells(data, space, is_query=False)
     groups, routes = (
         F.broadcast(data.sparkSession.createDataFrame(table))
@@ -92,7 +95,8 @@ class _Space:
     def lift(self, vectors: pa.Array, is_query: bool) -> np.ndarray:
         """Data is scaled alike and filled up in the last dimension; a query is only normalized."""
         points = _matrix(vectors, self.n_dimensions + 1).astype(np.float64)
-        points /= np.maximum(np.linalg.norm(points, axis=1)[:, None] if is_query else self.longest, 1)
+        scale = np.linalg.norm(points, axis=1, keepdims=True) if is_query else self.longest
+        points /= np.maximum(scale, 1)
         if not is_query:
             points[:, -1] = np.sqrt(np.maximum(1 - (points**2).sum(axis=1), 0))
         return points

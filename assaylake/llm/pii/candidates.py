@@ -67,7 +67,7 @@ GENERATORS = (
         r"[0-9]{2,4}(?:[ .-][0-9]{2,4}){1,3}(?![0-9])",
     ),
     Generator("national_id", r"(?<![0-9])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])"),
-    Generator("iban", r"[A-Z](?<!\w\w)[A-Z][0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?!\w)"),
+    Generator("iban", r"[A-Z](?<!\w\w)[A-Z]\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?!\w)"),
     # Long tokens with a digit, and the values of assignments.
     Generator("secret", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])[\w-]{16,}+"),
     Generator("secret", r"""(?<=[=:] ?["']?)[^\s"'=:,;/]{6,}(?<!\.)"""),
@@ -113,7 +113,7 @@ def propose(docs: DataFrame) -> DataFrame:
     generator, value = F.col("generator"), F.col("value")
     end = F.sum("advance").over(Window.partitionBy("doc", "generator").orderBy("number"))
     tests = {number: each.test for number, each in enumerate(GENERATORS) if each.test}
-    passes = F.coalesce(*(F.when(generator == number, test(value)) for number, test in tests.items()))
+    passes = F.coalesce(*(F.when(generator == n, test(value)) for n, test in tests.items()))
     return (
         matches.withColumns({"end": end, "certain": generator.isin(*tests)})
         .where(~F.col("certain") | passes)

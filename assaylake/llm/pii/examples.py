@@ -51,7 +51,10 @@ HARMLESS = (
     ("|isbn ", "978-#-##-######-#|978##########|0-###-####-#"),
     ("|commit |sha |checksum: |md5=", f"{'&' * 32}|{'&' * 40}|{'&' * 64}"),
     ("|id=|see ", "&&&&&&&&-&&&&-4&&&-&&&&-&&&&&&&&&&&&|~~~~~~_~~~~~_20##_v#|~~~~-~~~~~~~-~~~-##"),
-    ('note: |name=|title = "|type: |width=', "~~~~~~~~|^~~~~~~|~~~~~~~~~~~~|~~~~_~~~~|######|~~~~~~#"),
+    (
+        'note: |name=|title = "|type: |width=',
+        "~~~~~~~~|^~~~~~~|~~~~~~~~~~~~|~~~~_~~~~|######|~~~~~~#",
+    ),
     ("|buy |install ", "## @ #.##|~~~~~~@#.##.#|^^##????????????"),
     ("|scores ", "## ## ## ##|# ## ### ##|### ### ###"),
 )

@@ -114,8 +114,8 @@ def train(
     distinct = materialize(distinct.repartition(1).sortWithinPartitions("features", "label"))
     if distinct.isEmpty():
         return SpanModel("0D", {})
-    booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, weightCol="count", seed=0)
-    fitted = booster.fit(distinct.withColumn("features", array_to_vector("features")))
+    booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, weightCol="count")
+    fitted = booster.setSeed(0).fit(distinct.withColumn("features", array_to_vector("features")))
     margin_sql = " + ".join(
         f"{weight}D * {_tree_sql(iter(tree.toDebugString.splitlines()[1:]))}"
         for tree, weight in zip(fitted.trees, fitted.treeWeights, strict=True)

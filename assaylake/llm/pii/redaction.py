@@ -1,6 +1,6 @@
 """Each document's spans of personal data, and its text without them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.llm.documents import identity, unwrap, wrap
@@ -50,9 +50,10 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
         )
     )
 
-    def kept_and_marked(each):
+    def kept_and_marked(each: Column) -> Column:
         first, length = each["kept_from"], each["start"] - each["kept_from"]
-        blocks = F.slice("blocks", (first / _BLOCK + 1).cast("int"), (length / _BLOCK + 2).cast("int"))
+        n_blocks = (length / _BLOCK + 2).cast("int")
+        blocks = F.slice("blocks", (first / _BLOCK + 1).cast("int"), n_blocks)
         kept = F.substr(F.array_join(blocks, ""), first % _BLOCK + 1, length)
         return F.concat(kept, F.lit("["), each["kind"], F.lit("]"))
 

@@ -44,8 +44,9 @@ def with_prefixes(rows: DataFrame, key: Column, prefixes: DataFrame) -> DataFram
     events = events.unionByName(_pushed_again(events), allowMissingColumns=True)
     depth, step = F.sum("step").over(sweep).cast("int").alias("depth"), F.col("step")
     (deepest,) = events.where(step != READ).select(depth).agg(F.max("depth")).first()
+    pushed = F.when(step == PUSH, F.col("prefix"))
     levels = [
-        F.last(F.when((step == PUSH) & (F.col("depth") == level), F.col("prefix")), True).over(sweep)
+        F.last(F.when(F.col("depth") == level, pushed), ignorenulls=True).over(sweep)
         for level in range(1, (deepest or 1) + 1)
     ]
     return (

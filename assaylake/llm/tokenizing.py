@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections.abc import Iterable
 from itertools import chain, pairwise
 
 import numpy as np
@@ -41,8 +42,7 @@ class Encoder:
         if self._token_bytes is None:
             return self._encode_each(texts.fill_null("").to_pylist())
         data, offsets = flat_bytes(texts)
-        is_cut = _sure_splits(data, offsets)
-        cuts = np.flatnonzero(is_cut)
+        cuts = np.flatnonzero(_sure_splits(data, offsets))
         words = _binaries(data, cuts).dictionary_encode()
         ids, word_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return ids.view("<u4"), word_offsets[np.searchsorted(cuts, offsets)] // ID_BYTES
@@ -72,8 +72,9 @@ class Encoder:
         id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
         return _binaries(ids, ID_BYTES * id_offsets)
 
-    def _encode_each(self, texts) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+    def _encode_each(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        encode = self._tokenizer.encode_batch_fast
+        ids = [encode([text], add_special_tokens=False)[0].ids for text in texts]
         return np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(list(map(len, ids)))
 
 
@@ -98,7 +99,8 @@ def _bytes_per_token(definition: dict) -> np.ndarray | None:
     """By id, for a plain byte-level BPE that knows every byte; else None."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     is_plain = (
-        (splitter.get("type"), model["type"], definition["normalizer"]) == ("ByteLevel", "BPE", None)
+        (splitter.get("type"), model["type"]) == ("ByteLevel", "BPE")
+        and definition["normalizer"] is None
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
         and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
@@ -107,4 +109,5 @@ def _bytes_per_token(definition: dict) -> np.ndarray | None:
     )
     if not is_plain:
         return None
-    return np.bincount(list(model["vocab"].values()), list(map(len, model["vocab"]))).astype(np.int64)
+    vocabulary = model["vocab"]
+    return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)

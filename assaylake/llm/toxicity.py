@@ -149,15 +149,15 @@ def _log_count_ratios(
         seen = np.flatnonzero(clean | toxic)
         yield pa.record_batch({"ngram": seen, "clean": clean[seen], "toxic": toxic[seen]})
 
-    def surprise(holders: str, n_examples: int) -> Column:
+    def surprise(holders: Column, n_examples: int) -> Column:
         expected = (F.col("clean") + F.col("toxic")) * n_examples / (n_clean + n_toxic)
-        return F.when(F.col(holders) > 0, F.col(holders) * F.log(F.col(holders) / expected)).otherwise(0)
+        return F.when(holders > 0, holders * F.log(holders / expected)).otherwise(0)
 
     # One imaginary example of each n-gram is shared between the classes in proportion to size.
     prior = 1 / (n_clean + n_toxic + 1)
     in_toxic = F.col("toxic") / max(n_toxic, 1) + prior
     in_clean = F.col("clean") / max(n_clean, 1) + prior
-    evidence = 2 * (surprise("toxic", n_toxic) + surprise("clean", n_clean))
+    evidence = 2 * (surprise(F.col("toxic"), n_toxic) + surprise(F.col("clean"), n_clean))
     best = (
         examples.mapInArrow(count, "ngram bigint, clean int, toxic int")
         .groupBy("ngram")

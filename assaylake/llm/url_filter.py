@@ -70,7 +70,9 @@ def _canonical(rules: DataFrame) -> DataFrame:
     return (
         rules.where(F.col("verdict").isin(ALLOW, BLOCK) & F.col("host").rlike("^[^/]+$"))
         .groupBy(
-            _host_key(host).alias("host_key"), path.alias("path"), F.concat(host, path).alias("rule")
+            _host_key(host).alias("host_key"),
+            path.alias("path"),
+            F.concat(host, path).alias("rule"),
         )
         .agg(F.when(F.bool_or(F.col("verdict") == BLOCK), BLOCK).otherwise(ALLOW).alias("verdict"))
         .select("host_key", _rule_key().alias("rule_key"), "rule", "verdict")

@@ -68,12 +68,9 @@ def cluster_words(bigrams: DataFrame, n_words: int, n_classes: int, n_rounds: in
     Moves made at once can work against each other. A round that does not raise the likelihood is
     taken back, and the following ones move half as many words.
     """
-    sides = F.array(
-        F.struct(F.col("left").alias("word"), F.lit(0).alias("side"), F.col("right").alias("other")),
-        F.struct(F.col("right").alias("word"), F.lit(1).alias("side"), F.col("left").alias("other")),
-    )
+    sides = F.stack(F.lit(2), "left", F.lit(0), "right", "right", F.lit(1), "left")
     neighbours = materialize(
-        bigrams.select(F.inline(sides), "n")
+        bigrams.select(sides.alias("word", "side", "other"), "n")
         .repartition("word")
         .groupBy("word", "side")
         .agg(F.collect_list("other").alias("others"), F.collect_list("n").alias("counts"))
@@ -100,7 +97,8 @@ def _count_contexts(neighbours: DataFrame, classes: np.ndarray, n_classes: int)
 
     def by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            (others, lengths), (counts, _) = flat_lists(batch["others"]), flat_lists(batch["counts"])
+            others, lengths = flat_lists(batch["others"])
+            counts, _ = flat_lists(batch["counts"])
             rows = owners_of(lengths)
             columns = np.where(others == batch["word"].to_numpy()[rows], n_classes, classes[others])
             sums = np.bincount(rows * width + columns, counts, batch.num_rows * width)
