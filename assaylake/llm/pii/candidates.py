@@ -66,6 +66,10 @@ GENERATORS = (
         r"(?=[+(0-9])(?<!\w)(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{1,4}[ .-])"
         r"[0-9]{2,4}(?:[ .-][0-9]{2,4}){1,3}(?![0-9])",
     ),
+    Generator(
+        "phone",
+        r"(?=[+(0-9])(?<!\w)(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    ),
     Generator("national_id", r"(?<![0-9])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])"),
     Generator("iban", r"[A-Z](?<!\w\w)[A-Z]\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?!\w)"),
     # Long tokens with a digit, and the values of assignments.
