@@ -87,7 +87,7 @@ class ClassModel:
 def train(
     docs: DataFrame,
     n_classes: int = 32,
-    n_rounds: int = 10,
+    n_passes: int = 10,
     n_own_units: int = 2048,
     min_own_count: int = 20,
     lexicon_size: int = 1 << 18,
@@ -121,7 +121,7 @@ def train(
             yield pa.record_batch({"left": np.roll(following, 1), "right": following})
 
     counted = _count(texts, bigrams, "left int, right int")
-    clustering = cluster_words(counted, n_units, n_classes, n_rounds)
+    clustering = cluster_words(counted, n_units, n_classes, n_passes)
 
     unit_mass = np.zeros(n_units)
     for pool, mass in vocabulary.groupBy("pool").agg(F.sum(F.col("n") + 1)).collect():

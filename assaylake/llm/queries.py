@@ -1,6 +1,7 @@
 """The corpus operators with their production parameters, on the whole tables of a data folder.
 
-Large outputs such as texts, spans and ids are reported as digests.
+Large outputs such as texts, spans and ids are reported as digests. A row without an id is scored
+but never learned from, and its `held_out` is null.
 """
 
 import os

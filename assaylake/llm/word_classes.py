@@ -1,8 +1,8 @@
 """Exchange clustering: the word classes under which a class bigram model fits a corpus best.
 
-Spark holds the bigram counts and reduces them, once per round, to each word's counts of classes
+Spark holds the bigram counts and reduces them, once per pass, to each word's counts of classes
 before and after it. Those suffice to rate every move of a word. As in Uszkoreit and Brants
-(ACL 2008), a round moves a share of the words at once.
+(ACL 2008), a pass moves a share of the words at once.
 """
 
 from collections.abc import Iterator
@@ -62,10 +62,10 @@ class Clustering:
         return classes
 
 
-def cluster_words(bigrams: DataFrame, n_words: int, n_classes: int, n_rounds: int) -> Clustering:
+def cluster_words(bigrams: DataFrame, n_words: int, n_classes: int, n_passes: int) -> Clustering:
     """Cluster the words 0 to `n_words` - 1 by the counts `n` of their bigrams (`left`, `right`).
 
-    Moves made at once can work against each other. A round that does not raise the likelihood is
+    Moves made at once can work against each other. A pass that does not raise the likelihood is
     taken back, and the following ones move half as many words.
     """
     sides = F.stack(F.lit(2), "left", F.lit(0), "right", "right", F.lit(1), "left")
@@ -79,7 +79,7 @@ def cluster_words(bigrams: DataFrame, n_words: int, n_classes: int, n_rounds: in
     best = _count_contexts(neighbours, start, n_classes)
     seen = np.flatnonzero(best.before.sum(axis=1) + best.repeats)
     movable, n_shares = seen[seen != BOUNDARY], 2
-    for turn in range(n_rounds):
+    for turn in range(n_passes):
         classes = best.exchange(movable[turn % n_shares :: n_shares])
         if np.array_equal(classes, best.classes):
             continue

@@ -33,7 +33,9 @@ def brute_force(text: str | None, items: list[tuple], containment: float) -> tup
 def test_every_occurrence_is_found(documents, frame, as_if_large, containment):
     rng = random.Random(11)
     long, other = prose(rng, 25), prose(rng, 10)
-    items = [(2, long), (10, long), (2, long), (3, other), (4, "Été!"), (5, "b c"), (6, "p q r s t")]
+    items = [
+        (2, long), (10, long), (2, long), (3, other), (4, "Été!"), (5, "b c"), (6, "p q r s t")
+    ]
     items += [(7, None), (8, "?!"), (None, "no id"), (9, "ha " * 12)]
     texts = [
         *ODD_TEXTS,

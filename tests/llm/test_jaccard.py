@@ -25,7 +25,9 @@ def brute_force(rows, width: int, threshold: Fraction) -> list[tuple]:
         words = words_of(text)
         starts = range(max(len(words) - width + 1, bool(words)))
         sets[doc_id] = {tuple(words[i : i + width]) for i in starts}
-    links = {a: [b for b in sets if a != b and is_similar(sets[a], sets[b], threshold)] for a in sets}
+    links = {
+        a: [b for b in sets if a != b and is_similar(sets[a], sets[b], threshold)] for a in sets
+    }
     component = {}
     for first in sorted(sets):
         waiting = [first]
@@ -104,7 +106,9 @@ def test_a_template_with_many_ids_reaches_no_tile(documents, monkeypatch):
 
 def test_one_document_of_each_group_stays(documents):
     text = prose(random.Random(4), 20_000)
-    staying = [(2, text), (2, text), (3, None), (4, None), (5, ""), (None, text), (7, "a"), (7, "b")]
+    staying = [
+        (2, text), (2, text), (3, None), (4, None), (5, ""), (None, text), (7, "a"), (7, "b")
+    ]
     docs = documents([*staying, (8, text.upper()), (9, f"{text} and more")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

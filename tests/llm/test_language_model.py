@@ -31,7 +31,7 @@ def training_texts() -> list:
 @pytest.fixture(scope="module")
 def model(documents, training_texts):
     docs = documents(enumerate(training_texts))
-    return language_model.train(docs, n_classes=5, n_rounds=16, n_own_units=12, lexicon_size=12)
+    return language_model.train(docs, n_classes=5, n_passes=16, n_own_units=12, lexicon_size=12)
 
 
 def test_words_of_one_kind_share_a_class(model):
@@ -57,9 +57,13 @@ def test_scores_match_a_token_by_token_sum(model, documents, training_texts, as_
         seen = [counts[word] for word in [*words_of(text), END]]
         log_counts = sum(math.log10(n + 1) for n in seen)
         path = pairwise([BOUNDARY, *model.classes_of(text or ""), BOUNDARY])
-        score = log_counts + sum(np.log10(model.transitions[s] / model.class_mass[s[1]]) for s in path)
+        score = log_counts + sum(
+            np.log10(model.transitions[s] / model.class_mass[s[1]]) for s in path
+        )
         base = log_counts - len(seen) * math.log10(counts.total() + len(counts) + 1)
-        wanted.append((doc_id, len(seen), sum(map(bool, seen)), base, score, 0.1 ** (score / len(seen))))
+        wanted.append(
+            (doc_id, len(seen), sum(map(bool, seen)), base, score, 0.1 ** (score / len(seen)))
+        )
     found = sorted_rows(language_model.score_documents(documents(rows), model))
     assert found == [pytest.approx(row) for row in in_order(wanted)]
 

@@ -39,7 +39,9 @@ def test_distant_clusters_are_not_sent_to_each_other(frame, monkeypatch):
     plan, plans = neighbours._plan, []
     monkeypatch.setattr(neighbours, "_plan", lambda *given: plans.append(plan(*given)) or plans[0])
     data = frame(VECTORS, rows)
-    assert sorted_rows(top_k(data, data, 3, n_pivots=40, block_rows=50)) == brute_force(rows, rows, 3)
+    assert sorted_rows(
+        top_k(data, data, 3, n_pivots=40, block_rows=50)
+    ) == brute_force(rows, rows, 3)
     groups, routes = plans[0]
     assert routes.num_rows < 0.5 * 40 * len(groups["group"].unique())
 

@@ -15,7 +15,9 @@ from assaylake.llm import packing
 from assaylake.llm.tokenizing import Encoder
 from tests.llm.texts import ODD_TEXTS, prose
 
-PIECES = [" ", " ", "\n", "\t", "\r", "\u00a0", "\u2003", "the", "é", "😀", "'s", "'", "12", ".", "\x00"]
+PIECES = [
+    " ", " ", "\n", "\t", "\r", "\u00a0", "\u2003", "the", "é", "😀", "'s", "'", "12", ".", "\x00"
+]
 TEXTS = st.lists(st.sampled_from([*PIECES, "<|endoftext|>"]), max_size=14).map("".join)
 
 
@@ -56,11 +58,15 @@ def test_each_piece_goes_to_the_tightest_window(capacity, data):
 
 def test_every_id_lies_in_exactly_one_place(documents, cluttered, as_if_large):
     rng, window, encode = random.Random(16), 96, plain_encoder(tokenizer_file())
-    texts = [*ODD_TEXTS, " a" * 95, " a" * 96, *(prose(rng, rng.randint(1, 90)) for _ in range(900))]
+    texts = [
+        *ODD_TEXTS, " a" * 95, " a" * 96, *(prose(rng, rng.randint(1, 90)) for _ in range(900))
+    ]
     rows = [*enumerate(texts), (None, "no id"), (20, texts[20])]
     pieces = cluttered(packing.cut_pieces(documents(rows), tokenizer_file(), 1, window))
     placed = packing.place_pieces(pieces, window, group_pieces=700)
-    sequences = {row.sequence_id: row for row in packing.assemble_sequences(placed, 7, window).collect()}
+    sequences = {
+        row.sequence_id: row for row in packing.assemble_sequences(placed, 7, window).collect()
+    }
 
     found, filled = Counter(), Counter()
     for piece in placed.orderBy("offset").collect():

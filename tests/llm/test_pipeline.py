@@ -32,7 +32,9 @@ def corpus_dir(documents, frame, tmp_path_factory) -> str:
     docs.write.parquet(f"{folder}/documents.parquet")
     labels = frame("doc_id bigint, toxic int", [(i, int(i % 5 == 0)) for i in range(200)])
     labels.write.parquet(f"{folder}/labels.parquet")
-    frame("item_id bigint, text string", [(1, question)]).write.parquet(f"{folder}/benchmark.parquet")
+    frame(
+        "item_id bigint, text string", [(1, question)]
+    ).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -45,7 +47,9 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, corpus_dir):
         docs = materialize(stage(spark, docs, corpus_dir))
         ids = [row for row in ids if row[0] not in gone]
         assert docs.dtypes == first.dtypes and sorted_rows(docs.select("doc_id")) == ids, name
-    assert sorted_rows(docs.where(docs.doc_id == FOOTED).select("text", "n_chars")) == [("kalo mine", 9)]
+    assert sorted_rows(
+        docs.where(docs.doc_id == FOOTED).select("text", "n_chars")
+    ) == [("kalo mine", 9)]
     pieces = pack(spark, docs, corpus_dir).collect()
     assert in_order((piece.doc_id,) for piece in pieces if piece.start == 0) == ids
     assert sum(p.length for p in pieces) == sum(p.doc_tokens for p in pieces if p.start == 0)

@@ -3,6 +3,7 @@
 import hashlib
 import zlib
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from assaylake.llm import queries
 from assaylake.llm.tables import read_table
+from assaylake.scratch import materialize
 from tests.comparing import STATEMENTS, assert_matches
 from tests.conftest import data_folder
 from tests.llm.test_pii import strict_spans
@@ -22,6 +24,18 @@ WITH_SQL = [
     queries.deduplicated_lines,
     queries.nearest_embeddings,
 ]
+WITHOUT_SQL = [queries.language_model_scores, queries.shard_assignment, queries.personal_data_spans]
+
+
+@pytest.fixture(scope="module")
+def result(spark, medium_dir):
+    """Each query's stored result. On small tables they mostly wait, so they run side by side."""
+    with ThreadPoolExecutor() as pool:
+        futures = {
+            query: pool.submit(lambda query: materialize(query(spark, medium_dir)), query)
+            for query in WITH_SQL + WITHOUT_SQL
+        }
+    return lambda query: futures[query].result()
 
 
 @pytest.fixture(scope="module")
@@ -30,12 +44,12 @@ def texts(spark, medium_dir) -> dict[int, str]:
 
 
 @pytest.mark.parametrize("query", WITH_SQL)
-def test_a_query_matches_its_sql(spark, medium_dir, query):
+def test_a_query_matches_its_sql(result, medium_dir, query):
     with duckdb.connect() as connection:
         for name in ("documents", "pages", "benchmark", "embeddings"):
             connection.read_parquet(f"{medium_dir}/{name}.parquet").to_view(name)
         wanted = pa.table(connection.sql(STATEMENTS[query.__name__]))
-    assert_matches(query(spark, medium_dir), wanted)
+    assert_matches(result(query), wanted)
 
 
 @pytest.mark.parametrize("folder, hits_per_error", [("sf0.01", 3), ("sf0.1", 9)])
@@ -47,14 +61,14 @@ def test_toxicity_is_predicted_for_held_out_documents(spark, folder, hits_per_er
     assert outcomes[1, 1] >= max(hits_per_error * (outcomes[1, 0] + outcomes[0, 1]), 1)
 
 
-def test_the_class_model_beats_the_unigram_model_on_held_out_documents(spark, medium_dir):
-    held_out = queries.language_model_scores(spark, medium_dir).where("held_out")
+def test_the_class_model_beats_the_unigram_model_on_held_out_documents(result):
+    held_out = result(queries.language_model_scores).where("held_out")
     (gain,) = held_out.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()
     assert gain > 0.1
 
 
-def test_shards_have_nearly_equal_bytes(spark, medium_dir, texts):
-    rows, sizes = queries.shard_assignment(spark, medium_dir).collect(), Counter()
+def test_shards_have_nearly_equal_bytes(result, texts):
+    rows, sizes = result(queries.shard_assignment).collect(), Counter()
     for row in rows:
         content = (texts[row.doc_id] or "").encode()
         assert (row.size, row.text_crc32) == (len(content) + 8, zlib.crc32(content))
@@ -63,8 +77,8 @@ def test_shards_have_nearly_equal_bytes(spark, medium_dir, texts):
     assert max(sizes.values()) < 1.01 * min(sizes.values())
 
 
-def test_the_digest_covers_the_strict_spans_and_all_of_them_stay(spark, medium_dir, texts):
-    rows = queries.personal_data_spans(spark, medium_dir).collect()
+def test_the_digest_covers_the_strict_spans_and_all_of_them_stay(result, texts):
+    rows = result(queries.personal_data_spans).collect()
     for row in rows:
         strict = [f"{kind}:{start}:{end}" for start, end, kind in strict_spans(texts[row.doc_id])]
         assert row.base_sha256 == hashlib.sha256(",".join(strict).encode()).hexdigest()

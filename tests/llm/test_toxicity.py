@@ -34,7 +34,9 @@ def test_each_text_has_its_own_distinct_character_ngrams():
     rows, ngrams, counts = toxicity.count_ngrams(pa.array(texts))
     for number, text in enumerate(texts):
         words = [f" {word} " for word in (text or "").lower().split()]
-        wanted = Counter(w[i : i + n] for w in words for n in range(3, 9) for i in range(len(w) - n + 1))
+        wanted = Counter(
+            w[i : i + n] for w in words for n in range(3, 9) for i in range(len(w) - n + 1)
+        )
         damped = sorted(1 + math.log(n) for n in wanted.values())
         assert sorted(counts[rows == number]) == pytest.approx(damped)
     assert ngrams[rows == 0].tolist() == ngrams[rows == 4].tolist()

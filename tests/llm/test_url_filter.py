@@ -38,12 +38,18 @@ def test_the_longest_of_many_nested_rules_wins(frame, cluttered, as_if_large):
         path = "".join(rng.choices(["/", "/x", "/xy", "/é"], k=rng.randint(1, 3)))
         return ".".join(labels) + rng.choice(["", "", "m"]), path
 
-    rules = [(rng.choice(["allow", "block"]), *place()) for _ in range(200)] + [("allow", "a.com", "")]
+    rules = [
+        (rng.choice(["allow", "block"]), *place()) for _ in range(200)
+    ] + [("allow", "a.com", "")]
     urls = [*ODD_URLS, *("http://" + "".join(place()) for _ in range(600)), *["s://a.com/x"] * 300]
     pages = [*enumerate(urls), (None, urls[-1]), (30, urls[30])]
-    unusable = [("block", None, "/"), (None, "com", "/x"), ("maybe", "com", "/x"), ("allow", "", "")]
+    unusable = [
+        ("block", None, "/"), (None, "com", "/x"), ("maybe", "com", "/x"), ("allow", "", "")
+    ]
     listed = frame(RULES, [(*rule[:2], rule[2] or None, "extra") for rule in rules + unusable])
-    judged = judge_urls(cluttered(frame(PAGES, [(*page, "extra") for page in pages])), listed, "block")
+    judged = judge_urls(
+        cluttered(frame(PAGES, [(*page, "extra") for page in pages])), listed, "block"
+    )
     found = judged.select("page_id", "stack", "host", "path", "rule", "verdict")
     assert sorted_rows(found) == in_order(
         (page_id, "extra", *brute_force(url, rules, "block")) for page_id, url in pages
