@@ -151,7 +151,7 @@ def _compact(args: Namespace) -> None:
 def _stream(args: Namespace) -> None:
     """Run a streaming job until it has caught up, or for good with --every."""
     lake = _lake(args)
-    job = STREAM_JOBS[args.job](Inbox(lake.spark, args.inbox), lake)
+    job = STREAM_JOBS[args.job](Inbox(lake.spark, args.inbox, args.max_bytes), lake)
     if args.every:
         job.start(processingTime=args.every)
         lake.spark.streams.awaitAnyTermination()
@@ -250,6 +250,7 @@ def _parser() -> ArgumentParser:
     stream = command("stream", _stream, lake)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--inbox", required=True, help="folder that the feeds are delivered to")
+    stream.add_argument("--max-bytes", type=int, help="micro-batch size of jobs without event time")
     stream.add_argument("--every", help="trigger interval, such as '1 minute'")
 
     query = command("query", _query)

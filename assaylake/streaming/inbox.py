@@ -29,10 +29,14 @@ class Inbox:
 
     Jobs that work in event time need each delivery to be received no earlier than the one
     before. Within a delivery, rows may be in any order. A row without `line_id` is a heartbeat.
+
+    `max_bytes` cuts a backlog into micro-batches of about that size, oldest files first. It applies
+    to `raw` streams only, since cutting a delivery could put its other rows behind a watermark.
     """
 
     spark: SparkSession
     root: str
+    max_bytes: int | None = None
 
     def deliver(self, feed: Feed, rows: DataFrame) -> None:
         """Add raw rows to a feed. They are written under a hidden name and then appear at once."""
@@ -51,7 +55,8 @@ class Inbox:
 
     def raw(self, feed: Feed) -> DataFrame:
         """The stream of a feed's raw rows."""
-        return self._stream(feed).where(F.col("line_id").isNotNull())
+        limit = {"maxBytesPerTrigger": self.max_bytes} if self.max_bytes else {}
+        return self._stream(feed, **limit).where(F.col("line_id").isNotNull())
 
     def on_time(self, feed: Feed) -> DataFrame:
         """The stream of valid rows that are on time, and of heartbeats with their time as `ts`."""
@@ -64,8 +69,8 @@ class Inbox:
         """`on_time` with a watermark that no row can be behind, however the stream is cut."""
         return self.on_time(feed).withWatermark("ts", interval_text(WATERMARK_DELAY))
 
-    def _stream(self, feed: Feed) -> DataFrame:
+    def _stream(self, feed: Feed, **options: int) -> DataFrame:
         folder = f"{self.root}/{feed.name}"
         filesystem.make_folder(self.spark, folder)
-        reader = self.spark.readStream.schema(SCHEMAS[feed.raw_table])
+        reader = self.spark.readStream.schema(SCHEMAS[feed.raw_table]).options(**options)
         return reader.parquet(folder, recursiveFileLookup=True)

@@ -1,6 +1,7 @@
 """The streaming jobs across restarts, repeated micro-batches and late rows."""
 
 import json
+from dataclasses import replace
 from datetime import UTC, date
 from pathlib import Path
 
@@ -175,7 +176,10 @@ def test_the_stream_command(inbox, lake, frame):
 def test_open_carts_write_only_the_users_of_a_batch(spark, inbox, lake):
     def views(step: int, hour: int):
         return spark.range(0, 100_000, step).selectExpr(
-            "id AS user_id", "id AS line_id", f"timestamp_seconds({hour} * 3600) AS ts", "'view' AS event_type"
+            "id AS user_id",
+            "id AS line_id",
+            f"timestamp_seconds({hour} * 3600) AS ts",
+            "'view' AS event_type",
         )
 
     job = OpenCarts(inbox, lake)
@@ -194,3 +198,11 @@ def test_deduplication_opens_only_the_days_of_a_batch(inbox, lake, frame, as_if_
     for file in Path(job.table.path).glob("day=2026-05-01/*.parquet"):
         file.write_text("deliberately corrupted, so that opening it would fail")
     assert rows_written(job.table.path, lambda: store(1, "2026-05-02", "2026-05-03")) == 1
+
+
+def test_a_backlog_can_be_cut_into_micro_batches(inbox, lake, frame):
+    for line_id in (1, 2, 3):
+        inbox.deliver(SALES, frame("sales_feed", [(line_id, *sale("10:00"))]).coalesce(1))
+    job = SalesCleaning(replace(inbox, max_bytes=1), lake)
+    job.catch_up()
+    assert sorted_rows(job.silver.read().select("line_id", "batch_id")) == [(1, 0), (2, 1), (3, 2)]
