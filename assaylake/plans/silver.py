@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +13,6 @@ from assaylake.feeds.feed import batch_date
 from assaylake.operators.joins import count_rows
 from assaylake.plans.bronze import read_raw
 from assaylake.plans.lake import Lake
-from assaylake.scratch import materialize
 from assaylake.session import run_together
 
 
@@ -67,12 +67,18 @@ def store_rejects(lake: Lake, feed: Feed, raw: DataFrame, batch_id: str | None =
         quarantine.replace_partition(batch_id, feed.rejected(raw))
         return [batch_id]
     # The days are gathered while the rows pass, which spares them a scan of their own.
-    seen = Observation()
-    watched = raw.observe(seen, F.collect_set(batch_date()).cast("array<string>").alias("days"))
-    rejects = materialize(feed.rejected(watched).withColumn("batch_id", batch_date()))
-    days = list(seen.get["days"])
-    quarantine.replace_partitions(rejects, covering=days)
-    return days
+    days = F.collect_set(batch_date()).cast("array<string>").alias("days")
+    observations = Observation(), Observation()
+    rejects = feed.rejected(raw.observe(observations[0], days)).observe(observations[1], days)
+    earlier = quarantine.stored_partitions()
+    quarantine.replace_partitions(rejects.withColumn("batch_id", batch_date()))
+    try:
+        covered, written = (observation.get["days"] for observation in observations)
+    except Py4JJavaError:
+        # Spark loses the figures of a plan that turns out to have nothing to write.
+        covered, written = (rows.agg(days).first().days for rows in (raw, feed.rejected(raw)))
+    quarantine.empty_partitions(earlier.intersection(covered).difference(written))
+    return sorted(covered)
 
 
 def promote_clients(lake: Lake, snapshot: DataFrame) -> None:
