@@ -101,7 +101,8 @@ def _unquoted_value(tokens: Column, field: str) -> Column:
         )
 
     def spell(state: Column) -> Column:
-        text = F.array_join(F.slice(tokens, state[2], F.greatest(state[3] - state[2], F.lit(0))), "")
+        first, end = state[2], state[3]
+        text = F.array_join(F.slice(tokens, first, F.greatest(end - first, F.lit(0))), "")
         return F.regexp_substr(F.btrim(text, F.lit(" \t\r\n")), F.lit(r'(?s)\A[^"].*'))
 
     return F.aggregate(tokens, F.lit([1, 0, 1, 1]).cast("array<int>"), advance, spell)

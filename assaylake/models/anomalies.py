@@ -58,7 +58,7 @@ def _recorded_span(counts: DataFrame) -> DataFrame:
     usual earnings. The span is the stretch with the highest balance, so it bridges outages but does
     not reach out to a wrong year. The windows run over one row per hour.
     """
-    hours = counts.groupBy("hour_start").count().withColumn("at", F.unix_seconds("hour_start") / 3600)
+    hours = counts.groupBy("hour_start", (F.unix_seconds("hour_start") / 3600).alias("at")).count()
     lower, upper = (F.percentile("at", share, F.col("count")) for share in (0.25, 0.75))
     cost = hours.agg(MIN_SPAN_ACTIVITY * F.sum("count") / 2 / (upper - lower + 1)).scalar()
     calendar = Window.orderBy("at")
@@ -85,8 +85,9 @@ def _hourly_counts(counts: DataFrame) -> DataFrame:
 
 def _strays(counts: DataFrame) -> DataFrame:
     return (
-        counts.groupBy("service", F.lit("stray").alias("signal"), F.to_date("hour_start").alias("day"))
+        counts.groupBy("service", F.to_date("hour_start").alias("day"))
         .agg(
+            F.lit("stray").alias("signal"),
             F.min("hour_start").alias("period_start"),
             (F.max("hour_start") + HOUR).alias("period_end"),
             F.sum("n_logs").alias("observed"),
@@ -99,7 +100,7 @@ def _strays(counts: DataFrame) -> DataFrame:
 def _signals(counts: DataFrame) -> DataFrame:
     """One row per hour and signal: lines `observed` per `base`, which is the hour or its lines."""
     levels = [*map(str.lower, LEVELS), "other"]
-    shares = (((F.sum(f"n_{level}") + 0.5) / (F.sum("n_logs") + 1)).alias(level) for level in levels)
+    shares = (((F.sum(f"n_{name}") + 0.5) / (F.sum("n_logs") + 1)).alias(name) for name in levels)
     signals = [F.lit("volume"), F.col("n_logs"), F.lit(1).cast("bigint"), F.lit(0.5), F.lit(1.0)]
     for level in levels:
         prior = [F.col("pooled")[level] * PRIOR_LINES, F.lit(PRIOR_LINES)]

@@ -77,7 +77,8 @@ def _best_per_tile(model: ALSModel, ratings: DataFrame, n: int, side: int) -> Da
         return found.filter(np.isfinite(top_scores))
 
     owned = ratings.groupBy("user", block("item")).agg(F.collect_list("item").alias("owned"))
-    users = in_every_tile(model.userFactors, "user", "item").join(owned, ["user", "item_block"], "left")
+    users = in_every_tile(model.userFactors, "user", "item")
+    users = users.join(owned, ["user", "item_block"], "left")
     items = in_every_tile(model.itemFactors, "item", "user")
     tile = ["user_block", "item_block"]
     tiles = users.groupBy(*tile).cogroup(items.groupBy(*tile))

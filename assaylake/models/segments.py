@@ -47,7 +47,7 @@ def predict_segments(sales: DataFrame, clients: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("cost", "label"))["label"].alias("best"))
     )
     # Leaving one client out can only make the runner-up the most common segment.
-    leaders = sizes.orderBy(F.desc("n_clients"), "label").limit(2).agg(F.collect_list(F.struct("*")))
+    leaders = sizes.orderBy(F.desc("n_clients"), "label").limit(2)
     by_size = F.transform(
         F.filter("leaders", lambda each: each.n_clients > _is_own(each.label)),
         lambda each: F.struct(_is_own(each.label) - each.n_clients, each.label.alias("label")),
@@ -55,7 +55,7 @@ def predict_segments(sales: DataFrame, clients: DataFrame) -> DataFrame:
     predicted = F.coalesce("best", F.array_min(by_size)["label"])
     return (
         profiles.join(best, "client_id", "left")
-        .withColumn("leaders", leaders.scalar())
+        .withColumn("leaders", leaders.agg(F.collect_list(F.struct("*"))).scalar())
         .select("client_id", "segment", predicted.alias("predicted_segment"))
     )
 

@@ -84,8 +84,9 @@ class Baskets:
         return union_all(levels)
 
     def _extend(self, holders: DataFrame, candidates: DataFrame) -> DataFrame:
-        """The baskets that hold a candidate's `itemset` and its `item` too, under the longer set."""
-        wanted = candidates.groupBy("itemset", self._block).agg(F.collect_list("item").alias("next"))
+        """The baskets that hold a candidate's `itemset` and its `item`, under the longer set."""
+        next_items = F.collect_list("item").alias("next")
+        wanted = candidates.groupBy("itemset", self._block).agg(next_items)
         return (
             lookup_join(holders, wanted, ["itemset"])
             .join(self.segments, ["basket", "block"])

@@ -19,8 +19,9 @@ def compact(table: ParquetTable, date_column: str, max_file_rows: int = MAX_FILE
     """
 
     def in_day_order(rows: DataFrame) -> DataFrameWriter:
-        day = F.col(date_column).cast("date")
-        dated = rows.withColumns({"month": F.trunc(day, "month"), "_day": F.struct(day.alias("day"))})
+        day = F.col(date_column).cast("date").alias("day")
+        # As a struct, a null day matches itself in the join.
+        dated = rows.withColumns({"month": F.trunc(day, "month"), "_day": F.struct(day)})
         month = Window.partitionBy("month")
         calendar = materialize(
             dated.groupBy("month", "_day")
@@ -72,7 +73,8 @@ def describe_files(table: ParquetTable, date_column: str) -> DataFrame:
             F.count_if("falls").alias("n_falls"),
         )
     )
-    overlaps = F.col("first_day") < F.lag("last_day").over(Window.partitionBy("month").orderBy("file"))
+    by_name = Window.partitionBy("month").orderBy("file")
+    overlaps = F.col("first_day") < F.lag("last_day").over(by_name)
     return (
         files.withColumn("overlaps", overlaps)
         .groupBy("month")

@@ -43,7 +43,8 @@ class DailyLoad:
         self.ledger = SalesLedger(lake)
         lines = f"{LINES_SCHEMA}, received_at timestamp, run int"
         self.bronze = lake.table("bronze", "sales_deliveries", lines, "run")
-        self.manifest = lake.table("control", "sales_deliveries", "source_file string, run int", "run")
+        files = "source_file string, run int"
+        self.manifest = lake.table("control", "sales_deliveries", files, "run")
         self.gold = {
             name: lake.table("gold", name, f"{key}, {_TOTALS}") for name, key in GOLD_KEYS.items()
         }
@@ -74,7 +75,8 @@ class DailyLoad:
         day = F.regexp_extract(path, r"(\d{4}-\d\d-\d\d)[^/]*\z", 1).try_cast("timestamp")
         undated = F.raise_error(F.concat(F.lit("no day in the name of "), path))
         lines = read_lines(spark, [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files])
-        self.bronze.replace_partition(run, lines.withColumn("received_at", F.coalesce(day, undated)))
+        stamped = lines.withColumn("received_at", F.coalesce(day, undated))
+        self.bronze.replace_partition(run, stamped)
         listed = spark.createDataFrame([(file,) for file in files], "source_file string")
         self.manifest.replace_partition(run, listed.coalesce(1))
 
@@ -102,7 +104,8 @@ class DailyLoad:
                 "day": F.date_trunc("day", "sale_date"),
             }
         )
-        by_client = _sum_by(signed, "client_id").join(self.lake.silver_clients().read(), "client_id")
+        clients = self.lake.silver_clients().read()
+        by_client = _sum_by(signed, "client_id").join(clients, "client_id")
         return {
             "revenue_by_product": _sum_by(signed, "product"),
             "revenue_by_country": _sum_by(by_client, "country"),

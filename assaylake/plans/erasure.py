@@ -36,7 +36,7 @@ def erase_clients(lake: Lake, clients: DataFrame) -> None:
     Tables and batches that hold none of them are not written, and an erasure that is cut short is
     completed by running it again. The tables of the incremental and streaming jobs are not covered.
     """
-    erased = materialize(clients.select(F.col("client_id").cast("long").alias("_client")).distinct())
+    erased = materialize(clients.select(_client_of(clients).alias("_client")).distinct())
 
     def by_client(rows: DataFrame, how: str) -> DataFrame:
         keyed = rows.withColumn("_client", _client_of(rows))

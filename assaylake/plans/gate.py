@@ -105,7 +105,7 @@ class QualityGate:
             "n_held": self.held.read_or_empty(),
         }
         counts = (
-            union_all(rows.select("batch_date", F.lit(zone).alias("zone")) for zone, rows in zones.items())
+            union_all(zones[zone].select("batch_date", F.lit(zone).alias("zone")) for zone in zones)
             .groupBy("batch_date")
             .agg(*(F.count_if(F.col("zone") == zone).alias(zone) for zone in zones))
         )
@@ -115,11 +115,12 @@ class QualityGate:
     def _publish(self, raw: DataFrame, days: list[date]) -> None:
         valid = self.feed.valid(raw, keep=["source_file", "batch_date"])
         rejects = self.feed.rejected(raw).withColumn("batch_id", batch_date())
+        batches = batch_list(self.lake.spark, days)
         run_together(
             self.lake.spark,
             [
                 partial(self.silver.replace_partitions, valid, covering=days),
                 partial(self.lake.quarantine(self.feed).replace_partitions, rejects, covering=days),
-                partial(self.lake.current_batches(self.feed).append, batch_list(self.lake.spark, days)),
+                partial(self.lake.current_batches(self.feed).append, batches),
             ],
         )

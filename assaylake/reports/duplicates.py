@@ -30,12 +30,13 @@ def first_copies(sales: DataFrame) -> DataFrame:
     micros = F.unix_micros("received_at").cast("decimal(18,0)")
     arrival = micros * line_ids + (F.col("line_id") - lowest)
     rest = F.pmod("first", line_ids)
+    first_micros = ((F.col("first") - rest) / line_ids).cast("long")
     return (
         sales.groupBy(*SALE_IDENTITY, own_group)
         .agg(F.min(arrival).alias("first"), F.count("*").alias("n_copies"))
         .select(
             (rest + lowest).cast("long").alias("line_id"),
-            F.timestamp_micros(((F.col("first") - rest) / line_ids).cast("long")).alias("received_at"),
+            F.timestamp_micros(first_micros).alias("received_at"),
             *SALE_IDENTITY,
             "n_copies",
         )
@@ -123,7 +124,9 @@ def _stubs(names: DataFrame) -> DataFrame:
     prefix sum plus a suffix sum shifted by one place, so a name costs its length, not the square.
     """
 
-    def stub_hashes(codes: np.ndarray, cuts: np.ndarray, sizes: np.ndarray, seed: int) -> np.ndarray:
+    def stub_hashes(
+        codes: np.ndarray, cuts: np.ndarray, sizes: np.ndarray, seed: int
+    ) -> np.ndarray:
         in_place, shifted = (
             pd.util.hash_array(((cuts - shift) << 22 | codes) << 1 | seed) for shift in (0, 1)
         )
@@ -140,7 +143,9 @@ def _stubs(names: DataFrame) -> DataFrame:
             sizes = np.array([len(name) for name in padded])
             codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
             cuts = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            node, high, low = (np.repeat(batch[n].to_numpy(), sizes) for n in ("node", "high", "low"))
+            node, high, low = (
+                np.repeat(batch[n].to_numpy(), sizes) for n in ("node", "high", "low")
+            )
             yield pa.record_batch(
                 {
                     "node": node,
@@ -150,6 +155,8 @@ def _stubs(names: DataFrame) -> DataFrame:
                 }
             )
 
-    return names.select(
-        "node", "name", F.xxhash64("country").alias("high"), F.xxhash64(F.lit(1), "country").alias("low")
-    ).mapInArrow(cut_names, "node bigint, cut bigint, stub_high bigint, stub_low bigint")
+    country = {"high": F.xxhash64("country"), "low": F.xxhash64(F.lit(1), "country")}
+    hashed = names.withColumns(country).select("node", "name", *country)
+    return hashed.mapInArrow(
+        cut_names, "node bigint, cut bigint, stub_high bigint, stub_low bigint"
+    )

@@ -39,9 +39,10 @@ class Visits:
         self.count = self._items.select("client_id", "sale_date").distinct().count()
 
     def products(self, min_visits: int) -> DataFrame:
-        """The products with `n_visits` of `min_visits` or more, numbered by popularity as `item`."""
+        """The products whose `n_visits` reach `min_visits`, numbered by popularity as `item`."""
         counts = self._items.groupBy("product").agg((-F.count("*")).alias("rarity"))
-        coded = numbered(counts.where(-F.col("rarity") >= min_visits), ["rarity", "product"], "item")
+        regular = counts.where(-F.col("rarity") >= min_visits)
+        coded = numbered(regular, ["rarity", "product"], "item")
         return materialize(coded.select("item", "product", (-F.col("rarity")).alias("n_visits")))
 
     def baskets(self, products: DataFrame) -> Baskets:
@@ -84,7 +85,8 @@ def frequent_product_sets(
     visits = Visits(sales)
     needed = max(min_visits, math.ceil(visits.count * per_mille / 1000))
     products = visits.products(needed)
-    members = visits.baskets(products).frequent_sets(needed).withColumn("item", F.explode("itemset"))
+    sets = visits.baskets(products).frequent_sets(needed)
+    members = sets.withColumn("item", F.explode("itemset"))
     return (
         lookup_join(members, products.select("item", "product"), ["item"])
         .groupBy("itemset", "n_baskets")

@@ -16,7 +16,7 @@ from assaylake.scratch import materialize
 
 AUDIT_ROWS = 50
 
-# An upload is missed only in hours that usually bring this many rows, and is short below this share.
+# An upload is expected in hours that usually bring this many rows, and is short below this share.
 MIN_USUAL_ROWS = 5
 SHORT_SHARE = 0.25
 
@@ -29,11 +29,8 @@ def missing_deliveries(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """
     hour, n_rows, usual = F.col("hour_start"), F.col("n_rows"), F.col("usual_rows")
     counts = materialize(
-        union_all(
-            rows.select(F.lit(name).alias("feed"), F.date_trunc("hour", "received_at").alias("hour_start"))
-            for name, rows in feeds.items()
-        )
-        .groupBy("feed", hour)
+        union_all(feeds[name].select(F.lit(name).alias("feed"), "received_at") for name in feeds)
+        .groupBy("feed", F.date_trunc("hour", "received_at").alias("hour_start"))
         .agg(F.count("*").alias("n_rows"))
     )
     same_hour = Window.partitionBy("feed", F.weekday(hour), F.hour(hour))

@@ -80,7 +80,9 @@ def export_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
         listed = row.select(F.posexplode(F.map_from_arrays(F.lit(list(names)), values)))
         return listed.withColumn("pos", F.col("pos") + 1)
 
-    def ranked(rows: DataFrame, label: Column | str, value: str, by_value: bool = True) -> DataFrame:
+    def ranked(
+        rows: DataFrame, label: Column | str, value: str, by_value: bool = True
+    ) -> DataFrame:
         keyed = rows.select(label, value, -F.col(value)).toDF("label", "value", "lack")
         order = ["lack", "label"] if by_value else ["label"]
         return numbered(keyed, order, "position").select("position", "label", "value")

@@ -81,7 +81,7 @@ def read_jsonl(
         schema = inferred.drop(UNPARSED).schema.toDDL()
     fields = ", ".join(filter(None, [schema, f"{UNPARSED} string"]))
     corrupt = F.col("json").isNull() | F.col(f"json.{UNPARSED}").isNotNull()
-    parsed = read_lines(spark, path).select("line", F.from_json("line", fields, STRICT_JSON).alias("json"))
+    parsed = read_lines(spark, path).withColumn("json", F.from_json("line", fields, STRICT_JSON))
     if keep_broken:
         kept = parsed.select("json.*", F.when(corrupt, F.col("line")).alias(f"{UNPARSED}_line"))
         return kept.drop(UNPARSED).withColumnRenamed(f"{UNPARSED}_line", UNPARSED)

@@ -37,8 +37,8 @@ class SalesCleaning(StreamJob):
             def write(side: str, table: ParquetTable) -> None:
                 table.replace_partition(batch_id, judged.dropna(subset=side).select(f"{side}.*"))
 
-            sides = [partial(write, "valid", self.silver), partial(write, "rejected", self.quarantine)]
-            run_together(raw.sparkSession, sides)
+            sides = {"valid": self.silver, "rejected": self.quarantine}
+            run_together(raw.sparkSession, [partial(write, *side) for side in sides.items()])
 
     def read(self) -> DataFrame:
         """Where each line went, with its day and total or the rules that it failed."""
@@ -62,8 +62,9 @@ class SalesDeduplication(StreamJob):
 
     def __init__(self, inbox: Inbox, lake: Lake):
         super().__init__(inbox, lake)
-        self.table = lake.table("silver", "distinct_sales", f"{SALES.silver_schema}, day string", "day")
-        self.unidentified = self.batch_table("silver", "distinct_sales_without_id", SALES.silver_schema)
+        schema = SALES.silver_schema
+        self.table = lake.table("silver", "distinct_sales", f"{schema}, day string", "day")
+        self.unidentified = self.batch_table("silver", "distinct_sales_without_id", schema)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         sales = SALES.valid(self.inbox.raw(SALES))

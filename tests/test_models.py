@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from assaylake.feeds import SALES
 from assaylake.feeds.clients import read_clients
-from assaylake.models import anomalies, churn, clusters, forecast, queries, recommendations, segments
+from assaylake.models import (
+    anomalies,
+    churn,
+    clusters,
+    forecast,
+    queries,
+    recommendations,
+    segments,
+)
 from tests.comparing import at, exact_rows, rows_of, sorted_rows
 
 SALES_COLUMNS = "client_id bigint, sale_date date, price int, quantity int, total int"
@@ -122,7 +130,9 @@ def test_recommendations_are_new_complete_and_beat_best_sellers(spark, data_dir,
 
 
 def test_recommendations_do_not_depend_on_the_tiles(frame):
-    bought = [(client, f"p{client % 3}{n}") for client in range(30) for n in range(5) if n != client % 5]
+    bought = [
+        (client, f"p{client % 3}{n}") for client in range(30) for n in range(5) if n != client % 5
+    ]
     sales = frame("client_id bigint, product string", bought)
     offers = sorted_rows(recommendations.product_recommendations(sales, n=1, tile_side=4))
     assert [row[:3] for row in offers] == [(c, 1, f"p{c % 3}{c % 5}") for c in range(30)]
@@ -137,7 +147,9 @@ def test_a_weekday_that_sold_long_ago_is_still_forecast(frame):
 @pytest.mark.parametrize("n_segments", [17, 40])
 def test_any_number_of_separable_segments_is_predicted_right(frame, n_segments):
     ids = range(4 * n_segments)
-    sales = frame("client_id bigint, price bigint, quantity int", [(i, 2 ** (i // 4), 1) for i in ids] * 3)
+    sales = frame(
+        "client_id bigint, price bigint, quantity int", [(i, 2 ** (i // 4), 1) for i in ids] * 3
+    )
     labels = [f"S{i // 4}" for i in ids]
 
     def predicted(given: list[str]) -> list[str]:
@@ -213,8 +225,12 @@ def test_an_outage_of_all_services_is_found_as_one_period(frame, first_hour, n_h
 
 def test_a_burst_in_a_service_of_fifteen_lines_is_found(frame):
     hours = [at("2026-06-01") + timedelta(hours=n) for n in range(28 * 24)]
-    lines = [(hour, "INFO", "api") for hour in hours] + [(hours[n], "INFO", "cron") for n in (5, 99, 600)]
-    logs = frame("ts timestamp, level string, service string", lines + [(hours[300], "ERROR", "cron")] * 12)
+    lines = [(hour, "INFO", "api") for hour in hours] + [
+        (hours[n], "INFO", "cron") for n in (5, 99, 600)
+    ]
+    logs = frame(
+        "ts timestamp, level string, service string", lines + [(hours[300], "ERROR", "cron")] * 12
+    )
     found = anomalies.log_anomalies(logs).select("service", "period_start", "observed").distinct()
     assert rows_of(found) == [("cron", hours[300], 12)]
 

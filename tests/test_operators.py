@@ -102,7 +102,9 @@ def test_frequent_sets_equal_counted_subsets(frame, as_if_large):
 
 def test_a_basket_of_thousands_of_items_is_built_by_several_tasks(frame, as_if_large):
     segments = baskets_of(frame, [list(range(3000))], block_items=256).segments
-    largest, n_tasks = segments.agg(F.max(F.size("items")), F.count_distinct("_metadata.file_name")).first()
+    largest, n_tasks = segments.agg(
+        F.max(F.size("items")), F.count_distinct("_metadata.file_name")
+    ).first()
     assert largest == 256 and n_tasks > 3
 
 

@@ -120,14 +120,18 @@ def test_a_correction_in_the_next_days_files_wins(lake, sources, tmp_path):
 def test_a_long_series_is_printed_and_exported_whole_and_in_order(lake, sources, tmp_path, capsys):
     days = [date(2026, 1, 1) + timedelta(n) for n in range(200)]
     records = "".join(f"1,{day},1,Lamp,1,1\n" for day in reversed(days))
-    refresh_lake(lake, replace(sources, sales=write_sales(tmp_path / "long", {"a.csv": records})), "1")
+    refresh_lake(
+        lake, replace(sources, sales=write_sales(tmp_path / "long", {"a.csv": records})), "1"
+    )
     main(["dashboard", "--lake", lake.root])
     assert str(days[-1]) in capsys.readouterr().out
     for _ in range(2):
         main(["dashboard", "--lake", lake.root, "--output", str(tmp_path / "panels")])
     for folder in (tmp_path / "panels", Path(lake.root, "gold")):
         files = sorted(folder.glob("daily_sales/*.parquet"))
-        assert [day.date() for file in files for day in pq.read_table(file)["day"].to_pylist()] == days
+        assert [
+            day.date() for file in files for day in pq.read_table(file)["day"].to_pylist()
+        ] == days
 
 
 def test_the_daily_load_takes_back_corrected_sales_once(lake, frame, tmp_path, monkeypatch):
@@ -154,7 +158,9 @@ def test_an_erased_client_is_left_in_no_file(lake, sources, frame, tmp_path):
     frame("client_id int", [(1,), (2,), (None,)]).write.parquet(str(tmp_path / "ids"))
     for _ in range(2):
         main(["erase", "--lake", lake.root, str(tmp_path / "ids")])
-    stored = str([pq.ParquetFile(file).read().to_pylist() for file in Path(lake.root).rglob("*.parquet")])
+    stored = str(
+        [pq.ParquetFile(file).read().to_pylist() for file in Path(lake.root).rglob("*.parquet")]
+    )
     assert not any(trace in stored for trace in ("Zoë", "Brénovie", "Lamp", "2,50"))
     assert rows_of(lake.gold("revenue_by_product").read()) == [("Rug", 5)]
     assert lake.quarantine(SALES).read().count() == 1

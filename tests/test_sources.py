@@ -121,7 +121,9 @@ def test_one_bad_value_in_any_file_keeps_a_column_as_text(spark, tmp_path):
 
 
 def test_inferred_json_keeps_rare_fields_and_broken_lines(spark, tmp_path):
-    (tmp_path / "a.json").write_text('{"n": 1}\n{"n": 2.5, "at": {"slot": 3, "tags": [1]}}\n{"n": 9, \n')
+    (tmp_path / "a.json").write_text(
+        '{"n": 1}\n{"n": 2.5, "at": {"slot": 3, "tags": [1]}}\n{"n": 9, \n'
+    )
     rows = read_jsonl(spark, str(tmp_path), keep_broken=True)
     assert rows_of(rows)[2] == (None, None, '{"n": 9, ')
     assert sorted_rows(describe_columns(rows).drop("n_null", "n_distinct")) == [

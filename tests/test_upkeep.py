@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assaylake.feeds import SALES
-from assaylake.feeds.clients import read_clients
+from assaylake.feeds.clients import CLIENT_ATTRIBUTES, read_clients
 from assaylake.feeds.sales import with_integer_ids
 from assaylake.plans.compaction import compact, describe_files
 from assaylake.plans.deliveries import FileLanding
@@ -132,7 +132,9 @@ def test_a_held_batch_survives_later_deliveries_and_is_released_once(lake, frame
     gate.admit(frame("sales_feed", [sale(3, JUNE)]))
 
     def report() -> list[tuple]:
-        return sorted_rows(gate.report().select("verdict", "n_published", "n_quarantined", "n_held"))
+        return sorted_rows(
+            gate.report().select("verdict", "n_published", "n_quarantined", "n_held")
+        )
 
     assert report() == [("hold", 0, 0, 3), ("pass", 1, 0, 0)]
     june_files = files_of(gate.silver, f"batch_date={JUNE}")
@@ -217,7 +219,7 @@ def test_a_merge_writes_only_what_it_changes(spark, lake, as_if_large):
     def rows(step: int, day: str):
         return spark.range(0, 100_000, step).selectExpr(
             *(f"id AS {name}" for name in ("transaction_id", "client_id", "line_id", "edit_id")),
-            *(f"'{day}' AS {name}" for name in ("sale_date", "product", "name", "country", "segment")),
+            *(f"'{day}' AS {name}" for name in ("sale_date", "product", *CLIENT_ATTRIBUTES)),
             *(f"TIMESTAMP '{day}' AS {name}" for name in ("received_at", "edited_at")),
             *("'1' AS price", "'1' AS quantity", "'update' AS op"),
         )
@@ -225,7 +227,9 @@ def test_a_merge_writes_only_what_it_changes(spark, lake, as_if_large):
     ledger, register = SalesLedger(lake), ClientRegister(lake)
     ledger.merge(SALES.valid(rows(1, MAY)), "may")
     register.load(rows(1, MAY))
-    assert rows_written(lake.root, lambda: ledger.merge(SALES.valid(rows(1000, JUNE)), "june")) == 100
+    assert rows_written(
+        lake.root, lambda: ledger.merge(SALES.valid(rows(1000, JUNE)), "june")
+    ) == 100
     assert rows_written(lake.root, lambda: register.merge(rows(1000, JUNE))) == 100
     for table, column in ((ledger, "product"), (register, "name")):
         assert sorted_rows(table.read().groupBy(column).count()) == [(MAY, 99_900), (JUNE, 100)]
@@ -234,7 +238,9 @@ def test_a_merge_writes_only_what_it_changes(spark, lake, as_if_large):
 def test_runs_are_compacted_once_they_outweigh_the_table(lake, frame, interrupted, monkeypatch):
     monkeypatch.setattr(keyed, "MIN_RUNS", 3)
     stored = lake.table("zone", "name", "key int, n int")
-    table = keyed.KeyedTable(stored, "key", lambda rows: rows.groupBy("key").agg(F.max("n").alias("n")))
+    table = keyed.KeyedTable(
+        stored, "key", lambda rows: rows.groupBy("key").agg(F.max("n").alias("n"))
+    )
     table.load(frame(stored.schema, [(1, 0), (2, 0)]))
     for n in (1, 2):
         table.merge(frame(stored.schema, [(1, n)]))
@@ -276,7 +282,9 @@ def test_totals_restate_past_days_and_ignore_repeated_runs(lake, frame):
         add(3, MAY)
 
 
-def test_compaction_keeps_every_row_even_when_it_is_cut_short(spark, lake, interrupted, as_if_large):
+def test_compaction_keeps_every_row_even_when_it_is_cut_short(
+    spark, lake, interrupted, as_if_large
+):
     table = lake.table("zone", "name", "day date, n int, load int", partition_by="load")
     day = "IF(id % 3 = 0, DATE '2026-05-09', DATE '2026-05-01' + nullif(int(id % 50), 7)) AS day"
     table.replace(spark.range(3000).selectExpr(day, "id % 2 AS n", "id % 20 AS load"))
