@@ -4,9 +4,8 @@
 2. Sets with so many shingles of their own that they can have no partner are put aside.
 3. The others are ordered by rarity. Similar sets must share a shingle of their prefixes. Sets that
    differ only in shingles of their own, like one template with many ids, are reduced to one too.
-4. Sets that meet in prefix lists are gathered into blocks of bounded size. Each block, and each
-   two blocks that meet in a list, form a tile, which one task joins by set-relation skipping.
-5. A tile returns link counts and a spanning forest, so no step lists the pairs of a group.
+4. What is left is joined tile by tile with set-relation skipping; see `set_tiles`.
+5. The tiles' spanning forests are connected into groups.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
 """
@@ -18,13 +17,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.llm.batches import as_lists, flat_lists, offsets_of, owners_of, text_chunks
+from assaylake.llm.batches import as_lists, offsets_of, owners_of, text_chunks
 from assaylake.llm.bloom import BloomFilter, bloom_filter
 from assaylake.llm.documents import IDENTITY, doc_id, identity, text, without
-from assaylake.llm.set_relations import BlockIndex, similar_sets
+from assaylake.llm.set_tiles import could_link, link_sets
 from assaylake.llm.words import WHITESPACE, Words
 from assaylake.operators.components import connected_components
 from assaylake.operators.joins import lookup_join
@@ -32,9 +31,6 @@ from assaylake.scratch import materialize
 
 BLOCK_SHINGLES = 200_000
 
-# What a set weighs in its block beyond its shingles, which bounds the number of tiny sets there.
-_SET_WEIGHT = 64
-
 
 def near_duplicates(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, block_shingles: int = BLOCK_SHINGLES
@@ -84,8 +80,8 @@ def _classify(docs: DataFrame, width: int, similarity: float, block_shingles: in
         "fingerprint", F.coalesce("first_twin", "set_id").alias("set_id"), "n_docs"
     )
     weights = materialize(merged.groupBy("set_id").agg(F.sum("n_docs").alias("n_docs")))
-    tiles = _tile_members(prefixes.join(twins, "set_id", "left_anti"), threshold, block_shingles)
-    linked = _join_tiles(sets.join(weights, "set_id"), tiles, threshold)
+    prefixes = prefixes.drop("shape").join(twins, "set_id", "left_anti")
+    linked = link_sets(sets, weights, prefixes, threshold, block_shingles)
     outcomes = materialize(
         weights.join(_group_sets(linked), "set_id", "left")
         .select(
@@ -140,11 +136,6 @@ def _shingle_sets(
     )
 
 
-def _could_link(n_shared: Column, total_size: Column, threshold: Fraction) -> Column:
-    """Whether two sets of this size together are similar if they share `n_shared` shingles."""
-    return n_shared * threshold.denominator >= (total_size - n_shared) * threshold.numerator
-
-
 def _sets_with_possible_partners(
     docs: DataFrame, distinct: DataFrame, width: int, threshold: Fraction
 ) -> DataFrame:
@@ -166,7 +157,7 @@ def _sets_with_possible_partners(
     rest = F.col("size") - F.coalesce(F.when(F.col("n_rows") == 1, F.col("n_own")), F.lit(0))
     undecided = materialize(
         distinct.join(own, "set_id", "left")
-        .where(_could_link(rest, F.col("size") + rest, threshold))
+        .where(could_link(rest, F.col("size") + rest, threshold))
         .select("set_id", "fingerprint")
     )
     among = bloom_filter(undecided.select(F.xxhash64("set_id")))
@@ -190,12 +181,12 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     one_set = Window.partitionBy("set_id")
     remaining = F.row_number().over(one_set.orderBy(F.desc("count"), "shingle")).cast("long")
     digest = (F.bit_xor(F.xxhash64(F.lit(seed), "shingle")).over(one_set) for seed in (1, 2))
-    links_twins = _could_link(F.count("*").over(one_set), 2 * F.col("size"), threshold)
+    links_twins = could_link(F.count("*").over(one_set), 2 * F.col("size"), threshold)
     shape = F.when(links_twins, F.array("size", *digest))
     return materialize(
         lookup_join(entries, shared, ["shingle"])
         .select("set_id", "size", "shingle", remaining.alias("remaining"), shape.alias("shape"))
-        .where(_could_link(F.col("remaining"), F.col("size") + F.col("remaining"), threshold))
+        .where(could_link(F.col("remaining"), F.col("size") + F.col("remaining"), threshold))
     )
 
 
@@ -207,70 +198,6 @@ def _twins(prefixes: DataFrame) -> DataFrame:
     return materialize(twins.where(F.col("set_id") != F.col("first_twin")))
 
 
-def _tile_members(prefixes: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
-    """Each `set_id` and its `block`, once for every tile (`left`, `right`) that needs it."""
-    lists = materialize(
-        prefixes.groupBy("shingle")
-        .agg(F.min("set_id").alias("first_set"), F.count("*").alias("n_sets"))
-        .where(F.col("n_sets") > 1)
-    )
-    entries = materialize(lookup_join(prefixes.drop("shape"), lists.drop("n_sets"), ["shingle"]))
-    # Related sets mostly see the same smallest id in their lists, which makes them a family.
-    families = materialize(
-        entries.groupBy("set_id", "size").agg(F.min("first_set").alias("family"))
-    )
-    n_blocks = F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / block_shingles).alias("n_blocks")
-    block = F.xxhash64("family", F.pmod(F.xxhash64("set_id"), "n_blocks"))
-    blocks = materialize(
-        lookup_join(families, families.groupBy("family").agg(n_blocks), ["family"]).select(
-            "set_id", block.alias("block")
-        )
-    )
-    postings = (
-        entries.join(blocks, "set_id")
-        .groupBy("shingle", "block")
-        .agg(F.min("size").alias("size"), F.max("remaining").alias("remaining"))
-    )
-    most_shared = F.least("a.remaining", "b.remaining")
-    tiles = (
-        postings.alias("a")
-        .join(postings.alias("b"), "shingle")
-        .where(F.col("a.block") < F.col("b.block"))
-        .where(_could_link(most_shared, F.col("a.size") + F.col("b.size"), threshold))
-        .select(F.col("a.block").alias("left"), F.col("b.block").alias("right"))
-        .union(blocks.select("block", "block"))
-        .distinct()
-    )
-    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    return sides.join(blocks, "block")
-
-
-def _join_tiles(sets: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per tile and linked `set_id`: its `n_links` to documents there and the `root` of its tree."""
-
-    def join_tile(tile: pa.Table) -> pa.Table:
-        ids, n_docs, block, left, right = (
-            tile[name].to_numpy() for name in ("set_id", "n_docs", "block", "left", "right")
-        )
-        index = BlockIndex(*flat_lists(tile["shingles"]))
-        is_target, roots, n_links = block == right, ids.copy(), np.zeros_like(ids)
-        for number, partners in similar_sets(index, block == left, threshold):
-            partners = partners[is_target[partners] & (partners != number)]
-            n_links[number] += n_docs[partners].sum()
-            if not is_target[number]:
-                n_links[partners] += n_docs[number]
-            joined = np.append(roots[partners], roots[number])
-            if joined.min() != joined.max():
-                roots[np.isin(roots, joined)] = joined.min()
-        return pa.table({"set_id": ids, "root": roots, "n_links": n_links}).filter(n_links > 0)
-
-    return materialize(
-        sets.join(members, "set_id")
-        .groupBy("left", "right")
-        .applyInArrow(join_tile, "set_id bigint, root bigint, n_links bigint")
-    )
-
-
 def _group_sets(linked: DataFrame) -> DataFrame:
     """The `component_id` and total `n_links` of each linked `set_id`."""
     totals = materialize(

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from assaylake.llm import jaccard
+from assaylake.llm import set_tiles
 from assaylake.llm.jaccard import drop_near_duplicates, near_duplicates
 from assaylake.llm.set_relations import BlockIndex, similar_sets
 from tests.comparing import in_order, sorted_rows
@@ -92,16 +92,20 @@ def test_groups_and_link_counts_hold_across_small_blocks(documents, as_if_large,
     assert sorted_rows(found) == in_order(wanted)
 
 
-def test_a_template_with_many_ids_reaches_no_tile(documents, monkeypatch):
-    template, join_tiles, tiled = prose(random.Random(4), 100), jaccard._join_tiles, []
+def test_large_groups_of_close_copies_reach_no_tile(documents, monkeypatch):
+    rng, join_tiles, tiled = random.Random(4), set_tiles._join_tiles, []
 
     def count_and_join(sets, members, threshold):
         tiled.append(members.count())
         return join_tiles(sets, members, threshold)
 
-    monkeypatch.setattr(jaccard, "_join_tiles", count_and_join)
-    found = near_duplicates(documents((i, f"{template} {i}") for i in range(3000)))
-    assert sorted_rows(found.drop("doc_id").distinct()) == [(97, 0, 2999)] and tiled == [0]
+    monkeypatch.setattr(set_tiles, "_join_tiles", count_and_join)
+    template, article = prose(rng, 20), prose(rng, 300)
+    texts = [
+        *(f"{template} {i}" for i in range(2000)), *(edited(rng, article, 2) for _ in range(3000))
+    ]
+    found = near_duplicates(documents(enumerate(texts))).select("component_id", "n_links")
+    assert sorted_rows(found.distinct()) == [(0, 1999), (2000, 2999)] and tiled == [0]
 
 
 def test_one_document_of_each_group_stays(documents):
