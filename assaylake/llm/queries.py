@@ -140,13 +140,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies, with a checksum in place of its ids.
-
-    The tokenizer's folder defaults to the environment variable TOKENIZER_DIR.
-    """
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' pieces with their ids. The tokenizer's folder defaults to $TOKENIZER_DIR."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = packing.cut_pieces(docs, tokenizer_file, END_ID).select(
+    return packing.cut_pieces(docs, tokenizer_file, END_ID)
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """Where each piece of each document lies, with a checksum in place of its ids."""
+    pieces = token_pieces(docs).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
     )
     return packing.place_pieces(pieces)

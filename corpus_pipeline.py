@@ -4,18 +4,25 @@ A stage takes the session, the documents that the stage before it kept, and the
 but the last return the columns that they were given, extra ones included. Null and empty texts
 pass every filter unless the model finds them toxic, a row without an id is never taken for a copy,
 repeated rows share their fate, and an empty table stays empty.
+
+Run as `corpus_pipeline.py DATA_DIR OUTPUT`, it writes the sequences themselves.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.llm.decontamination import drop_contaminated
 from assaylake.llm.jaccard import drop_near_duplicates
 from assaylake.llm.line_dedup import drop_repeated_lines
-from assaylake.llm.queries import packing_plan, train_toxicity
+from assaylake.llm.packing import assemble_sequences, place_pieces
+from assaylake.llm.queries import packing_plan, token_pieces, train_toxicity
 from assaylake.llm.tables import read_table
 from assaylake.llm.toxicity import drop_toxic
 from assaylake.scratch import materialize
+from assaylake.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +64,25 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`, storing each result as Parquet for the next."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str, pad_id: int = 0) -> None:
+    """Clean and pack as `run` does, and write the sequences' token ids to a new Parquet table."""
+    pieces = token_pieces(_apply(STAGES[:-1], spark, sf_dir))
+    assemble_sequences(place_pieces(pieces), pad_id).write.parquet(output)
+
+
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=write_sequences.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output")
+    arguments = parser.parse_args()
+    write_sequences(build_session(), arguments.data_dir, arguments.output)
