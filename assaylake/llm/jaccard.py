@@ -141,7 +141,7 @@ def _sets_with_possible_partners(
 ) -> DataFrame:
     """The whole `shingles` of the distinct sets that are not proven to stand alone.
 
-    The proof is more than a share of 1 - threshold of shingles that no other document has. Most
+    The proof is more than a share of 1 - threshold of shingles that only its copies have. Most
     sets find those in a small part of the hash range, so only that part is shuffled for all
     documents. A set that does not find them there goes on to the join, which loses nothing.
     """
@@ -149,14 +149,15 @@ def _sets_with_possible_partners(
         _shingle_sets(docs, width, share=1.5 * (1 - threshold))
         .select("doc_id", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.min("doc_id").alias("set_id"), F.count("*").alias("n_holders"))
-        .where(F.col("n_holders") == 1)
-        .groupBy("set_id")
+        .agg(F.min("doc_id").alias("set_id"), F.count("*").alias("n_docs"))
+        .groupBy("set_id", "n_docs")
         .agg(F.count("*").alias("n_own"))
     )
-    rest = F.col("size") - F.coalesce(F.when(F.col("n_rows") == 1, F.col("n_own")), F.lit(0))
+    # Under an id that was given out twice, the shingles counted may be those of another text.
+    n_own = F.when(F.col("n_rows") == F.col("n_docs"), F.col("n_own"))
+    rest = F.col("size") - F.coalesce(n_own, F.lit(0))
     undecided = materialize(
-        distinct.join(own, "set_id", "left")
+        distinct.join(own, ["set_id", "n_docs"], "left")
         .where(could_link(rest, F.col("size") + rest, threshold))
         .select("set_id", "fingerprint")
     )
@@ -185,6 +186,8 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     shape = F.when(links_twins, F.array("size", *digest))
     return materialize(
         lookup_join(entries, shared, ["shingle"])
+        # Dealt out here, so that the inputs of the digest are computed after the shuffle.
+        .repartition("set_id")
         .select("set_id", "size", "shingle", remaining.alias("remaining"), shape.alias("shape"))
         .where(could_link(F.col("remaining"), F.col("size") + F.col("remaining"), threshold))
     )
