@@ -17,6 +17,8 @@ def text_chunks(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into chunks of about `n_bytes` of `text`, to bound memory."""
     for batch in batches:
+        # Workers are reused, and Arrow would keep the peak memory of their earlier tasks.
+        pa.default_memory_pool().release_unused()
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         chunk = np.cumsum(sizes + ROW_BYTES, dtype=np.int64) // n_bytes
         starts = np.flatnonzero(np.diff(chunk, prepend=-1))
