@@ -1,13 +1,17 @@
 """Scoring texts with a class-based bigram model (Brown et al., 1992).
 
 P(word | previous word) = P(class | previous class) * P(word | class). Both factors are smoothed,
-so every text has a finite perplexity. The most frequent words are clustered one by one. All
-others, unseen ones too, are clustered in pools by their ending, since a rare word's own
-neighbours say too little. Every word keeps its own count, in a table that stays distributed.
+so every text has a finite perplexity. Each word's count and class are in a table that stays
+distributed, however large the vocabulary grows.
+
+The classes are seeded by clustering the most frequent words one by one and all others in pools by
+their ending. Then every pooled word moves to the class that suits it best. Only unseen words and
+those too rare for their neighbours to say anything keep the class of their pool.
 
 Words are split at ASCII white space, with A-Z lower-cased, and told apart by 64-bit hashes.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -15,12 +19,20 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.llm.batches import as_lists, owners_of, tally, text_chunks
+from assaylake.llm.bloom import bloom_filter
 from assaylake.llm.documents import doc_id, text
-from assaylake.llm.word_classes import BOUNDARY, cluster_words
+from assaylake.llm.word_classes import (
+    BOUNDARY,
+    Clustering,
+    class_likelihood,
+    cluster_words,
+    context_cells,
+    exchange_all,
+)
 from assaylake.llm.words import WHITESPACE, Words
 from assaylake.operators.joins import lookup_join
 from assaylake.scratch import materialize
@@ -29,6 +41,7 @@ ENDING_BYTES = 3
 N_POOLS = 4096
 
 _END_HASH = 0
+_RARE = "rare array<struct<position: int, word: bigint, pooled: int, previous: int, next: int>>"
 
 
 def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,61 +55,67 @@ def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The frequent words that every task holds: their `hashes`, `counts` and clustering `units`.
+    """The frequent words that every task holds: their `hashes`, `counts` and `labels`.
 
-    A unit is the boundary, a pool, or a number above the pools for a word that stands for itself.
+    Any other word gets one of the `pool_labels`. A label is a class or, while the classes are
+    seeded, a unit: the boundary, a pool, or a number above the pools for a seed word.
     """
 
     hashes: np.ndarray
     counts: np.ndarray
-    units: np.ndarray
+    labels: np.ndarray
+    pool_labels: np.ndarray
 
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.hashes)
 
     def look_up(self, hashes: np.ndarray, pools: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's unit, and its count or 0 if it is not in the lexicon."""
+        """Each token's label, and its count or 0 if it is not in the lexicon."""
         found = self._index.get_indexer(hashes)
-        units = np.where(found < 0, pools, np.append(self.units, 0)[found])
-        return units.astype(np.int32), np.append(self.counts, 0)[found]
+        labels = np.where(found < 0, self.pool_labels[pools], np.append(self.labels, 0)[found])
+        return labels.astype(np.int32), np.append(self.counts, 0)[found]
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. `vocabulary` has the count `n` of each of its `n_types` hashed `word`s.
+    """A trained model. `vocabulary` has the count `n` and `word_class` of `n_types` hashed `word`s.
 
-    `classes` maps units to classes and `transitions` holds P(class | previous class). A word seen
-    n times has P(word | class) = (n + 1) / `class_mass`, which leaves one share for the unseen.
+    `transitions` holds P(class | previous class). A word seen n times has
+    P(word | class) = (n + 1) / `class_mass`, which leaves one share for the unseen.
     """
 
     vocabulary: DataFrame
     n_tokens: int
     n_types: int
     lexicon: Lexicon
-    classes: np.ndarray
     transitions: np.ndarray
     class_mass: np.ndarray
 
     def classes_of(self, sentence: str) -> list[int]:
-        """The class of each word of a text."""
+        """The class of each word of one text, for inspecting the model."""
         hashes, pools, _ = tokenize(pa.array([sentence]))
-        return self.classes[self.lexicon.look_up(hashes, pools)[0][:-1]].tolist()
+        asked = self.vocabulary.sparkSession.createDataFrame(pa.table({"word": hashes}))
+        entries = self.vocabulary.join(asked, "word", "left_semi")
+        known = dict(entries.select("word", "word_class").collect())
+        return list(map(known.get, hashes[:-1].tolist(), self.lexicon.pool_labels[pools].tolist()))
 
 
 def train(
     docs: DataFrame,
     n_classes: int = 32,
     n_passes: int = 10,
-    n_own_units: int = 2048,
+    n_seed_words: int = 2048,
     min_own_count: int = 20,
     lexicon_size: int = 1 << 18,
 ) -> ClassModel:
     """Learn a model from all words of all rows. A null text is just its end token.
 
-    Up to `n_own_units` words that occur `min_own_count` times are clustered on their own.
-    `lexicon_size` bounds the counts that tasks get in memory; the rest are joined in, with equal
-    results. Repeated rows count each time. An empty table gives a model that knows no word.
+    Every word that occurs `min_own_count` times is classed by its own neighbours: the first
+    `n_seed_words` in `n_passes` passes, and all others in a last one, which is taken back if it
+    does not raise the likelihood. `lexicon_size` bounds the words that tasks get in memory; the
+    rest are joined in, with equal results. Repeated rows count each time. An empty table gives a
+    model that knows no word.
     """
     if n_classes < 2:
         raise ValueError("a model needs a class for the end token and at least one for words")
@@ -107,35 +126,38 @@ def train(
             hashes, pools, _ = tokenize(chunk["text"])
             yield pa.record_batch({"word": hashes, "pool": pools})
 
-    vocabulary = materialize(_count(texts, tokens, "word bigint, pool int"))
-    frequent = _most_frequent(vocabulary, max(lexicon_size, n_own_units))
-    hashes, pools, counts = (frequent[name].to_numpy() for name in ("word", "pool", "n"))
-    own = np.flatnonzero((counts >= min_own_count) & (pools != BOUNDARY))[:n_own_units]
-    units, n_units = pools.copy(), 1 + N_POOLS + len(own)
-    units[own] = np.arange(1 + N_POOLS, n_units)
-    lexicon = Lexicon(hashes, counts, units)
-
-    def bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            following, _ = lexicon.look_up(*tokenize(chunk["text"])[:2])
-            yield pa.record_batch({"left": np.roll(following, 1), "right": following})
-
-    counted = _count(texts, bigrams, "left int, right int")
-    clustering = cluster_words(counted, n_units, n_classes, n_passes)
-
-    unit_mass = np.zeros(n_units)
-    for pool, mass in vocabulary.groupBy("pool").agg(F.sum(F.col("n") + 1)).collect():
-        unit_mass[pool] = mass
-    np.subtract.at(unit_mass, pools[own], counts[own] + 1)
-    unit_mass[units[own]] = counts[own] + 1
-    class_mass = np.bincount(clustering.classes, unit_mass, n_classes) + 1
-    class_mass[BOUNDARY] = max(unit_mass[BOUNDARY], 1)
-
-    n_types, n_tokens = vocabulary.agg(F.count("*"), F.sum("n")).first()
-    transitions = _smooth(clustering.transitions())
-    return ClassModel(
-        vocabulary, n_tokens or 0, n_types, lexicon, clustering.classes, transitions, class_mass
+    counted = materialize(_count(texts, tokens, "word bigint, pool int"))
+    can_move = (F.col("n") >= min_own_count) & (F.col("pool") != BOUNDARY)
+    units, seeded = _seed_classes(texts, counted.where(can_move), n_seed_words, n_classes, n_passes)
+    pool_classes = seeded.classes[units.pool_labels]
+    seed_classes = docs.sparkSession.createDataFrame(
+        pa.table({"word": units.hashes, "seeded": seeded.classes[units.labels].astype(np.int32)})
+    )
+    start = counted.join(F.broadcast(seed_classes), "word", "left").withColumn(
+        "word_class", F.coalesce("seeded", _constant(pool_classes, "int")[F.col("pool")])
     )
+    movable = start.where(can_move & F.col("seeded").isNull())
+    moves = exchange_all(movable, _contexts(texts, movable, units, seeded), seeded.transitions())
+
+    def stored(words: DataFrame, word_class: Column) -> tuple[DataFrame, Lexicon]:
+        table = materialize(words.select("word", "n", word_class.alias("word_class")))
+        frequent = (column.to_numpy() for column in _most_frequent(table, lexicon_size).columns)
+        return table, Lexicon(*frequent, pool_classes)
+
+    moved = start.join(moves, "word", "left")
+    vocabulary, lexicon = stored(moved, F.coalesce("best_class", "word_class"))
+    transitions = _count_transitions(texts, vocabulary, lexicon, n_classes)
+    if class_likelihood(transitions) < seeded.likelihood():
+        vocabulary, lexicon = stored(start, F.col("word_class"))
+        transitions = seeded.transitions()
+
+    n_types, n_tokens = np.zeros((2, n_classes), np.int64)
+    for number, *sizes in vocabulary.groupBy("word_class").agg(F.count("*"), F.sum("n")).collect():
+        n_types[number], n_tokens[number] = sizes
+    class_mass = n_tokens + n_types + 1
+    class_mass[BOUNDARY] = n_tokens[BOUNDARY] + 1
+    totals = int(n_tokens.sum()), int(n_types.sum())
+    return ClassModel(vocabulary, *totals, lexicon, _smooth(transitions), class_mass)
 
 
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -145,41 +167,47 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     of an add-one unigram model. A null or empty text is the end token alone. Each row is scored by
     its own text, also where its id is null or repeated.
     """
-    lexicon, classes = model.lexicon, model.classes
-    log_steps = np.log10(model.transitions / model.class_mass)
+    lexicon, n_classes = model.lexicon, len(model.transitions)
+    log_steps = np.log10(model.transitions / model.class_mass).ravel()
 
     def score_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             hashes, pools, n_tokens = tokenize(chunk["text"])
-            units, counts = lexicon.look_up(hashes, pools)
-            rows, path, is_rare = owners_of(n_tokens), classes[units], counts == 0
+            path, counts = lexicon.look_up(hashes, pools)
+            rows, is_rare = owners_of(n_tokens), counts == 0
+            steps, is_settled, rare = _steps(hashes, path, is_rare, n_classes)
             n_rare = np.bincount(rows[is_rare], minlength=chunk.num_rows)
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
                     "n_tokens": n_tokens,
-                    "steps": np.bincount(rows, log_steps[np.roll(path, 1), path]),
+                    "steps": np.bincount(rows, log_steps[steps] * is_settled),
                     "counts": np.bincount(rows, np.log10(counts + 1)),
                     "n_frequent": n_tokens - n_rare,
-                    "rare": as_lists(hashes[is_rare], n_rare),
+                    "rare": as_lists(rare, n_rare),
                 }
             )
 
     sums = "n_tokens bigint, steps double, counts double, n_frequent bigint"
     partial = materialize(
         docs.select(doc_id(), text())
-        .mapInArrow(score_in_memory, f"doc_id bigint, {sums}, rare array<bigint>")
+        .mapInArrow(score_in_memory, f"doc_id bigint, {sums}, {_RARE}")
         .withColumn("row", F.monotonically_increasing_id())
     )
-    rare_words = partial.select("row", F.explode("rare").alias("word"))
+    logs = _constant(log_steps, "double")
+    both_steps = logs[F.col("step")] + F.coalesce(logs[F.col("next_step")], F.lit(0.0))
     rare = (
-        lookup_join(rare_words, model.vocabulary, ["word"])
+        _rare_steps(partial, model.vocabulary, n_classes)
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_counts"))
+        .agg(
+            F.count("n").alias("n_rare"),
+            F.sum(F.log10(F.col("n") + 1)).alias("rare_counts"),
+            F.sum(both_steps).alias("rare_steps"),
+        )
     )
     log_counts = F.col("counts") + F.coalesce("rare_counts", F.lit(0.0))
     log_total = float(np.log10(model.n_tokens + model.n_types + 1))
-    score = log_counts + F.col("steps")
+    score = log_counts + F.col("steps") + F.coalesce("rare_steps", F.lit(0.0))
     return partial.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
@@ -190,6 +218,106 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
+def _seed_classes(
+    texts: DataFrame, words: DataFrame, n_seed_words: int, n_classes: int, n_passes: int
+) -> tuple[Lexicon, Clustering]:
+    """The units of the pools and of the most frequent `words`, and the clustering of those."""
+    seeds = _most_frequent(words, n_seed_words)
+    pools, own = np.split(np.arange(1 + N_POOLS + seeds.num_rows), [1 + N_POOLS])
+    units = Lexicon(seeds["word"].to_numpy(), seeds["n"].to_numpy(), own, pools)
+
+    def bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            following, _ = units.look_up(*tokenize(chunk["text"])[:2])
+            yield pa.record_batch({"left": np.roll(following, 1), "right": following})
+
+    counted = _count(texts, bigrams, "left int, right int")
+    return units, cluster_words(counted, len(pools) + len(own), n_classes, n_passes)
+
+
+def _contexts(texts: DataFrame, words: DataFrame, units: Lexicon, seeded: Clustering) -> DataFrame:
+    """The counts of the seeded classes around all of the `words`, and around a few others."""
+    wanted = bloom_filter(words.select("word"))
+    classes, n_classes = seeded.classes, seeded.before.shape[1]
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            hashes, pools, _ = tokenize(chunk["text"])
+            path, found = classes[units.look_up(hashes, pools)[0]], wanted.find(hashes)
+            yield context_cells(hashes, path, found[pools[found] != BOUNDARY], n_classes)
+
+    return _count(texts, cells, "word bigint, cell int")
+
+
+def _count_transitions(
+    texts: DataFrame, vocabulary: DataFrame, lexicon: Lexicon, n_classes: int
+) -> np.ndarray:
+    """How often each class of the `vocabulary` is followed by each class in all texts."""
+
+    def count_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            hashes, pools, _ = tokenize(chunk["text"])
+            path, counts = lexicon.look_up(hashes, pools)
+            steps, is_settled, rare = _steps(hashes, path, counts == 0, n_classes)
+            settled = np.bincount(steps[is_settled])
+            yield pa.record_batch(
+                {"settled": as_lists(settled, [len(settled)]), "rare": as_lists(rare, [len(rare)])}
+            )
+
+    chunks = materialize(
+        texts.mapInArrow(count_in_memory, f"settled array<bigint>, {_RARE}").withColumn(
+            "row", F.monotonically_increasing_id()
+        )
+    )
+    steps = F.explode(F.array_compact(F.array("step", "next_step")))
+    counted = chunks.select(F.posexplode("settled").alias("step", "n")).union(
+        _rare_steps(chunks, vocabulary, n_classes).select(steps, F.lit(1))
+    )
+    transitions = np.zeros((n_classes, n_classes))
+    for step, count in counted.groupBy("step").sum("n").collect():
+        transitions.flat[step] = count
+    return transitions
+
+
+def _steps(
+    hashes: np.ndarray, path: np.ndarray, is_rare: np.ndarray, n_classes: int
+) -> tuple[np.ndarray, np.ndarray, pa.StructArray]:
+    """The step into each token's class, whether the lexicon settles it, and the rare tokens.
+
+    A step numbers a pair of classes. A rare token carries the classes of its neighbours in the
+    text, except of those that are rare too.
+    """
+    previous, is_end = np.roll(path, 1), path == BOUNDARY
+    follows_rare, at = np.roll(is_rare & ~is_end, 1), np.flatnonzero(is_rare)
+    rare = {
+        "position": at.astype(np.int32),
+        "word": hashes[at],
+        "pooled": path[at],
+        "previous": pa.array(previous[at], mask=follows_rare[at]),
+        "next": pa.array(np.roll(path, -1)[at], mask=(np.roll(is_rare, -1) | is_end)[at]),
+    }
+    is_settled = ~(is_rare | follows_rare)
+    return previous * n_classes + path, is_settled, pa.record_batch(rare).to_struct_array()
+
+
+def _rare_steps(rows: DataFrame, vocabulary: DataFrame, n_classes: int) -> DataFrame:
+    """Per `rare` token of a `row`: any count `n`, its `step`, and any `next_step` that it owns."""
+    word_class = F.coalesce("word_class", "pooled")
+    in_order = Window.partitionBy("row").orderBy("position")
+    previous = F.coalesce("previous", F.lag(word_class).over(in_order))
+    return lookup_join(rows.select("row", F.inline("rare")), vocabulary, ["word"], "left").select(
+        "row",
+        "n",
+        (previous * n_classes + word_class).alias("step"),
+        (word_class * n_classes + F.col("next")).alias("next_step"),
+    )
+
+
+def _constant(values: np.ndarray, element_type: str) -> Column:
+    """A small array as one literal in the plan."""
+    return F.from_json(F.lit(json.dumps(values.tolist())), f"array<{element_type}>")
+
+
 def _count(texts: DataFrame, extract, columns: str) -> DataFrame:
     """How often, as `n`, `extract` finds each of its rows in all texts."""
     partial = texts.mapInArrow(lambda batches: tally(extract(batches)), f"{columns}, n bigint")

@@ -3,6 +3,9 @@
 Spark holds the bigram counts and reduces them, once per pass, to each word's counts of classes
 before and after it. Those suffice to rate every move of a word. As in Uszkoreit and Brants
 (ACL 2008), a pass moves a share of the words at once.
+
+`cluster_words` shapes the classes in many cheap passes over a small set of words. In
+`exchange_all`, the executors then rate the moves of any number of words against those classes.
 """
 
 from collections.abc import Iterator
@@ -37,31 +40,23 @@ class Clustering:
         return counts
 
     def likelihood(self) -> float:
-        """The part of the corpus's log-likelihood that depends on the classes."""
-        counts = self.transitions()
-        return _x_log_x(counts).sum() - 2 * _x_log_x(counts.sum(axis=1)).sum()
+        """The `class_likelihood` of this clustering."""
+        return class_likelihood(self.transitions())
 
     def exchange(self, words: np.ndarray) -> np.ndarray:
         """The classes after each of `words` has moved to where it alone would gain most."""
         transitions, classes = self.transitions(), self.classes.copy()
         for word in words:
-            before, after, repeats = self.before[word], self.after[word], self.repeats[word]
-            rest, own = transitions.copy(), classes[word]
-            rest[own] -= before
-            rest[:, own] -= after
-            rest[own, own] -= repeats
-            size, sizes = before.sum() + repeats, transitions.sum(axis=1)
-            sizes[own] -= size
-            base, within = _x_log_x(rest), rest.diagonal()
-            rows, columns = _x_log_x(rest + before) - base, _x_log_x(rest.T + after) - base.T
-            gains = (rows + columns).sum(axis=1) - (rows + columns).diagonal()
-            gains += _x_log_x(within + before + after + repeats) - base.diagonal()
-            gains -= 2 * (_x_log_x(sizes + size) - _x_log_x(sizes))
-            gains[BOUNDARY] = -np.inf
-            classes[word] = gains.argmax()
+            context = self.before[word], self.after[word], self.repeats[word]
+            classes[word] = _best_class(transitions, classes[word], *context)
         return classes
 
 
+def class_likelihood(transitions: np.ndarray) -> float:
+    """The part of a corpus's log-likelihood that depends on its counts of class transitions."""
+    return _x_log_x(transitions).sum() - 2 * _x_log_x(transitions.sum(axis=1)).sum()
+
+
 def cluster_words(bigrams: DataFrame, n_words: int, n_classes: int, n_passes: int) -> Clustering:
     """Cluster the words 0 to `n_words` - 1 by the counts `n` of their bigrams (`left`, `right`).
 
@@ -91,6 +86,63 @@ def cluster_words(bigrams: DataFrame, n_words: int, n_classes: int, n_passes: in
     return best
 
 
+def context_cells(
+    words: np.ndarray, classes: np.ndarray, wanted: np.ndarray, n_classes: int
+) -> pa.RecordBatch:
+    """A `word` and `cell` for both neighbours of the `wanted` tokens, none of which is the last.
+
+    Cells number the class that follows, then the class that precedes, and last the word itself,
+    which is noted at the first of the two only.
+    """
+    is_repeated = words[wanted + 1] == words[wanted]
+    following = np.where(is_repeated, 2 * n_classes, classes[wanted + 1])
+    fresh = wanted[words[wanted - 1] != words[wanted]]
+    cells = np.append(following, n_classes + classes[fresh - 1]).astype(np.int32)
+    return pa.record_batch({"word": words[np.append(wanted, fresh)], "cell": cells})
+
+
+def exchange_all(words: DataFrame, contexts: DataFrame, transitions: np.ndarray) -> DataFrame:
+    """The `best_class` of each `word` that has a `word_class` and counts `n` of `context_cells`."""
+    n_classes = len(transitions)
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells, lengths = flat_lists(batch["cells"])
+            counts = np.zeros((batch.num_rows, 2 * n_classes + 1))
+            counts[owners_of(lengths), cells] = flat_lists(batch["counts"])[0]
+            best = [
+                _best_class(transitions, own, row[:n_classes], row[n_classes:-1], row[-1])
+                for own, row in zip(batch["word_class"].to_pylist(), counts, strict=True)
+            ]
+            yield batch.select(["word"]).append_column("best_class", pa.array(best, pa.int32()))
+
+    return (
+        contexts.groupBy("word")
+        .agg(F.collect_list("cell").alias("cells"), F.collect_list("n").alias("counts"))
+        .join(words.select("word", "word_class"), "word")
+        .mapInArrow(rate, "word bigint, best_class int")
+    )
+
+
+def _best_class(
+    transitions: np.ndarray, own: int, before: np.ndarray, after: np.ndarray, repeats: float
+) -> int:
+    """The class in which a word of class `own` gives the highest likelihood, if no other moves."""
+    rest = transitions.copy()
+    rest[own] -= before
+    rest[:, own] -= after
+    rest[own, own] -= repeats
+    size, sizes = before.sum() + repeats, transitions.sum(axis=1)
+    sizes[own] -= size
+    base, within = _x_log_x(rest), rest.diagonal()
+    changes = _x_log_x(rest + before) - base + _x_log_x(rest.T + after) - base.T
+    gains = changes.sum(axis=1) - changes.diagonal()
+    gains += _x_log_x(within + before + after + repeats) - base.diagonal()
+    gains -= 2 * (_x_log_x(sizes + size) - _x_log_x(sizes))
+    gains[BOUNDARY] = -np.inf
+    return int(gains.argmax())
+
+
 def _count_contexts(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> Clustering:
     """Sum each word's neighbours by class. A last column counts the word beside itself."""
     width = n_classes + 1

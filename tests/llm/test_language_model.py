@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from assaylake.llm import language_model
-from assaylake.llm.word_classes import BOUNDARY, Clustering
+from assaylake.llm.word_classes import BOUNDARY, Clustering, context_cells
 from tests.comparing import in_order, sorted_rows
 from tests.llm.texts import ODD_TEXTS, prose, words_of
 
@@ -31,7 +31,7 @@ def training_texts() -> list:
 @pytest.fixture(scope="module")
 def model(documents, training_texts):
     docs = documents(enumerate(training_texts))
-    return language_model.train(docs, n_classes=5, n_passes=16, n_own_units=12, lexicon_size=12)
+    return language_model.train(docs, n_classes=5, n_passes=16, n_seed_words=12, lexicon_size=12)
 
 
 def test_words_of_one_kind_share_a_class(model):
@@ -39,6 +39,36 @@ def test_words_of_one_kind_share_a_class(model):
     assert list(map(len, classes)) == [1, 1, 1] and len(set.union(*classes)) == 3
 
 
+@pytest.mark.parametrize("lexicon_size", [0, 25, 1000])
+def test_words_beyond_the_seeds_are_classed_by_their_own_neighbours(documents, lexicon_size):
+    # All of these end alike, so their pool cannot tell their kinds apart.
+    others = [[f"{kind[0]}{number}ish" for number in range(10)] for kind in KINDS]
+    kinds, rng = list(zip(KINDS, others, strict=True)), random.Random(17)
+    texts = [
+        " ".join(rng.choice(kind[rng.random() < 0.15]) for kind in kinds * 10) for _ in range(300)
+    ]
+    texts += [None, "the0ish the0ish the0ish seldom"]
+    model = language_model.train(
+        documents(enumerate(texts)), 5, n_passes=16, n_seed_words=10, lexicon_size=lexicon_size
+    )
+    words = sorted({word for text in texts for word in words_of(text)})
+    classes = dict(zip(words, model.classes_of(" ".join(words)), strict=True))
+    found = [{classes[word] for word in kind} for kind in others]
+    assert len(set.union(*found)) == sum(map(len, found))
+
+    counts = np.zeros((5, 5))
+    for text in texts:
+        for step in pairwise([BOUNDARY, *map(classes.get, words_of(text)), BOUNDARY]):
+            counts[step] += 1
+    assert model.transitions == pytest.approx(language_model._smooth(counts))
+
+
+def test_a_word_beside_itself_is_noted_once():
+    words, classes = np.array([7, 7, 8, 0]), np.array([1, 1, 2, BOUNDARY])
+    cells = context_cells(words, classes, np.array([0, 1]), n_classes=3)
+    assert cells.to_pydict() == {"word": [7, 7, 7], "cell": [6, 2, 3 + BOUNDARY]}
+
+
 def test_the_probabilities_of_the_next_token_sum_to_one(model, training_texts):
     counts = Counter(word for text in training_texts for word in words_of(text))
     mass = np.bincount(model.classes_of(" ".join(counts)), [n + 1 for n in counts.values()], 5) + 1
