@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from assaylake.feeds import SALES
 from assaylake.feeds.sales import CSV_COLUMNS
 from assaylake.functions.figures import REVENUE_TYPE, money_sum
+from assaylake.operators.ranking import last_per_key
 from assaylake.plans.lake import Lake
 from assaylake.plans.silver import batch_list, store_rejects
 from assaylake.plans.upserts import SalesLedger
@@ -16,6 +17,7 @@ from assaylake.scratch import materialize
 from assaylake.session import run_together
 from assaylake.sources.csv_records import read_records
 from assaylake.sources.files import LINES_SCHEMA, read_lines, read_whole_files
+from assaylake.sources.keyed import KeyedTable
 
 # The gold tables that sales feed, and the column that each is grouped by.
 GOLD_KEYS = {
@@ -23,6 +25,7 @@ GOLD_KEYS = {
     "revenue_by_country": "country string",
     "daily_sales": "day timestamp",
 }
+_BY_COUNTRY = "revenue_by_country"
 _TOTALS = f"revenue {REVENUE_TYPE}, n_sales bigint"
 
 # A run names its files to the reader, so a larger backlog is worked off in several runs.
@@ -34,8 +37,9 @@ class DailyLoad:
 
     Of the valid sales with one transaction id, the last by day, file name and place in the file
     counts. A run stores what it adds to and takes from each gold row, and gold is the sum of those
-    movements, so no run aggregates earlier sales again. A sale counts under the country that the
-    lake's silver clients give, so these must not move between runs. A file is known by its path.
+    movements, so no run aggregates earlier sales again. Countries are summed from a running total
+    per client instead, so all sales of a client who has moved, or has only now become known, count
+    under the country that the lake's silver clients give today. A file is known by its path.
     """
 
     def __init__(self, lake: Lake):
@@ -51,19 +55,45 @@ class DailyLoad:
         self._movements = {
             name: lake.table("state", f"{name}_movements", f"{key}, {_TOTALS}, run int", "run")
             for name, key in GOLD_KEYS.items()
+            if name != _BY_COUNTRY
         }
+        per_client = f"client_id bigint, {_TOTALS}, as_of int"
+        self._changed_clients = lake.table("state", "changed_client_totals", per_client)
+        self._client_totals = KeyedTable(
+            lake.table("state", "client_totals", per_client),
+            "client_id",
+            partial(last_per_key, keys=["client_id"], order=["as_of"]),
+        )
         self._steps = lake.journal("sales_deliveries")
 
     def run(self, source: str) -> None:
         """Finish a run that was cut short, then load the files that no run has seen."""
-        run = self.manifest.read_or_empty().agg(F.max("run")).first()[0] or 0
-        if run and f"{run}-done" not in self._steps:
-            self._carry_to_gold(run)
+        run = self.finish_last_run()
         while files := self._new_files(source):
             run += 1
             self._land(files, run)
             self._carry_to_gold(run)
 
+    def finish_last_run(self) -> int:
+        """Complete the last run if it was cut short, and return its number; 0 before the first."""
+        run = self.manifest.read_or_empty().agg(F.max("run")).first()[0] or 0
+        if run and f"{run}-done" not in self._steps:
+            self._carry_to_gold(run)
+        return run
+
+    def rebuild_gold(self) -> None:
+        """Total the whole ledger anew, after something other than a run has changed it."""
+        run = self.finish_last_run()
+        sales = self.ledger.read().unionByName(
+            self.ledger.unidentified.read_or_empty(), allowMissingColumns=True
+        )
+        signed = materialize(_signed(sales.withColumn("sign", F.lit(1))))
+        for name, table in self._movements.items():
+            table.replace(_sum_by(signed, _key_of(name)).withColumn("run", F.lit(run)))
+        self._client_totals.load(_sum_by(signed, "client_id").withColumn("as_of", F.lit(run)))
+        self._changed_clients.clear()
+        run_together(self.lake.spark, [partial(self._restate, name) for name in self.gold])
+
     def _new_files(self, source: str) -> list[str]:
         listed = read_whole_files(self.lake.spark, source).select("file_name").toDF("source_file")
         new = listed.join(self.manifest.read_or_empty(), "source_file", "left_anti")
@@ -88,34 +118,45 @@ class DailyLoad:
         self.lake.current_batches(SALES).append(batch_list(spark, [batch_id]))
         # Movements compare with the ledger as it was, so they are never redone after the merge.
         if f"{run}-moved" not in self._steps:
-            totals = self._totals(materialize(self.ledger.movements(sales)))
-            stores = (partial(self._movements[n].replace_partition, run, totals[n]) for n in totals)
-            run_together(spark, list(stores))
+            self._store_movements(materialize(_signed(self.ledger.movements(sales))), run)
             self._steps.add(f"{run}-moved")
+        self._client_totals.merge(self._changed_clients.read())
         restatements = (partial(self._restate, name) for name in self.gold)
         run_together(spark, [partial(self.ledger.merge, sales, batch_id), *restatements])
         self._steps.add(f"{run}-done")
 
-    def _totals(self, moved: DataFrame) -> dict[str, DataFrame]:
-        signed = moved.withColumns(
-            {
-                "revenue": F.col("total") * F.col("sign").cast("tinyint"),
-                "n_sales": F.col("sign"),
-                "day": F.date_trunc("day", "sale_date"),
-            }
+    def _store_movements(self, signed: DataFrame, run: int) -> None:
+        moved = _sum_by(signed, "client_id")
+        before = self._client_totals.read().join(moved, "client_id", "left_semi").drop("as_of")
+        after = _sum_by(moved.unionByName(before), "client_id").withColumn("as_of", F.lit(run))
+        stores = (
+            partial(table.replace_partition, run, _sum_by(signed, _key_of(name)))
+            for name, table in self._movements.items()
         )
-        clients = self.lake.silver_clients().read()
-        by_client = _sum_by(signed, "client_id").join(clients, "client_id")
-        return {
-            "revenue_by_product": _sum_by(signed, "product"),
-            "revenue_by_country": _sum_by(by_client, "country"),
-            "daily_sales": _sum_by(signed, "day"),
-        }
+        run_together(self.lake.spark, [partial(self._changed_clients.replace, after), *stores])
 
     def _restate(self, name: str) -> None:
-        movements = self._movements[name].read()
-        key = movements.columns[0]
-        self.gold[name].replace(_sum_by(movements, key).where(F.col("n_sales") > 0).orderBy(key))
+        if name == _BY_COUNTRY:
+            parts = self._client_totals.read().join(self.lake.silver_clients().read(), "client_id")
+        else:
+            parts = self._movements[name].read()
+        key = _key_of(name)
+        self.gold[name].replace(_sum_by(parts, key).where(F.col("n_sales") > 0).orderBy(key))
+
+
+def _key_of(name: str) -> str:
+    return GOLD_KEYS[name].split()[0]
+
+
+def _signed(sales: DataFrame) -> DataFrame:
+    """What each sale adds to the totals, or takes from them if its `sign` is -1."""
+    return sales.select(
+        "product",
+        "client_id",
+        F.date_trunc("day", "sale_date").alias("day"),
+        (F.col("total") * F.col("sign").cast("tinyint")).alias("revenue"),
+        F.col("sign").alias("n_sales"),
+    )
 
 
 def _sum_by(rows: DataFrame, key: str) -> DataFrame:

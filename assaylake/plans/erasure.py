@@ -12,12 +12,16 @@ from assaylake.feeds.sales import CSV_COLUMNS
 from assaylake.functions.parsing import parse_integer
 from assaylake.operators.joins import lookup_join
 from assaylake.operators.ranking import last_per_key
+from assaylake.plans.daily import DailyLoad
 from assaylake.plans.gate import QualityGate
 from assaylake.plans.gold import refresh_gold
 from assaylake.plans.lake import Lake
+from assaylake.plans.upserts import ClientRegister
 from assaylake.scratch import materialize
 from assaylake.session import run_together
+from assaylake.sources import filesystem
 from assaylake.sources.csv_records import read_records
+from assaylake.sources.keyed import KeyedTable
 from assaylake.sources.parquet import ParquetTable
 
 # Given a table's rows and left_semi or left_anti, returns those that go or those that stay.
@@ -34,8 +38,14 @@ def erase_clients(lake: Lake, clients: DataFrame) -> None:
     """Remove each `client_id` from bronze, silver, quarantine and held batches, and restate gold.
 
     Tables and batches that hold none of them are not written, and an erasure that is cut short is
-    completed by running it again. The tables of the incremental and streaming jobs are not covered.
+    completed by running it again. The daily load, the sales ledger and the client register are
+    covered too: a transaction goes if its last correction names such a client, and the register
+    keeps its empty markers of deleted clients. The tables of the streaming jobs are not covered.
     """
+    if not filesystem.exists(lake.spark, lake.root):
+        raise FileNotFoundError(f"there is no lake at {lake.root}")
+    daily = DailyLoad(lake)
+    is_loaded_daily = daily.finish_last_run() > 0
     erased = materialize(clients.select(_client_of(clients).alias("_client")).distinct())
 
     def by_client(rows: DataFrame, how: str) -> DataFrame:
@@ -50,6 +60,10 @@ def erase_clients(lake: Lake, clients: DataFrame) -> None:
         theirs = materialize(by_client(read_records(rows, CSV_COLUMNS), "left_semi").select(*place))
         return lookup_join(rows, theirs, place, how).select(*rows.columns)
 
+    def sparing_markers(rows: DataFrame, how: str) -> DataFrame:
+        living = by_client(rows.where(~F.col("deleted")), how)
+        return living.unionByName(rows.where("deleted")) if how == "left_anti" else living
+
     splitters = {
         lake.table("bronze", SALES.name): by_line,
         lake.bronze_clients(): by_client,
@@ -57,9 +71,19 @@ def erase_clients(lake: Lake, clients: DataFrame) -> None:
         lake.silver_clients(): by_client,
         lake.quarantine(SALES): by_client,
         QualityGate(lake, SALES).held: by_client,
+        daily.bronze: by_line,
+        daily.ledger.unidentified: by_client,
     }
-    run_together(lake.spark, [partial(_erase_from, *pair) for pair in splitters.items()])
-    refresh_gold(lake, with_logs=False)
+    erasures = [
+        *(partial(_erase_from, *pair) for pair in splitters.items()),
+        partial(_erase_from_keyed, daily.ledger.table, by_client),
+        partial(_erase_from_keyed, ClientRegister(lake).table, sparing_markers),
+    ]
+    run_together(lake.spark, erasures)
+    if is_loaded_daily:
+        daily.rebuild_gold()
+    elif lake.silver(SALES).exists():
+        refresh_gold(lake, with_logs=False)
 
 
 def _client_of(rows: DataFrame) -> Column:
@@ -78,3 +102,8 @@ def _erase_from(table: ParquetTable, split: Splitter) -> None:
             table.rewrite(split(table.read(), "left_anti"))
     elif touched := table.partitions_of(going):
         table.rewrite_partitions(split(table.read_partitions(touched), "left_anti"), touched)
+
+
+def _erase_from_keyed(table: KeyedTable, split: Splitter) -> None:
+    if not split(table.stored_rows(), "left_semi").isEmpty():
+        table.load(split(table.read(), "left_anti").orderBy(table.key))

@@ -48,6 +48,11 @@ class KeyedTable:
         untouched = lookup_join(base, changed, [self.key], "left_anti")
         return self.resolve(touched.unionByName(recent)).unionByName(untouched)
 
+    def stored_rows(self) -> DataFrame:
+        """Every row that a file still holds, also those that were replaced."""
+        first, second = (self._slot(generation).read_or_empty() for generation in (0, 1))
+        return first.unionByName(second).drop("run")
+
     def compact(self) -> None:
         """Fold all runs into the base. Afterwards no file holds a value that was replaced."""
         self.load(self.read().orderBy(F.col(self.key)))

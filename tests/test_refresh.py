@@ -11,10 +11,11 @@ from py4j.protocol import Py4JJavaError
 from assaylake.cli import main
 from assaylake.feeds import SALES
 from assaylake.plans.daily import DailyLoad
+from assaylake.plans.erasure import erase_clients
 from assaylake.plans.gold import refresh_gold
 from assaylake.plans.refresh import refresh_lake
 from assaylake.plans.silver import promote_clients
-from assaylake.plans.upserts import SalesLedger
+from assaylake.plans.upserts import ClientRegister, SalesLedger
 from assaylake.reports.dashboard import dashboard
 from tests.comparing import at, rows_of, sorted_rows
 
@@ -153,14 +154,50 @@ def test_the_daily_load_takes_back_corrected_sales_once(lake, frame, tmp_path, m
     assert lake.current_rejects(SALES).count() == 2
 
 
+def test_the_daily_load_follows_clients_who_move_or_become_known(lake, frame, tmp_path):
+    promote_clients(lake, frame("crm_clients", [(1, "Ann", "X", None)]))
+    job = DailyLoad(lake)
+    first = "1,2026-06-01,1,Lamp,10,1\n2,2026-06-01,1,Rug,4,1\n3,2026-06-01,2,Rug,3,1\n"
+    job.run(write_sales(tmp_path / "in", {"2026-06-01.csv": first}))
+    assert rows_of(job.gold["revenue_by_country"].read()) == [("X", 14, 2)]
+    promote_clients(lake, frame("crm_clients", [(1, "Ann", "Y", None), (2, "Bo", "Z", None)]))
+    job.run(write_sales(tmp_path / "in", {"2026-06-02.csv": "1,2026-06-01,1,Lamp,8,1\n"}))
+    assert sorted_rows(job.gold["revenue_by_country"].read()) == [("Y", 12, 2), ("Z", 3, 1)]
+
+
+def all_stored(lake) -> str:
+    files = Path(lake.root).rglob("*.parquet")
+    return str([pq.ParquetFile(file).read().to_pylist() for file in files])
+
+
+def test_erasure_covers_the_daily_load_and_the_register(lake, frame, tmp_path):
+    clients = frame("crm_clients", [(1, "Ann", "X", None), (77077, "Zoë", "Brénovie", None)])
+    promote_clients(lake, clients)
+    job, register = DailyLoad(lake), ClientRegister(lake)
+    register.load(clients)
+    first = "1,2026-06-01,77077,Lamp,10,1\n,2026-06-01,77077,Lamp,3,1\n2,never,77077,Lamp,3,1\n"
+    job.run(write_sales(tmp_path / "in", {"2026-06-01.csv": f"{first}3,2026-06-01,1,Rug,5,1\n"}))
+    erase_clients(lake, frame("client_id int", [(77077,)]))
+    stored = all_stored(lake)
+    assert not any(trace in stored for trace in ("Zoë", "Brénovie", "Lamp", "77077"))
+    assert rows_of(register.read().select("name")) == [("Ann",)]
+
+    job.run(write_sales(tmp_path / "in", {"2026-06-02.csv": "3,2026-06-01,1,Rug,6,1\n"}))
+    gold = [rows_of(table.read()) for table in job.gold.values()]
+    assert gold == [[("Rug", 6, 1)], [("X", 6, 1)], [(at("2026-06-01"), 6, 1)]]
+
+
+def test_erasing_from_a_lake_that_is_not_there_fails(lake, frame):
+    with pytest.raises(FileNotFoundError):
+        erase_clients(lake, frame("client_id int", [(1,)]))
+
+
 def test_an_erased_client_is_left_in_no_file(lake, sources, frame, tmp_path):
     refresh_lake(lake, sources, "1")
     frame("client_id int", [(1,), (2,), (None,)]).write.parquet(str(tmp_path / "ids"))
     for _ in range(2):
         main(["erase", "--lake", lake.root, str(tmp_path / "ids")])
-    stored = str(
-        [pq.ParquetFile(file).read().to_pylist() for file in Path(lake.root).rglob("*.parquet")]
-    )
+    stored = all_stored(lake)
     assert not any(trace in stored for trace in ("Zoë", "Brénovie", "Lamp", "2,50"))
     assert rows_of(lake.gold("revenue_by_product").read()) == [("Rug", 5)]
     assert lake.quarantine(SALES).read().count() == 1
