@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 from assaylake.llm.batches import as_lists, owners_of, tally, text_chunks
 from assaylake.llm.bloom import bloom_filter
 from assaylake.llm.documents import doc_id, text
+from assaylake.llm.sparse_counts import count_cells
 from assaylake.llm.word_classes import (
     BOUNDARY,
     Clustering,
+    bigram_cells,
     class_likelihood,
     cluster_words,
     context_cells,
@@ -120,13 +122,7 @@ def train(
     if n_classes < 2:
         raise ValueError("a model needs a class for the end token and at least one for words")
     texts = docs.select(text())
-
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            hashes, pools, _ = tokenize(chunk["text"])
-            yield pa.record_batch({"word": hashes, "pool": pools})
-
-    counted = materialize(_count(texts, tokens, "word bigint, pool int"))
+    counted = materialize(_count_words(texts))
     can_move = (F.col("n") >= min_own_count) & (F.col("pool") != BOUNDARY)
     units, seeded = _seed_classes(texts, counted.where(can_move), n_seed_words, n_classes, n_passes)
     pool_classes = seeded.classes[units.pool_labels]
@@ -226,13 +222,12 @@ def _seed_classes(
     pools, own = np.split(np.arange(1 + N_POOLS + seeds.num_rows), [1 + N_POOLS])
     units = Lexicon(seeds["word"].to_numpy(), seeds["n"].to_numpy(), own, pools)
 
-    def bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for chunk in text_chunks(batches):
-            following, _ = units.look_up(*tokenize(chunk["text"])[:2])
-            yield pa.record_batch({"left": np.roll(following, 1), "right": following})
+            yield bigram_cells(units.look_up(*tokenize(chunk["text"])[:2])[0])
 
-    counted = _count(texts, bigrams, "left int, right int")
-    return units, cluster_words(counted, len(pools) + len(own), n_classes, n_passes)
+    n_units = len(pools) + len(own)
+    return units, cluster_words(count_cells(texts, bigrams, n_units), n_units, n_classes, n_passes)
 
 
 def _contexts(texts: DataFrame, words: DataFrame, units: Lexicon, seeded: Clustering) -> DataFrame:
@@ -240,13 +235,13 @@ def _contexts(texts: DataFrame, words: DataFrame, units: Lexicon, seeded: Cluste
     wanted = bloom_filter(words.select("word"))
     classes, n_classes = seeded.classes, seeded.before.shape[1]
 
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for chunk in text_chunks(batches):
             hashes, pools, _ = tokenize(chunk["text"])
             path, found = classes[units.look_up(hashes, pools)[0]], wanted.find(hashes)
             yield context_cells(hashes, path, found[pools[found] != BOUNDARY], n_classes)
 
-    return _count(texts, cells, "word bigint, cell int")
+    return count_cells(texts, cells, 2 * n_classes + 1)
 
 
 def _count_transitions(
@@ -318,10 +313,19 @@ def _constant(values: np.ndarray, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values.tolist())), f"array<{element_type}>")
 
 
-def _count(texts: DataFrame, extract, columns: str) -> DataFrame:
-    """How often, as `n`, `extract` finds each of its rows in all texts."""
-    partial = texts.mapInArrow(lambda batches: tally(extract(batches)), f"{columns}, n bigint")
-    return partial.groupBy(*partial.columns[:-1]).agg(F.sum("n").alias("n"))
+def _count_words(texts: DataFrame) -> DataFrame:
+    """Each `word` of all texts, the end token too, with its `pool` and its count `n`."""
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            hashes, pools, _ = tokenize(chunk["text"])
+            yield pa.record_batch({"word": hashes, "pool": pools})
+
+    return (
+        texts.mapInArrow(lambda batches: tally(tokens(batches)), "word bigint, pool int, n bigint")
+        .groupBy("word", "pool")
+        .agg(F.sum("n").alias("n"))
+    )
 
 
 def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from assaylake.llm.batches import as_lists, flat_lists, owners_of
 from assaylake.scratch import materialize
@@ -57,19 +56,19 @@ def class_likelihood(transitions: np.ndarray) -> float:
     return _x_log_x(transitions).sum() - 2 * _x_log_x(transitions.sum(axis=1)).sum()
 
 
+def bigram_cells(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both neighbours of each token as cells: key 2 w has what follows w, 2 w + 1 what precedes."""
+    previous = np.roll(words, 1)
+    return np.append(2 * previous, 2 * words + 1), np.append(words, previous)
+
+
 def cluster_words(bigrams: DataFrame, n_words: int, n_classes: int, n_passes: int) -> Clustering:
-    """Cluster the words 0 to `n_words` - 1 by the counts `n` of their bigrams (`left`, `right`).
+    """Cluster the words 0 to `n_words` - 1 by the sparse counts of their `bigram_cells`.
 
     Moves made at once can work against each other. A pass that does not raise the likelihood is
     taken back, and the following ones move half as many words.
     """
-    sides = F.stack(F.lit(2), "left", F.lit(0), "right", "right", F.lit(1), "left")
-    neighbours = materialize(
-        bigrams.select(sides.alias("word", "side", "other"), "n")
-        .repartition("word")
-        .groupBy("word", "side")
-        .agg(F.collect_list("other").alias("others"), F.collect_list("n").alias("counts"))
-    )
+    neighbours = materialize(bigrams)
     start = np.append(BOUNDARY, 1 + np.arange(n_words - 1) % (n_classes - 1))
     best = _count_contexts(neighbours, start, n_classes)
     seen = np.flatnonzero(best.before.sum(axis=1) + best.repeats)
@@ -88,8 +87,8 @@ def cluster_words(bigrams: DataFrame, n_words: int, n_classes: int, n_passes: in
 
 def context_cells(
     words: np.ndarray, classes: np.ndarray, wanted: np.ndarray, n_classes: int
-) -> pa.RecordBatch:
-    """A `word` and `cell` for both neighbours of the `wanted` tokens, none of which is the last.
+) -> tuple[np.ndarray, np.ndarray]:
+    """A word and a cell for both neighbours of the `wanted` tokens, none of which is the last.
 
     Cells number the class that follows, then the class that precedes, and last the word itself,
     which is noted at the first of the two only.
@@ -97,12 +96,11 @@ def context_cells(
     is_repeated = words[wanted + 1] == words[wanted]
     following = np.where(is_repeated, 2 * n_classes, classes[wanted + 1])
     fresh = wanted[words[wanted - 1] != words[wanted]]
-    cells = np.append(following, n_classes + classes[fresh - 1]).astype(np.int32)
-    return pa.record_batch({"word": words[np.append(wanted, fresh)], "cell": cells})
+    return words[np.append(wanted, fresh)], np.append(following, n_classes + classes[fresh - 1])
 
 
 def exchange_all(words: DataFrame, contexts: DataFrame, transitions: np.ndarray) -> DataFrame:
-    """The `best_class` of each `word` that has a `word_class` and counts `n` of `context_cells`."""
+    """The `best_class` of each `word` with a `word_class` and sparse counts of `context_cells`."""
     n_classes = len(transitions)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,8 +115,7 @@ def exchange_all(words: DataFrame, contexts: DataFrame, transitions: np.ndarray)
             yield batch.select(["word"]).append_column("best_class", pa.array(best, pa.int32()))
 
     return (
-        contexts.groupBy("word")
-        .agg(F.collect_list("cell").alias("cells"), F.collect_list("n").alias("counts"))
+        contexts.withColumnRenamed("key", "word")
         .join(words.select("word", "word_class"), "word")
         .mapInArrow(rate, "word bigint, best_class int")
     )
@@ -149,18 +146,19 @@ def _count_contexts(neighbours: DataFrame, classes: np.ndarray, n_classes: int)
 
     def by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            others, lengths = flat_lists(batch["others"])
+            others, lengths = flat_lists(batch["cells"])
             counts, _ = flat_lists(batch["counts"])
-            rows = owners_of(lengths)
-            columns = np.where(others == batch["word"].to_numpy()[rows], n_classes, classes[others])
+            rows, words = owners_of(lengths), batch["key"].to_numpy() // 2
+            columns = np.where(others == words[rows], n_classes, classes[others])
             sums = np.bincount(rows * width + columns, counts, batch.num_rows * width)
             summed = as_lists(sums, np.full(batch.num_rows, width))
-            yield batch.select(["word", "side"]).append_column("sums", summed)
+            yield batch.select(["key"]).append_column("sums", summed)
 
-    found = neighbours.mapInArrow(by_class, "word int, side int, sums array<double>").toArrow()
+    found = neighbours.mapInArrow(by_class, "key bigint, sums array<double>").toArrow()
     contexts = np.zeros((2, len(classes), width))
     sums, _ = flat_lists(found["sums"])
-    contexts[found["side"].to_numpy(), found["word"].to_numpy()] = sums.reshape(-1, width)
+    words, sides = np.divmod(found["key"].to_numpy(), 2)
+    contexts[sides, words] = sums.reshape(-1, width)
     return Clustering(classes, contexts[0, :, :-1], contexts[1, :, :-1], contexts[0, :, -1])
 
 

@@ -65,8 +65,8 @@ def test_words_beyond_the_seeds_are_classed_by_their_own_neighbours(documents, l
 
 def test_a_word_beside_itself_is_noted_once():
     words, classes = np.array([7, 7, 8, 0]), np.array([1, 1, 2, BOUNDARY])
-    cells = context_cells(words, classes, np.array([0, 1]), n_classes=3)
-    assert cells.to_pydict() == {"word": [7, 7, 7], "cell": [6, 2, 3 + BOUNDARY]}
+    keys, cells = context_cells(words, classes, np.array([0, 1]), n_classes=3)
+    assert (keys.tolist(), cells.tolist()) == ([7, 7, 7], [6, 2, 3 + BOUNDARY])
 
 
 def test_the_probabilities_of_the_next_token_sum_to_one(model, training_texts):
