@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.llm.batches import as_lists, owners_of, tally, text_chunks
-from assaylake.llm.bloom import bloom_filter
+from assaylake.llm.bloom import BloomFilter, bloom_filter
 from assaylake.llm.documents import doc_id, text
 from assaylake.llm.sparse_counts import count_cells
 from assaylake.llm.word_classes import (
@@ -43,7 +43,7 @@ ENDING_BYTES = 3
 N_POOLS = 4096
 
 _END_HASH = 0
-_RARE = "rare array<struct<position: int, word: bigint, pooled: int, previous: int, next: int>>"
+_UNSURE = "unsure array<struct<position: int, word: bigint, pooled: int, previous: int, next: int>>"
 
 
 def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,14 +59,16 @@ def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class Lexicon:
     """The frequent words that every task holds: their `hashes`, `counts` and `labels`.
 
-    Any other word gets one of the `pool_labels`. A label is a class or, while the classes are
-    seeded, a unit: the boundary, a pool, or a number above the pools for a seed word.
+    Any other word gets one of the `pool_labels`, which is right unless it is among the `strays`
+    that left their pool. A label is a class or, while the classes are seeded, a unit: the
+    boundary, a pool, or a number above the pools for a seed word.
     """
 
     hashes: np.ndarray
     counts: np.ndarray
     labels: np.ndarray
     pool_labels: np.ndarray
+    strays: BloomFilter
 
     @cached_property
     def _index(self) -> pd.Index:
@@ -78,12 +80,19 @@ class Lexicon:
         labels = np.where(found < 0, self.pool_labels[pools], np.append(self.labels, 0)[found])
         return labels.astype(np.int32), np.append(self.counts, 0)[found]
 
+    def is_unsure(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Whether each token may be a stray, whose label only the whole vocabulary can tell."""
+        unsure, unlisted = np.zeros(len(hashes), bool), np.flatnonzero(counts == 0)
+        unsure[unlisted[self.strays.find(hashes[unlisted])]] = True
+        return unsure
+
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. `vocabulary` has the count `n` and `word_class` of `n_types` hashed `word`s.
+    """A trained model of `n_types` words.
 
-    `transitions` holds P(class | previous class). A word seen n times has
+    `vocabulary` has each hashed `word` with its count `n`, its `word_class` and whether it
+    `is_stray`. `transitions` holds P(class | previous class). A word seen n times has
     P(word | class) = (n + 1) / `class_mass`, which leaves one share for the unseen.
     """
 
@@ -129,16 +138,17 @@ def train(
     seed_classes = docs.sparkSession.createDataFrame(
         pa.table({"word": units.hashes, "seeded": seeded.classes[units.labels].astype(np.int32)})
     )
+    pooled = _constant(pool_classes, "int")[F.col("pool")]
     start = counted.join(F.broadcast(seed_classes), "word", "left").withColumn(
-        "word_class", F.coalesce("seeded", _constant(pool_classes, "int")[F.col("pool")])
+        "word_class", F.coalesce("seeded", pooled)
     )
     movable = start.where(can_move & F.col("seeded").isNull())
     moves = exchange_all(movable, _contexts(texts, movable, units, seeded), seeded.transitions())
 
     def stored(words: DataFrame, word_class: Column) -> tuple[DataFrame, Lexicon]:
-        table = materialize(words.select("word", "n", word_class.alias("word_class")))
-        frequent = (column.to_numpy() for column in _most_frequent(table, lexicon_size).columns)
-        return table, Lexicon(*frequent, pool_classes)
+        is_stray = (word_class != pooled).alias("is_stray")
+        table = materialize(words.select("word", "n", word_class.alias("word_class"), is_stray))
+        return table, _lexicon(table, lexicon_size, pool_classes)
 
     moved = start.join(moves, "word", "left")
     vocabulary, lexicon = stored(moved, F.coalesce("best_class", "word_class"))
@@ -171,7 +181,9 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
             hashes, pools, n_tokens = tokenize(chunk["text"])
             path, counts = lexicon.look_up(hashes, pools)
             rows, is_rare = owners_of(n_tokens), counts == 0
-            steps, is_settled, rare = _steps(hashes, path, is_rare, n_classes)
+            is_unsure = lexicon.is_unsure(hashes, counts)
+            steps, is_settled, unsure = _steps(hashes, path, is_unsure, n_classes)
+            n_unsure = np.bincount(rows[is_unsure], minlength=chunk.num_rows)
             n_rare = np.bincount(rows[is_rare], minlength=chunk.num_rows)
             yield pa.record_batch(
                 {
@@ -180,31 +192,35 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
                     "steps": np.bincount(rows, log_steps[steps] * is_settled),
                     "counts": np.bincount(rows, np.log10(counts + 1)),
                     "n_frequent": n_tokens - n_rare,
-                    "rare": as_lists(rare, n_rare),
+                    "rare": as_lists(hashes[is_rare], n_rare),
+                    "unsure": as_lists(unsure, n_unsure),
                 }
             )
 
     sums = "n_tokens bigint, steps double, counts double, n_frequent bigint"
     partial = materialize(
         docs.select(doc_id(), text())
-        .mapInArrow(score_in_memory, f"doc_id bigint, {sums}, {_RARE}")
+        .mapInArrow(score_in_memory, f"doc_id bigint, {sums}, rare array<bigint>, {_UNSURE}")
         .withColumn("row", F.monotonically_increasing_id())
     )
     logs = _constant(log_steps, "double")
     both_steps = logs[F.col("step")] + F.coalesce(logs[F.col("next_step")], F.lit(0.0))
+    unsure = (
+        _unsure_steps(partial, model.vocabulary, n_classes)
+        .groupBy("row")
+        .agg(F.sum(both_steps).alias("unsure_steps"))
+    )
+    rare_words = partial.select("row", F.explode("rare").alias("word"))
     rare = (
-        _rare_steps(partial, model.vocabulary, n_classes)
+        lookup_join(rare_words, model.vocabulary.select("word", "n"), ["word"])
         .groupBy("row")
-        .agg(
-            F.count("n").alias("n_rare"),
-            F.sum(F.log10(F.col("n") + 1)).alias("rare_counts"),
-            F.sum(both_steps).alias("rare_steps"),
-        )
+        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_counts"))
     )
     log_counts = F.col("counts") + F.coalesce("rare_counts", F.lit(0.0))
     log_total = float(np.log10(model.n_tokens + model.n_types + 1))
-    score = log_counts + F.col("steps") + F.coalesce("rare_steps", F.lit(0.0))
-    return partial.join(rare, "row", "left").select(
+    score = log_counts + F.col("steps") + F.coalesce("unsure_steps", F.lit(0.0))
+    completed = partial.join(rare, "row", "left").join(unsure, "row", "left")
+    return completed.select(
         "doc_id",
         "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
@@ -220,7 +236,8 @@ def _seed_classes(
     """The units of the pools and of the most frequent `words`, and the clustering of those."""
     seeds = _most_frequent(words, n_seed_words)
     pools, own = np.split(np.arange(1 + N_POOLS + seeds.num_rows), [1 + N_POOLS])
-    units = Lexicon(seeds["word"].to_numpy(), seeds["n"].to_numpy(), own, pools)
+    no_strays = BloomFilter(np.zeros(1, np.int64))
+    units = Lexicon(seeds["word"].to_numpy(), seeds["n"].to_numpy(), own, pools, no_strays)
 
     def bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for chunk in text_chunks(batches):
@@ -244,6 +261,15 @@ def _contexts(texts: DataFrame, words: DataFrame, units: Lexicon, seeded: Cluste
     return count_cells(texts, cells, 2 * n_classes + 1)
 
 
+def _lexicon(vocabulary: DataFrame, size: int, pool_classes: np.ndarray) -> Lexicon:
+    """At most `size` frequent words of the `vocabulary`, and a filter of the other strays."""
+    frequent = _most_frequent(vocabulary.drop("is_stray"), size)
+    hashes, counts, classes = (column.to_numpy() for column in frequent.columns)
+    is_unlisted = F.col("n") < int(counts[-1]) if len(counts) else F.lit(True)
+    strays = vocabulary.where(F.col("is_stray") & is_unlisted).select("word")
+    return Lexicon(hashes, counts, classes, pool_classes, bloom_filter(strays))
+
+
 def _count_transitions(
     texts: DataFrame, vocabulary: DataFrame, lexicon: Lexicon, n_classes: int
 ) -> np.ndarray:
@@ -253,20 +279,20 @@ def _count_transitions(
         for chunk in text_chunks(batches):
             hashes, pools, _ = tokenize(chunk["text"])
             path, counts = lexicon.look_up(hashes, pools)
-            steps, is_settled, rare = _steps(hashes, path, counts == 0, n_classes)
+            is_unsure = lexicon.is_unsure(hashes, counts)
+            steps, is_settled, unsure = _steps(hashes, path, is_unsure, n_classes)
             settled = np.bincount(steps[is_settled])
-            yield pa.record_batch(
-                {"settled": as_lists(settled, [len(settled)]), "rare": as_lists(rare, [len(rare)])}
-            )
+            lists = [as_lists(values, [len(values)]) for values in (settled, unsure)]
+            yield pa.record_batch(lists, names=["settled", "unsure"])
 
     chunks = materialize(
-        texts.mapInArrow(count_in_memory, f"settled array<bigint>, {_RARE}").withColumn(
+        texts.mapInArrow(count_in_memory, f"settled array<bigint>, {_UNSURE}").withColumn(
             "row", F.monotonically_increasing_id()
         )
     )
     steps = F.explode(F.array_compact(F.array("step", "next_step")))
     counted = chunks.select(F.posexplode("settled").alias("step", "n")).union(
-        _rare_steps(chunks, vocabulary, n_classes).select(steps, F.lit(1))
+        _unsure_steps(chunks, vocabulary, n_classes).select(steps, F.lit(1))
     )
     transitions = np.zeros((n_classes, n_classes))
     for step, count in counted.groupBy("step").sum("n").collect():
@@ -275,34 +301,34 @@ def _count_transitions(
 
 
 def _steps(
-    hashes: np.ndarray, path: np.ndarray, is_rare: np.ndarray, n_classes: int
+    hashes: np.ndarray, path: np.ndarray, is_unsure: np.ndarray, n_classes: int
 ) -> tuple[np.ndarray, np.ndarray, pa.StructArray]:
-    """The step into each token's class, whether the lexicon settles it, and the rare tokens.
+    """The step into each token's class, whether the lexicon settles it, and the unsure tokens.
 
-    A step numbers a pair of classes. A rare token carries the classes of its neighbours in the
-    text, except of those that are rare too.
+    A step numbers a pair of classes. An unsure token carries the classes of its neighbours in the
+    text, except of those that are unsure too.
     """
     previous, is_end = np.roll(path, 1), path == BOUNDARY
-    follows_rare, at = np.roll(is_rare & ~is_end, 1), np.flatnonzero(is_rare)
-    rare = {
+    follows_unsure, at = np.roll(is_unsure & ~is_end, 1), np.flatnonzero(is_unsure)
+    unsure = {
         "position": at.astype(np.int32),
         "word": hashes[at],
         "pooled": path[at],
-        "previous": pa.array(previous[at], mask=follows_rare[at]),
-        "next": pa.array(np.roll(path, -1)[at], mask=(np.roll(is_rare, -1) | is_end)[at]),
+        "previous": pa.array(previous[at], mask=follows_unsure[at]),
+        "next": pa.array(np.roll(path, -1)[at], mask=(np.roll(is_unsure, -1) | is_end)[at]),
     }
-    is_settled = ~(is_rare | follows_rare)
-    return previous * n_classes + path, is_settled, pa.record_batch(rare).to_struct_array()
+    is_settled = ~(is_unsure | follows_unsure)
+    return previous * n_classes + path, is_settled, pa.record_batch(unsure).to_struct_array()
 
 
-def _rare_steps(rows: DataFrame, vocabulary: DataFrame, n_classes: int) -> DataFrame:
-    """Per `rare` token of a `row`: any count `n`, its `step`, and any `next_step` that it owns."""
+def _unsure_steps(rows: DataFrame, vocabulary: DataFrame, n_classes: int) -> DataFrame:
+    """Per `unsure` token of a `row`: its `step`, and any `next_step` that it owns."""
+    strays = vocabulary.where("is_stray").select("word", "word_class")
     word_class = F.coalesce("word_class", "pooled")
     in_order = Window.partitionBy("row").orderBy("position")
     previous = F.coalesce("previous", F.lag(word_class).over(in_order))
-    return lookup_join(rows.select("row", F.inline("rare")), vocabulary, ["word"], "left").select(
+    return lookup_join(rows.select("row", F.inline("unsure")), strays, ["word"], "left").select(
         "row",
-        "n",
         (previous * n_classes + word_class).alias("step"),
         (word_class * n_classes + F.col("next")).alias("next_step"),
     )

@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from assaylake.llm import language_model
@@ -62,6 +63,23 @@ def test_words_beyond_the_seeds_are_classed_by_their_own_neighbours(documents, l
             counts[step] += 1
     assert model.transitions == pytest.approx(language_model._smooth(counts))
 
+    seen = Counter(word for text in texts for word in [*words_of(text), END])
+    log_steps = np.log10(model.transitions / model.class_mass)
+    for row in language_model.score_documents(documents(enumerate(texts)), model).collect():
+        tokens = words_of(texts[row.doc_id])
+        path = pairwise([BOUNDARY, *map(classes.get, tokens), BOUNDARY])
+        log_counts = sum(math.log10(seen[token] + 1) for token in [*tokens, END])
+        assert row.score == pytest.approx(log_counts + sum(log_steps[step] for step in path))
+
+
+def test_only_unlisted_words_that_left_their_pool_need_their_class_joined_in(frame):
+    hashes, pools, _ = language_model.tokenize(pa.array(["listed stray pooled unseen"]))
+    entries = zip(hashes[:3].tolist(), (90, 30, 2), (2, 2, 1), (True, True, False), strict=True)
+    vocabulary = frame("word bigint, n bigint, word_class int, is_stray boolean", list(entries))
+    lexicon = language_model._lexicon(vocabulary, 1, np.ones(language_model.N_POOLS + 1, int))
+    unsure = lexicon.is_unsure(hashes, lexicon.look_up(hashes, pools)[1])
+    assert unsure.tolist() == [False, True, False, False, False]
+
 
 def test_a_word_beside_itself_is_noted_once():
     words, classes = np.array([7, 7, 8, 0]), np.array([1, 1, 2, BOUNDARY])
