@@ -168,6 +168,21 @@ def assign_shards(records: DataFrame, slot_map: SlotMap) -> DataFrame:
     return unwrap(placed, "virtual_slot", "shard", "position")
 
 
+def records_to_move(records: DataFrame, earlier: SlotMap, later: SlotMap) -> DataFrame:
+    """The rows whose slot was edited between two versions, with `from_shard` and `to_shard`.
+
+    These replace columns so named. Rows with equal or null ids move together. Nothing is shuffled.
+    """
+    if len(earlier.shards) != len(later.shards):
+        raise ValueError("both maps must have the same slots")
+    slot = virtual_slot(len(later.shards))
+    routed = wrap(
+        records, earlier.shard_of(slot).alias("from_shard"), later.shard_of(slot).alias("to_shard")
+    )
+    moving = routed.where(F.col("from_shard") != F.col("to_shard"))
+    return unwrap(moving, "from_shard", "to_shard")
+
+
 def write_shards(records: DataFrame, slot_map: SlotMap, path: str) -> None:
     """Write the assigned records to a new Parquet table with one folder per shard."""
     assigned = assign_shards(records, slot_map).sortWithinPartitions("shard", "position")

@@ -51,6 +51,25 @@ def test_a_store_keeps_every_version_and_never_replaces_one(spark, documents, tm
         store.save(first)
 
 
+def test_exactly_the_records_whose_shard_changes_are_moved(documents):
+    docs = documents([*((i, "text") for i in range(600)), (7, "text"), (None, ""), (None, None)])
+    loads = sharding.slot_loads(docs, sharding.record_size())
+    first = SlotMap.balanced(loads, 4)
+    grown = first.rebalanced(loads, 5)
+    routes = [
+        (row.doc_id, row.shard, grown.shards[row.virtual_slot])
+        for row in sharding.assign_shards(docs, first).collect()
+    ]
+    wanted = in_order(route for route in routes if route[1] != route[2])
+    moving = sharding.records_to_move(docs, first, grown)
+    assert moving.columns == [*docs.columns, "from_shard", "to_shard"]
+    assert sorted_rows(moving.select("doc_id", "from_shard", "to_shard")) == wanted
+    assert 0 < len(wanted) < len(routes) / 4
+    assert sharding.records_to_move(documents([]), first, grown).isEmpty()
+    with pytest.raises(ValueError):
+        sharding.records_to_move(docs, first, SlotMap.balanced(LOADS, 4))
+
+
 def test_written_shards_are_even_gapless_and_complete(spark, documents, tmp_path, as_if_large):
     rows = [(i, "é" * (i % 97) if i % 3 else "a copy " * 9) for i in range(3000)]
     rows += [(None, "no id"), (None, None), (3000, None), (3001, ""), rows[1], (-1, "x" * 20_000)]
