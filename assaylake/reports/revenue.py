@@ -93,10 +93,10 @@ def revenue_cube(sales: DataFrame, clients: DataFrame) -> DataFrame:
 
     `rolled_up` adds 8, 4, 2 and 1 for those dimensions when they are left out. A client has one
     country and one segment, so client counts add up along these two. Only month and product
-    are cubed per client, which copies each sale 4 times instead of 16.
+    are cubed per client, from the client's monthly totals per product, so no sale is copied.
     """
     per_client = (
-        sales.withColumn("month", F.trunc("sale_date", "month"))
+        sales_totals(sales, "client_id", F.trunc("sale_date", "month").alias("month"), "product")
         .groupingSets(
             [["client_id", *kept] for kept in (["month", "product"], ["month"], ["product"], [])],
             "client_id",
@@ -105,8 +105,7 @@ def revenue_cube(sales: DataFrame, clients: DataFrame) -> DataFrame:
         )
         .agg(
             (F.grouping("month") * 8 + F.grouping("product")).alias("partly_rolled_up"),
-            money_sum("total").alias("revenue"),
-            F.count("*").alias("n_sales"),
+            *summed_totals(),
         )
     )
     settled = ["partly_rolled_up", "month", "product"]
