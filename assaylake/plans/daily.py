@@ -1,6 +1,7 @@
 """The daily job: carry only the newly delivered sales files from bronze to gold."""
 
 import re
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -46,7 +47,9 @@ class DailyLoad:
         self.lake = lake
         self.ledger = SalesLedger(lake)
         lines = f"{LINES_SCHEMA}, received_at timestamp, run int"
-        self.bronze = lake.table("bronze", "sales_deliveries", lines, "run")
+        landed = lake.table("bronze", "sales_deliveries", lines, "run")
+        # Whole lines hardly repeat, so no dictionary shrinks them and the codec has to.
+        self.bronze = replace(landed, compression="zstd")
         files = "source_file string, run int"
         self.manifest = lake.table("control", "sales_deliveries", files, "run")
         self.gold = {

@@ -11,8 +11,11 @@ from assaylake.feeds import SALES
 from assaylake.feeds.clients import CLIENT_ATTRIBUTES, CLIENT_SCHEMA, is_delete
 from assaylake.feeds.feed import ARRIVAL_ORDER, batch_date, with_stamps
 from assaylake.feeds.sales import with_total
+from assaylake.operators.grouping import split_repeated
+from assaylake.operators.joins import fits_broadcast
 from assaylake.operators.ranking import last_per_key
 from assaylake.plans.lake import Lake
+from assaylake.scratch import materialize
 from assaylake.session import cached, run_together
 from assaylake.sources.keyed import KeyedTable
 
@@ -55,8 +58,8 @@ class SalesLedger:
         entries = self._entries(sales)
         lowest, highest = entries.agg(F.min("transaction_id"), F.max("transaction_id")).first()
         # Ids rise with time, so their range lets the scan skip most of the stored files.
-        nearby = self.table.read().where(F.col("transaction_id").between(lowest, highest))
-        before = nearby.join(entries.select("transaction_id"), "transaction_id", "left_semi")
+        nearby = self.table.read(F.col("transaction_id").between(lowest, highest))
+        before = materialize(nearby.join(entries, "transaction_id", "left_semi"))
         after = _latest_sales(before.unionByName(entries))
         coming = with_total(after).unionByName(
             sales.where(F.col("transaction_id").isNull()), allowMissingColumns=True
@@ -101,8 +104,16 @@ class ClientRegister:
 
 
 def _latest_sales(rows: DataFrame) -> DataFrame:
-    first_batch = {"first_batch": F.min("first_batch")}
-    return last_per_key(rows, ["transaction_id"], ARRIVAL_ORDER, first_batch)
+    """The last sale of each id. In a large table, the only sale of an id needs no shuffle."""
+
+    def latest(rivals: DataFrame) -> DataFrame:
+        first_batch = {"first_batch": F.min("first_batch")}
+        return last_per_key(rivals, ["transaction_id"], ARRIVAL_ORDER, first_batch)
+
+    if fits_broadcast(rows):
+        return latest(rows)
+    repeated, single = split_repeated(rows, "transaction_id")
+    return latest(repeated).unionByName(single)
 
 
 def _latest_clients(rows: DataFrame) -> DataFrame:

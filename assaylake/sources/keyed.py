@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.operators.joins import lookup_join
@@ -36,10 +36,13 @@ class KeyedTable:
         if run >= MAX_RUNS or (run >= MIN_RUNS and in_all > 2 * in_base):
             self.compact()
 
-    def read(self) -> DataFrame:
-        """The rows that count. Only keys that changed since the last compaction are resolved."""
+    def read(self, keys: Column | None = None) -> DataFrame:
+        """The rows that count. Only keys that changed since the last compaction are resolved.
+
+        `keys` is a condition on the key alone, and leaves the others out before any is resolved.
+        """
         slot = self._slot(self._generation())
-        stored = slot.read_or_empty()
+        stored = slot.read_or_empty() if keys is None else slot.read_or_empty().where(keys)
         base, recent = (stored.where(rows).drop("run") for rows in ("run = 0", "run > 0"))
         if "0" not in slot.stored_partitions():
             return self.resolve(recent)

@@ -4,10 +4,17 @@ All sales and clients here are made up for the tests.
 """
 
 import re
+from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from assaylake.feeds import SALES
+from assaylake.plans.daily import DailyLoad
+from assaylake.plans.silver import promote_clients
+from assaylake.plans.upserts import SalesLedger
 from assaylake.sources.files import read_csv, read_lines
 from assaylake.sources.inference import describe_columns, infer_csv_columns
 from tests.comparing import sorted_rows
@@ -49,3 +56,50 @@ def test_distinct_integers_are_counted_exactly_without_shuffling_each(spark, fra
     figures = describe_columns(spark.range(-10_000, 10_000).union(extremes)).drop("total")
     assert sorted_rows(figures) == [("id", "bigint", 20_003, 1, 20_002)]
     assert 0 < shuffled_rows(figures) < 1000
+
+
+def sales_of(spark, n: int, **columns: str) -> DataFrame:
+    """`n` valid sales, with any raw `columns` given as SQL on the row's `id`."""
+    usual = {
+        "line_id": "id",
+        "received_at": "TIMESTAMP '2026-05-01'",
+        "transaction_id": "id",
+        "sale_date": "'2026-05-01'",
+        "client_id": "1",
+        "product": "'Lamp'",
+        "price": "'10'",
+        "quantity": "'1'",
+    }
+    fields = [f"{sql} AS {name}" for name, sql in (usual | columns).items()]
+    return SALES.valid(spark.range(n).selectExpr(fields))
+
+
+def test_the_ledger_shuffles_only_the_sales_of_repeated_ids(spark, lake):
+    ledger = SalesLedger(lake)
+    ledger.merge(sales_of(spark, 20_000), "may")
+    corrections = sales_of(
+        spark, 10, transaction_id="id * 1000", price="'12'", received_at="TIMESTAMP '2026-06-01'"
+    )
+    moved = ledger.movements(corrections).groupBy("sign", "price").count()
+    assert sorted_rows(moved) == [(-1, 10, 10), (1, 12, 10)]
+    ledger.merge(corrections, "june")
+    prices, may = ledger.read().groupBy("price", "first_batch").count(), date(2026, 5, 1)
+    assert sorted_rows(prices) == [(10, may, 19_990), (12, may, 10)]
+    assert 0 < shuffled_rows(prices) < 200
+
+
+def test_a_crowded_bitmap_of_repeated_ids_changes_no_sale(spark, lake, monkeypatch):
+    monkeypatch.setattr("assaylake.operators.grouping.FILTER_BITS", 128)
+    ledger = SalesLedger(lake)
+    ledger.merge(sales_of(spark, 1100, transaction_id="id % 1000"), "may")
+    wanted = [(n, n + 1000 if n < 100 else n) for n in range(1000)]
+    assert sorted_rows(ledger.read().select("transaction_id", "line_id")) == wanted
+
+
+def test_the_daily_load_compresses_the_lines_that_it_lands(lake, frame, tmp_path):
+    promote_clients(lake, frame("crm_clients", []))
+    (tmp_path / "2026-06-01.csv").write_text("transaction_id,date\n1,2026-06-01\n")
+    job = DailyLoad(lake)
+    job.run(str(tmp_path / "2026-06-01.csv"))
+    (file,) = Path(job.bronze.path).rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
