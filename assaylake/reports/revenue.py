@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from assaylake.feeds.clients import CLIENT_ATTRIBUTES, is_delete
 from assaylake.functions.figures import money_sum, percent, safe_ratio, sum_if
+from assaylake.operators.grouping import reduce_by_key
 from assaylake.operators.joins import lookup_join
 from assaylake.operators.ranking import first_rows_per_group, last_per_key
 from assaylake.scratch import materialize
@@ -92,38 +93,50 @@ def revenue_cube(sales: DataFrame, clients: DataFrame) -> DataFrame:
     """Totals and distinct clients for every subset of month, country, segment and product.
 
     `rolled_up` adds 8, 4, 2 and 1 for those dimensions when they are left out. A client has one
-    country and one segment, so client counts add up along these two. Only month and product
-    are cubed per client, from the client's monthly totals per product, so no sale is copied.
+    country and one segment, so client counts add up along these two. They add up along month and
+    product as well if only the client's first month or product is counted. So the sales are
+    shuffled once, by client, and only the totals of the finest cells are cubed.
     """
-    per_client = (
-        sales_totals(sales, "client_id", F.trunc("sale_date", "month").alias("month"), "product")
-        .groupingSets(
-            [["client_id", *kept] for kept in (["month", "product"], ["month"], ["product"], [])],
-            "client_id",
-            "month",
-            "product",
-        )
-        .agg(
-            (F.grouping("month") * 8 + F.grouping("product")).alias("partly_rolled_up"),
-            *summed_totals(),
+    dimensions = ["month", "country", "segment", "product"]
+
+    def is_first(*left_out: str) -> Column:
+        kept = (name for name in ("month", "product") if name not in left_out)
+        return F.row_number().over(Window.partitionBy("client_id", *kept).orderBy(*left_out)) == 1
+
+    def per_client(rows: DataFrame) -> DataFrame:
+        return (
+            sales_totals(rows, "client_id", "month", "product")
+            .withColumn("first_of_all", is_first("month", "product"))
+            .withColumn("first_product", is_first("product"))
+            .withColumn("first_month", is_first("month"))
+            .join(clients.select("client_id", "country", "segment"), "client_id")
         )
+
+    month = F.trunc("sale_date", "month").alias("month")
+    monthly = materialize(sales.select("client_id", month, "product", "total"))
+    firsts = ("first_of_all", "first_product", "first_month")
+    no_month, no_product = F.grouping("month") == 1, F.grouping("product") == 1
+    n_clients = (
+        F.when(no_month & no_product, F.sum("first_of_all"))
+        .when(no_product, F.sum("first_product"))
+        .when(no_month, F.sum("first_month"))
+        .otherwise(F.sum("n_clients"))
     )
-    settled = ["partly_rolled_up", "month", "product"]
-    rolled_up = F.col("partly_rolled_up") + F.grouping("country") * 4 + F.grouping("segment") * 2
     return (
-        per_client.join(clients, "client_id")
-        .groupBy(*settled, "country", "segment")
-        .agg(*summed_totals(), F.count("*").alias("n_clients"))
-        .groupingSets(
-            [[*settled, *kept] for kept in (["country", "segment"], ["country"], ["segment"], [])],
-            *settled,
-            "country",
-            "segment",
+        reduce_by_key(monthly, ["client_id"], per_client)
+        .groupBy(*dimensions)
+        .agg(
+            *summed_totals(),
+            F.count("*").alias("n_clients"),
+            *(F.count_if(name).alias(name) for name in firsts),
         )
-        .agg(rolled_up.alias("rolled_up"), *summed_totals(), F.sum("n_clients").alias("n_clients"))
-        .select(
-            "rolled_up", "month", "country", "segment", "product", "revenue", "n_sales", "n_clients"
+        .cube(*dimensions)
+        .agg(
+            F.grouping_id().cast("int").alias("rolled_up"),
+            *summed_totals(),
+            n_clients.alias("n_clients"),
         )
+        .select("rolled_up", *dimensions, "revenue", "n_sales", "n_clients")
     )
 
 

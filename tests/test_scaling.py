@@ -15,6 +15,7 @@ from assaylake.feeds import SALES
 from assaylake.plans.daily import DailyLoad
 from assaylake.plans.silver import promote_clients
 from assaylake.plans.upserts import SalesLedger
+from assaylake.reports.revenue import revenue_cube
 from assaylake.sources.files import read_csv, read_lines
 from assaylake.sources.inference import describe_columns, infer_csv_columns
 from tests.comparing import sorted_rows
@@ -103,3 +104,32 @@ def test_the_daily_load_compresses_the_lines_that_it_lands(lake, frame, tmp_path
     job.run(str(tmp_path / "2026-06-01.csv"))
     (file,) = Path(job.bronze.path).rglob("*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr("assaylake.operators.grouping.ROWS_PER_TASK", 1000)
+
+
+def test_the_cube_is_exact_and_shuffles_each_sale_once(spark, small_tasks):
+    sales = sales_of(
+        spark,
+        30_000,
+        client_id="IF(id < 6000, 0, id % 2003)",
+        sale_date="concat('2026-', 1 + pmod(hash(id), 3), '-9')",
+        product="string(pmod(hash(id, 1), 5))",
+    )
+    clients = spark.range(2000).selectExpr(
+        "id AS client_id", "string(nullif(id % 3, 0)) AS country", "IF(id < 9, 'A', NULL) segment"
+    )
+    dimensions = ["month", "country", "segment", "product"]
+    plain = (
+        sales.withColumn("month", F.trunc("sale_date", "month"))
+        .join(clients, "client_id")
+        .cube(*dimensions)
+        .agg(F.grouping_id(), F.sum("total"), F.count("*"), F.count_distinct("client_id"))
+    )
+    cube = revenue_cube(sales, clients)
+    figures = ["rolled_up", "revenue", "n_sales", "n_clients"]
+    assert sorted_rows(cube.select(*dimensions, *figures)) == sorted_rows(plain)
+    assert 0 < shuffled_rows(cube) < 35_000
