@@ -15,6 +15,9 @@ from assaylake.scratch import materialize
 N_RECOMMENDED = 5
 FACTORIZATION = {"rank": 16, "alpha": 4.0, "regParam": 0.1, "maxIter": 8, "seed": 0}
 PURCHASES_PER_BLOCK = 2_000_000
+# Each iteration sends a client's factors to every block of products that they bought from, so
+# these blocks are as few as a task's memory allows.
+PURCHASES_PER_PRODUCT_BLOCK = 20_000_000
 TILE_SIDE = 2048
 
 _SCHEMA = "client_id bigint, position int, product string, score double"
@@ -37,8 +40,12 @@ def product_recommendations(
     coded = lookup_join(lookup_join(bought, products, ["product"]), clients, ["client_id"])
     ratings = materialize(coded.select("user", "item", F.log1p("count").alias("rating")))
 
-    learner = ALS(implicitPrefs=True, **FACTORIZATION)
-    model = learner.setNumBlocks(2 + n_purchases // PURCHASES_PER_BLOCK).fit(ratings)
+    model = ALS(
+        implicitPrefs=True,
+        numUserBlocks=2 + n_purchases // PURCHASES_PER_BLOCK,
+        numItemBlocks=2 + n_purchases // PURCHASES_PER_PRODUCT_BLOCK,
+        **FACTORIZATION,
+    ).fit(ratings)
     scored = _best_per_tile(model, ratings, n, tile_side)
     best = materialize(first_rows_per_group(scored, ["user"], [F.desc("score"), "item"], n))
     named = lookup_join(best, products, ["item"]).join(clients, "user")

@@ -9,9 +9,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 
 from assaylake.feeds import SALES
+from assaylake.models import recommendations
 from assaylake.plans.daily import DailyLoad
 from assaylake.plans.silver import promote_clients
 from assaylake.plans.upserts import SalesLedger
@@ -133,3 +135,19 @@ def test_the_cube_is_exact_and_shuffles_each_sale_once(spark, small_tasks):
     figures = ["rolled_up", "revenue", "n_sales", "n_clients"]
     assert sorted_rows(cube.select(*dimensions, *figures)) == sorted_rows(plain)
     assert 0 < shuffled_rows(cube) < 35_000
+
+
+def test_more_purchases_do_not_send_clients_to_more_product_blocks(frame, monkeypatch):
+    blocks, fit = [], ALS.fit
+
+    def note_and_fit(learner, ratings):
+        blocks.append((learner.getNumUserBlocks(), learner.getNumItemBlocks()))
+        return fit(learner, ratings)
+
+    monkeypatch.setattr(ALS, "fit", note_and_fit)
+    monkeypatch.setattr(recommendations, "PURCHASES_PER_BLOCK", 40)
+    bought = [(c, f"p{c % 3}{n}") for c in range(30) for n in range(5) if n != c % 5]
+    sales = frame("client_id bigint, product string", bought)
+    offers = sorted_rows(recommendations.product_recommendations(sales, n=1))
+    assert [row[:3] for row in offers] == [(c, 1, f"p{c % 3}{c % 5}") for c in range(30)]
+    assert blocks == [(5, 2)]
