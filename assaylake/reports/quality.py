@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from assaylake.feeds.feed import batch_date
 from assaylake.functions.figures import sum_if
+from assaylake.operators.grouping import count_by_key
 from assaylake.operators.joins import union_all
 from assaylake.operators.quantiles import exact_quantiles
 from assaylake.operators.ranking import first_rows_per_group
@@ -50,12 +51,9 @@ def missing_deliveries(feeds: Mapping[str, DataFrame]) -> DataFrame:
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Nulls, empties, distinct values, lengths and the top value of each column, as text."""
     value, count = F.col("value"), F.col("count")
-    histogram = (
-        rows.select(*(F.col(name).cast("string") for name in columns))
-        .unpivot([], list(columns), "column_name", "value")
-        .groupBy("column_name", "value")
-        .count()
-    )
+    texts = rows.select(*(F.col(name).cast("string") for name in columns))
+    cells = texts.unpivot([], list(columns), "column_name", "value")
+    histogram = count_by_key(cells, ["column_name", "value"])
     # A zero count for each column keeps its row when the table is empty.
     zeros = rows.sparkSession.range(1).select(
         F.explode(F.lit(list(columns))), F.lit(None), F.lit(0)

@@ -17,6 +17,7 @@ from assaylake.models import recommendations
 from assaylake.plans.daily import DailyLoad
 from assaylake.plans.silver import promote_clients
 from assaylake.plans.upserts import SalesLedger
+from assaylake.reports.quality import column_profile
 from assaylake.reports.revenue import revenue_cube
 from assaylake.sources.files import read_csv, read_lines
 from assaylake.sources.inference import describe_columns, infer_csv_columns
@@ -151,3 +152,19 @@ def test_more_purchases_do_not_send_clients_to_more_product_blocks(frame, monkey
     offers = sorted_rows(recommendations.product_recommendations(sales, n=1))
     assert [row[:3] for row in offers] == [(c, 1, f"p{c % 3}{c % 5}") for c in range(30)]
     assert blocks == [(5, 2)]
+
+
+def n_tasks(rows: DataFrame) -> int:
+    """The most tasks that the plan deals its rows out to by number."""
+    return max(map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", final_plan(rows))), default=0)
+
+
+def test_a_profile_deals_out_rare_values_and_counts_common_ones_in_place(spark, small_tasks):
+    rows = spark.range(40_000).selectExpr("id", "IF(id % 4 = 0, NULL, '') AS note")
+    profile = column_profile(rows, ["id", "note"])
+    assert sorted_rows(profile) == [
+        ("id", 0, 0, 40_000, 1, 5, "0", 1),
+        ("note", 10_000, 30_000, 1, 0, 0, "", 30_000),
+    ]
+    assert n_tasks(profile) >= 30
+    assert shuffled_rows(profile) < 41_000
