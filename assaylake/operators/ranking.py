@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assaylake.operators.grouping import reduce_by_key
+
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
     """The first `n` rows in `order`, numbered from 1 in a leading `position` column."""
@@ -31,15 +33,16 @@ def last_per_key(
 ) -> DataFrame:
     """Each key's last row in `order`, nulls first, with any `aggregates` over all of its rows.
 
-    This is an aggregation and not a window, so a hot key is reduced before the shuffle.
+    This is an aggregation and not a window, so a hot key is reduced before the shuffle. It sorts
+    the rows of each task, which `reduce_by_key` keeps few.
     """
     aggregates = aggregates or {}
     others = [name for name in rows.columns if name not in {*keys, *order, *aggregates}]
-    return (
-        rows.groupBy(*keys)
-        .agg(
+
+    def last(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys).agg(
             F.max(F.struct(*order, *others)).alias("_last"),
             *(column.alias(name) for name, column in aggregates.items()),
         )
-        .select(*keys, "_last.*", *aggregates)
-    )
+
+    return reduce_by_key(rows, keys, last).select(*keys, "_last.*", *aggregates)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from assaylake.feeds import SALES
 from assaylake.models import recommendations
+from assaylake.operators.ranking import last_per_key
 from assaylake.plans.daily import DailyLoad
 from assaylake.plans.silver import promote_clients
 from assaylake.plans.upserts import SalesLedger
@@ -168,3 +169,12 @@ def test_a_profile_deals_out_rare_values_and_counts_common_ones_in_place(spark,
     ]
     assert n_tasks(profile) >= 30
     assert shuffled_rows(profile) < 41_000
+
+
+def test_last_rows_are_sorted_in_small_tasks_and_a_hot_key_is_reduced_first(spark, small_tasks):
+    rows = spark.range(60_000).selectExpr("IF(id < 40000, id % 20000, NULL) AS key", "id AS seq")
+    last = last_per_key(rows, ["key"], ["seq"], {"n": F.count("*")})
+    wanted = [(None, 59_999, 20_000), *((key, key + 20_000, 2) for key in range(20_000))]
+    assert sorted_rows(last) == wanted
+    assert n_tasks(last) >= 30
+    assert shuffled_rows(last) < 41_000
