@@ -13,6 +13,7 @@ from assaylake.feeds import SALES
 from assaylake.feeds.sales import with_total
 from assaylake.functions.names import compose_unicode, fold_name
 from assaylake.operators.components import connected_components
+from assaylake.operators.grouping import count_by_key, reduce_by_key
 from assaylake.operators.joins import lookup_join
 from assaylake.reports.revenue import sales_totals
 from assaylake.scratch import materialize
@@ -31,25 +32,26 @@ def first_copies(sales: DataFrame) -> DataFrame:
     arrival = micros * line_ids + (F.col("line_id") - lowest)
     rest = F.pmod("first", line_ids)
     first_micros = ((F.col("first") - rest) / line_ids).cast("long")
-    return (
-        sales.groupBy(*SALE_IDENTITY, own_group)
-        .agg(F.min(arrival).alias("first"), F.count("*").alias("n_copies"))
-        .select(
-            (rest + lowest).cast("long").alias("line_id"),
-            F.timestamp_micros(first_micros).alias("received_at"),
-            *SALE_IDENTITY,
-            "n_copies",
-        )
+    keys = [*SALE_IDENTITY, "own_group"]
+
+    def first(part: DataFrame) -> DataFrame:
+        return part.groupBy(keys).agg(F.min(arrival).alias("first"), F.count("*").alias("n_copies"))
+
+    return reduce_by_key(sales.select("*", own_group), keys, first).select(
+        (rest + lowest).cast("long").alias("line_id"),
+        F.timestamp_micros(first_micros).alias("received_at"),
+        *SALE_IDENTITY,
+        "n_copies",
     )
 
 
 def dedup_sales(sales: DataFrame) -> DataFrame:
     """`first_copies`, with `n_versions` above 1 where different sales share a transaction id."""
-    distinct = materialize(first_copies(sales).drop("received_at"))
+    stored = materialize(sales.select("line_id", "received_at", *SALE_IDENTITY))
+    distinct = materialize(first_copies(stored).drop("received_at"))
     conflicts = (
-        distinct.where(F.col("transaction_id").isNotNull())
-        .groupBy("transaction_id")
-        .agg(F.count("*").alias("n_versions"))
+        count_by_key(distinct.where(F.col("transaction_id").isNotNull()), ["transaction_id"])
+        .withColumnRenamed("count", "n_versions")
         .where(F.col("n_versions") > 1)
     )
     marked = lookup_join(distinct, materialize(conflicts), ["transaction_id"], "left")

@@ -18,8 +18,10 @@ from assaylake.operators.ranking import last_per_key
 from assaylake.plans.daily import DailyLoad
 from assaylake.plans.silver import promote_clients
 from assaylake.plans.upserts import SalesLedger
+from assaylake.reports.duplicates import dedup_sales, first_copies
 from assaylake.reports.quality import column_profile
 from assaylake.reports.revenue import revenue_cube
+from assaylake.scratch import materialize
 from assaylake.sources.files import read_csv, read_lines
 from assaylake.sources.inference import describe_columns, infer_csv_columns
 from tests.comparing import sorted_rows
@@ -178,3 +180,21 @@ def test_last_rows_are_sorted_in_small_tasks_and_a_hot_key_is_reduced_first(spar
     assert sorted_rows(last) == wanted
     assert n_tasks(last) >= 30
     assert shuffled_rows(last) < 41_000
+
+
+def test_copies_are_found_in_small_tasks_and_a_large_group_is_reduced_first(spark, small_tasks):
+    sales = sales_of(
+        spark,
+        60_000,
+        transaction_id="CASE WHEN id < 2 THEN NULL WHEN id < 40000 THEN id ELSE 2 END",
+        quantity="IF(id < 40000, '1', '2')",
+    )
+    groups = dedup_sales(sales).groupBy("n_copies", "n_versions")
+    assert sorted_rows(groups.agg(F.count("*"), F.min("line_id"))) == [
+        (1, 1, 39_999, 0),
+        (1, 2, 1, 2),
+        (20_000, 2, 1, 40_000),
+    ]
+    firsts = first_copies(materialize(sales))
+    assert n_tasks(firsts) >= 30
+    assert shuffled_rows(firsts) < 41_000
