@@ -31,14 +31,17 @@ class SalesCleaning(StreamJob):
         return {"sales_cleaning": self.inbox.raw(SALES).writeStream.foreachBatch(self.store)}
 
     def store(self, raw: DataFrame, batch_id: int) -> None:
-        """Judge one micro-batch once and write both of its sides."""
-        with cached(SALES.both_sides(raw)) as judged:
+        """Write both sides of one micro-batch.
 
-            def write(side: str, table: ParquetTable) -> None:
-                table.replace_partition(batch_id, judged.dropna(subset=side).select(f"{side}.*"))
+        Each side scans the delivered files itself, since cached they are many times as large.
+        """
+        judged = SALES.both_sides(raw)
 
-            sides = {"valid": self.silver, "rejected": self.quarantine}
-            run_together(raw.sparkSession, [partial(write, *side) for side in sides.items()])
+        def write(side: str, table: ParquetTable) -> None:
+            table.replace_partition(batch_id, judged.dropna(subset=side).select(f"{side}.*"))
+
+        sides = {"valid": self.silver, "rejected": self.quarantine}
+        run_together(raw.sparkSession, [partial(write, *side) for side in sides.items()])
 
     def read(self) -> DataFrame:
         """Where each line went, with its day and total or the rules that it failed."""

@@ -24,6 +24,9 @@ from assaylake.reports.revenue import revenue_cube
 from assaylake.scratch import materialize
 from assaylake.sources.files import read_csv, read_lines
 from assaylake.sources.inference import describe_columns, infer_csv_columns
+from assaylake.sources.parquet import ParquetTable
+from assaylake.streaming.inbox import Inbox
+from assaylake.streaming.sales import SalesCleaning
 from tests.comparing import sorted_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -198,3 +201,18 @@ def test_copies_are_found_in_small_tasks_and_a_large_group_is_reduced_first(spar
     firsts = first_copies(materialize(sales))
     assert n_tasks(firsts) >= 30
     assert shuffled_rows(firsts) < 41_000
+
+
+def test_stream_cleaning_holds_no_micro_batch_in_memory(spark, lake, frame, tmp_path, monkeypatch):
+    plans, write = [], ParquetTable.replace_partition
+
+    def note_and_write(table, value, rows):
+        plans.append(final_plan(rows))
+        write(table, value, rows)
+
+    monkeypatch.setattr(ParquetTable, "replace_partition", note_and_write)
+    raw = frame("sales_feed", [(n, None, n, "2026-05-01", 1, "Lamp", str(n), "1") for n in (0, 1)])
+    job = SalesCleaning(Inbox(spark, str(tmp_path / "inbox")), lake)
+    job.store(raw, batch_id=0)
+    assert sorted_rows(job.read().select("line_id", "zone")) == [(0, "quarantine"), (1, "silver")]
+    assert ["InMemoryRelation" in plan for plan in plans] == [False, False]
