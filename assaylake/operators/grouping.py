Work out a run's changes once in deliveries_to_gold

Symptom: The daily load read each run's sales over and over on their way to the ledger and to gold.
Evidence: On 5 million sales it read 86.5M rows in 88 scans and 160 stages and shuffled 372 MB; ids were resolved for the movements and again for the merge, and each gold key had its own scan.
Fix: SalesLedger.revise resolves a run once for both, stored sales are narrowed to the run's ids before they are resolved, and one pass sums products, days and clients.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1857 -> 1981 s, shuffle 5.21 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 22.12 -> 9.97 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 419 -> 453 MB; at 6 GB of input CPU 8468 -> 7989 s, shuffle 33.59 -> 30.67 GB, spill 0.71 -> 0.71 GB, read 127.60 -> 60.94 GB, longest task 30 -> 40 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1750 -> 1531 s, shuffle 4.72 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 19.31 -> 9.32 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -53,13 +53,13 @@ def count_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def split_repeated(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose `key` may occur again, and those whose key certainly does not.
+    """The rows whose `key` is null or may occur again, and those whose key certainly does not.
 
     All rows of a key are on one side. Only the keys are shuffled, and the rows stay in place.
     """
     word, bit = word_and_bit(F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)))
-    repeated = count_by_key(rows, [key]).where(F.col("count") > 1)
+    repeated = count_by_key(rows.where(F.col(key).isNotNull()), [key]).where(F.col("count") > 1)
     bitmap = materialize(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
     marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
-    may_repeat = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    may_repeat = F.col(key).isNull() | (F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0)
     return tuple(marked.where(side).drop(*bitmap.columns) for side in (may_repeat, ~may_repeat))

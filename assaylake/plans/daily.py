@@ -1,10 +1,11 @@
 """The daily job: carry only the newly delivered sales files from bronze to gold."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.feeds import SALES
@@ -15,7 +16,7 @@ from assaylake.plans.lake import Lake
 from assaylake.plans.silver import batch_list, store_rejects
 from assaylake.plans.upserts import SalesLedger
 from assaylake.scratch import materialize
-from assaylake.session import run_together
+from assaylake.session import cached, run_together
 from assaylake.sources.csv_records import read_records
 from assaylake.sources.files import LINES_SCHEMA, read_lines, read_whole_files
 from assaylake.sources.keyed import KeyedTable
@@ -116,27 +117,28 @@ class DailyLoad:
     def _carry_to_gold(self, run: int) -> None:
         spark, batch_id = self.lake.spark, f"delivery-{run}"
         raw = read_records(self.bronze.read_partitions([run]), CSV_COLUMNS)
-        sales = materialize(SALES.valid(raw, keep=["source_file"]))
+        sales = SALES.valid(raw, keep=["source_file"])
+        revision = self.ledger.revise(sales)
         store_rejects(self.lake, SALES, raw, batch_id)
         self.lake.current_batches(SALES).append(batch_list(spark, [batch_id]))
         # Movements compare with the ledger as it was, so they are never redone after the merge.
         if f"{run}-moved" not in self._steps:
-            self._store_movements(materialize(_signed(self.ledger.movements(sales))), run)
+            self._store_movements(_signed(self.ledger.movements(sales, revision)), run)
             self._steps.add(f"{run}-moved")
         self._client_totals.merge(self._changed_clients.read())
         restatements = (partial(self._restate, name) for name in self.gold)
-        run_together(spark, [partial(self.ledger.merge, sales, batch_id), *restatements])
+        run_together(spark, [partial(self.ledger.merge, sales, batch_id, revision), *restatements])
         self._steps.add(f"{run}-done")
 
     def _store_movements(self, signed: DataFrame, run: int) -> None:
-        moved = _sum_by(signed, "client_id")
-        before = self._client_totals.read().join(moved, "client_id", "left_semi").drop("as_of")
-        after = _sum_by(moved.unionByName(before), "client_id").withColumn("as_of", F.lit(run))
-        stores = (
-            partial(table.replace_partition, run, _sum_by(signed, _key_of(name)))
-            for name, table in self._movements.items()
-        )
-        run_together(self.lake.spark, [partial(self._changed_clients.replace, after), *stores])
+        tables = {_key_of(name): table for name, table in self._movements.items()}
+        with cached(_sum_by_each(signed, [*tables, "client_id"])) as sums:
+            for key, table in tables.items():
+                table.replace_partition(run, _sums_of(sums, key))
+            moved = _sums_of(sums, "client_id")
+            before = self._client_totals.read().join(moved, "client_id", "left_semi").drop("as_of")
+            after = _sum_by(moved.unionByName(before), "client_id")
+            self._changed_clients.replace(after.withColumn("as_of", F.lit(run)))
 
     def _restate(self, name: str) -> None:
         if name == _BY_COUNTRY:
@@ -162,7 +164,19 @@ def _signed(sales: DataFrame) -> DataFrame:
     )
 
 
+def _sums() -> list[Column]:
+    return [money_sum("revenue").alias("revenue"), F.sum("n_sales").alias("n_sales")]
+
+
 def _sum_by(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(
-        money_sum("revenue").alias("revenue"), F.sum("n_sales").alias("n_sales")
-    )
+    return rows.groupBy(key).agg(*_sums())
+
+
+def _sum_by_each(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`_sum_by` for each of `keys` in one pass. `_sums_of` picks out the rows of one of them."""
+    flags = ((F.grouping(key) == 0).alias(f"by_{key}") for key in keys)
+    return rows.groupingSets([[key] for key in keys], *keys).agg(*_sums(), *flags)
+
+
+def _sums_of(sums: DataFrame, key: str) -> DataFrame:
+    return sums.where(F.col(f"by_{key}")).select(key, "revenue", "n_sales")

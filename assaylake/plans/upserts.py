@@ -4,7 +4,9 @@ Each row carries the stamp that made it win, and the row with the highest stamp
 Runs can therefore be repeated, or come out of order, without bringing back older values.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from assaylake.feeds import SALES
@@ -24,6 +26,16 @@ LEDGER_SCHEMA = (
     "price decimal(18,2), quantity int, line_id bigint, received_at timestamp, "
     "source_file string, first_batch date"
 )
+_UNSTAMPED = "every sale needs a received_at and a line_id"
+
+
+@dataclass(frozen=True)
+class Revision:
+    """The ledger's rows for one run's ids `before` and `after` it, and its sales `without_id`."""
+
+    before: DataFrame
+    after: DataFrame
+    without_id: DataFrame
 
 
 class SalesLedger:
@@ -36,35 +48,58 @@ class SalesLedger:
             "silver", "sales_without_id", f"{SALES.silver_schema}, run_id string", "run_id"
         )
 
-    def merge(self, sales: DataFrame, run_id: str) -> None:
+    def merge(self, sales: DataFrame, run_id: str, revision: Revision | None = None) -> None:
         """Merge one run's valid sales. Those without an id are stored apart under `run_id`.
 
         Sales without `received_at` or `line_id` are refused, as a correction could then lose.
+        `revision` is the result of `revise(sales)`, where the caller has it already.
         """
-        with cached(sales):
-            if not sales.where(F.col("received_at").isNull() | F.col("line_id").isNull()).isEmpty():
-                raise ValueError("every sale needs a received_at and a line_id")
-            without_id = sales.where(F.col("transaction_id").isNull())
+
+        def store(entries: DataFrame, without_id: DataFrame) -> None:
             run_together(
                 sales.sparkSession,
                 [
-                    lambda: self.table.merge(self._entries(sales)),
+                    lambda: self.table.merge(entries, resolved=revision is not None),
                     lambda: self.unidentified.replace_partition(run_id, without_id),
                 ],
             )
 
-    def movements(self, sales: DataFrame) -> DataFrame:
-        """What merging `sales` would change: sales that come with `sign` 1, that go with -1."""
-        entries = self._entries(sales)
-        lowest, highest = entries.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+        if revision is not None:
+            store(revision.after, revision.without_id)
+            return
+        with cached(sales):
+            if not sales.where(_is_unstamped()).isEmpty():
+                raise ValueError(_UNSTAMPED)
+            store(self._entries(sales).where(_has_id()), sales.where(~_has_id()))
+
+    def revise(self, sales: DataFrame) -> Revision:
+        """Work out once, for both `movements` and `merge`, which sales count after this run.
+
+        `sales` is read a single time, and the ledger is not changed.
+        """
+        key, seen = F.col("transaction_id"), Observation()
+        id_range = F.min(key).alias("lowest"), F.max(key).alias("highest")
+        n_unstamped = F.count_if(_is_unstamped()).alias("n_unstamped")
+        entries = materialize(self._entries(sales).observe(seen, *id_range, n_unstamped))
+        figures = seen.get
+        if figures["n_unstamped"]:
+            raise ValueError(_UNSTAMPED)
         # Ids rise with time, so their range lets the scan skip most of the stored files.
-        nearby = self.table.read(F.col("transaction_id").between(lowest, highest))
-        before = materialize(nearby.join(entries, "transaction_id", "left_semi"))
-        after = _latest_sales(before.unionByName(entries))
-        coming = with_total(after).unionByName(
-            sales.where(F.col("transaction_id").isNull()), allowMissingColumns=True
-        )
-        going = with_total(before).select(*SALES.value_types, F.lit(-1).alias("sign"))
+        nearby = key.between(figures["lowest"], figures["highest"])
+        before = materialize(self.table.read(nearby, among=entries.where(_has_id())))
+        repeated, single = split_repeated(before.unionByName(entries), "transaction_id")
+        rivals = materialize(repeated)
+        winners = materialize(_last_arrivals(rivals.where(_has_id())))
+        return Revision(before, winners.unionByName(single), with_total(rivals.where(~_has_id())))
+
+    def movements(self, sales: DataFrame, revision: Revision | None = None) -> DataFrame:
+        """What merging `sales` would change: sales that come with `sign` 1, that go with -1.
+
+        `revision` is the result of `revise(sales)`, where the caller has it already.
+        """
+        revision = revision or self.revise(sales)
+        coming = with_total(revision.after).unionByName(revision.without_id)
+        going = with_total(revision.before).select(*SALES.value_types, F.lit(-1).alias("sign"))
         return going.union(coming.select(*SALES.value_types, F.lit(1)))
 
     def read(self) -> DataFrame:
@@ -72,8 +107,7 @@ class SalesLedger:
         return with_total(self.table.read()).select(*SALES.value_types, "line_id", "first_batch")
 
     def _entries(self, sales: DataFrame) -> DataFrame:
-        identified = with_stamps(sales).where(F.col("transaction_id").isNotNull())
-        return self.table.table.conform(identified.withColumn("first_batch", batch_date()))
+        return self.table.table.conform(with_stamps(sales).withColumn("first_batch", batch_date()))
 
 
 class ClientRegister:
@@ -103,17 +137,25 @@ class ClientRegister:
         return living.select("client_id", *CLIENT_ATTRIBUTES, living.edit_id.alias("last_edit_id"))
 
 
-def _latest_sales(rows: DataFrame) -> DataFrame:
-    """The last sale of each id. In a large table, the only sale of an id needs no shuffle."""
+def _has_id() -> Column:
+    return F.col("transaction_id").isNotNull()
+
 
-    def latest(rivals: DataFrame) -> DataFrame:
-        first_batch = {"first_batch": F.min("first_batch")}
-        return last_per_key(rivals, ["transaction_id"], ARRIVAL_ORDER, first_batch)
+def _is_unstamped() -> Column:
+    return F.col("received_at").isNull() | F.col("line_id").isNull()
 
+
+def _latest_sales(rows: DataFrame) -> DataFrame:
+    """The last sale of each id. In a large table, the only sale of an id needs no shuffle."""
     if fits_broadcast(rows):
-        return latest(rows)
+        return _last_arrivals(rows)
     repeated, single = split_repeated(rows, "transaction_id")
-    return latest(repeated).unionByName(single)
+    return _last_arrivals(repeated).unionByName(single)
+
+
+def _last_arrivals(rivals: DataFrame) -> DataFrame:
+    first_batch = {"first_batch": F.min("first_batch")}
+    return last_per_key(rivals, ["transaction_id"], ARRIVAL_ORDER, first_batch)
 
 
 def _latest_clients(rows: DataFrame) -> DataFrame:

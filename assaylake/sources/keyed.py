@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.operators.joins import lookup_join
+from assaylake.scratch import materialize
 from assaylake.sources import filesystem
 from assaylake.sources.parquet import ParquetTable
 
@@ -27,22 +28,29 @@ class KeyedTable:
     key: str
     resolve: Callable[[DataFrame], DataFrame]
 
-    def merge(self, changes: DataFrame) -> None:
-        """Store one run's changes. Unless a compaction is due, no stored row is read or written."""
+    def merge(self, changes: DataFrame, resolved: bool = False) -> None:
+        """Store one run's changes. Unless a compaction is due, no stored row is read or written.
+
+        Changes that the caller has `resolved` already are stored as they are.
+        """
         spark, slot = self.table.spark, self._slot(self._generation())
         run = max(map(int, slot.stored_partitions()), default=0) + 1
-        slot.replace_partition(run, self.resolve(self.table.conform(changes)))
+        changes = self.table.conform(changes)
+        slot.replace_partition(run, changes if resolved else self.resolve(changes))
         in_base, in_all = (filesystem.size(spark, slot.path + part) for part in ("/run=0", ""))
         if run >= MAX_RUNS or (run >= MIN_RUNS and in_all > 2 * in_base):
             self.compact()
 
-    def read(self, keys: Column | None = None) -> DataFrame:
+    def read(self, keys: Column | None = None, among: DataFrame | None = None) -> DataFrame:
         """The rows that count. Only keys that changed since the last compaction are resolved.
 
         `keys` is a condition on the key alone, and leaves the others out before any is resolved.
+        So does `among`, a table that holds the wanted keys.
         """
         slot = self._slot(self._generation())
         stored = slot.read_or_empty() if keys is None else slot.read_or_empty().where(keys)
+        if among is not None:
+            stored = materialize(stored.join(among, self.key, "left_semi"))
         base, recent = (stored.where(rows).drop("run") for rows in ("run = 0", "run > 0"))
         if "0" not in slot.stored_partitions():
             return self.resolve(recent)

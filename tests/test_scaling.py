@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from assaylake.feeds import SALES
 from assaylake.models import recommendations
 from assaylake.operators.ranking import last_per_key
+from assaylake.plans import upserts
 from assaylake.plans.daily import DailyLoad
 from assaylake.plans.silver import promote_clients
 from assaylake.plans.upserts import SalesLedger
@@ -28,7 +29,7 @@ from assaylake.sources.inference import describe_columns, infer_csv_columns
 from assaylake.sources.parquet import ParquetTable
 from assaylake.streaming.inbox import Inbox
 from assaylake.streaming.sales import SalesCleaning
-from tests.comparing import sorted_rows
+from tests.comparing import at, sorted_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -116,6 +117,56 @@ def test_the_daily_load_compresses_the_lines_that_it_lands(lake, frame, tmp_path
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
 
 
+def deliver(folder: Path, day: str, *records: str) -> str:
+    folder.mkdir(exist_ok=True)
+    header = "transaction_id,date,client_id,produit,prix,quantite"
+    (folder / f"{day}.csv").write_text("\n".join([header, *records]))
+    return str(folder)
+
+
+def test_a_daily_run_searches_only_its_own_ids_for_repeats_and_only_once(
+    lake, frame, tmp_path, monkeypatch
+):
+    searched, split = [], upserts.split_repeated
+
+    def note_and_split(rows, *args):
+        searched.append(rows.count())
+        return split(rows, *args)
+
+    monkeypatch.setattr(upserts, "split_repeated", note_and_split)
+    promote_clients(lake, frame("crm_clients", []))
+    job, records = DailyLoad(lake), [f"{n},2026-06-01,1,Lamp,10,1" for n in range(1000)]
+    job.run(deliver(tmp_path / "in", "2026-06-01", *records))
+    assert sum(searched) == 1000
+    job.run(deliver(tmp_path / "in", "2026-06-02", records[0], records[-1]))
+    assert sum(searched) < 1010
+    assert sorted_rows(job.gold["revenue_by_product"].read()) == [("Lamp", 10_000, 1000)]
+
+
+def test_daily_runs_take_late_files_copies_missing_ids_and_empty_files(lake, frame, tmp_path):
+    promote_clients(lake, frame("crm_clients", [(1, "Ann", None, None)]))
+    job, folder = DailyLoad(lake), tmp_path / "in"
+    lamp, rug = "1,2026-06-01,1,Lamp,10,1", ",2026-06-01,1,Rug,3,2"
+    job.run(deliver(folder, "2026-06-02"))
+    job.run(deliver(folder, "2026-06-03", lamp, lamp, rug, rug, "1,2026-06-01,1,,5,1"))
+    job.run(deliver(folder, "2026-06-01", "1,2026-05-31,1,Vase,99,1", rug))
+    assert [sorted_rows(table.read()) for table in job.gold.values()] == [
+        [("Lamp", 10, 1), ("Rug", 18, 3)],
+        [(None, 28, 4)],
+        [(at("2026-06-01"), 28, 4)],
+    ]
+    stored = job.ledger.read().select("product", "first_batch")
+    assert sorted_rows(stored) == [("Lamp", date(2026, 6, 1))]
+    assert sorted_rows(job.ledger.unidentified.read().select("total")) == [(6,)] * 3
+
+
+def test_a_revision_may_be_empty_but_refuses_sales_without_an_arrival(spark, lake):
+    ledger = SalesLedger(lake)
+    assert ledger.movements(sales_of(spark, 5).limit(0)).isEmpty()
+    with pytest.raises(ValueError, match="line_id"):
+        ledger.revise(sales_of(spark, 5, line_id="nullif(id, 3)"))
+
+
 @pytest.fixture
 def small_tasks(monkeypatch):
     monkeypatch.setattr("assaylake.operators.grouping.ROWS_PER_TASK", 1000)
