@@ -1,9 +1,10 @@
 """Reductions over keys that are nearly as many as the rows, such as transaction ids."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from assaylake.functions.bitmaps import word_and_bit
@@ -19,47 +20,82 @@ MIN_SAMPLED, MAX_FREQUENT = 5, 4096
 FILTER_BITS = 2**26
 
 
+@dataclass(frozen=True)
+class KeyProfile:
+    """About how many rows a table has: in all, and for each `frequent` key, by its digest."""
+
+    n_rows: float
+    frequent: Mapping[int, float]
+
+
+def profile_keys(rows: DataFrame, keys: Sequence[str]) -> KeyProfile:
+    """Profile `rows` from a sample. A table that could be broadcast counts as empty, unread."""
+    if fits_broadcast(rows):
+        return KeyProfile(0, {})
+    digested = rows.withColumn("_digest", F.xxhash64(*keys))
+    counts = digested.sample(HOT_KEY_SAMPLE, seed=0).rollup("_digest").count()
+    commonest = counts.where(F.col("count") >= MIN_SAMPLED).orderBy(F.desc("count"))
+    frequent = {digest: n / HOT_KEY_SAMPLE for digest, n in commonest.take(MAX_FREQUENT + 1)}
+    n_rows = frequent.pop(None, 0)
+    return KeyProfile(n_rows, frequent)
+
+
 def reduce_by_key(
-    rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
+    profile: KeyProfile | None = None,
 ) -> DataFrame:
     """`reduce(rows)` in tasks whose size does not grow with the table.
 
     `reduce` must treat each key on its own. Frequent keys are left where they are, so that an
     aggregation shrinks them before its shuffle. The others would hardly shrink and only fill the
-    task's memory, so they are first dealt out over as many tasks as their number calls for. A
-    sample decides which way a key takes, never the result. `rows` is read up to three times.
+    task's memory, so they are first dealt out over as many tasks as their number calls for. The
+    `profile` decides which way a key takes, never the result. `rows` is read up to twice, and once
+    more if the caller has no profile of it.
     """
-    if fits_broadcast(rows):
-        return reduce(rows)
-    digested = rows.withColumn("_digest", F.xxhash64(*keys))
-    counts = digested.sample(HOT_KEY_SAMPLE, seed=0).rollup("_digest").count()
-    commonest = counts.where(F.col("count") >= MIN_SAMPLED).orderBy(F.desc("count"))
-    frequent = dict(commonest.take(MAX_FREQUENT + 1))
-    n_sampled = frequent.pop(None, 0)
-    n_tasks = math.ceil((n_sampled - sum(frequent.values())) / HOT_KEY_SAMPLE / ROWS_PER_TASK)
+    profile = profile or profile_keys(rows, keys)
+    frequent = profile.frequent
+    n_tasks = math.ceil((profile.n_rows - sum(frequent.values())) / ROWS_PER_TASK)
     if n_tasks <= 1:
         return reduce(rows)
     n_tasks = max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism)
     if not frequent:
         return reduce(rows.repartition(n_tasks, *keys))
+    digested = rows.withColumn("_digest", F.xxhash64(*keys))
     is_frequent = F.expr(f"_digest IN ({', '.join(f'{digest}L' for digest in frequent)})")
     common, rare = (digested.where(side).drop("_digest") for side in (is_frequent, ~is_frequent))
     return reduce(common).unionByName(reduce(rare.repartition(n_tasks, *keys)))
 
 
-def count_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def count_by_key(
+    rows: DataFrame, keys: Sequence[str], profile: KeyProfile | None = None
+) -> DataFrame:
     """Each combination of `keys` with its `count` of rows, however many or skewed they are."""
-    return reduce_by_key(rows.select(*keys), keys, lambda part: part.groupBy(*keys).count())
+    narrow = rows.select(*keys)
+    return reduce_by_key(narrow, keys, lambda part: part.groupBy(*keys).count(), profile)
 
 
-def split_repeated(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def split_repeated(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame, KeyProfile]:
     """The rows whose `key` is null or may occur again, and those whose key certainly does not.
 
     All rows of a key are on one side. Only the keys are shuffled, and the rows stay in place.
+    The third value profiles the first side's keys, nulls aside, which spares its reduction a scan.
     """
     word, bit = word_and_bit(F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)))
-    repeated = count_by_key(rows.where(F.col(key).isNotNull()), [key]).where(F.col("count") > 1)
-    bitmap = materialize(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    present = rows.select(key).where(F.col(key).isNotNull())
+    whole, seen = profile_keys(present, [key]), Observation()
+    repeated = count_by_key(present, [key], whole).where(F.col("count") > 1)
+    bitmap = materialize(
+        repeated.groupBy(word.alias("_word"))
+        .agg(F.bit_or(bit).alias("_bits"), F.sum("count").alias("count"))
+        .observe(seen, F.sum("count").alias("rows"), F.sum(F.bit_count("_bits")).alias("bits"))
+        .drop("count")
+    )
     marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
     may_repeat = F.col(key).isNull() | (F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0)
-    return tuple(marked.where(side).drop(*bitmap.columns) for side in (may_repeat, ~may_repeat))
+    sides = (marked.where(side).drop(*bitmap.columns) for side in (may_repeat, ~may_repeat))
+    n_repeated, n_bits = (seen.get[name] or 0 for name in ("rows", "bits"))
+    # A key that occurs once is marked too if it shares its bit with a repeated one.
+    n_mistaken = (whole.n_rows - n_repeated) * n_bits / FILTER_BITS
+    return *sides, KeyProfile(n_repeated + n_mistaken, whole.frequent)

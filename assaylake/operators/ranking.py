@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.operators.grouping import reduce_by_key
+from assaylake.operators.grouping import KeyProfile, reduce_by_key
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
@@ -30,11 +30,12 @@ def last_per_key(
     keys: Sequence[str],
     order: Sequence[str],
     aggregates: Mapping[str, Column] | None = None,
+    profile: KeyProfile | None = None,
 ) -> DataFrame:
     """Each key's last row in `order`, nulls first, with any `aggregates` over all of its rows.
 
     This is an aggregation and not a window, so a hot key is reduced before the shuffle. It sorts
-    the rows of each task, which `reduce_by_key` keeps few.
+    the rows of each task, which `reduce_by_key` keeps few, going by any given `profile`.
     """
     aggregates = aggregates or {}
     others = [name for name in rows.columns if name not in {*keys, *order, *aggregates}]
@@ -45,4 +46,4 @@ def last_per_key(
             *(column.alias(name) for name, column in aggregates.items()),
         )
 
-    return reduce_by_key(rows, keys, last).select(*keys, "_last.*", *aggregates)
+    return reduce_by_key(rows, keys, last, profile).select(*keys, "_last.*", *aggregates)

@@ -13,7 +13,7 @@ from assaylake.feeds import SALES
 from assaylake.feeds.clients import CLIENT_ATTRIBUTES, CLIENT_SCHEMA, is_delete
 from assaylake.feeds.feed import ARRIVAL_ORDER, batch_date, with_stamps
 from assaylake.feeds.sales import with_total
-from assaylake.operators.grouping import split_repeated
+from assaylake.operators.grouping import KeyProfile, split_repeated
 from assaylake.operators.joins import fits_broadcast
 from assaylake.operators.ranking import last_per_key
 from assaylake.plans.lake import Lake
@@ -87,9 +87,9 @@ class SalesLedger:
         # Ids rise with time, so their range lets the scan skip most of the stored files.
         nearby = key.between(figures["lowest"], figures["highest"])
         before = materialize(self.table.read(nearby, among=entries.where(_has_id())))
-        repeated, single = split_repeated(before.unionByName(entries), "transaction_id")
+        repeated, single, profile = split_repeated(before.unionByName(entries), "transaction_id")
         rivals = materialize(repeated)
-        winners = materialize(_last_arrivals(rivals.where(_has_id())))
+        winners = materialize(_last_arrivals(rivals.where(_has_id()), profile))
         return Revision(before, winners.unionByName(single), with_total(rivals.where(~_has_id())))
 
     def movements(self, sales: DataFrame, revision: Revision | None = None) -> DataFrame:
@@ -149,13 +149,13 @@ def _latest_sales(rows: DataFrame) -> DataFrame:
     """The last sale of each id. In a large table, the only sale of an id needs no shuffle."""
     if fits_broadcast(rows):
         return _last_arrivals(rows)
-    repeated, single = split_repeated(rows, "transaction_id")
-    return _last_arrivals(repeated).unionByName(single)
+    repeated, single, profile = split_repeated(rows, "transaction_id")
+    return _last_arrivals(repeated, profile).unionByName(single)
 
 
-def _last_arrivals(rivals: DataFrame) -> DataFrame:
+def _last_arrivals(rivals: DataFrame, profile: KeyProfile | None = None) -> DataFrame:
     first_batch = {"first_batch": F.min("first_batch")}
-    return last_per_key(rivals, ["transaction_id"], ARRIVAL_ORDER, first_batch)
+    return last_per_key(rivals, ["transaction_id"], ARRIVAL_ORDER, first_batch, profile)
 
 
 def _latest_clients(rows: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from assaylake.feeds import SALES
 from assaylake.models import recommendations
+from assaylake.operators.grouping import split_repeated
 from assaylake.operators.ranking import last_per_key
 from assaylake.plans import upserts
 from assaylake.plans.daily import DailyLoad
@@ -127,11 +128,11 @@ def deliver(folder: Path, day: str, *records: str) -> str:
 def test_a_daily_run_searches_only_its_own_ids_for_repeats_and_only_once(
     lake, frame, tmp_path, monkeypatch
 ):
-    searched, split = [], upserts.split_repeated
+    searched = []
 
     def note_and_split(rows, *args):
         searched.append(rows.count())
-        return split(rows, *args)
+        return split_repeated(rows, *args)
 
     monkeypatch.setattr(upserts, "split_repeated", note_and_split)
     promote_clients(lake, frame("crm_clients", []))
@@ -237,6 +238,37 @@ def test_last_rows_are_sorted_in_small_tasks_and_a_hot_key_is_reduced_first(spar
     assert shuffled_rows(last) < 41_000
 
 
+def test_the_ledger_samples_its_ids_once_and_still_sorts_in_small_tasks(
+    spark, lake, small_tasks, monkeypatch
+):
+    sales = sales_of(spark, 20_000, transaction_id="nullif(id, 0)")
+    ledger, sampled, sample = SalesLedger(lake), [], type(sales).sample
+
+    def note_and_sample(rows, *args, **options):
+        sampled.append(rows)
+        return sample(rows, *args, **options)
+
+    monkeypatch.setattr(type(sales), "sample", note_and_sample)
+    for _ in range(2):
+        ledger.merge(sales, "may")
+    stored = ledger.read().select("transaction_id", "line_id")
+    assert len(sampled) == 3
+    assert sorted_rows(stored) == [(n, n) for n in range(1, 20_000)]
+    assert sorted_rows(ledger.unidentified.read().select("line_id")) == [(0,)]
+    assert n_tasks(stored) >= 39
+
+
+@pytest.mark.parametrize("n_bits", [128, 2**26])
+def test_the_profile_of_repeats_covers_hot_keys_and_a_crowded_bitmap(spark, monkeypatch, n_bits):
+    monkeypatch.setattr("assaylake.operators.grouping.FILTER_BITS", n_bits)
+    key = "CASE WHEN id < 40000 THEN id % 38000 WHEN id < 50000 THEN -1 END AS key"
+    repeated, single, profile = split_repeated(spark.range(50_001).selectExpr(key), "key")
+    n_marked, n_with_key = repeated.agg(F.count("*"), F.count("key")).first()
+    assert (n_marked - n_with_key, n_marked + single.count()) == (1, 50_001)
+    assert profile.n_rows == pytest.approx(n_with_key, rel=0.15)
+    assert len(profile.frequent) == 1
+
+
 def test_copies_are_found_in_small_tasks_and_a_large_group_is_reduced_first(spark, small_tasks):
     sales = sales_of(
         spark,
