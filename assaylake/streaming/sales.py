Join only the sales of stored days in stream_dedup_sales

Symptom: Each micro-batch was read and validated twice, and all its sales went through two joins with history, also those of days that had no history.
Evidence: On 5 million sales the query read 37.2M rows and shuffled 679 MB, in 27 scans and 49 stages; about 2% of a later batch or less fell on a stored day.
Fix: The batch is read once and split before it is grouped. Sales of new days go straight to the table, and totals are worked out after the joins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 961 -> 851 s, shuffle 7.33 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 10.70 -> 7.59 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 243 -> 235 MB; at 6 GB of input CPU 6439 -> 3828 s, shuffle 46.16 -> 28.12 GB, spill 0.00 -> 0.00 GB, read 69.54 -> 44.48 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 302 -> 304 MB; with hot keys, at 1 GB of input CPU 1224 -> 712 s, shuffle 5.97 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 9.45 -> 6.67 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 243 -> 235 MB.

@@ -59,8 +59,9 @@ class SalesDeduplication(StreamJob):
 
     Streaming state would have to hold every sale for ever. The output table already does, so
     each micro-batch is checked against it instead. Copies share their day and the table has a
-    folder per day, so only the batch's own days are opened. Sales without a transaction id are
-    never copies, and are stored apart by micro-batch.
+    folder per day, so only the batch's own days are opened, and sales of a day without a folder
+    need no check. Sales without a transaction id are never copies, and are stored apart by
+    micro-batch.
     """
 
     def __init__(self, inbox: Inbox, lake: Lake):
@@ -76,13 +77,21 @@ class SalesDeduplication(StreamJob):
     def store(self, sales: DataFrame, batch_id: int) -> None:
         """Add the sales of one micro-batch that the table lacks, so a repeat of it adds none."""
         identity, has_id = list(SALE_IDENTITY), F.col("transaction_id").isNotNull()
-        with cached(with_total(first_copies(sales))) as arrivals:
-            self.unidentified.replace_partition(batch_id, arrivals.where(~has_id))
-            identified = arrivals.where(has_id).withColumn("day", F.col("sale_date").cast("string"))
-            earlier = self.table.read_partitions(self.table.partitions_of(identified))
-            # History is reduced to the batch's own keys first, so it is not what gets shuffled.
-            known = lookup_join(earlier, identified.select(*identity), identity, "left_semi")
-            self.table.append(identified.join(known, identity, "left_anti"))
+        day = F.col("sale_date").cast("string")
+        on_stored_day = day.isin(sorted(self.table.stored_partitions())).eqNullSafe(True)
+        with cached(sales.drop("total")) as batch:
+            # Spark applies this split before the grouping, so each side groups only its own sales.
+            arrivals, is_fresh = first_copies(batch).drop("n_copies"), has_id & ~on_stored_day
+            with cached(arrivals.where(~is_fresh)) as others:
+                self.unidentified.replace_partition(batch_id, with_total(others.where(~has_id)))
+                doubtful = others.where(has_id & on_stored_day)
+                days = self.table.partitions_of(doubtful.withColumn("day", day))
+                earlier = self.table.read_partitions(days)
+                # History is reduced to the batch's own keys first, so it is not what gets shuffled.
+                known = lookup_join(earlier, doubtful.select(*identity), identity, "left_semi")
+                unknown = doubtful.join(known, identity, "left_anti")
+                new = arrivals.where(is_fresh).unionByName(unknown)
+                self.table.append(with_total(new).withColumn("day", day))
 
     def read(self) -> DataFrame:
         tables = (self.table, self.unidentified)

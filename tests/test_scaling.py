@@ -29,7 +29,7 @@ from assaylake.sources.files import read_csv, read_lines
 from assaylake.sources.inference import describe_columns, infer_csv_columns
 from assaylake.sources.parquet import ParquetTable
 from assaylake.streaming.inbox import Inbox
-from assaylake.streaming.sales import SalesCleaning
+from assaylake.streaming.sales import SalesCleaning, SalesDeduplication
 from tests.comparing import at, sorted_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -287,6 +287,38 @@ def test_copies_are_found_in_small_tasks_and_a_large_group_is_reduced_first(spar
     assert shuffled_rows(firsts) < 41_000
 
 
+def test_stream_deduplication_reads_a_batch_once_and_joins_only_stored_days(
+    spark, lake, tmp_path, monkeypatch
+):
+    n_read, shuffled, append = spark.sparkContext.accumulator(0), [], ParquetTable.append
+
+    def note_row(row):
+        n_read.add(1)
+        return row
+
+    def note_and_append(table, rows):
+        shuffled.append(shuffled_rows(rows))
+        append(table, rows)
+
+    job = SalesDeduplication(Inbox(spark, str(tmp_path / "inbox")), lake)
+    job.store(sales_of(spark, 10), batch_id=0)
+    sales = sales_of(spark, 5000, sale_date="IF(id < 20, '2026-05-01', '2026-05-02')")
+    monkeypatch.setattr(ParquetTable, "append", note_and_append)
+    job.store(spark.createDataFrame(sales.coalesce(2).rdd.map(note_row), sales.schema), batch_id=1)
+    assert n_read.value == 5000
+    assert shuffled[0] < 5500
+    assert sorted_rows(job.read().select("transaction_id")) == [(n,) for n in range(5000)]
+
+
+def test_stream_deduplication_takes_missing_ids_repeated_lines_and_no_rows(spark, lake, tmp_path):
+    job = SalesDeduplication(Inbox(spark, str(tmp_path / "inbox")), lake)
+    sales = sales_of(spark, 4, transaction_id="IF(id < 2, NULL, 7)")
+    for batch_id, batch in ((0, sales.limit(0)), (1, sales), (1, sales.union(sales))):
+        job.store(batch, batch_id)
+    passed = job.read().select("transaction_id", "total")
+    assert sorted_rows(passed) == [(None, 10), (None, 10), (7, 10)]
+
+
 def test_stream_cleaning_holds_no_micro_batch_in_memory(spark, lake, frame, tmp_path, monkeypatch):
     plans, write = [], ParquetTable.replace_partition
 
